@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_snapshot import odd_tables
+from tests.support import write_snapshot
 from tunelake.sources.lake import Lake
 
 
@@ -13,7 +15,9 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("tunelake-tests")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -31,6 +35,15 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def snapshots(data_root, tmp_path_factory) -> dict[str, str]:
+    return {
+        "ordinary": str(data_root / "sf0.01"),
+        "odd": write_snapshot(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "empty": write_snapshot(tmp_path_factory.mktemp("empty")),
+    }
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     """An empty lake whose state lookup has a byte-order mark and a padded code."""
@@ -42,9 +55,9 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(root))
 
 
-@pytest.fixture
-def no_broadcasts(spark):
-    """Make every table count as large, as on a cluster."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session in which every table counts as too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

@@ -31,6 +31,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     tables = {f"{kind.name}_events": _events(random, sizes[kind.name]) for kind in KINDS}
     tables["page_view_events"][0] |= {"page": "Cancel Account", "userId": 3}
     tables["page_view_events"][1] |= {"page": "Cancel Account", "userId": None}
+    borrowed = [row for row in tables["listen_events"] if row["userId"] == 2]
+    tables["listen_events"] += [row | {"userId": -2} for row in borrowed]
     tables["auth_events"] += [
         {"userId": 9, "ts": START + MINUTE_MS * minute, "success": False, "received_ts": received}
         for minute, received in zip(range(-6, 6), range(START, START + 12 * DAY_MS, DAY_MS))

@@ -1,13 +1,16 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -60,9 +63,8 @@ def bag(result: DataFrame | pa.Table) -> Counter:
     return Counter(tuples(result))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; floats may differ in their last digits."""
-    actual = actual.toArrow()
     assert _signature(actual) == _signature(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(*(sorted(tuples(t), key=_exact_first) for t in (actual, expected))):
@@ -87,3 +89,27 @@ def _equal(got, wanted) -> bool:
 def data_files(path: str) -> set[str]:
     """The data files of a table, relative to its folder."""
     return {str(file.relative_to(path)) for file in Path(path).glob("*=*/part-*")}
+
+
+def land(lake, kind: str, day: str, *events: dict | str, name: str = "part-0") -> None:
+    """Write events, or raw lines, as a file of a bronze day."""
+    folder = Path(lake.bronze(kind).path) / f"arrival_day={day}"
+    folder.mkdir(parents=True, exist_ok=True)
+    lines = (event if isinstance(event, str) else json.dumps(event) for event in events)
+    (folder / name).write_text("".join(f"{line}\n" for line in lines), "utf-8")
+
+
+class Stop(Exception):
+    """Stands in for the death of a job."""
+
+
+@contextmanager
+def stopped_at(owner, name: str):
+    """Expect the block to die when it calls `owner.name`."""
+
+    def stop(*_, **__):
+        raise Stop("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(owner, name, stop)
+        yield

@@ -1,43 +1,40 @@
-"""Every query that SQL can define returns exactly what its definition does."""
+"""Every query that SQL can define returns exactly what its definition does.
+
+The tables are small, so a query mostly waits for Spark to plan it. The selected tests' queries
+therefore run ahead on a few threads, and each test picks up its own result.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.odd_snapshot import odd_tables
-from tests.support import assert_same_table, run_sql, write_snapshot
+from tests.support import assert_same_table, run_sql
 from tunelake.registry import snapshot_queries, sql_definitions
 
 QUERIES, DEFINITIONS = snapshot_queries(), sql_definitions()
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory) -> str:
-    return write_snapshot(tmp_path_factory.mktemp("odd"), **odd_tables())
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_snapshot(tmp_path_factory.mktemp("empty"))
+def results(request, spark, cluster, snapshots):
+    def run(snapshot: str, name: str):
+        session = cluster if snapshot == "odd" else spark
+        return QUERIES[name](session, snapshots[snapshot]).toArrow()
 
-
-def check(spark, name: str, data_dir: str) -> int:
-    expected = run_sql(data_dir, DEFINITIONS[name])
-    assert_same_table(QUERIES[name](spark, data_dir), expected)
-    return expected.num_rows
-
-
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_ordinary_traffic(spark, data_root, name):
-    assert check(spark, name, str(data_root / "sf0.01")) > 0
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["snapshot"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("snapshot", ["ordinary", "odd", "empty"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_odd_rows_with_salted_joins(spark, odd_dir, no_broadcasts, name):
-    assert check(spark, name, odd_dir) > 0
+def test_query_matches_its_definition(results, snapshots, name, snapshot):
+    expected = run_sql(snapshots[snapshot], DEFINITIONS[name])
+    assert expected.num_rows > 0 or snapshot == "empty"
+    assert_same_table(results[snapshot, name].result(), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in DEFINITIONS:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("snapshot", ["empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])
+def test_other_queries_accept_empty_tables(results, name, snapshot):
+    assert results[snapshot, name].result().num_rows == 0

@@ -10,8 +10,9 @@ WITH split AS (
                                   || 'key_confidence,loudness,song_hotttnesss,tempo'
 ), typed AS (
     SELECT *,
-           [if(text ~ ' *[+-]?[0-9]+ *', try_cast(text AS INT), NULL) FOR text IN texts] AS wholes,
-           [if(text ~ '[-+ 0-9.eE]*' AND isfinite(try_cast(text AS DOUBLE)),
+           [if(regexp_full_match(text, ' *[+-]?[0-9]+ *'), try_cast(text AS INT), NULL)
+            FOR text IN texts] AS wholes,
+           [if(regexp_full_match(text, '[-+ 0-9.eE]*') AND isfinite(try_cast(text AS DOUBLE)),
                try_cast(text AS DOUBLE), NULL) FOR text IN texts] AS reals
     FROM split
 )

@@ -7,7 +7,7 @@ WITH objects AS (
 )
 SELECT kind, field,
        CASE WHEN type = 'VARCHAR' THEN 'string'
-            WHEN type ~ 'DOUBLE|U?BIGINT' THEN 'number'
+            WHEN type IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
             ELSE lower(type) END AS json_type,
        count(*) AS line_count, count(*) / max(lines) AS share,
        min(arrival_day) AS first_day, max(arrival_day) AS last_day

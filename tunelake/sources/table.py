@@ -46,21 +46,18 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the others' files are not even listed."""
-        if partitions is None:
-            paths = [self.path] if self._files.exists(self.path) else []
-            options = {}
-        else:
-            chosen = set(map(self._folder_name, partitions)) & set(self._files.names(self.path))
-            paths = [f"{self.path}/{name}" for name in sorted(chosen)]
-            options = {"basePath": self.path}
-        if not paths:
+        folders = self._folders()
+        if partitions is not None:
+            folders &= set(map(self._folder_name, partitions))
+        if not folders:
             return no_rows(self.spark, self.schema)
-        stored = self.spark.read.load(paths, self._format, self.schema, lineSep="\n", **options)
-        return stored.select(*self.schema.names)
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        reader = self.spark.read.options(basePath=self.path, lineSep="\n")
+        return reader.load(paths, self._format, self.schema).select(*self.schema.names)
 
     def read_files(self) -> DataFrame:
         """All rows, each with the `file_path` and `file_size` of the file that holds it."""
-        if not self._files.exists(self.path):
+        if not self._folders():
             return self.read().withColumns({"file_path": F.lit(""), "file_size": F.lit(0)})
         return self.read().select("*", "_metadata.file_path", "_metadata.file_size")
 
@@ -141,21 +138,23 @@ class Table:
             self._overwrite(plan["replaces"], (layout or self._into_files)(self._staged(entry)))
         else:
             self._move_in(f"{entry}/rows")
-        # One rename both closes the entry and records its batch.
-        closed = f"{entry}/done.json" if plan["batch"] is None else self._receipt(plan["batch"])
+        self._close(entry, plan["batch"])
+
+    def _close(self, entry: str, batch: str | None) -> None:
+        """One rename both retires the plan and records that its batch is applied."""
+        closed = f"{entry}/done.json" if batch is None else self._receipt(batch)
         self._files.move(f"{entry}/plan.json", closed)
 
     def _staged(self, entry: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{entry}/rows")
 
     def _move_in(self, staged: str) -> None:
-        for folder in self._files.names(staged):
-            if folder.startswith(f"{self.partition}="):
-                for name in self._files.names(f"{staged}/{folder}"):
-                    self._files.move(f"{staged}/{folder}/{name}", f"{self.path}/{folder}/{name}")
+        for folder in self._folders(staged):
+            for name in self._files.names(f"{staged}/{folder}"):
+                self._files.move(f"{staged}/{folder}/{name}", f"{self.path}/{folder}/{name}")
 
     def _overwrite(self, folders: Iterable[str], rows: DataFrame) -> set[Partition]:
-        stored = set(folders) & set(self._files.names(self.path))
+        stored = set(folders) & self._folders()
         written = self._write(rows, self.path, "overwrite")
         # A dynamic overwrite skips partitions that get no rows, so those are named one by one.
         for folder in stored - set(map(self._folder_name, written)):
@@ -188,5 +187,9 @@ class Table:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition)
         return rows.hint("rebalance", self.partition)
 
+    def _folders(self, path: str | None = None) -> set[str]:
+        names = self._files.names(path or self.path)
+        return {name for name in names if name.startswith(f"{self.partition}=")}
+
     def _folder_name(self, value: Partition) -> str:
         return f"{self.partition}={_NULL_PARTITION if value is None else value}"

@@ -1,6 +1,6 @@
 """Starting a stream whose batches go into the lake's tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -25,3 +25,13 @@ def for_each_batch(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(named).trigger(**trigger)
     return writer.start(checkpointLocation=checkpoint)
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait for streams to end. If one fails, stop the others and raise its error."""
+    try:
+        while not all([stream.awaitTermination(1) for stream in streams]):
+            pass
+    finally:
+        for stream in streams:
+            stream.stop()

@@ -54,9 +54,11 @@ def follow_listens(lake: Lake, catalog: Catalog, interval: str | None = None) ->
 
     The lookup and the catalog are read anew for each batch, so changes to them take effect.
     """
-    bronze = lake.bronze(LISTEN)
-    reader = lake.spark.readStream.schema(bronze.schema).options(**_TEXT_FILES)
-    lines = reader.option("basePath", bronze.path).text(f"{bronze.path}/arrival_day=*")
+    days = f"{lake.bronze(LISTEN).path}/arrival_day=*"
+    # Taken from the path, since partition discovery fails while no day has landed yet.
+    day = F.regexp_extract("_metadata.file_path", r"arrival_day=([^/]+)/[^/]+\z", 1).cast("date")
+    files = lake.spark.readStream.options(**_TEXT_FILES).text(days)
+    lines = files.select(F.col("value").alias("line"), day.alias("arrival_day"))
 
     def apply(batch_lines: DataFrame, batch: str) -> None:
         with cached(silver_from_lines(batch_lines, LISTEN, lake.state_codes())) as listens:

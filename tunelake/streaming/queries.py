@@ -12,6 +12,7 @@ from tunelake.replay import Replay, arrival_batches
 from tunelake.sources.lake import Lake
 from tunelake.sources.snapshot import Snapshot
 from tunelake.streaming import accounts, counts, ingest, visits
+from tunelake.streaming.batches import await_all
 
 BATCHES = 3
 
@@ -42,8 +43,7 @@ def collect_logs_to_bronze(spark: SparkSession, data_dir: str, batches: int = 2)
     )
     pattern = f"{replay.inbox}/logs/*/server=*/kind={{kind}}"
     for _ in replay.deliver(logs, batches, "logs", "text", ["server", "kind"]):
-        for stream in ingest.collect_logs(replay.lake, pattern, stamped=True):
-            stream.awaitTermination()
+        await_all(ingest.collect_logs(replay.lake, pattern, stamped=True))
     return replay.lake.bronze_lines()
 
 
