@@ -52,7 +52,7 @@ def lake(spark, tmp_path) -> Lake:
     (root / "state_codes.csv").write_text(
         "stateCode,stateName\nCA,California\nNY,New York\nDC ,Washington DC\n", "utf-8-sig"
     )
-    return Lake(spark, str(root))
+    return Lake(spark, str(root), str(root / "state_codes.csv"))
 
 
 @pytest.fixture(scope="session")

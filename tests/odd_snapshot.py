@@ -21,8 +21,10 @@ ARTISTS = ["Hit"] * 4 + [ACCENTED, unicodedata.normalize("NFD", ACCENTED), "hit"
 ARTISTS += ["A, B", "\N{MUSICAL SYMBOL G CLEF}", "\N{FULLWIDTH LATIN CAPITAL LETTER Z}"]
 TITLES = ["One"] * 5 + ['Say "Two"', "one", "One  More", "one more", "1:2", "x" * 700, "", None]
 PAGES = ["NextSong"] * 6 + ["Home", "Upgrade", "Submit Upgrade", "Help", "home", "", None]
-AGENTS = ["A/1 (Phone; OS 9)", '"A/2 ( PHONE )"', "A/3", "A (;x) (TV)", "A (open", "x" * 4000, "", None]
-STATES = [("CA", "California"), ("CA ", "Alta California"), ("DC ", 'The "District", DC'), ("NY", "")]
+AGENTS = ["A/1 (Phone; OS 9)", '"A/2 ( PHONE )"', "A/3", "A (;x) (TV)", "A (open", "", None]
+AGENTS += ["x" * 4000]
+DELAYS = [0, 10_000, 10 * MINUTE_MS, -10 * MINUTE_MS, 3 * DAY_MS, -DAY_MS]
+STATES = [("CA", "California"), ("CA ", "Alta"), ("DC ", 'The "District", DC'), ("NY", "")]
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -39,7 +41,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     ]
     songs = [_song(random) for _ in range(45)]
     return tables | {
-        "log_lines": [_log_line(random, number, row) for number, row in enumerate(_events(random, 900))],
+        "log_lines": [_log_line(random, *numbered) for numbered in enumerate(_events(random, 900))],
         "songs": songs + songs[:5],
         "song_csv_lines": [_csv_line(random, number) for number in random.sample(range(999), 150)],
         "state_codes": [{"stateCode": code, "stateName": name} for code, name in STATES],
@@ -49,8 +51,10 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 def _events(random: Random, count: int) -> list[dict]:
     events = [_event(random) for _ in range(count)]
     repeats = random.choices(events, k=count // 5)
-    delays = (random.choice([0, 0, 10_000, 9 * DAY_MS]) for _ in repeats)
-    return events + [row | {"received_ts": row["received_ts"] + by} for row, by in zip(repeats, delays)]
+    for row in repeats:
+        delay = random.choice([0, 0, 10_000, 9 * DAY_MS])
+        events.append(row | {"received_ts": row["received_ts"] + delay})
+    return events
 
 
 def _event(random: Random) -> dict:
@@ -62,12 +66,14 @@ def _event(random: Random) -> dict:
         + pick([0, 0, 1, 10, 15, 30, 45]) * MINUTE_MS
         + pick([0, 0, 0, 1, -1])
     )
+    user = pick([1] * 10 + [None, None, 0, 2**40, *range(2, 16)])
+    arms = ["control", "trial"]
     return {
         "ts": pick([moment] * 20 + [None, 0, -1]),
-        "received_ts": moment + pick([0, 10_000, 10 * MINUTE_MS, -10 * MINUTE_MS, 3 * DAY_MS, -DAY_MS]),
+        "received_ts": moment + pick(DELAYS),
         "sessionId": pick([1] * 15 + [None, -5, 2**40, *range(2, 30)]),
         "itemInSession": pick([None, -(2**31), 2**31 - 1, 2**14 - 1, 2**14, *range(12)]),
-        "userId": pick([1] * 10 + [None, None, 0, 2**40, *range(2, 16)]),
+        "userId": user,
         "firstName": "Made",
         "lastName": "Up",
         "gender": pick(["F", "M", "", None]),
@@ -87,7 +93,7 @@ def _event(random: Random) -> dict:
         "method": pick(["GET", "PUT", None]),
         "status": pick([200, 200, 399, 400, 404, 500, 599, 600, None]),
         "success": pick([True, False, None]),
-        "tag": pick(["control", "trial", None]),
+        "tag": pick([None, *arms] if user in (1, None) else [None, arms[user % 2]]),
     }
 
 
@@ -98,11 +104,13 @@ def _log_line(random: Random, number: int, event: dict) -> dict:
         [{}] * 10
         + [{"ts": "1"}, {"ts": 1.5}, {"userId": ""}, {"zip": 1234}, {"city": True}, {"lon": 7}]
         + [{"status": 2**31}, {"duration": "NaN"}, {"success": "true"}, {"sessionid": 1}]
-        + [{"level": {"ts": 1}}, {"gender": ["F"]}, {"client": {"page": "Nested"}}, {"sessionId": 2**63}]
+        + [{"level": {"ts": 1}}, {"gender": ["F"]}, {"client": {"page": "Nested"}}]
+        + [{"sessionId": 2**63}]
     )
     line = json.dumps(fields, ensure_ascii=bool(number % 3))
     damaged = [line[:-1], line[:40], line + " x", line + line, f"[{line}]", line.replace('"', "'")]
-    line = random.choice([line] * 30 + damaged + [f" {line}\t", "", " \t", "{}", "null", "7", "WARN"])
+    others = [f" {line}\t", "", " \t", "{}", "null", "7", "WARN"]
+    line = random.choice([line] * 30 + damaged + others)
     kind = random.choice([kind.name for kind in KINDS] * 4 + ["heartbeat", "Listen", ""])
     server = random.choice(["web-1", "_web/2"])
     return dict(line_id=number, kind=kind, log_dir=server, received_ts=received_ts, line=line)
@@ -136,6 +144,7 @@ def _csv_line(random: Random, number: int) -> dict:
     csv.writer(record, quoting=quoting, lineterminator="").writerow(song.values())
     line, header = record.getvalue(), ",".join(SONG_FIELDS)
     marked_header = "\N{ZERO WIDTH NO-BREAK SPACE}" + header
-    line = random.choice([line] * 12 + [line + ",", "a,b", f'"{line}', "", " ", header, marked_header])
+    others = [line + ",", "a,b", f'"{line}', "", " ", header, marked_header]
+    line = random.choice([line] * 12 + others)
     name = random.choice(["a.csv", "a.csv", "b [1]*.csv", "_ccsv", "d.csv.tmp", "e.CSV"])
     return {"line_id": number, "file_name": name, "line": line}

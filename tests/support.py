@@ -3,8 +3,9 @@
 import json
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -86,6 +87,12 @@ def _equal(got, wanted) -> bool:
     return got == wanted
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def data_files(path: str) -> set[str]:
     """The data files of a table, relative to its folder."""
     return {str(file.relative_to(path)) for file in Path(path).glob("*=*/part-*")}
@@ -110,6 +117,7 @@ def stopped_at(owner, name: str):
     def stop(*_, **__):
         raise Stop("stopped for the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, name, stop)
-        yield
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield

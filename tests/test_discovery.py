@@ -25,6 +25,13 @@ def exact(data_dir):
     return lambda sql: tuples(run_sql(data_dir, sql))
 
 
+def keyed(result, key_columns: int) -> dict[tuple, tuple]:
+    rows = tuples(result)
+    by_key = {row[:key_columns]: row[key_columns:] for row in rows}
+    assert len(by_key) == len(rows)
+    return by_key
+
+
 def test_listener_estimates(spark, data_dir, exact):
     expected = exact("""
         SELECT grain, start, state, count(*), count(DISTINCT userId)
@@ -42,9 +49,10 @@ def test_session_length_quantiles(spark, data_dir, exact):
     days = exact("""
         SELECT day, list(length)
         FROM (SELECT epoch_ms(min(ts))::DATE AS day, max(ts) - min(ts) AS length
-              FROM page_view_events WHERE sessionId IS NOT NULL AND ts IS NOT NULL GROUP BY sessionId)
+              FROM page_view_events WHERE sessionId IS NOT NULL AND ts IS NOT NULL
+              GROUP BY sessionId)
         GROUP BY day""")
-    found = {row[:2]: row[2:] for row in tuples(queries.approx_session_length_quantiles(spark, data_dir))}
+    found = keyed(queries.approx_session_length_quantiles(spark, data_dir), 2)
     assert len(found) == 3 * len(days)
     for day, lengths in days:
         for percent in (50, 90, 99):
@@ -60,7 +68,7 @@ def test_heavy_songs(spark, data_dir, exact):
                sum(count(*)) OVER (PARTITION BY week)::BIGINT
         FROM listen_events WHERE ts IS NOT NULL AND artist || song IS NOT NULL
         GROUP BY week, artist, song""")
-    found = {row[:3]: row[3:] for row in tuples(queries.approx_heavy_songs(spark, data_dir))}
+    found = keyed(queries.approx_heavy_songs(spark, data_dir), 3)
     for *song, listens, total in counts:
         if estimate := found.pop(tuple(song), None):
             assert listens >= 0.004 * total
@@ -72,19 +80,30 @@ def test_heavy_songs(spark, data_dir, exact):
 
 def test_audience_overlap(spark, data_dir, exact):
     audiences = exact("""
-        SELECT artist, list(userId) FROM listen_events WHERE userId IS NOT NULL AND artist IS NOT NULL
+        SELECT artist, list(userId) FROM listen_events
+        WHERE userId IS NOT NULL AND artist IS NOT NULL
         GROUP BY artist ORDER BY count(*) DESC, artist LIMIT 50""")
-    found = {row[:2]: row[2:] for row in tuples(queries.approx_artist_audience_overlap(spark, data_dir))}
+    found = keyed(queries.approx_artist_audience_overlap(spark, data_dir), 2)
     for (a, a_users), (b, b_users) in combinations(sorted(audiences), 2):
         either, both = len({*a_users, *b_users}), len(set(a_users) & set(b_users))
         assert found.pop((a, b)) == pytest.approx((either, both), abs=max(2, 0.05 * either))
     assert not found
 
 
+def test_rollup_sizes(spark, data_dir, exact):
+    found = sorted(tuples(queries.approx_rollup_sizes(spark, data_dir)))
+    assert len(found) == 10
+    for position, _, rows, _ in found:
+        key = ", ".join(["date_trunc('hour', epoch_ms(ts))", *(row[1] for row in found[:position])])
+        combinations = exact(f"SELECT DISTINCT {key} FROM page_view_events WHERE ts IS NOT NULL")
+        assert rows == pytest.approx(len(combinations), rel=0.03)
+
+
 def test_similar_listeners(spark, data_dir, exact):
     users = exact("""
         SELECT userId, list(DISTINCT [artist, song]::JSON) AS songs FROM listen_events
-        WHERE userId IS NOT NULL AND artist || song IS NOT NULL GROUP BY userId HAVING len(songs) >= 10""")
+        WHERE userId IS NOT NULL AND artist || song IS NOT NULL
+        GROUP BY userId HAVING len(songs) >= 10""")
     sets = sorted((user, set(songs)) for user, songs in users)
     expected = {
         (a, b, len(x & y), len(x & y) / len(x | y))
@@ -105,14 +124,16 @@ def test_nearest_songs(spark, data_dir):
     fifth = pd.Series(np.sort(gaps)[:, 5], points.index)
 
     found = tuples(queries.nearest_songs_by_audio(spark, data_dir))
-    assert Counter(song for song, other, _ in set(found) if song != other) == dict.fromkeys(points.index, 5)
+    neighbors = Counter(song for song, other, _ in set(found) if song != other)
+    assert neighbors == dict.fromkeys(points.index, 5)
     assert all(distance == pytest.approx(distances.at[a, b]) for a, b, distance in found)
     assert np.mean([distance <= fifth[song] + 1e-9 for song, _, distance in found]) >= 0.95
 
 
 def test_song_flow_rank(spark, data_dir, exact):
     steps = exact("""
-        SELECT [artist, song], lead([artist, song]) OVER (PARTITION BY sessionId ORDER BY ts, artist, song)
+        SELECT [artist, song],
+               lead([artist, song]) OVER (PARTITION BY sessionId ORDER BY ts, artist, song)
         FROM (SELECT DISTINCT sessionId, ts, artist, song FROM listen_events)
         WHERE sessionId IS NOT NULL AND ts IS NOT NULL AND artist || song IS NOT NULL""")
     edges = Counter((tuple(a), tuple(b)) for a, b in steps if b and a != b)
@@ -159,7 +180,8 @@ def test_catalog_suggestions(spark, data_dir, exact):
 def test_scenes_hold_far_more_shared_sessions_than_chance(spark, snapshots):
     scenes = queries.artist_communities(spark, snapshots["ordinary"]).toPandas().set_index("artist")
     heard = pd.read_parquet(f"{snapshots['ordinary']}/listen_events.parquet")
-    heard = heard.dropna(subset=["sessionId", "ts", "artist"])[["sessionId", "artist"]].drop_duplicates()
+    heard = heard.dropna(subset=["sessionId", "ts", "artist"])
+    heard = heard[["sessionId", "artist"]].drop_duplicates()
     assert sorted(scenes.index) == sorted(heard.artist.unique())
     assert (scenes.scene_size == scenes.groupby("scene").scene.transform("size")).all()
 

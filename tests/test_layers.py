@@ -96,7 +96,8 @@ def test_top_groups_are_numbered(rollup):
 
 
 @pytest.mark.parametrize(
-    "request_", [{"by": ["city"]}, {"where": {"city": "Oak"}}, {"sums": ["count"]}, {"grain": "minute"}]
+    "request_",
+    [{"by": ["city"]}, {"where": {"city": "Oak"}}, {"sums": ["count"]}, {"grain": "minute"}],
 )
 def test_a_request_that_the_rollup_cannot_answer_is_an_error(rollup, request_):
     with pytest.raises(ValueError, match="has no"):

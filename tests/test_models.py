@@ -9,11 +9,12 @@ from tests.brute_force import area_under_curve, root_mean_square, standardize
 from tests.support import at, frame, tuples
 from tunelake.functions.time import HOUR_MS, MINUTE_MS, epoch_ms
 from tunelake.models import queries
-from tunelake.models.automation import automation_scores
+from tunelake.models.automation import automation_scores, chart_without_automation
+from tunelake.models.embeddings import song_vectors
 from tunelake.models.forecast import hourly_forecast
 from tunelake.models.hotness import hotness_estimates
 from tunelake.models.propensity import churn_scores, upgrade_scores
-from tunelake.models.recommend import recommendations, song_vectors
+from tunelake.models.recommend import recommendations
 from tunelake.sources.snapshot import Snapshot
 
 CUTOFF_MS = epoch_ms(queries.CUTOFF)
@@ -71,7 +72,8 @@ def test_churn_scores_beat_counting_views_and_ignore_the_future(spark, data):
     users = queries.predict_churn(spark, data.folder).toPandas().set_index("userId").sort_index()
     views = pd.read_parquet(data.path("page_view_events"))
     days = (views.ts - CUTOFF_MS) // (24 * HOUR_MS)
-    assert users.recent_views.to_dict() == views[days.between(-14, -1)].userId.value_counts().to_dict()
+    recent = views[days.between(-14, -1)]
+    assert users.recent_views.to_dict() == recent.userId.value_counts().to_dict()
     assert (users.churned != users.index.isin(views[days.between(0, 6)].userId)).all()
     assert users.score.between(0, 1).all()
     baseline = area_under_curve(users.churned, -users.recent_views)
@@ -104,7 +106,8 @@ def test_the_forecast_beats_the_mean_of_three_weeks_and_ignores_the_future(spark
     assert len(found) == 168 * listens[listens.ts < CUTOFF_MS].state.nunique()
     errors, naive_errors = [], []
     for state, moment, actual, forecast in found:
-        now, *earlier = (counts.get((state, at(str(moment)) // HOUR_MS - 168 * n), 0) for n in range(4))
+        hour = at(str(moment)) // HOUR_MS
+        now, *earlier = (counts.get((state, hour - 168 * n), 0) for n in range(4))
         assert actual == now and forecast >= 0
         errors.append(forecast - actual)
         naive_errors.append(np.mean(earlier) - actual)
@@ -126,7 +129,8 @@ def test_hotness_beats_a_line_through_the_listens_without_seeing_its_own_score(s
     song = known.index.min()
     inflated = F.when(F.col("song_id") == song, 1000.0).otherwise(F.col("song_hotttnesss"))
     again = hotness_estimates(data.songs().withColumn("song_hotttnesss", inflated), data.listens())
-    assert again.where(F.col("song_id") == song).first().estimate == pytest.approx(known.estimate[song])
+    estimate = again.where(F.col("song_id") == song).first().estimate
+    assert estimate == pytest.approx(known.estimate[song])
 
 
 def assert_tight_clusters(points: pd.DataFrame, labels: pd.Series, clusters: int) -> np.ndarray:
@@ -148,13 +152,17 @@ def test_sound_groups_are_tight(spark, data):
 
 
 def test_listener_segments_are_tight(spark, data, listens):
-    users = queries.segment_listeners(spark, data.folder).toPandas().set_index("userId").sort_index()
+    users = queries.segment_listeners(spark, data.folder).toPandas()
+    users = users.set_index("userId").sort_index()
     known = listens.dropna(subset=["userId", "ts"])
-    habits = known.assign(day=known.ts // (24 * HOUR_MS), paid=known.level == "paid").groupby("userId")
-    expected = [habits.size(), habits.day.nunique(), habits.artist.nunique() / habits.size(), habits.paid.mean()]
+    habits = known.assign(day=known.ts // (24 * HOUR_MS), paid=known.level == "paid")
+    habits = habits.groupby("userId")
+    variety = habits.artist.nunique() / habits.size()
+    expected = [habits.size(), habits.day.nunique(), variety, habits.paid.mean()]
     traits = users.drop(columns="segment")
     assert traits.values == pytest.approx(np.transpose(expected))
-    assert_tight_clusters(standardize(traits.assign(listens=np.log(users.listens))), users.segment, 6)
+    points = standardize(traits.assign(listens=np.log(users.listens)))
+    assert_tight_clusters(points, users.segment, 6)
 
 
 def test_song_vectors_tell_next_weeks_next_songs_from_random_ones(data, listens):
@@ -189,6 +197,15 @@ def test_a_looping_account_is_flagged_and_a_password_victim_is_not(spark, data):
     assert accounts.is_automated.mean() < 0.03
 
 
+def test_automated_accounts_cannot_lift_a_song_onto_the_chart(spark):
+    heard = [(1, "Farmed")] * 5 + [(1, "Loved"), (2, "Loved"), (None, "Loved"), (2, "Liked")]
+    rows = [{"userId": user, "ts": 0, "artist": "A", "song": song} for user, song in heard]
+    scores = frame(spark, "userId long, is_automated boolean", [(1, True), (2, False)])
+    chart = chart_without_automation(frame(spark, "listen_events", rows), scores)
+    entries = tuples(chart.drop("week_start", "artist"))
+    assert set(entries) == {(1, "Loved", 2, 1), (2, "Liked", 1, 0)}
+
+
 @pytest.mark.parametrize(
     "query, result",
     [

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance, exact_page_rank
-from tests.support import bag, frame, tuples
-from tunelake.functions.time import floor_to
+from tests.support import bag, frame, plan_of, tuples
+from tunelake.functions.time import MINUTE_MS, floor_to
 from tunelake.operators import neighbors, walks
 from tunelake.operators.communities import modularity_communities
 from tunelake.operators.components import connected_components
@@ -18,7 +18,7 @@ from tunelake.operators.cooccurrence import top_partners
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.quantiles import exact_percentiles
 from tunelake.operators.ranking import rank_all
-from tunelake.operators.sequences import running, with_next, with_previous
+from tunelake.operators.sequences import as_of_join, running, with_next
 from tunelake.operators.similarity import similar_sets
 from tunelake.operators.spelling import near_matches
 
@@ -41,25 +41,54 @@ def series_frame(spark, series):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(cluster, how):
     rows = cluster.range(30_000).selectExpr(
-        "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS key", "id % 50 AS n"
+        "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS key",
+        "id % 50 AS n",
     )
     lookup = frame(cluster, "key int, name string", [(1, "a"), (1, "b"), (7, "c"), (None, "d")])
     salted = lookup_join(rows, lookup, ["key"], how)
-    assert "_salt" in salted._jdf.queryExecution().toString()
+    assert "_salt" in plan_of(salted)
     assert bag(salted) == bag(rows.join(lookup, "key", how))
 
 
-def test_neighbors_are_found_across_slices(spark, series):
-    rows, slices = series_frame(spark, series), floor_to("n", 16)
-    following = with_next(rows, ["key"], ["n"], slices, ["n"]).selectExpr("key", "n", "next.n m")
-    preceding = with_previous(rows, ["key"], ["n"], slices, ["n"]).selectExpr("key", "previous.n m", "n")
-    assert bag(following) == Counter((k, *p) for k, ns in series.items() for p in pairwise([*ns, None]))
-    assert bag(preceding) == Counter((k, *p) for k, ns in series.items() for p in pairwise([None, *ns]))
+@pytest.fixture
+def hot_series(series, random):
+    """Key 1 is repeated until it is hot; there are repeats of the others too."""
+    rows = [(key, n) for key, numbers in series.items() for n in numbers]
+    return rows + [(1, n) for n in random.choices(series[1], k=3_000)] + random.choices(rows, k=50)
+
+
+def test_next_rows_are_found_across_the_slices_of_a_hot_key(spark, series, hot_series):
+    rows = frame(spark, "key int, n long", hot_series)
+    following = with_next(rows, ["key"], ["n"], floor_to("n", 16))
+    assert "_slice" in plan_of(following)
+    expected = ((key, *pair) for key, ns in series.items() for pair in pairwise([*ns, None]))
+    assert bag(following.selectExpr("key", "n", "next.n AS following")) == Counter(expected)
+
+
+@pytest.mark.parametrize("forward", [False, True])
+def test_as_of_joins_with_a_hot_key(cluster, hot_series, random, forward):
+    events = [(key, n * MINUTE_MS) for key, n in [*hot_series, *[(1, 0)] * 3_000] if key]
+    marks = [(*event, random.randrange(3)) for event in random.choices(sorted(set(events)), k=60)]
+
+    def as_of(key: int, ts: int) -> tuple:
+        own = [mark[1:] for mark in marks if mark[0] == key]
+        if forward:
+            return min((mark for mark in own if mark[0] >= ts), default=(None, None))
+        return max((mark for mark in own if mark[0] <= ts), default=(None, None))
+
+    left = frame(cluster, "key int, ts long", events)
+    right = frame(cluster, "key int, ts long, n int", marks)
+    joined = as_of_join(left, right, ["key"], ["n"], forward)
+    assert "_slice" in plan_of(joined)
+    found = joined.selectExpr("key", "ts", "as_of.ts AS marked", "as_of.n")
+    assert bag(found) == Counter((*event, *as_of(*event)) for event in events)
 
 
 def test_running_totals_carry_across_slices(spark, series):
-    totals = running(series_frame(spark, series), ["key"], ["n"], floor_to("n", 16), F.sum, "n", "sum")
-    assert bag(totals) == Counter((k, *p) for k, ns in series.items() for p in zip(ns, accumulate(ns)))
+    rows = series_frame(spark, series)
+    totals = running(rows, ["key"], ["n"], floor_to("n", 16), F.sum, "n", "sum")
+    expected = ((key, *pair) for key, ns in series.items() for pair in zip(ns, accumulate(ns)))
+    assert bag(totals) == Counter(expected)
 
 
 def test_all_rows_are_ranked_across_ranges(spark, series):
@@ -74,7 +103,7 @@ def test_weighted_percentiles_are_exact(cluster, series):
     del series[None]
     percents = {f"p{percent}": percent for percent in (1, 10, 50, 99, 100)}
     weighted = series_frame(cluster, series).withColumn("weight", F.pmod("n", F.lit(3)) + 1)
-    found = exact_percentiles(weighted, ["key"], "n", "weight", floor_to("n", 32), percents)
+    found = exact_percentiles(weighted, ["key"], "n", floor_to("n", 32), percents, "weight")
     expected = set()
     for key, numbers in series.items():
         values = [n for n in numbers for _ in range(n % 3 + 1)]
@@ -159,8 +188,9 @@ def test_page_rank_is_within_tolerance_with_hubs_loops_and_dead_ends(spark, rand
 @pytest.mark.parametrize("direct_nodes", [10, 1])
 def test_chances_of_reaching_a_goal(spark, monkeypatch, direct_nodes):
     monkeypatch.setattr(walks, "_DIRECT_NODES", direct_nodes)
-    steps = [("a", "a", 0.1), ("a", "goal", 0.45), ("b", "a", 0.5), ("b", "c", 0.5), ("goal", "c", 1.0)]
-    chances = dict(tuples(walks.chance_of_reaching(frame(spark, "a string, b string, p double", steps), "goal")))
+    steps = [("a", "a", 0.1), ("a", "goal", 0.45), ("b", "a", 0.5), ("b", "c", 0.5)]
+    steps = frame(spark, "a string, b string, p double", [*steps, ("goal", "c", 1.0)])
+    chances = dict(tuples(walks.chance_of_reaching(steps, "goal")))
     assert chances == pytest.approx({"a": 0.5, "b": 0.25, "goal": 1.0}, abs=1e-9)
 
 
@@ -169,7 +199,8 @@ def test_nearest_neighbors_among_repeats_and_outliers(spark, monkeypatch, size):
     monkeypatch.setattr(neighbors, "_POINTS_PER_BLOCK", 499)
     points = np.random.default_rng(1).normal(size=(size, 3))
     points[: size // 3], points[-1] = 0.5, 80.0
-    table = frame(spark, "id int, x double, y double, z double", [(i, *p) for i, p in enumerate(points)])
+    rows = [(number, *point) for number, point in enumerate(points)]
+    table = frame(spark, "id int, x double, y double, z double", rows)
     found = tuples(neighbors.nearest_neighbors(table, "id", "xyz", 5))
 
     wanted = min(5, size - 1)

@@ -6,7 +6,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, at, bag, data_files, frame, land, run_sql, stopped_at, tuples
+from tests.support import (
+    assert_same_table,
+    at,
+    bag,
+    data_files,
+    frame,
+    land,
+    run_sql,
+    stopped_at,
+    tuples,
+)
 from tunelake.cli import main
 from tunelake.kinds import GOLD_COLUMNS
 from tunelake.plans import refresh as refresh_module
@@ -18,7 +28,7 @@ from tunelake.plans.profiles import UserProfiles
 from tunelake.plans.queries import compact_silver_files
 from tunelake.plans.refresh import refresh
 from tunelake.plans.rollups import RevisableRollup
-from tunelake.plans.silver import load_silver, reload_silver
+from tunelake.plans.silver import load_silver
 from tunelake.plans.subscriptions import SubscriptionHistory
 from tunelake.schemas import SONG_FIELDS, schema_of
 from tunelake.sources.catalog import DatabaseCatalog, FolderCatalog
@@ -67,7 +77,8 @@ def test_a_load_appends_and_a_reload_replaces_only_its_own_rows(lake):
     assert lake.silver("listen").read().count() == 7
 
     land(lake, "listen", TUESDAY, listen(MONDAY, "Corrected"), listen(WEDNESDAY))
-    assert reload_silver(lake, "listen", [TUESDAY]) == {MONDAY, TUESDAY, WEDNESDAY, None}
+    changed = load_silver(lake, "listen", [TUESDAY], replace=True)
+    assert changed == {MONDAY, TUESDAY, WEDNESDAY, None}
     stored = lake.silver("listen").read().select("date_id", "song")
     assert sorted(tuples(stored)) == [(MONDAY, "Corrected"), (MONDAY, "One"), (WEDNESDAY, "One")]
 
@@ -122,7 +133,8 @@ def test_late_events_merge_once_and_spare_other_days(spark, lake):
 
 
 def test_a_stopped_catalog_merge_can_be_run_again(spark, lake, catalog):
-    lines = delivered(spark, "S1,A,Old,,,,,,,,", "S1,A,New,,,,,,,,", "S2,B,T,,,,,,,,", ",B,T,,,,,,,,", "x")
+    good = ["S1,A,Old,,,,,,,,", "S1,A,New,,,,,,,,", "S2,B,T,,,,,,,,"]
+    lines = delivered(spark, *good, ",B,T,,,,,,,,", "x")
     with stopped_at(Table, "_overwrite"):
         upsert_catalog(lake, lines, catalog, "october")
     upsert_catalog(lake, lines, catalog, "october")
@@ -234,7 +246,8 @@ def test_commands_take_logs_and_deliveries_to_a_dashboard_answer(spark, lake, tm
     main(["rollup", "listen", *root, *days])
     request = "--by stateName --grain all --where title=One tempo=120 --sums duration".split()
     main(["ask", "listen", *root, *days, *request, "--output", str(tmp_path / "answer")])
-    assert tuples(spark.read.parquet(str(tmp_path / "answer"))) == [(None, "Washington DC", 2, 120.0)]
+    answer = spark.read.parquet(str(tmp_path / "answer"))
+    assert tuples(answer) == [(None, "Washington DC", 2, 120.0)]
 
 
 @pytest.mark.parametrize(

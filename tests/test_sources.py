@@ -11,6 +11,7 @@ from tunelake.sources.catalog import DatabaseCatalog, FolderCatalog, open_catalo
 from tunelake.sources.database import Database
 from tunelake.sources.deliveries import parse_deliveries, read_deliveries
 from tunelake.sources.json_lines import parse_lines
+from tunelake.sources.lake import Lake
 
 NOTHING = (None, None, None, None)
 LINES = {
@@ -51,6 +52,12 @@ def test_the_state_lookup_may_start_with_a_byte_order_mark(lake):
     }
 
 
+def test_without_a_file_the_states_are_those_of_the_us(spark, tmp_path):
+    names = dict(tuples(Lake(spark, str(tmp_path)).state_codes()))
+    assert len(names) == 57
+    assert [names[code] for code in ("CA", "NY", "TX")] == ["California", "New York", "Texas"]
+
+
 def test_deliveries_come_in_order_of_writing_and_other_files_are_refused(spark, tmp_path):
     header = ",".join(SONG_FIELDS)
     first = f'{header}\r\nS1,"A, ""B""",T,,1,2,3,4,5,6,7\r\n\r\nS2,A,T,,x,C,3,4,5,nan,7.5\r\n'
@@ -77,7 +84,7 @@ def test_missing_folders_are_errors(spark, tmp_path):
 
 
 def test_a_divided_database_read_returns_every_row_once(spark):
-    songs = [{"song_id": f"S{key}", "title": "é" * 900, "key": key} for key in (None, -3, 0, 11, 99)]
+    songs = [{"title": "é" * 900, "key": key} for key in (None, -3, 0, 11, 99)]
     songs = frame(spark, "songs", [*songs, *songs, {"title": ""}, {}])
     catalog = DatabaseCatalog(Database.embedded(spark), "songs", split_on="key")
     catalog.append(songs)
@@ -87,7 +94,8 @@ def test_a_divided_database_read_returns_every_row_once(spark):
 
 def test_a_database_catalog_of_other_types_is_cast(spark):
     database = Database.embedded(spark)
-    database.append("legacy", frame(spark, "title string, year string, key string", [("T", "1999", "C")]))
+    as_text = frame(spark, "title string, year string, key string", [("T", "1999", "C")])
+    database.append("legacy", as_text)
     assert tuples(DatabaseCatalog(database, "legacy").read()) == [("T", 1999, None)]
 
 

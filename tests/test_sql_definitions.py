@@ -20,7 +20,8 @@ def results(request, spark, cluster, snapshots):
         session = cluster if snapshot == "odd" else spark
         return QUERIES[name](session, snapshots[snapshot]).toArrow()
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = [test.callspec.params for test in selected]
     pool = ThreadPoolExecutor(4)
     yield {(case["snapshot"], case["name"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

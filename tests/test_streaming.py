@@ -4,8 +4,6 @@ import os
 from datetime import date
 from pathlib import Path
 
-import pytest
-
 from tests.support import at, bag, frame, land, stopped_at, tuples
 from tunelake.sources.catalog import FolderCatalog
 from tunelake.sources.snapshot import TABLES
@@ -25,7 +23,8 @@ class Feed:
         self.stream = lake.spark.readStream.schema(TABLES[table]).parquet(str(self._folder))
 
     def send(self, *events: dict) -> None:
-        frame(self._spark, self._table, events).coalesce(1).write.parquet(str(self._folder), "append")
+        rows = frame(self._spark, self._table, events)
+        rows.coalesce(1).write.parquet(str(self._folder), "append")
 
 
 def run_twice(lake, start) -> None:
@@ -143,9 +142,10 @@ def test_a_late_failure_completes_an_alert_from_the_day_before(lake):
 
 def test_a_login_waits_for_its_listen_whichever_arrives_first(lake):
     logins, listens = Feed(lake, "auth_events"), Feed(lake, "listen_events")
-    for logged_in, listening, waits in ((1, 2, {1: None}), (2, 1, {1: 30 * MINUTE, 2: 30 * MINUTE})):
+    streams, longest = (logins.stream, listens.stream), 30 * MINUTE
+    for logged_in, listening, waits in ((1, 2, {1: None}), (2, 1, {1: longest, 2: longest})):
         logins.send({"sessionId": logged_in, "ts": MIDNIGHT - 10 * MINUTE, "success": True})
         listens.send({"sessionId": listening, "ts": MIDNIGHT + 20 * MINUTE})
-        run_twice(lake, lambda: accounts.match_logins_to_listens(lake, logins.stream, listens.stream))
+        run_twice(lake, lambda: accounts.match_logins_to_listens(lake, *streams))
         stored = accounts.live_login_waits(lake).read().select("sessionId", "wait_ms")
         assert sorted(tuples(stored)) == sorted(waits.items())

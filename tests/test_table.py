@@ -50,13 +50,13 @@ def test_empty_input_leaves_the_files_alone(table, rows):
     before = data_files(table.path)
     table.append(rows())
     table.append_once(rows(), "nothing")
-    table.replace([], rows())
+    table.replace(rows())
     table.merge(rows(), add_up)
     assert data_files(table.path) == before
 
 
 def test_replace_also_empties_named_partitions_that_get_no_rows(table, rows):
-    table.replace([MONDAY, WEDNESDAY, None], rows((WEDNESDAY, 9)))
+    table.replace(rows((WEDNESDAY, 9)), [MONDAY, WEDNESDAY, None])
     assert counts(table) == [2, 9]
 
 

@@ -81,10 +81,9 @@ def listening_recaps(listens: DataFrame, favorites: int = 3) -> DataFrame:
     """Each user's volume, variety, favorite artists and longest run of daily listening."""
     heard = listens.where(present("userId", "ts"))
     unique = heard.select("userId", "ts", "artist", "song", "duration").distinct()
+    seconds = F.sum(F.greatest("duration", F.lit(0.0))).alias("seconds")
     by_artist = materialize(
-        unique.groupBy("userId", "artist").agg(
-            F.count("*").alias("listens"), F.sum(F.greatest("duration", F.lit(0.0))).alias("seconds")
-        )
+        unique.groupBy("userId", "artist").agg(F.count("*").alias("listens"), seconds)
     )
     volume = by_artist.groupBy("userId").agg(
         F.sum("listens").alias("listens"),

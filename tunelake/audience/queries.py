@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.audience import engagement, sessions, subscriptions, travel
+from tunelake.audience import engagement, experiments, sessions, subscriptions, travel
 from tunelake.sources.snapshot import Snapshot
 
 
@@ -46,6 +46,11 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.funnel(Snapshot(spark, data_dir).page_views())
 
 
+def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether trial users come more often, upgrade or cancel more than control users."""
+    return experiments.arm_comparison(Snapshot(spark, data_dir).page_views())
+
+
 def listen_level_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listen's logged level beside the one that the change log shows at that moment."""
     data = Snapshot(spark, data_dir)

@@ -1,6 +1,6 @@
 """What happens within a session: its span, the paths through the site and skipped songs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.time import SECOND_MS
@@ -33,10 +33,10 @@ def summarize_sessions(page_views: DataFrame) -> DataFrame:
 def page_moves(page_views: DataFrame) -> DataFrame:
     """How often and how soon each page follows another. A null `to_page` ends the session."""
     requests = page_views.where(present("sessionId", "ts", "page"))
-    requests = requests.select("sessionId", "ts", "itemInSession", "page").distinct()
+    requests = requests.select("sessionId", "ts", "itemInSession", "page")
     order = ["ts", F.asc_nulls_last("itemInSession"), "page"]
     moves = materialize(
-        with_next(requests, ["sessionId"], order, time_slice(), ["ts", "page"])
+        with_next(requests, ["sessionId"], order, time_slice())
         .groupBy(F.col("page").alias("from_page"), F.col("next.page").alias("to_page"))
         .agg(
             F.count("*").alias("transitions"),
@@ -64,15 +64,15 @@ def upgrade_chances(page_views: DataFrame, goal: str = "Submit Upgrade") -> Data
 
 def skip_rates(listens: DataFrame) -> DataFrame:
     """How often each song is cut off before its middle by the session's next song."""
-    start = ["sessionId", "ts"]
-    timed = listens.where(present(*start))
-    starts = with_next(timed.select(*start).distinct(), ["sessionId"], ["ts"], time_slice(), ["ts"])
-    gaps = starts.select(*start, (F.col("next.ts") - F.col("ts")).alias("gap_ms")).dropna()
-    heard = timed.where(present("artist", "song") & (F.col("duration") > 0))
-    heard = heard.select(*start, "artist", "song", "duration").distinct()
+    listen = ["ts", "artist", "song", "duration"]
+    timed = listens.where(present("sessionId", "ts")).select("sessionId", *listen)
+    # Of songs that start together, only the last one sees the next start, so they share it.
+    next_start = F.max("next.ts").over(Window.partitionBy("sessionId", "ts"))
     skipped = F.col("gap_ms") < F.col("duration") * (SECOND_MS / 2)
     return (
-        lookup_join(heard, gaps, start)
+        with_next(timed, ["sessionId"], listen, time_slice())
+        .withColumn("gap_ms", next_start - F.col("ts"))
+        .where(present("artist", "song") & (F.col("gap_ms") > 0) & (F.col("duration") > 0))
         .groupBy("artist", "song")
         .agg(F.count("*").alias("judged"), F.count_if(skipped).alias("skips"))
         .withColumn("skip_rate", F.col("skips") / F.col("judged"))

@@ -6,5 +6,6 @@ WITH changes AS (
 )
 SELECT heard.userId, ts, sessionId, itemInSession, level, level_as_of, changed_ts,
        coalesce(level <> level_as_of, false) AS mismatch
-FROM listen_events heard ASOF LEFT JOIN changes ON heard.userId = changes.userId AND ts >= changed_ts
+FROM listen_events heard
+ASOF LEFT JOIN changes ON heard.userId = changes.userId AND ts >= changed_ts
 WHERE heard.userId IS NOT NULL AND ts IS NOT NULL

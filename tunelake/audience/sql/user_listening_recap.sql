@@ -4,7 +4,8 @@ WITH heard AS (
     WHERE userId IS NOT NULL AND ts IS NOT NULL
 ), favorites AS (
     SELECT userId, list(artist ORDER BY listens DESC, artist)[:3] AS top_artists
-    FROM (SELECT userId, artist, count(*) AS listens FROM heard WHERE artist IS NOT NULL GROUP BY ALL)
+    FROM (SELECT userId, artist, count(*) AS listens FROM heard GROUP BY ALL)
+    WHERE artist IS NOT NULL
     GROUP BY userId
 ), streaks AS (
     SELECT *, date_id - dense_rank() OVER (PARTITION BY userId ORDER BY date_id)::INT AS streak

@@ -11,8 +11,8 @@ from tunelake.operators.sequences import time_slice, with_next
 def impossible_jumps(events: DataFrame, least_km: float = 500, top_kmh: float = 900) -> DataFrame:
     """Per user and day, the long moves between consecutive requests that no flight explains."""
     sighting = ["ts", "lon", "lat"]
-    places = events.select("userId", *sighting).dropna().distinct()
-    moves = with_next(places, ["userId"], sighting, time_slice(), sighting).select(
+    places = events.select("userId", *sighting).dropna()
+    moves = with_next(places, ["userId"], sighting, time_slice()).select(
         "userId",
         F.col("next.ts").alias("arrived"),
         great_circle_km("lon", "lat", "next.lon", "next.lat").alias("km"),

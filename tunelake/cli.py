@@ -16,7 +16,7 @@ from tunelake.plans.erasure import erase_cancelled
 from tunelake.plans.gold import build_gold, hold_unmatched_listens, recover_listens
 from tunelake.plans.refresh import refresh
 from tunelake.plans.rollups import build_rollup
-from tunelake.plans.silver import load_silver, reload_silver
+from tunelake.plans.silver import load_silver
 from tunelake.registry import snapshot_queries
 from tunelake.sources.catalog import Catalog, FolderCatalog, open_catalog
 from tunelake.sources.deliveries import read_deliveries
@@ -46,7 +46,7 @@ _OPTIONS = {
     "query": dict(choices=sorted(snapshot_queries()), metavar="QUERY", help="see `list`"),
     "--root": dict(required=True, help="the lake's folder"),
     "--days": dict(required=True, type=days, help=days.__doc__),
-    "--state-codes": dict(help="the state lookup CSV; by default state_codes.csv in the root"),
+    "--state-codes": dict(help="a CSV file of state codes and names, if not those of the US"),
     "--zone": dict(default="UTC", help="the time zone of event days"),
     "--replace": dict(action="store_true", help="replace what an earlier run stored"),
     "--catalog": dict(required=True, help="the song catalog's folder or JDBC URL"),
@@ -117,8 +117,7 @@ def _collect(spark: SparkSession, args: Arguments) -> None:
 @_command("silver", "kind", "--root", "--days", "--state-codes", "--zone", "--replace")
 def _silver(spark: SparkSession, args: Arguments) -> None:
     """Turn arrival days of bronze into silver."""
-    load = reload_silver if args.replace else load_silver
-    load(_lake(spark, args), args.kind, args.days, args.zone)
+    load_silver(_lake(spark, args), args.kind, args.days, args.zone, args.replace)
 
 
 @_command("gold", "--root", "--days", *_CATALOG, "--one-match", "--replace", "--hold")
@@ -211,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. The master, storage and sizes are the session's, as spark-submit sets them."""
+    """Run one command. The master, storage settings and sizes are left to spark-submit."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in snapshot_queries().items():

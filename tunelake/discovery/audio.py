@@ -13,8 +13,8 @@ SOUND = ("tempo", "loudness", "key_confidence")
 def sound_points(songs: DataFrame) -> DataFrame:
     """One standardized point per song_id: the mean of its rows that have all three attributes."""
     complete = songs.select("song_id", *SOUND).dropna()
-    means = materialize(complete.groupBy("song_id").agg(*(F.avg(name).alias(name) for name in SOUND)))
-    return standardized(means, {name: F.col(name) for name in SOUND})
+    means = complete.groupBy("song_id").agg(*(F.avg(name).alias(name) for name in SOUND))
+    return standardized(materialize(means), {name: F.col(name) for name in SOUND})
 
 
 def soundalikes(songs: DataFrame, count: int = 5) -> DataFrame:

@@ -6,17 +6,18 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.kinds import SONG
 from tunelake.operators.cooccurrence import top_partners
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import rank_all
 from tunelake.operators.similarity import similar_sets
-from tunelake.sources.sizes import shuffle_partitions
+from tunelake.operators.skew import spread
 from tunelake.workspace import materialize
 
-SONG = ("artist", "song")
 
-
-def lookalike_accounts(listens: DataFrame, threshold: float = 0.5, least_songs: int = 10) -> DataFrame:
+def lookalike_accounts(
+    listens: DataFrame, threshold: float = 0.5, least_songs: int = 10
+) -> DataFrame:
     """Pairs of accounts that play nearly the same songs, as farms of play counts do."""
     heard = listens.select("userId", *SONG).dropna()
     pairs = similar_sets(heard, "userId", SONG, threshold, least_songs)
@@ -32,7 +33,8 @@ def session_companions(listens: DataFrame, top: int = 10) -> DataFrame:
     members = lookup_join(heard, songs, SONG).select(F.col("sessionId").alias("group"), "item")
 
     others = songs.toDF("other_artist", "other_song", "other_sessions", "other")
-    named = lookup_join(materialize(top_partners(members, top)), others, ["other"]).join(songs, "item")
+    partners = materialize(top_partners(members, top))
+    named = lookup_join(partners, others, ["other"]).join(songs, "item")
     cosine = F.col("shared") / F.sqrt(F.col("sessions").cast("double") * F.col("other_sessions"))
     return named.select(
         *SONG,
@@ -70,8 +72,7 @@ def artist_sets(
         maxPatternLength=largest,
         maxLocalProjDBSize=1_000_000,
     )
-    spread = baskets.repartition(shuffle_partitions(listens.sparkSession), "sessionId")
-    found = miner.findFrequentSequentialPatterns(spread).select(
+    found = miner.findFrequentSequentialPatterns(spread(baskets, "sessionId")).select(
         F.sort_array(F.col("sequence")[0]).alias("artists"),
         F.size(F.col("sequence")[0]).alias("set_size"),
         F.col("freq").alias("baskets"),

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.kinds import SONG
 from tunelake.operators.communities import modularity_communities
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import rank_all
@@ -13,8 +14,6 @@ from tunelake.operators.sequences import time_slice, with_next
 from tunelake.operators.walks import page_rank
 from tunelake.workspace import materialize
 
-SONG = ("artist", "song")
-
 
 @dataclass(frozen=True)
 class ListeningGraph:
@@ -35,8 +34,8 @@ class ListeningGraph:
         """The graph over names that already have their `node`, which orders tied listens."""
         names = nodes.drop("node").columns
         entries = listens.select("sessionId", "ts", *names).dropna()
-        numbered = lookup_join(entries, nodes, names).select("sessionId", "ts", "node").distinct()
-        steps = with_next(numbered, ["sessionId"], ["ts", "node"], time_slice(), ["node"])
+        numbered = lookup_join(entries, nodes, names).select("sessionId", "ts", "node")
+        steps = with_next(numbered, ["sessionId"], ["ts", "node"], time_slice(), keys_from=entries)
         edges = (
             steps.where("node != next.node")
             .groupBy(F.col("node").alias("source"), F.col("next.node").alias("target"))
@@ -80,4 +79,5 @@ def artist_scenes(listens: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("links"), "artist"))["artist"].alias("scene"),
         F.count("*").alias("scene_size"),
     )
-    return lookup_join(artists, scenes, ["community"]).select("artist", "scene", "scene_size", "links")
+    named = lookup_join(artists, scenes, ["community"])
+    return named.select("artist", "scene", "scene_size", "links")

@@ -30,6 +30,12 @@ def approx_artist_audience_overlap(spark: SparkSession, data_dir: str) -> DataFr
     return sketches.audience_overlap(Snapshot(spark, data_dir).listens())
 
 
+def approx_rollup_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the hourly page-view rollup grows with each dimension, from coarse to nearly personal."""
+    dimensions = "level auth method status page gender state city userAgent registration".split()
+    return sketches.rollup_sizes(Snapshot(spark, data_dir).page_views(), dimensions)
+
+
 def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts with ten songs or more that share at least half of their songs."""
     return colistening.lookalike_accounts(Snapshot(spark, data_dir).listens())

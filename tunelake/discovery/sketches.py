@@ -1,14 +1,17 @@
 """Approximate answers from summaries of fixed size, which is all that these jobs shuffle."""
 
+from collections.abc import Sequence
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from tunelake.functions.time import event_day, week_start
+from tunelake.functions.time import event_day, event_hour, week_start
 from tunelake.functions.values import present
 from tunelake.operators.ranking import top_overall
+from tunelake.operators.skew import lane
 from tunelake.schemas import LONG, schema_of
 from tunelake.sources.lake import Lake
 from tunelake.workspace import materialize
@@ -30,7 +33,7 @@ class ListenerSketches:
         daily = known.groupBy(event_day(), "state").agg(
             F.count("*").alias("listens"), F.hll_sketch_agg("userId", SKETCH_BITS).alias("sketch")
         )
-        self.table.replace([], daily)
+        self.table.replace(daily)
 
     def listeners(self) -> DataFrame:
         """Listens and estimated listeners per state, by day, by week and over all time."""
@@ -51,18 +54,18 @@ class ListenerSketches:
         )
 
 
-def session_length_quantiles(events: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def session_length_quantiles(
+    events: DataFrame, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Percentiles of session length by starting day, within a twentieth of a point of rank."""
     sessions = (
         events.where(present("sessionId", "ts"))
         .groupBy("sessionId")
         .agg(event_day(F.min("ts")), (F.max("ts") - F.min("ts")).alias("length"))
     )
-    shares = [percent / 100 for percent in percents]
-    daily = sessions.groupBy("date_id").agg(
-        F.count("*").alias("sessions"), F.percentile_approx("length", shares, 2_000).alias("lengths")
-    )
-    each = F.explode(F.map_from_arrays(F.lit(list(percents)), "lengths"))
+    lengths = F.percentile_approx("length", [percent / 100 for percent in percents], 2_000)
+    daily = sessions.groupBy("date_id").agg(F.count("*").alias("sessions"), lengths.alias("found"))
+    each = F.explode(F.map_from_arrays(F.lit(list(percents)), "found"))
     listed = daily.select("*", each.alias("percent", "length_ms"))
     return listed.select("date_id", "percent", "sessions", "length_ms")
 
@@ -76,11 +79,18 @@ def heavy_songs(listens: DataFrame, share: float = 0.005) -> DataFrame:
     least, counters = 0.9 * share, ceil(3.5 * 20 / share)
     named = listens.where(present("ts", "artist", "song"))
     name = F.concat(F.length("artist").cast("string"), F.lit(":"), "artist", "song")
-    weekly = named.groupBy(week_start(event_day())).agg(
-        F.count("*").alias("week_listens"),
-        F.call_function("approx_top_k", name, F.lit(ceil(2 / least)), F.lit(counters)).alias("top"),
+    sketch = F.call_function("approx_top_k_accumulate", name, F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", "sketch", F.lit(ceil(2 / least)))
+    heavy = (
+        named.select("*", lane())
+        .groupBy(week_start(event_day()), "lane")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("week_start")
+        .agg(F.sum("rows").alias("week_listens"), merged.alias("sketch"))
+        .select("week_start", "week_listens", F.inline(top))
+        .where(F.col("count") >= least * F.col("week_listens"))
     )
-    heavy = weekly.select("*", F.inline("top")).where(F.col("count") >= least * F.col("week_listens"))
     parts = F.split("item", ":", 2)
     artist_length = parts[0].cast("int")
     return heavy.select(
@@ -98,8 +108,11 @@ def audience_overlap(listens: DataFrame, artists: int = 50) -> DataFrame:
     biggest = top_overall(heard.groupBy("artist").count(), [F.desc("count"), "artist"], artists)
     audiences = materialize(
         heard.join(F.broadcast(biggest), "artist")
-        .groupBy("position", "artist")
+        .select("position", "artist", "userId", lane())
+        .groupBy("position", "artist", "lane")
         .agg(F.theta_sketch_agg("userId", SKETCH_BITS).alias("sketch"))
+        .groupBy("position", "artist")
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
     )
     bigger = F.explode(F.sequence(F.lit(1), F.col("position") - 1))
     pairs = (
@@ -115,3 +128,24 @@ def audience_overlap(listens: DataFrame, artists: int = 50) -> DataFrame:
         either.alias("either_listeners"),
         F.least(both, either).alias("both_listeners"),
     )
+
+
+def rollup_sizes(events: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """About how many rows an hourly rollup has as each further dimension is added.
+
+    This lets designs be weighed in one pass, before any of them is built.
+    """
+    # A hash skips nulls, so each value is preceded by whether it is one.
+    keys = accumulate(
+        dimensions, lambda key, name: F.xxhash64(key, F.isnull(name), name), initial=event_hour()
+    )
+    each_key = F.posexplode(F.array(*list(keys)[1:])).alias("index", "key")
+    rows = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return (
+        events.where(present("ts"))
+        .select(each_key, lane())
+        .groupBy((F.col("index") + 1).alias("position"), "lane")
+        .agg(F.count("*").alias("events"), F.hll_sketch_agg("key", SKETCH_BITS).alias("sketch"))
+        .groupBy("position", F.try_element_at(F.lit([*dimensions]), "position").alias("dimension"))
+        .agg(rows.alias("rollup_rows"), (F.sum("events") / rows).alias("events_per_row"))
+    )

@@ -9,6 +9,9 @@ from tunelake.schemas import SHARED_FIELDS, schema_of
 # What silver keeps about the person behind an event: no names, ids or coordinates.
 _VISITOR = ("level", "city", "state", "userAgent", "gender", "registration")
 
+# The fields by which an event names a song.
+SONG = ("artist", "song")
+
 # What gold takes from the catalog.
 SONG_ATTRIBUTES = tuple(
     "year key key_confidence loudness song_hotttnesss tempo artist_name song_id title".split()

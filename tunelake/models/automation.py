@@ -1,92 +1,122 @@
 """Scoring accounts for behavior that one person with one pair of ears doesn't show."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.time import HOUR_MS, day_number, floor_to
+from tunelake.functions.time import HOUR_MS, day_number, event_day, floor_to, week_start
 from tunelake.functions.values import clamp, present
+from tunelake.operators.joins import lookup_join
+from tunelake.operators.ranking import top_per_group
 from tunelake.workspace import materialize
 
-# Each signal, with the least distance from the median that counts as one usual deviation. This
-# keeps a signal on which nearly all accounts agree from turning a trifle into an alarm.
+
+class Signal(NamedTuple):
+    """`least_unit` keeps a trifle from looking large where nearly all accounts agree."""
+
+    least_unit: float
+    weight: float
+
+
+# Looping a playlist or being in several places at once is enough on its own. Sheer volume isn't,
+# and failed logins say more about an attacker than about the account.
 SIGNALS = {
-    "replay_share": 0.1,
-    "listens_per_day": 10.0,
-    "songs_per_click": 3.0,
-    "hours_per_day": 2.0,
-    "places_per_hour": 0.1,
-    "failed_logins_per_day": 3.0,
+    "listens_per_new_song": Signal(least_unit=2.0, weight=1.5),
+    "extra_places_per_hour": Signal(least_unit=0.25, weight=1.5),
+    "listens_per_day": Signal(least_unit=20.0, weight=0.8),
+    "hours_per_day": Signal(least_unit=3.0, weight=0.8),
+    "songs_per_click": Signal(least_unit=4.0, weight=0.8),
+    "failed_logins_per_day": Signal(least_unit=5.0, weight=0.3),
 }
 
-# Deviations up to the first count for nothing, and no signal counts for more than the second.
-_USUAL, _DAMNING = 1.5, 4.0
-# The evidence at which the score reaches one half: more than any single signal can give.
+# Distances up to the first count for nothing, and none counts for more than the second.
+_USUAL, _DAMNING = 1.5, 5.0
+# The evidence at which the score reaches one half.
 _EVEN_ODDS = 3.0
+# Ordinary events that are added to a ratio, to steady it for small accounts.
+_PRIOR = 3
 
 
 def automation_scores(listens: DataFrame, page_views: DataFrame, logins: DataFrame) -> DataFrame:
     """Every account's signals, a `score` from 0 to 1 and the `main_signal` behind it.
 
     A signal is measured from the median account, in units of the way from there to the ninth
-    decile, so the accounts being sought don't set the scale. `is_automated` takes at least two
-    unusual signals: a devoted fan, or the victim of password guessing, shows only one.
+    decile, so the accounts being sought don't set the scale. `is_automated` starts at one half.
     """
-    accounts = materialize(_signals(listens, page_views, logins))
+    timed = present("userId", "ts")
+    parts = (
+        _listening(listens.where(timed)),
+        _browsing(page_views.where(timed)),
+        _logging_in(logins.where(timed)),
+    )
+    joined = reduce(lambda left, right: left.join(right, "userId", "full"), parts)
+    accounts = materialize(joined.select("userId", *SIGNALS).fillna(0.0))
     norms = accounts.approxQuantile(list(SIGNALS), [0.5, 0.9], 0.001)
 
     def evidence(name: str, median: float = 0.0, high: float = 0.0) -> Column:
-        deviations = (F.col(name) - median) / max(high - median, SIGNALS[name])
-        return clamp(deviations, _USUAL, _DAMNING) - _USUAL
+        distance = (F.col(name) - median) / max(high - median, SIGNALS[name].least_unit)
+        weighted = SIGNALS[name].weight * (clamp(distance, _USUAL, _DAMNING) - _USUAL)
+        return F.struct(weighted.alias("weight"), F.lit(name).alias("signal"))
 
-    found = {name: evidence(name, *norm) for name, norm in zip(SIGNALS, norms)}
-    total = sum(found.values())
-    strongest = F.greatest(
-        *(F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in found.items())
-    )
+    found = [evidence(name, *norm) for name, norm in zip(SIGNALS, norms)]
+    total = sum(each["weight"] for each in found)
     return accounts.withColumns(
         {
             "score": total / (total + _EVEN_ODDS),
-            "main_signal": F.when(total > 0, strongest["name"]),
+            "main_signal": F.when(total > 0, F.greatest(*found)["signal"]),
             "is_automated": total >= _EVEN_ODDS,
         }
     )
 
 
-def _signals(listens: DataFrame, page_views: DataFrame, logins: DataFrame) -> DataFrame:
-    """Shares have a few made-up ordinary events in their divisor, to steady small accounts."""
-    timed = present("userId", "ts")
-    heard = listens.where(timed).select("userId", "ts", F.xxhash64("artist", "song").alias("song"))
-    listening = (
-        heard.distinct()
-        .groupBy("userId")
+def chart_without_automation(listens: DataFrame, scores: DataFrame, top: int = 100) -> DataFrame:
+    """Each week's most heard songs by people, beside the listens that automated accounts add."""
+    automated = scores.where("is_automated").select("userId", "is_automated")
+    named = listens.where(present("ts", "artist", "song"))
+    weekly = (
+        lookup_join(named.select("userId", "ts", "artist", "song"), automated, ["userId"], "left")
+        .groupBy(week_start(event_day()), "artist", "song")
         .agg(
-            ((F.count("*") - F.count_distinct("song")) / (F.count("*") + 10)).alias("replay_share"),
-            (F.count("*") / F.count_distinct(day_number())).alias("listens_per_day"),
+            F.count_if(F.isnull("is_automated")).alias("listens"),
+            F.count("is_automated").alias("automated_listens"),
         )
+        .where("listens > 0")
     )
+    chart = top_per_group(weekly, ["week_start"], [F.desc("listens"), "artist", "song"], top)
+    return chart.select("week_start", "position", "artist", "song", "listens", "automated_listens")
 
-    hours = (
-        page_views.where(timed)
-        .groupBy("userId", floor_to("ts", HOUR_MS).alias("ts"))
-        .agg(
-            F.count_if(F.col("page") == "NextSong").alias("songs"),
-            F.count_if(~F.col("page").isin("NextSong", "Advert")).alias("clicks"),
-            F.count_distinct("zip").alias("places"),
-        )
+
+def _listening(listens: DataFrame) -> DataFrame:
+    """The share of listens whose song was heard just once is the chance that the next is new."""
+    heard = listens.select("userId", "ts", F.xxhash64("artist", "song").alias("song")).distinct()
+    songs = heard.groupBy("userId", "song").count()
+    totals = songs.groupBy("userId").agg(
+        F.sum("count").alias("listens"), F.count_if(F.col("count") == 1).alias("once")
     )
-    browsing = hours.groupBy("userId").agg(
-        (F.sum("songs") / (F.sum("clicks") + 3)).alias("songs_per_click"),
-        (F.count("*") / F.count_distinct(day_number())).alias("hours_per_day"),
-        (1 + F.sum(F.greatest(F.col("places") - 1, F.lit(0))) / (F.count("*") + 3)).alias(
-            "places_per_hour"
-        ),
+    days = listens.groupBy("userId").agg(F.count_distinct(day_number()).alias("days"))
+    return totals.join(days, "userId").select(
+        "userId",
+        ((F.col("listens") + _PRIOR) / (F.col("once") + _PRIOR)).alias("listens_per_new_song"),
+        (F.col("listens") / F.col("days")).alias("listens_per_day"),
     )
 
-    failures = logins.where(timed).groupBy("userId").agg(
-        (F.count_distinct(F.when(~F.col("success"), F.col("ts"))) / F.count_distinct(day_number()))
-        .alias("failed_logins_per_day")
+
+def _browsing(page_views: DataFrame) -> DataFrame:
+    hours = page_views.groupBy("userId", floor_to("ts", HOUR_MS).alias("ts")).agg(
+        F.count_if(F.col("page") == "NextSong").alias("songs"),
+        F.count_if(~F.col("page").isin("NextSong", "Advert")).alias("clicks"),
+        F.greatest(F.count_distinct("zip") - 1, F.lit(0)).alias("extra_places"),
     )
-    parts = (listening, browsing, failures)
-    return reduce(lambda left, right: left.join(right, "userId", "full"), parts).fillna(0.0)
+    return hours.groupBy("userId").agg(
+        (F.sum("songs") / (F.sum("clicks") + _PRIOR)).alias("songs_per_click"),
+        (F.count("*") / F.count_distinct(day_number())).alias("hours_per_day"),
+        (F.sum("extra_places") / (F.count("*") + _PRIOR)).alias("extra_places_per_hour"),
+    )
+
+
+def _logging_in(logins: DataFrame) -> DataFrame:
+    attempts = logins.select("userId", "ts", "success").distinct()
+    daily_failures = F.count_if(~F.col("success")) / F.count_distinct(day_number())
+    return attempts.groupBy("userId").agg(daily_failures.alias("failed_logins_per_day"))

@@ -33,7 +33,8 @@ def with_cluster(
 def sound_groups(songs: DataFrame, groups: int = 8) -> DataFrame:
     """Each song's group by tempo, loudness and key confidence, and its distance from the mean."""
     grouped = with_cluster(sound_points(songs), SOUND, groups, "cluster_id")
-    means = grouped.groupBy("cluster_id").agg(*(F.avg(name).alias(f"mean_{name}") for name in SOUND))
+    averages = (F.avg(name).alias(f"mean_{name}") for name in SOUND)
+    means = grouped.groupBy("cluster_id").agg(*averages)
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in SOUND))
     centered = grouped.join(F.broadcast(means), "cluster_id")
     return centered.select("song_id", "cluster_id", distance.alias("distance"))

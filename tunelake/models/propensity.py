@@ -112,4 +112,5 @@ def _scored(users: DataFrame, outcome: str, fallback: Column) -> DataFrame:
         model = ridge.fit(labeled.toDF("features", "label"))
         features = (F.col("features")[index] for index in range(model.numFeatures))
         score = 1 / (1 + F.exp(-linear_response(model, features)))
-    return users.where("weeks_back = 0").select("userId", "recent_views", outcome, score.alias("score"))
+    current = users.where("weeks_back = 0")
+    return current.select("userId", "recent_views", outcome, score.alias("score"))

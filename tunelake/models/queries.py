@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.time import epoch_ms
-from tunelake.models import automation, clustering, forecast, hotness, propensity, recommend
+from tunelake.models import (
+    automation,
+    clustering,
+    embeddings,
+    forecast,
+    hotness,
+    propensity,
+    recommend,
+)
 from tunelake.sources.snapshot import Snapshot
 
 # Predictions are made for the week from this day, and learn nothing from it or later.
@@ -53,10 +61,16 @@ def segment_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for each song, for autoplay and similar-song search."""
-    return recommend.song_vectors(Snapshot(spark, data_dir).listens())
+    return embeddings.song_vectors(Snapshot(spark, data_dir).listens())
 
 
 def detect_automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts scored for bot-like behavior, so that charts can leave them out."""
     data = Snapshot(spark, data_dir)
     return automation.automation_scores(data.listens(), data.page_views(), data.logins())
+
+
+def organic_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly top 100 songs without the listens of automated accounts."""
+    scores = detect_automated_accounts(spark, data_dir)
+    return automation.chart_without_automation(Snapshot(spark, data_dir).listens(), scores)

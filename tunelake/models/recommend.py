@@ -1,25 +1,26 @@
-"""Song recommendations and song vectors, both learned from what follows what in sessions."""
+"""Song recommendations, learned from what follows what in sessions."""
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.discovery.flows import SONG, ListeningGraph
+from tunelake.discovery.flows import ListeningGraph
 from tunelake.functions.values import present
+from tunelake.kinds import SONG
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import rank_all, top_per_group
-from tunelake.sources.sizes import shuffle_partitions
+from tunelake.operators.skew import spread
 from tunelake.workspace import materialize
 
 _RANKS_PER_CHUNK = 10_000
 
 
-def recommendations(listens: DataFrame, count: int = 10, neighbors: int = 20) -> DataFrame:
+def recommendations(listens: DataFrame, count: int = 10, confidence: float = 0.01) -> DataFrame:
     """For each user, `count` songs they haven't heard, or all such songs if there are fewer.
 
-    The model is each song's closest `neighbors` in sessions. A song's `score` is the chance of
-    stepping to it from a random song of the user's. Where that finds too few, the songs with the
-    most listeners fill the list, with a score of 0. No user is ever scored against every song.
+    The model is the rules "who plays this plays that next to it" that hold with `confidence` or
+    more. A song's `score` is the chance that they lead to it from a random song of the user's,
+    and ties go to the song with more listeners. The top of that order is found exactly, without
+    scoring any user against every song.
     """
     listens = listens.where(present("userId", "ts", *SONG))
     heard = materialize(listens.select("userId", *SONG).distinct())
@@ -29,63 +30,32 @@ def recommendations(listens: DataFrame, count: int = 10, neighbors: int = 20) ->
     chart = materialize(chart.select(*SONG, F.col("position").alias("node")))
     known = materialize(lookup_join(heard, chart, SONG).select("userId", "node"))
 
-    edges = ListeningGraph.over(listens, chart).undirected()
-    closest = top_per_group(edges, ["source"], [F.desc("weight"), "target"], neighbors)
-    chance = F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
-    steps = closest.select(F.col("source").alias("node"), "target", chance.alias("chance"))
-    reached = lookup_join(known, steps, ["node"]).select("userId", "target", "chance")
+    edges = materialize(ListeningGraph.over(listens, chart).undirected())
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    rules = lookup_join(edges, totals, ["source"]).select(
+        F.col("source").alias("node"), "target", (F.col("weight") / F.col("total")).alias("chance")
+    )
+    steps = materialize(rules.where(F.col("chance") >= confidence))
+    reached = lookup_join(known, steps, ["node"])
 
-    offers = reached.toDF("userId", "node", "chance").unionByName(_chart_offers(users, chart, count))
     unheard = (
-        offers.unionByName(known.withColumn("heard", F.lit(True)), allowMissingColumns=True)
+        reached.select("userId", F.col("target").alias("node"), "chance")
+        .unionByName(_chart_offers(users, chart, count))
+        .unionByName(known.withColumn("heard", F.lit(True)), allowMissingColumns=True)
         .groupBy("userId", "node")
         .agg(F.round(F.sum("chance"), 9).alias("chance"), F.count("heard").alias("heard"))
         .where("heard = 0")
     )
     best = materialize(top_per_group(unheard, ["userId"], [F.desc("chance"), "node"], count))
     named = lookup_join(best, chart, ["node"]).join(users, "userId")
-    return named.select("userId", "position", *SONG, (F.col("chance") / F.col("songs")).alias("score"))
+    score = F.col("chance") / F.col("songs")
+    return named.select("userId", "position", *SONG, score.alias("score"))
 
 
 def _chart_offers(users: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     """The top of the chart, for each user just far enough down to hold `count` unheard songs."""
     depth = F.least(F.col("songs") + count, F.lit(chart.count()))
     firsts = F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_CHUNK)))
-    chunk = F.sequence("first", F.least(F.col("first") + (_RANKS_PER_CHUNK - 1), depth))
-    return (
-        users.withColumn("first", firsts)
-        .repartition(shuffle_partitions(users.sparkSession), "userId", "first")
-        .select("userId", F.explode(chunk).alias("node"), F.lit(0.0).alias("chance"))
-    )
-
-
-def song_vectors(listens: DataFrame, dimensions: int = 16, sweeps: int = 6, seed: int = 0) -> DataFrame:
-    """A unit `vector` per song, close for songs that are played next to the same songs.
-
-    The table of adjacent plays is factorized with implicit ALS, whose factors stay spread over
-    the cluster however large the catalog. A song that was never played next to another has the
-    zero vector; `contexts` says how many adjacent plays a vector rests on.
-    """
-    graph = ListeningGraph.of(listens)
-    edges = materialize(graph.undirected())
-    contexts = edges.groupBy("source").agg(F.sum("weight")).toDF("node", "contexts")
-    songs = graph.nodes.join(contexts, "node", "left").fillna({"contexts": 0})
-    vector = F.array_repeat(F.lit(0.0).cast("float"), dimensions)
-    if not edges.isEmpty():
-        blocks = listens.sparkSession.sparkContext.defaultParallelism
-        model = ALS(
-            rank=dimensions,
-            maxIter=sweeps,
-            implicitPrefs=True,
-            alpha=20.0,
-            regParam=0.5,
-            seed=seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(edges.select("source", "target", F.log1p("weight")).toDF("user", "item", "rating"))
-        length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
-        factors = model.userFactors.select(F.col("id").alias("node"), "features", length.alias("length"))
-        songs = songs.join(factors, "node", "left")
-        unit = F.transform("features", lambda x: (x / F.col("length")).cast("float"))
-        vector = F.when(F.col("length") > 0, unit).otherwise(vector)
-    return songs.select(*SONG, "contexts", vector.alias("vector"))
+    chunks = spread(users.withColumn("first", firsts), "userId", "first")
+    ranks = F.sequence("first", F.least(F.col("first") + (_RANKS_PER_CHUNK - 1), depth))
+    return chunks.select("userId", F.explode(ranks).alias("node"), F.lit(0.0).alias("chance"))

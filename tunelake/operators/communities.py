@@ -58,15 +58,16 @@ class _Graph:
     def _moved(self, labels: DataFrame, sweep: int) -> DataFrame:
         neighbors = labels.select(F.col("node").alias("other"), "community")
         pulls = lookup_join(self._edges.where("node != other"), neighbors, ["other"])
-        staying = labels.select("node", "community", F.lit(0.0).alias("weight"), F.lit(1).alias("own"))
+        staying = labels.selectExpr("node", "community", "0D AS weight", "1 AS own")
         options = (
             staying.unionByName(pulls.drop("other"), allowMissingColumns=True)
             .groupBy("node", "community")
             .agg(F.sum("weight").alias("pull"), F.count("own").alias("own"))
         )
         volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-        options = lookup_join(options, volumes, ["community"])
-        options = lookup_join(options, labels.select("node", "degree"), ["node"])
+        degrees = labels.select("node", "degree")
+        options = lookup_join(options, volumes, ["community"], keys_from=labels)
+        options = lookup_join(options, degrees, ["node"], keys_from=self._edges)
 
         degree = F.col("degree")
         gain = F.col("pull") - degree * (F.col("volume") - F.col("own") * degree) / self._total

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.values import set_fingerprint
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import top_per_group
+from tunelake.operators.skew import spread
 from tunelake.workspace import materialize
 
 LARGE_GROUP = 200
@@ -45,22 +46,26 @@ def _pair_counts(members: DataFrame) -> DataFrame:
 
 
 class _LargeGroups:
-    """The classes of the items in large groups, and how many such groups two classes share."""
+    """The classes of the items in large groups, and how many such groups two classes share.
+
+    A class goes by its least item, and `largest` is the largest of its groups.
+    """
 
     def __init__(self, members: DataFrame):
-        self._items = materialize(
+        items = materialize(
             members.groupBy("item").agg(
-                set_fingerprint("group").alias("class"),
+                set_fingerprint("group").alias("groups"),
                 F.max_by("group", F.struct("size", "group")).alias("largest"),
             )
         )
-        self._groups = materialize(
-            lookup_join(members, self._items, ["item"]).select("class", "largest", "group").distinct()
-        )
-        proposing = self._groups.where(F.col("group") != F.col("largest"))
-        met = self._groups.select("group", F.col("class").alias("other_class"))
+        classes = items.groupBy("groups").agg(F.min("item").alias("class"))
+        self._items = materialize(lookup_join(items, classes, ["groups"]).drop("groups"))
+        least_items = self._items.where("item = class")
+        held = materialize(lookup_join(members, least_items, ["item"]))
+        self._holdings = held.select("group", F.col("class").alias("other_class"))
+        proposing = spread(held.where(F.col("group") != F.col("largest")), "class")
         self._besides_largest = materialize(
-            lookup_join(proposing, met, ["group"])
+            lookup_join(proposing, self._holdings, ["group"], keys_from=held)
             .groupBy("class", "largest", "other_class")
             .agg(F.count("*").alias("shared"))
         )
@@ -68,29 +73,33 @@ class _LargeGroups:
     def added_to(self, pairs: DataFrame, top: int) -> DataFrame:
         """Complete the counts from small groups, and add the partners that they miss."""
         others = self._items.select("item", "class").toDF("other", "other_class")
-        candidates = (
+        candidates = materialize(
             pairs.unionByName(self._best_on_their_own(others, top))
             .groupBy("item", "other")
             .agg(F.max("shared").alias("in_small"))
         )
         classed = lookup_join(candidates, self._items, ["item"], "left")
-        classed = materialize(lookup_join(materialize(classed), others, ["other"], "left"))
-        counted = lookup_join(
-            classed, self._besides_largest, ["class", "largest", "other_class"], "left"
-        )
+        classed = materialize(lookup_join(classed, others, ["other"], "left", candidates))
+        both = ["class", "largest", "other_class"]
+        counted = lookup_join(classed, self._besides_largest, both, "left")
         shared = F.col("in_small") + F.coalesce("shared", F.lit(0))
-        completed = self._counting_largest(counted.withColumn("shared", shared))
+        completed = self._counting_largest(counted.withColumn("shared", shared), classed)
         return completed.select("item", "other", "shared")
 
     def _best_on_their_own(self, others: DataFrame, top: int) -> DataFrame:
         """Each item's best partners by large groups alone; one more, as it may meet itself."""
+
+        def best(pairs: DataFrame, tie: str) -> DataFrame:
+            ranked = top_per_group(pairs, ["class"], [F.desc("shared"), tie], top + 1)
+            return materialize(ranked.select("class", tie, "shared"))
+
+        closest = best(self._counting_largest(self._besides_largest), "other_class")
         leaders = top_per_group(others, ["other_class"], ["other"], top + 1).drop("position")
-        met = lookup_join(self._counting_largest(self._besides_largest), leaders, ["other_class"])
-        best = top_per_group(met, ["class"], [F.desc("shared"), "other"], top + 1)
-        proposed = lookup_join(self._items, best.select("class", "other"), ["class"])
-        return proposed.where("item != other").select("item", "other", F.lit(0).alias("shared"))
-
-    def _counting_largest(self, pairs: DataFrame) -> DataFrame:
-        holds = self._groups.select("group", "class", F.lit(1)).toDF("largest", "other_class", "_in")
-        looked_up = lookup_join(pairs, holds, ["largest", "other_class"], "left")
-        return looked_up.withColumn("shared", F.col("shared") + F.coalesce("_in", F.lit(0)))
+        partners = best(lookup_join(closest, leaders, ["other_class"]), "other")
+        proposed = lookup_join(self._items, partners, ["class"]).where("item != other")
+        return proposed.select("item", "other", F.lit(0).alias("shared"))
+
+    def _counting_largest(self, pairs: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+        holds = self._holdings.toDF("largest", "other_class").withColumn("_held", F.lit(1))
+        looked_up = lookup_join(pairs, holds, ["largest", "other_class"], "left", keys_from)
+        return looked_up.withColumn("shared", F.col("shared") + F.coalesce("_held", F.lit(0)))

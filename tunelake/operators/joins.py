@@ -1,59 +1,33 @@
 """Equi-joins that keep a hot key from landing in one task."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.sources import sizes
-
-_SAMPLE_FRACTION = 0.01
-_LEAST_SAMPLED_ROWS = 10
-_MOST_HOT_KEYS = 256
-_LEAST_TASKS = 64
+from tunelake.operators.skew import HotKeys, salt
+from tunelake.sources.sizes import broadcast_limit, fits_broadcast, source_bytes
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `lookup` of any size.
 
     A side below the session's broadcast limit is left to Spark to broadcast. Otherwise the rows
     of each hot key are spread over several salts, and its lookup rows are copied to all of them.
+    If `rows` are costly to compute, `keys_from` names their source, to look for hot keys there.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join is inner, left, semi or anti, not {how!r}")
-    on = list(on)
-    limit = sizes.broadcast_limit(rows.sparkSession)
-    small = sizes.source_bytes(rows) <= limit or sizes.estimated_bytes(lookup) <= limit
-    salts = {} if small else _salts_of_hot_keys(rows, on)
-    if not salts:
-        return rows.join(lookup, on, how)
-
-    # Both sides must hash a key alike, also where one has int and the other bigint.
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    salt_counts = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
-    salt_count = F.coalesce(F.try_element_at(salt_counts, key), F.lit(1))
-    # Unlike a random salt, this one is the same when a lost task runs again. The partition id
-    # separates identical rows.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salt_count)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return rows.withColumn("_salt", salt).join(copied, [*on, "_salt"], how).drop("_salt")
-
+    small = source_bytes(rows) <= broadcast_limit(rows.sparkSession) or fits_broadcast(lookup)
+    if small or not (hot := HotKeys(keys_from or rows, on)):
+        return rows.join(lookup, list(on), how)
 
-def _salts_of_hot_keys(rows: DataFrame, on: list[str]) -> dict[int, int]:
-    """By key hash, how many salts the keys need that hold more than one task's share of rows.
-
-    The sample only chooses the keys to spread; it has no bearing on the join's result.
-    """
-    tasks = max(sizes.shuffle_partitions(rows.sparkSession), _LEAST_TASKS)
-    sample = rows.select(F.xxhash64(*on).alias("key")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("key").count().orderBy(F.desc("count"), "key")
-    largest = dict(counts.limit(_MOST_HOT_KEYS + 1).collect())
-    task_share = largest.pop(None, 0) / tasks
-    return {
-        key: ceil(2 * count / task_share)
-        for key, count in largest.items()
-        if count > max(task_share, _LEAST_SAMPLED_ROWS)
-    }
+    salted = rows.withColumn("_salt", salt(rows, hot.parts()))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.parts() - 1)))
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")

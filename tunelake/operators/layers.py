@@ -43,8 +43,7 @@ def named_like_catalog(listens: DataFrame) -> DataFrame:
 
 def named_like_listens(songs: DataFrame) -> DataFrame:
     """The different artist and song pairs of a catalog, under the names that listens use."""
-    named = songs.where(present(*SONG_NAME))
-    return named.select(F.col("artist_name").alias("artist"), F.col("title").alias("song")).distinct()
+    return songs.select(*SONG_NAME).dropna().distinct().toDF("artist", "song")
 
 
 def join_songs(listens: DataFrame, songs: DataFrame) -> DataFrame:
@@ -83,11 +82,11 @@ def count_plays(
     A play is a row of gold. Both sides are counted before they meet, so a hit song reaches the
     join once per group, and repeated catalog rows multiply counts instead of rows.
     """
-    heard = (
-        named_like_catalog(listens.where(present("ts")))
-        .groupBy(*SONG_NAME, *by)
-        .agg(F.count("*").alias("plays"), F.sum("duration").alias("listening_seconds"))
+    timed = named_like_catalog(listens.where(present("ts")))
+    heard = timed.groupBy(*SONG_NAME, *by).agg(
+        F.count("*").alias("plays"), F.sum("duration").alias("listening_seconds")
     )
     listed = songs.groupBy(*SONG_NAME, *attributes).agg(F.count("*").alias("_listings"))
     weighted = {name: F.col(name) * F.col("_listings") for name in ("plays", "listening_seconds")}
-    return lookup_join(heard, listed, SONG_NAME).withColumns(weighted).drop("_listings")
+    plays = lookup_join(heard, listed, SONG_NAME, keys_from=timed)
+    return plays.withColumns(weighted).drop("_listings")

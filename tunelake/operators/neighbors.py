@@ -5,16 +5,19 @@ and shifted differently fail in different places. Each point is compared with a
 others, so dense regions and repeated points cost no more than sparse ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from tunelake.operators.ranking import rank_all
 
 _CODE_BITS = 60
 _POINTS_PER_BLOCK = 4_096
+_REACH_PER_NEIGHBOR = 6
 
 
 def nearest_neighbors(
@@ -22,7 +25,7 @@ def nearest_neighbors(
     key: str,
     coordinates: Sequence[str],
     count: int,
-    curves: int = 5,
+    curves: int = 3,
     seed: int = 0,
 ) -> DataFrame:
     """For each `key`, `count` other points as `neighbor`, with their true Euclidean `distance`."""
@@ -34,27 +37,37 @@ def nearest_neighbors(
     # The last block takes the remainder, so that no point is left without enough company.
     last_block = max(total // _POINTS_PER_BLOCK - 1, 0)
     block = F.least(F.floor((F.col("position") - 1) / _POINTS_PER_BLOCK), F.lit(last_block))
-    reach = 2 * count
-    around = Window.partitionBy("curve", block).orderBy("position").rowsBetween(-reach, reach)
-
-    def measured(other: Column) -> Column:
-        squares = ((other[name] - F.col(name)) ** 2 for name in coordinates)
-        return F.struct(F.sqrt(sum(squares)).alias("distance"), other[key].alias("neighbor"))
-
-    def closest(found: Column) -> Column:
-        return F.slice(F.sort_array(found), 1, count)
-
-    others = F.filter("around", lambda other: other[key] != F.col(key))
+    key_type = points.schema[key].dataType
+    pairs = StructType().add(key, key_type).add("neighbor", key_type).add("distance", DoubleType())
+    closest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbor"))), 1, count)
     return (
-        ordered.withColumn("around", F.collect_list(F.struct(key, *coordinates)).over(around))
-        .select(key, closest(F.transform(others, measured)).alias("found"))
+        ordered.withColumn("block", block)
+        .groupBy("curve", "block")
+        .applyInArrow(_block_search(key, coordinates, count), pairs)
         .groupBy(key)
-        .agg(closest(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"))
-        .select(key, F.inline("found"))
-        .select(key, "neighbor", "distance")
+        .agg(closest.alias("closest"))
+        .select(key, F.inline("closest"))
+        .select(*pairs.names)
     )
 
 
+def _block_search(key: str, coordinates: Sequence[str], count: int) -> Callable:
+    reach = _REACH_PER_NEIGHBOR * count
+
+    def search(block: pa.Table) -> pa.Table:
+        block = block.sort_by("position")
+        points = np.column_stack([block[name] for name in coordinates])
+        others = np.arange(len(points))[:, None] + np.r_[-reach:0, 1 : reach + 1]
+        distances = np.linalg.norm(points[others % len(points)] - points[:, None], axis=2)
+        distances[(others < 0) | (others >= len(points))] = np.inf
+        np.put_along_axis(distances, np.argsort(distances, kind="stable")[:, count:], np.inf, 1)
+        kept = np.nonzero(np.isfinite(distances))
+        keys, neighbors = block[key].take(kept[0]), block[key].take(others[kept])
+        return pa.table({key: keys, "neighbor": neighbors, "distance": distances[kept]})
+
+    return search
+
+
 def _on_curves(
     points: DataFrame, coordinates: Sequence[str], radius: float, curves: int, seed: int
 ) -> DataFrame:
@@ -72,11 +85,10 @@ def _on_curves(
         )
         return F.array(*(F.floor(value * cells_per_unit) for value in turned))
 
-    def with_next_bit(code: Column, place: Column) -> Column:
-        axis = F.get("cell", place % dimensions)
-        return code * 2 + F.getbit(axis, (place / dimensions).cast("int"))
-
-    places = F.sequence(F.lit(bits * dimensions - 1), F.lit(0))
-    code = F.aggregate(places, F.lit(0).cast("long"), with_next_bit)
+    interleaved = " | ".join(
+        f"((cell[{axis}] >> {bit} & 1) << {bit * dimensions + axis})"
+        for bit in range(bits)
+        for axis in range(dimensions)
+    )
     cells = F.posexplode(F.array(*(grid_cell() for _ in range(curves)))).alias("curve", "cell")
-    return points.select("*", cells).withColumn("code", code).drop("cell")
+    return points.select("*", cells).withColumn("code", F.expr(interleaved)).drop("cell")

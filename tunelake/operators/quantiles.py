@@ -1,50 +1,55 @@
-"""Exact percentiles without gathering a group's values in one place."""
+"""Exact percentiles without sorting or gathering a group's values."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake.functions.values import any_of
 from tunelake.operators.joins import lookup_join
+from tunelake.workspace import materialize
 
 
 def exact_percentiles(
-    histogram: DataFrame,
+    rows: DataFrame,
     by: Sequence[str],
     value: str,
-    weight: str,
     bins: Column,
     percents: Mapping[str, int],
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, the least `value` with at least each percent of the `weight` at or below it.
 
-    `bins` must never fall as `value` rises, and the `by` columns must not be null. The bins'
-    totals tell which bin holds each percentile, and only those bins are sorted.
+    `bins` must never fall as `value` rises, and the `by` columns must not be null. A first pass
+    totals the bins to see which of them hold a percentile; a second sorts only those bins.
     """
-    binned = histogram.select(*by, value, weight, bins.alias("_bin"))
-    group = Window.partitionBy(*by)
-    reached = F.sum("_size").over(group.orderBy("_bin"))
-    totals = (
-        binned.groupBy(*by, "_bin")
-        .agg(F.sum(weight).alias("_size"))
-        .withColumns({"_before": reached - F.col("_size"), "_total": F.sum("_size").over(group)})
-    )
+    size = F.col(weight) if weight else F.lit(1)
+    binned = rows.select(*by, value, size.alias("_size"), bins.alias("_bin"))
+    summed = F.sum("_size").alias("_size")
+    before, group = F.col("_before"), Window.partitionBy(*by)
 
-    def covers(amount: Column, percent: Column | int) -> Column:
+    def covers(amount: Column, percent: int) -> Column:
         return amount * 100 >= F.col("_total") * percent
 
-    before = F.col("_before")
-    decisive = totals.where(
-        F.exists(
-            F.lit(list(percents.values())),
-            lambda percent: covers(before + F.col("_size"), percent) & ~covers(before, percent),
-        )
+    crossed = [covers(before + F.col("_size"), p) & ~covers(before, p) for p in percents.values()]
+    decisive = materialize(
+        binned.groupBy(*by, "_bin")
+        .agg(summed)
+        .withColumn("_before", F.sum("_size").over(group.orderBy("_bin")) - F.col("_size"))
+        .withColumn("_total", F.sum("_size").over(group))
+        .where(any_of(crossed))
+        .drop("_size")
+    )
+    within = F.sum("_size").over(Window.partitionBy(*by, "_bin").orderBy(value))
+    found = (
+        F.min(F.when(covers(F.col("_rank"), percent), F.col(value))).alias(name)
+        for name, percent in percents.items()
     )
-    within = F.sum(weight).over(Window.partitionBy(*by, "_bin").orderBy(value))
-    ranked = lookup_join(binned, decisive, [*by, "_bin"]).withColumn("_rank", before + within)
-    return ranked.groupBy(*by).agg(
-        *(
-            F.min(F.when(covers(F.col("_rank"), percent), F.col(value))).alias(name)
-            for name, percent in percents.items()
-        )
+    return (
+        lookup_join(binned, decisive, [*by, "_bin"])
+        .groupBy(*decisive.columns, value)
+        .agg(summed)
+        .withColumn("_rank", before + within)
+        .groupBy(*by)
+        .agg(*found)
     )

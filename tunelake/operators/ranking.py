@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.operators.sequences import running
+from tunelake.operators.sequences import Order, running
 from tunelake.workspace import materialize
 
-Order = Sequence[Column | str]
-
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, top: int) -> DataFrame:
     """The first `top` rows of each group, with their `position` from 1.

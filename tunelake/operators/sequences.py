@@ -1,21 +1,21 @@
-"""Window functions for groups too large for one task.
+"""Window functions that don't depend on a group fitting into one task.
 
-Each group is cut into slices that follow its order, such as quarter hours of an account's events.
-A window runs within each slice, and only a row or two per slice is compared across the group.
+A large group is cut into slices that follow its order, such as quarter hours of an account's
+events. A window runs within each slice, and only a row or two per slice crosses the whole group.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunelake.functions.time import MINUTE_MS, floor_to
 from tunelake.operators.joins import lookup_join
+from tunelake.operators.skew import HotKeys
 
 Order = Sequence[Column | str]
 
-# A month has some 3,000 such slices: enough to spread one key over a large cluster, while an
-# ordinary session has only a few.
+# A month has some 3,000 such slices, enough to spread one key over a large cluster.
 SLICE_MS = 15 * MINUTE_MS
 
 
@@ -24,39 +24,40 @@ def time_slice(ts: str = "ts") -> Column:
 
 
 def with_next(
-    rows: DataFrame, by: Sequence[str], order: Order, slices: Column, columns: Sequence[str]
-) -> DataFrame:
-    """Add `next`: a struct of the following row's `columns`, null on a group's last row."""
-    return _with_neighbor(rows, by, order, slices, F.struct(*columns), "next", 1)
-
-
-def with_previous(
-    rows: DataFrame, by: Sequence[str], order: Order, slices: Column, columns: Sequence[str]
-) -> DataFrame:
-    """Add `previous`: a struct of the preceding row's `columns`, null on a group's first row."""
-    return _with_neighbor(rows, by, order, slices, F.struct(*columns), "previous", -1)
-
-
-def _with_neighbor(
     rows: DataFrame,
     by: Sequence[str],
     order: Order,
     slices: Column,
-    value: Column,
-    name: str,
-    step: int,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """`order` must leave no ties within a group."""
-    within = Window.partitionBy(*by, slices).orderBy(*order)
-    looked = rows.select(
-        "*",
-        F.lead(value, step).over(within).alias(name),
-        F.lead(F.lit(True), -step).over(within).alias("_behind"),
-    )
-    at_edge = F.isnull(name) | F.isnull("_behind")
-    across = F.lead(value, step).over(Window.partitionBy(*by).orderBy(*order))
-    edges = looked.where(at_edge).withColumn(name, F.coalesce(name, across))
-    return looked.where(~at_edge).unionByName(edges).drop("_behind")
+    """The different rows, each with the one after it in its group as a struct `next`, or null.
+
+    `order` must tell all different rows of a group apart. Only hot groups are sliced; the others
+    take one shuffle and one sort, which also drops their repeats.
+    """
+    content = F.struct(*rows.drop(*by).columns)
+    group = Window.partitionBy(*by).orderBy(*order)
+
+    def whole(groups: DataFrame) -> DataFrame:
+        looked = groups.withColumn("next", F.lead(content).over(group))
+        return looked.where(~content.eqNullSafe(F.col("next")))
+
+    def sliced(groups: DataFrame) -> DataFrame:
+        within = Window.partitionBy(*by, "_slice").orderBy(*order)
+        neighbors = {
+            "next": F.lead(content).over(within),
+            "_follows": F.lag(F.lit(True)).over(within),
+        }
+        looked = groups.distinct().withColumn("_slice", slices).withColumns(neighbors)
+        at_edge = F.isnull("next") | F.isnull("_follows")
+        across = F.coalesce("next", F.lead(content).over(group))
+        edges = looked.where(at_edge).withColumn("next", across)
+        return looked.where(~at_edge).unionByName(edges).drop("_slice", "_follows")
+
+    hot = HotKeys(keys_from or rows, by)
+    if not hot:
+        return whole(rows)
+    return whole(rows.where(~hot.is_hot())).unionByName(sliced(rows.where(hot.is_hot())))
 
 
 def running(
@@ -70,7 +71,7 @@ def running(
 ) -> DataFrame:
     """Add `name`: the sum, min or max of `value` over a group's rows up to each row.
 
-    What came before a slice enters its window as one extra row at the start.
+    `slices` must rise along `order`. What came before a slice enters its window as one extra row.
     """
     sliced = rows.withColumn("_slice", slices)
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -81,33 +82,52 @@ def running(
         .where(F.col(value).isNotNull())
         .withColumn("_own", F.lit(False))
     )
-    so_far = (
-        Window.partitionBy(*by, "_slice")
-        .orderBy("_own", *order)
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
     return (
         sliced.withColumn("_own", F.lit(True))
         .unionByName(openings, allowMissingColumns=True)
-        .withColumn(name, aggregate(value).over(so_far))
+        .withColumn(name, aggregate(value).over(_so_far([*by, "_slice"], ["_own", *order])))
         .where("_own")
         .drop("_own", "_slice")
     )
 
 
 def as_of_join(
-    events: DataFrame, changes: DataFrame, by: Sequence[str], columns: Sequence[str]
+    events: DataFrame,
+    marks: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str] = (),
+    forward: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `as_of` to each event: `ts` and `columns` of its key's last change at or before it.
+    """Add `as_of` to each event: the `ts` and `columns` of its key's latest mark up to its own ts.
 
-    Changes with one `ts` are decided by their greatest `columns`.
+    With `forward` it is the earliest mark from then on. Marks are ordered by `ts`, then `columns`.
+    Keys and times must not be null.
     """
-    stated = changes.select(*by, "ts", F.struct("ts", *columns).alias("_change"))
-    instants = (
-        events.select(*by, "ts")
-        .unionByName(stated, allowMissingColumns=True)
-        .groupBy(*by, "ts")
-        .agg(F.max("_change").alias("_change"))
-    )
-    resolved = running(instants, by, ["ts"], time_slice(), F.max, "_change", "as_of")
-    return lookup_join(events, resolved.drop("_change"), [*by, "ts"], "left")
+    marks = marks.select(*by, "ts", F.struct("ts", *columns).alias("_mark"))
+    nearest, direction = (F.min, -1) if forward else (F.max, 1)
+    is_event = F.isnull("_mark")
+    order = [direction * F.col("ts"), is_event]
+
+    def whole(events: DataFrame, marks: DataFrame) -> DataFrame:
+        timeline = events.unionByName(marks, allowMissingColumns=True)
+        resolved = timeline.withColumn("as_of", nearest("_mark").over(_so_far(by, order)))
+        return resolved.where(is_event).drop("_mark")
+
+    def sliced(events: DataFrame, marks: DataFrame) -> DataFrame:
+        # Events of one instant cannot be sliced apart, so the instant is resolved once for all.
+        asked = events.select(*by, "ts").unionByName(marks, allowMissingColumns=True)
+        timeline = asked.groupBy(*by, "ts", is_event).agg(nearest("_mark").alias("_mark"))
+        resolved = running(timeline, by, order, direction * time_slice(), nearest, "_mark", "as_of")
+        answers = resolved.where(is_event).select(*by, "ts", "as_of")
+        return lookup_join(events, answers, [*by, "ts"], "left", keys_from)
+
+    hot = HotKeys(keys_from or events.select(*by).union(marks.select(*by)), by)
+    if not hot:
+        return whole(events, marks)
+    ordinary = whole(events.where(~hot.is_hot()), marks.where(~hot.is_hot()))
+    return ordinary.unionByName(sliced(events.where(hot.is_hot()), marks.where(hot.is_hot())))
+
+
+def _so_far(by: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.values import set_fingerprint
 from tunelake.operators.joins import lookup_join
-from tunelake.sources.sizes import shuffle_partitions
+from tunelake.operators.skew import spread
 from tunelake.workspace import materialize
 
 _HASHES_PER_BAND = 4
@@ -32,7 +32,7 @@ def similar_sets(
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     members = materialize(members.select(F.col(owner).alias("owner"), *item).distinct())
-    sets = (
+    sets = materialize(
         members.groupBy("owner")
         .agg(F.count("*").alias("size"), set_fingerprint(*item).alias("fingerprint"))
         .where(F.col("size") >= least_size)
@@ -54,8 +54,7 @@ def _band_buckets(members: DataFrame, item: Sequence[str], bands: int) -> DataFr
     chunk = F.pmod("hash", F.ceil(F.col("size") / _ITEMS_PER_CHUNK))
     minima = (F.min(F.xxhash64("hash", "band", F.lit(row))) for row in range(_HASHES_PER_BAND))
     return (
-        members.select("owner", "size", F.xxhash64(*item).alias("hash"))
-        .repartition(shuffle_partitions(members.sparkSession), "owner", chunk)
+        spread(members.select("owner", "size", F.xxhash64(*item).alias("hash")), "owner", chunk)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("owner", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
@@ -75,7 +74,7 @@ def _verified(
     candidates: DataFrame, members: DataFrame, item: Sequence[str], threshold: float
 ) -> DataFrame:
     offered = lookup_join(members.withColumnRenamed("owner", "a"), candidates, ["a"])
-    common = lookup_join(offered, members.withColumnRenamed("owner", "b"), ["b", *item], "semi")
+    common = offered.join(members.withColumnRenamed("owner", "b"), ["b", *item], "semi")
     jaccard = F.col("count") / (F.col("a_size") + F.col("b_size") - F.col("count"))
     counted = common.groupBy("a", "b", "a_size", "b_size").count().where(jaccard >= threshold)
     return counted.select("a", "b", F.col("count").alias("shared"), jaccard.alias("jaccard"))

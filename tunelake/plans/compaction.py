@@ -5,7 +5,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.sources.table import Partition, Table
+from tunelake.operators.skew import salt
+from tunelake.sources.table import Partition, Table, as_they_are
 
 TARGET_FILE_BYTES = 256 * 2**20
 
@@ -36,10 +37,9 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> set[Partitio
     def layout(rows: DataFrame) -> DataFrame:
         wanted = F.map_from_arrays(F.lit(list(wanted_files)), F.lit(list(wanted_files.values())))
         files = wanted[F.coalesce(F.col(table.partition).cast("string"), F.lit(str(None)))]
-        file = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), files)
-        numbered = rows.withColumn("_file", file)
+        numbered = rows.withColumn("_file", salt(rows, files))
         total = sum(wanted_files.values())
         return numbered.repartitionByRange(total, table.partition, "_file").drop("_file")
 
-    table.rewrite(expected_rows, lambda rows: rows, check=check, layout=layout)
+    table.rewrite(expected_rows, as_they_are, check=check, layout=layout)
     return set(expected_rows)

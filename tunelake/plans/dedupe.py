@@ -22,5 +22,5 @@ def store_deduplicated(lake: Lake, name: str, events: DataFrame) -> Table:
     """
     unique = without_redeliveries(events).withColumn("date_id", event_day())
     table = lake.table(f"deduplicated/{name}", unique.schema)
-    table.replace([], unique)
+    table.replace(unique)
     return table

@@ -1,14 +1,19 @@
 """Erasing cancelled accounts from bronze, the only layer that holds names, ids and coordinates."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.functions.text import is_blank
 from tunelake.functions.values import present
 from tunelake.kinds import KINDS, PAGE_VIEW, EventKind
 from tunelake.operators.joins import lookup_join
 from tunelake.schemas import LONG, TEXT, schema_of
 from tunelake.sources.json_lines import parse_lines
 from tunelake.sources.lake import Lake
+from tunelake.sources.table import Change, Table
 from tunelake.workspace import concurrently, materialize, scratch
 
 CANCEL_PAGE = "Cancel Account"
@@ -32,52 +37,49 @@ class ErasureList:
         new = new.join(self.ids(field), field, "anti")
         self._table.append(new.select(F.col(field).alias("id"), F.lit(field).alias("field")))
 
-    def mark(self, rows: DataFrame) -> DataFrame:
+    def mark(self, rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
         """Add `erase`: the row is a listed account's, or has no account and a listed session."""
         marked = rows
         for field in ("userId", "sessionId"):
             listed = self.ids(field).withColumn(f"_{field}", F.lit(True))
-            marked = lookup_join(marked, listed, [field], "left")
+            marked = lookup_join(marked, listed, [field], "left", keys_from or rows)
         erase = present("_userId") | (F.isnull("userId") & present("_sessionId"))
         return marked.select(*rows.columns, erase.alias("erase"))
 
 
-def erase_cancelled(lake: Lake) -> DataFrame:
-    """Erase the lines of cancelled accounts and their sessions; count each day before and after.
+def erase_cancelled(lake: Lake, tables: Mapping[EventKind, Table] | None = None) -> DataFrame:
+    """Erase the events of cancelled accounts and their sessions; count each day before and after.
 
-    Other lines stay character for character, and days without such lines are not rewritten.
+    The `tables` hold log lines or typed events by arrival day, and are the lake's bronze unless
+    named. Other rows stay exactly as they are, and days without such events are not rewritten.
     """
+    tables = tables or {kind: lake.bronze(kind) for kind in KINDS}
     to_erase = ErasureList(lake)
-    for kind in KINDS:
-        lake.bronze(kind).recover()
+    for table in tables.values():
+        table.recover()
 
     with scratch(lake.spark) as work:
-        events = parse_lines(lake.bronze_lines(), schema_of("userId", "sessionId", "page"))
-        cancels = (F.col("kind") == PAGE_VIEW.name) & (F.col("page") == CANCEL_PAGE)
-        activity = work.keep(
-            events.groupBy("kind", "arrival_day", "userId", "sessionId").agg(
-                F.count("*").alias("lines"), F.bool_or(cancels).alias("cancels")
-            )
-        )
-        to_erase.add(activity.where("cancels"), "userId")
+        activity = work.keep(_of_all_kinds(tables, _activity))
+        cancelling = activity.where(F.col("cancels") & (F.col("kind") == PAGE_VIEW.name))
+        to_erase.add(cancelling, "userId")
         to_erase.add(lookup_join(activity, to_erase.ids("userId"), ["userId"], "semi"), "sessionId")
         before = materialize(
             to_erase.mark(activity)
             .groupBy("kind", "arrival_day")
-            .agg(F.sum("lines").alias("rows_before"), F.bool_or("erase").alias("affected"))
+            .agg(F.sum("rows").alias("rows_before"), F.bool_or("erase").alias("affected"))
         )
-    affected = before.where("affected").collect()
+        affected = before.where("affected").collect()
 
-    def survivors(lines: DataFrame) -> DataFrame:
-        return to_erase.mark(parse_lines(lines, schema_of("userId", "sessionId"))).where("NOT erase")
+        def survivors(rows: DataFrame) -> DataFrame:
+            return to_erase.mark(_with_ids(rows), activity).where("NOT erase")
 
-    def erase_from(kind: EventKind) -> None:
-        days = [day.arrival_day for day in affected if day.kind == kind.name]
-        lake.bronze(kind).rewrite(days, survivors)
+        def erase_from(kind: EventKind) -> None:
+            days = [day.arrival_day for day in affected if day.kind == kind.name]
+            tables[kind].rewrite(days, survivors)
 
-    concurrently(lake.spark, erase_from, KINDS)
+        concurrently(lake.spark, erase_from, list(tables))
 
-    after = lake.bronze_lines().groupBy("kind", "arrival_day").count()
+    after = _of_all_kinds(tables, _rows_per_day)
     rows_after = F.coalesce("count", F.lit(0))
     return before.join(after, ["kind", "arrival_day"], "left").select(
         "kind",
@@ -86,3 +88,26 @@ def erase_cancelled(lake: Lake) -> DataFrame:
         (F.col("rows_before") - rows_after).alias("rows_erased"),
         rows_after.alias("rows_after"),
     )
+
+
+def _of_all_kinds(tables: Mapping[EventKind, Table], summary: Change) -> DataFrame:
+    parts = (summary(tables[kind].read()).withColumn("kind", F.lit(kind.name)) for kind in tables)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _with_ids(rows: DataFrame) -> DataFrame:
+    is_raw = "line" in rows.columns
+    return parse_lines(rows, schema_of("userId", "sessionId", "page")) if is_raw else rows
+
+
+def _activity(rows: DataFrame) -> DataFrame:
+    events = _with_ids(rows)
+    cancels = F.col("page") == CANCEL_PAGE if "page" in events.columns else F.lit(False)
+    return events.groupBy("arrival_day", "userId", "sessionId").agg(
+        F.count("*").alias("rows"), F.bool_or(cancels).alias("cancels")
+    )
+
+
+def _rows_per_day(rows: DataFrame) -> DataFrame:
+    counted = rows.where(~is_blank("line")) if "line" in rows.columns else rows
+    return counted.groupBy("arrival_day").count()

@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.functions.time import day_range
 from tunelake.functions.values import present
 from tunelake.kinds import AUTH, KINDS, LISTEN, PAGE_VIEW, SONG_ATTRIBUTES, STATUS_CHANGE, EventKind
 from tunelake.operators.layers import to_gold
@@ -19,9 +18,9 @@ from tunelake.plans.gold import build_gold, hold_unmatched_listens, recover_list
 from tunelake.plans.profiles import UserProfiles
 from tunelake.plans.refresh import refresh
 from tunelake.plans.rollups import RevisableRollup, build_rollup
-from tunelake.plans.silver import load_silver, reload_silver
+from tunelake.plans.silver import backfill, load_silver
 from tunelake.plans.subscriptions import SubscriptionHistory
-from tunelake.replay import Replay, arrival_batches
+from tunelake.replay import Replay, arrival_batches, arrival_days
 from tunelake.sources.catalog import FolderCatalog
 from tunelake.sources.database import Database
 from tunelake.sources.deliveries import archived_deliveries
@@ -65,10 +64,12 @@ def backfill_silver(
     """Silver page views by arrival day, event day and state, after reloading a range of days."""
     replay = Replay(spark, data_dir)
     replay.store_state_codes()
-    reload_silver(replay.lake, PAGE_VIEW, replay.store_events(PAGE_VIEW))
-    reload_silver(replay.lake, PAGE_VIEW, day_range(first_day, last_day))
-    stored = replay.lake.silver(PAGE_VIEW).read()
-    return stored.groupBy("arrival_day", "date_id", "stateName").agg(F.count("*").alias("row_count"))
+    views = replay.data.page_views()
+    if days := arrival_days(views):
+        backfill(replay.lake, PAGE_VIEW, views, days[0], days[-1])
+    backfill(replay.lake, PAGE_VIEW, views, first_day, last_day)
+    groups = replay.lake.silver(PAGE_VIEW).read().groupBy("arrival_day", "date_id", "stateName")
+    return groups.agg(F.count("*").alias("row_count"))
 
 
 def load_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,6 +181,13 @@ def query_stored_rollup(spark: SparkSession, data_dir: str, batches: int = 2) ->
     return answer.withColumnRenamed("count", "views")
 
 
+def listening_time_from_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly plays, listening time and mean tempo by state and level, from the listen rollup."""
+    rollup = rollup_listen_hourly(spark, data_dir)
+    weeks = query_rollup(rollup, ["stateName", "level"], "week", sums=["duration"], means=["tempo"])
+    return weeks.withColumnsRenamed({"count": "plays", "sum_duration": "listening_seconds"})
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four rollups by hour, level and state, after refreshing every arrival day of the logs."""
     replay = Replay(spark, data_dir)
@@ -258,5 +266,5 @@ def compact_silver_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_cancelled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows per kind and arrival day, before and after erasing the cancelled accounts."""
     replay = Replay(spark, data_dir)
-    concurrently(spark, replay.store_events, KINDS)
-    return erase_cancelled(replay.lake)
+    tables = dict(zip(KINDS, concurrently(spark, replay.store_events, KINDS)))
+    return erase_cancelled(replay.lake, tables)

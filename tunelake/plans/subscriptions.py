@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.values import hash_bucket, present
 from tunelake.operators.joins import lookup_join
-from tunelake.operators.sequences import time_slice, with_next, with_previous
+from tunelake.operators.sequences import time_slice, with_next
 from tunelake.schemas import BOOLEAN, INT, LONG, TEXT, schema_of
 from tunelake.sources.lake import Lake
 
@@ -14,9 +14,9 @@ def subscription_periods(changes: DataFrame) -> DataFrame:
     """One row per stretch that a user spent on one level. Ties in `ts` go to the greatest level."""
     usable = changes.where(present("userId", "ts", "level"))
     decided = usable.groupBy("userId", "ts").agg(F.max("level").alias("level"))
-    compared = with_previous(decided, ["userId"], ["ts"], time_slice(), ["level"])
-    openings = compared.where(~F.col("previous.level").eqNullSafe(F.col("level"))).drop("previous")
-    return with_next(openings, ["userId"], ["ts"], time_slice(), ["ts"]).select(
+    backwards = with_next(decided, ["userId"], [F.desc("ts")], time_slice(), keys_from=usable)
+    openings = backwards.where(~F.col("next.level").eqNullSafe(F.col("level"))).drop("next")
+    return with_next(openings, ["userId"], ["ts"], time_slice(), keys_from=usable).select(
         "userId",
         F.col("ts").alias("valid_from"),
         F.col("next.ts").alias("valid_to"),

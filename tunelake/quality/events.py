@@ -10,7 +10,9 @@ from tunelake.functions.values import present
 from tunelake.operators.quantiles import exact_percentiles
 from tunelake.operators.sequences import with_next
 
-PROFILED_FIELDS = tuple("ts sessionId userId level city state userAgent gender registration".split())
+PROFILED_FIELDS = tuple(
+    "ts sessionId userId level city state userAgent gender registration".split()
+)
 
 # How long after midnight a day's files are closed.
 CLOSE_DELAY_MS = 10 * MINUTE_MS
@@ -50,20 +52,17 @@ def lateness(events: DataFrame) -> DataFrame:
         F.count_distinct(arrival_day()).alias("arrival_days"),
         F.max("delay").alias("max_delay_ms"),
     )
-    histogram = timed.groupBy(*group, "delay").count()
     percents = {"p50_delay_ms": 50, "p99_delay_ms": 99}
-    bins = floor_to("delay", MINUTE_MS)
-    percentiles = exact_percentiles(histogram, group, "delay", "count", bins, percents)
+    percentiles = exact_percentiles(timed, group, "delay", floor_to("delay", MINUTE_MS), percents)
     return totals.join(percentiles, group).select(*totals.columns[:-1], *percents, "max_delay_ms")
 
 
 def session_gaps(page_views: DataFrame) -> DataFrame:
     """The runs of item numbers that are missing between a session's first and last request."""
     items = page_views.select("sessionId", F.col("itemInSession").cast("long").alias("item"))
-    items = items.dropna().distinct()
     slices = floor_to("item", _ITEMS_PER_SLICE)
     missing = F.col("next.item") - F.col("item") - 1
-    gaps = with_next(items, ["sessionId"], ["item"], slices, ["item"]).where(missing > 0)
+    gaps = with_next(items.dropna(), ["sessionId"], ["item"], slices).where(missing > 0)
     return gaps.select(
         "sessionId",
         (F.col("item") + 1).cast("int").alias("first_missing"),
@@ -77,9 +76,9 @@ def disagreeing_requests(listens: DataFrame, page_views: DataFrame) -> DataFrame
     request = ["sessionId", "itemInSession"]
 
     def side(events: DataFrame, is_listen: bool) -> DataFrame:
-        return events.where(present(*request)).select(
-            *request, F.struct("ts", "artist", "song").alias("told"), F.lit(is_listen).alias("heard")
-        )
+        told, heard = F.struct("ts", "artist", "song"), F.lit(is_listen)
+        known = events.where(present(*request))
+        return known.select(*request, told.alias("told"), heard.alias("heard"))
 
     both = side(listens, True).union(side(page_views.where(F.col("page") == "NextSong"), False))
     compared = both.groupBy(*request).agg(

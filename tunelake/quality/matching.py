@@ -13,7 +13,6 @@ from tunelake.operators.layers import (
     named_like_catalog,
     named_like_listens,
     with_state_name,
-    without_song,
 )
 from tunelake.operators.ranking import first_per_group
 from tunelake.operators.spelling import near_matches
@@ -29,7 +28,7 @@ def layer_differences(listens: DataFrame, songs: DataFrame, state_codes: DataFra
     listed = songs.groupBy(*SONG_NAME).count()
     rows, matches = F.col("rows"), F.coalesce("count", F.lit(0))
     return (
-        lookup_join(heard, listed, SONG_NAME, "left")
+        heard.join(listed, list(SONG_NAME), "left")
         .groupBy("date_id")
         .agg(
             F.sum(rows).alias("silver_rows"),
@@ -43,7 +42,8 @@ def layer_differences(listens: DataFrame, songs: DataFrame, state_codes: DataFra
 
 
 def _unlisted(listens: DataFrame, songs: DataFrame) -> DataFrame:
-    return without_song(listens.groupBy("artist", "song").agg(F.count("*").alias("listens")), songs)
+    heard = listens.groupBy("artist", "song").agg(F.count("*").alias("listens"))
+    return materialize(heard.join(named_like_listens(songs), ["artist", "song"], "anti"))
 
 
 def unlisted_songs(listens: DataFrame, songs: DataFrame) -> DataFrame:
@@ -68,8 +68,8 @@ def unlisted_songs(listens: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def closest_listings(listens: DataFrame, songs: DataFrame) -> DataFrame:
-    """For each unlisted song, the nearest listing with one name right and two edits in the other."""
-    sought = materialize(_unlisted(listens.where(present("artist", "song")), songs))
+    """For each unlisted song, the nearest listing with one name equal and one two edits away."""
+    sought = _unlisted(listens.where(present("artist", "song")), songs)
     listed = named_like_listens(songs)
     by_artist = near_matches(sought, listed, "artist", "song").withColumns(
         {"artist_name": F.col("artist"), "title": F.col("match")}

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.values import present
@@ -30,7 +30,7 @@ def reidentification_risk(
     known = events.where(present("userId")).select("userId", *attributes)
     each_set = F.explode(F.lit(list(attribute_sets))).alias("attribute_set")
 
-    def if_in_set(name: str):
+    def if_in_set(name: str) -> Column:
         sets = [label for label, names in attribute_sets.items() if name in names]
         return F.when(F.col("attribute_set").isin(sets), F.col(name))
 

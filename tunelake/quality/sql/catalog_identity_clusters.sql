@@ -1,5 +1,6 @@
 WITH RECURSIVE named AS (
-    SELECT DISTINCT song_id, lower(trim(artist_name, ' ')) AS artist, lower(trim(title, ' ')) AS song
+    SELECT DISTINCT song_id, lower(trim(artist_name, ' ')) AS artist,
+           lower(trim(title, ' ')) AS song
     FROM songs
     WHERE song_id IS NOT NULL
 ), reach AS (

@@ -9,7 +9,8 @@ WITH members AS (
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY attribute_set, class) AS size FROM members
 )
-SELECT attribute_set, count(DISTINCT class) AS classes, count(*) FILTER (size = 1) AS single_classes,
+SELECT attribute_set, count(DISTINCT class) AS classes,
+       count(*) FILTER (size = 1) AS single_classes,
        count(DISTINCT userId) FILTER (size = 1) AS singled_out_users,
        count(DISTINCT userId) FILTER (size < 5) AS exposed_users, count(DISTINCT userId) AS users
 FROM (SELECT unnest(['place', 'person', 'device', 'all']) AS attribute_set)

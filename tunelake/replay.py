@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from tunelake.functions.time import arrival_day
 from tunelake.kinds import EventKind
 from tunelake.operators.layers import to_silver
+from tunelake.operators.skew import salt
 from tunelake.sources.catalog import FolderCatalog
 from tunelake.sources.files import Files
 from tunelake.sources.lake import Lake
 from tunelake.sources.sizes import source_bytes
 from tunelake.sources.snapshot import Snapshot
 from tunelake.sources.states import write_state_codes
-from tunelake.sources.table import Partition
+from tunelake.sources.table import Partition, Table
 from tunelake.workspace import new_folder
 
 _TASK_BYTES = 32 * 2**20
@@ -33,8 +34,9 @@ class Replay:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data = Snapshot(spark, data_dir)
-        self.lake = Lake(spark, new_folder(spark, "lake"))
-        self.inbox = f"{self.lake.root}/inbox"
+        root = new_folder(spark, "lake")
+        self.lake = Lake(spark, root, f"{root}/state_codes.csv")
+        self.inbox = f"{root}/inbox"
 
     @cached_property
     def catalog(self) -> FolderCatalog:
@@ -52,11 +54,12 @@ class Replay:
         """Put a log's lines into bronze, and return their arrival days."""
         return self.lake.bronze(kind).append(self.log_lines(kind))
 
-    def store_events(self, kind: EventKind) -> set[Partition]:
-        """Put typed events into bronze as the JSON lines they were parsed from."""
-        events = self.data.events(kind)
-        line = F.to_json(F.struct(*events.drop("received_ts").columns))
-        return self.lake.bronze(kind).append(events.select(line.alias("line"), arrival_day()))
+    def store_events(self, kind: EventKind) -> Table:
+        """Put typed events, identifiers included, into a table by arrival day."""
+        events = self.data.events(kind).select("*", arrival_day())
+        table = self.lake.table(f"bronze_events/kind={kind.name}", events.schema, "arrival_day")
+        table.append(events)
+        return table
 
     def silver_rows(self, kind: EventKind, events: DataFrame | None = None) -> DataFrame:
         """The snapshot's typed events, or some of them, as silver rows."""
@@ -69,13 +72,12 @@ class Replay:
 
     def store_silver_by_arrival_day(self, kind: EventKind) -> None:
         """Put typed events into silver with the separate files that daily loads would leave."""
-        rows = self.silver_rows(kind)
-        days = sorted(row[0] for row in rows.select("arrival_day").distinct().collect())
+        rows, days = self.silver_rows(kind), arrival_days(self.data.events(kind))
         if not days:
             return
         # Each task writes rows of a single arrival day, and a large day gets several tasks.
         tasks_per_day = ceil(source_bytes(rows) / len(days) / _TASK_BYTES)
-        spread = F.pmod(F.hash(F.spark_partition_id(), "ts"), F.lit(tasks_per_day))
+        spread = salt(rows, F.lit(tasks_per_day))
         day = F.array_position(F.lit(days), F.col("arrival_day")) - 1
         task = (day * tasks_per_day + spread).cast("int")
         divided = rows.repartitionById(len(days) * tasks_per_day, task)
@@ -115,9 +117,14 @@ class Replay:
             yield number
 
 
+def arrival_days(rows: DataFrame) -> list[date]:
+    """The days on which rows arrived, in order."""
+    return sorted(row[0] for row in rows.select(arrival_day()).distinct().collect())
+
+
 def arrival_batches(rows: DataFrame, batches: int) -> Iterator[tuple[date, DataFrame]]:
     """Split rows into runs of whole arrival days, oldest first, each with its last day."""
-    days = sorted(row[0] for row in rows.select(arrival_day()).distinct().collect())
+    days = arrival_days(rows)
     for number in range(batches):
         if run := days[number * len(days) // batches : (number + 1) * len(days) // batches]:
             yield run[-1], rows.where(arrival_day().between(run[0], run[-1]))

@@ -1,11 +1,12 @@
 """How many songs play at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.time import SECOND_MS, event_day
+from tunelake.functions.time import MINUTE_MS, SECOND_MS, event_day, floor_to
 from tunelake.functions.values import present
-from tunelake.operators.sequences import running, time_slice
+from tunelake.operators.joins import lookup_join
+from tunelake.workspace import materialize
 
 # Outlasts every valid date, and keeps an absurd duration from overflowing the end time.
 _FOREVER_SECONDS = 10**12
@@ -14,29 +15,49 @@ _FOREVER_SECONDS = 10**12
 def concurrency_peaks(listens: DataFrame) -> DataFrame:
     """Each day's starts, its greatest number of songs playing at once, and when that first was.
 
-    Starts and ends are netted per millisecond and summed in time order, so listens are never
-    compared with one another.
+    Totals per minute bound the number in each minute. Only the few minutes that could hold their
+    day's peak are then followed millisecond by millisecond.
     """
     playing = listens.where(present("ts") & (F.col("duration") > 0))
-    playing = playing.select("sessionId", "ts", "duration").distinct()
     seconds = F.ceil(F.least("duration", F.lit(_FOREVER_SECONDS)))
-    edges = F.posexplode(F.array("ts", F.col("ts") + seconds * SECOND_MS)).alias("is_end", "ts")
-    instants = (
-        playing.select(edges)
-        .groupBy("ts")
-        .agg(
-            F.sum(1 - F.col("is_end")).alias("starts"),
-            F.sum(1 - 2 * F.col("is_end")).alias("change"),
-        )
-    )
-    levels = running(instants, [], ["ts"], time_slice(), F.sum, "change", "level")
+    unique = playing.select("sessionId", "ts", "duration").distinct()
+    spans = materialize(unique.select("ts", seconds.alias("seconds")))
+    ends = F.array("ts", F.col("ts") + F.col("seconds") * SECOND_MS)
+    edges = spans.select(F.posexplode(ends).alias("is_end", "ts"))
+    edges = edges.withColumn("minute", floor_to("ts", MINUTE_MS))
+
+    contenders = materialize(_contending_minutes(_netted(edges, "minute")))
+    instants = _netted(lookup_join(edges, contenders, ["minute"]), *contenders.columns, "ts")
+    level = F.col("opening") + F.sum("change").over(Window.partitionBy("minute").orderBy("ts"))
     highest = F.max(F.struct("level", (-F.col("ts")).alias("earliness")))
     return (
-        levels.where("starts > 0")
-        .groupBy(event_day())
-        .agg(
-            F.sum("starts").alias("starts"),
-            highest["level"].alias("peak"),
-            (-highest["earliness"]).alias("peak_ts"),
+        instants.withColumn("level", level)
+        .where("starts > 0")
+        .groupBy(event_day(), F.col("day_starts").alias("starts"))
+        .agg(highest["level"].alias("peak"), (-highest["earliness"]).alias("peak_ts"))
+    )
+
+
+def _netted(edges: DataFrame, *by: str) -> DataFrame:
+    is_end = F.col("is_end")
+    return edges.groupBy(*by).agg(
+        F.sum(1 - is_end).alias("starts"), F.sum(1 - 2 * is_end).alias("change")
+    )
+
+
+def _contending_minutes(minutes: DataFrame) -> DataFrame:
+    """A minute's peak is at least its closing level, and at most its opening plus its starts."""
+    day = Window.partitionBy(event_day("minute"))
+    return (
+        minutes.withColumn("closing", F.sum("change").over(Window.orderBy("minute")))
+        .where("starts > 0")
+        .withColumns(
+            {
+                "opening": F.col("closing") - F.col("change"),
+                "day_starts": F.sum("starts").over(day),
+                "reached": F.max("closing").over(day),
+            }
         )
+        .where("opening + starts >= reached")
+        .select("minute", "opening", "day_starts")
     )

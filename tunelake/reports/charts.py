@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.time import event_day, week_start
 from tunelake.functions.values import present
-from tunelake.operators.joins import lookup_join
 from tunelake.operators.layers import SONG_NAME, count_plays, with_state_name
 from tunelake.operators.ranking import rank_all, top_per_group
 
@@ -86,7 +85,7 @@ def local_favorites(listens: DataFrame, top: int = 5, least_listeners: int = 3)
         return heard.groupBy(*by).agg(F.count_distinct("userId").alias(name))
 
     local = listeners("listeners", "state", "artist").where(F.col("listeners") >= least_listeners)
-    compared = lookup_join(local, listeners("artist_listeners", "artist"), ["artist"])
+    compared = local.join(listeners("artist_listeners", "artist"), "artist")
     part = F.col("listeners") / F.col("artist_listeners")
     chart = top_per_group(compared, ["state"], [part.desc(), F.desc("listeners"), "artist"], top)
     state_part = F.col("state_listeners") / listeners("all_listeners").scalar()

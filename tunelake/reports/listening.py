@@ -70,7 +70,7 @@ def tempo_heat_map(listens: DataFrame, songs: DataFrame) -> DataFrame:
     histogram = materialize(by_song.groupBy(*cell, "tempo").agg(plays))
     percents = {"p10_tempo": 10, "p50_tempo": 50, "p90_tempo": 90}
     bins = F.rint(F.col("tempo") * 10)
-    tempos = exact_percentiles(histogram.where("tempo > 0"), cell, "tempo", "plays", bins, percents)
+    tempos = exact_percentiles(histogram.where("tempo > 0"), cell, "tempo", bins, percents, "plays")
     return histogram.groupBy(*cell).agg(plays).join(tempos, cell, "left")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.reports import capacity, charts, listening, traffic
+from tunelake.reports import capacity, charts, listening, payouts, traffic
 from tunelake.sources.snapshot import Snapshot
 
 
@@ -36,6 +36,11 @@ def regional_favorite_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.local_favorites(Snapshot(spark, data_dir).listens())
 
 
+def artist_payout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's weekly share of subscription revenue, pro rata and user centric."""
+    return payouts.payout_shares(Snapshot(spark, data_dir).listens())
+
+
 def listening_time_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listening time by day, level, gender and state, with every subtotal."""
     data = Snapshot(spark, data_dir)

@@ -5,7 +5,8 @@ SELECT event_hour, page, method, count(*) AS views,
        first(status ORDER BY alike DESC, status)
            FILTER (status BETWEEN 400 AND 599) AS top_error_status
 FROM (
-    SELECT *, count(*) OVER (PARTITION BY event_hour, page, method, status) AS alike FROM dated_views
+    SELECT *, count(*) OVER (PARTITION BY event_hour, page, method, status) AS alike
+    FROM dated_views
 )
 WHERE ts IS NOT NULL
 GROUP BY event_hour, page, method

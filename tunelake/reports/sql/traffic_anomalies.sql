@@ -1,7 +1,8 @@
 WITH named AS (
     SELECT 'listens' AS series, date_id, event_hour, ts FROM dated_listens
     UNION ALL
-    SELECT 'server_errors', date_id, event_hour, ts FROM dated_views WHERE status BETWEEN 500 AND 599
+    SELECT 'server_errors', date_id, event_hour, ts FROM dated_views
+    WHERE status BETWEEN 500 AND 599
     UNION ALL
     SELECT 'failed_logins', date_id, event_hour, ts FROM dated_logins WHERE NOT success
 ), hours AS (

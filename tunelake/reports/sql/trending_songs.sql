@@ -9,7 +9,8 @@ WITH daily AS (
 )
 SELECT date_id,
        row_number() OVER (PARTITION BY date_id
-                          ORDER BY 7 * plays - prior_plays DESC, artist_name, title)::INT AS position,
+                          ORDER BY 7 * plays - prior_plays DESC,
+                                   artist_name, title)::INT AS position,
        artist_name, title, plays, prior_plays
 FROM compared
 WHERE 7 * plays > prior_plays

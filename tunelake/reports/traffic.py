@@ -22,6 +22,7 @@ from tunelake.functions.time import (
 from tunelake.functions.values import present, ratio
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.layers import with_state_name
+from tunelake.workspace import materialize
 
 OVERVIEW_COLUMNS = {
     "auth": "logins",
@@ -90,6 +91,7 @@ def login_failures(logins: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Login attempts and failure rates per day and state, beside the whole day's rate."""
     day = Window.partitionBy("date_id")
     decided = F.col("successes") + F.col("failures")
+    day_rate = ratio(F.sum("failures").over(day), F.sum(decided).over(day))
     return (
         with_state_name(logins.where(present("ts")), state_codes)
         .groupBy(event_day(), "stateName")
@@ -99,7 +101,7 @@ def login_failures(logins: DataFrame, state_codes: DataFrame) -> DataFrame:
             F.count_if(~F.col("success")).alias("failures"),
         )
         .withColumn("failure_rate", ratio("failures", decided))
-        .withColumn("day_failure_rate", ratio(F.sum("failures").over(day), F.sum(decided).over(day)))
+        .withColumn("day_failure_rate", day_rate)
     )
 
 
@@ -148,9 +150,11 @@ def platforms(page_views: DataFrame) -> DataFrame:
     """Views, users and share of each day's traffic per device platform."""
     # Counting per user agent first leaves one text to parse per device and day, not per request.
     agents = page_views.where(present("ts")).groupBy(event_day(), "userAgent", "userId").count()
-    daily = agents.groupBy("date_id", platform("userAgent")).agg(
-        F.sum("count").alias("views"), F.count_distinct("userId").alias("users")
+    daily = materialize(
+        agents.groupBy("date_id", platform("userAgent")).agg(
+            F.sum("count").alias("views"), F.count_distinct("userId").alias("users")
+        )
     )
-    totals = page_views.groupBy(event_day()).count()
+    totals = daily.groupBy("date_id").agg(F.sum("views").alias("total"))
     shared = lookup_join(daily, totals, ["date_id"])
-    return shared.select(*daily.columns, (F.col("views") / F.col("count")).alias("share"))
+    return shared.select(*daily.columns, (F.col("views") / F.col("total")).alias("share"))

@@ -1,6 +1,7 @@
 """The song catalog, which lives in a folder or in a database table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,20 @@ from tunelake.functions.values import hash_bucket
 from tunelake.schemas import SONG_FIELDS, TEXT, schema_of
 from tunelake.sources.database import Database
 from tunelake.sources.table import Table
+from tunelake.workspace import scratch
 
 
 class Catalog(Protocol):
-    def read(self) -> DataFrame: ...
+    """What the jobs need of a catalog, wherever it is kept."""
 
-    def append(self, songs: DataFrame) -> None: ...
+    def read(self) -> DataFrame:
+        """The songs."""
+
+    def for_joins(self) -> AbstractContextManager[DataFrame]:
+        """The songs in a form whose size Spark knows, so that it can decide to broadcast them."""
+
+    def append(self, songs: DataFrame) -> None:
+        """Add songs, whether or not their ids are there already."""
 
 
 class FolderCatalog:
@@ -29,6 +38,9 @@ class FolderCatalog:
         songs = self.table.spark.read.schema(schema_of(*SONG_FIELDS)).parquet(self.table.path)
         return songs.select(*SONG_FIELDS)
 
+    def for_joins(self) -> AbstractContextManager[DataFrame]:
+        return nullcontext(self.read())
+
     def append(self, songs: DataFrame) -> None:
         self.table.append(songs.select("*", hash_bucket("song_id"), F.lit("kept").alias("action")))
 
@@ -47,6 +59,11 @@ class DatabaseCatalog:
         known = [name for name in SONG_FIELDS if name in songs.columns]
         return songs.select(*(songs[name].try_cast(SONG_FIELDS[name]) for name in known))
 
+    @contextmanager
+    def for_joins(self) -> Iterator[DataFrame]:
+        with scratch(self.database.spark) as work:
+            yield work.keep(self.read())
+
     def append(self, songs: DataFrame) -> None:
         self.database.append(self.table, songs.select(*SONG_FIELDS))
 

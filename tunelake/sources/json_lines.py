@@ -32,14 +32,13 @@ def is_json_object(line: str = "line") -> Column:
 
 def _checked(field: StructField) -> Column:
     """Null what Spark's parser lets through: overflowing numbers, and nested values as text."""
-    value = F.col(field.name)
-    if field.dataType == DOUBLE:
-        return finite(value)
+    name = field.name
     if field.dataType == TEXT:
-        logged = F.variant_get(F.try_parse_json("line"), f"$.{field.name}", "variant")
-        plain = ~(value.startswith("{") | value.startswith("["))
-        return F.when(plain, value).when(F.schema_of_variant(logged) == "STRING", value)
-    return value
+        # Only the rare text that starts with a bracket costs a second look at its line.
+        logged_type = f"schema_of_variant(variant_get(try_parse_json(line), '$.{name}'))"
+        bracketed = f"startswith(`{name}`, '{{') OR startswith(`{name}`, '[')"
+        return F.expr(f"if({bracketed}, if({logged_type} = 'STRING', `{name}`, NULL), `{name}`)")
+    return finite(F.col(name)) if field.dataType == DOUBLE else F.col(name)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -1,6 +1,5 @@
 """Where each table of the lake lives.
 
-    <root>/state_codes.csv
     <root>/bronze/kind=<kind>/arrival_day=<day>/    log lines, as they came
     <root>/silver/<kind>/date_id=<day>/             typed events without identifiers
     <root>/gold/listen/date_id=<day>/               listens with their songs' attributes
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 from tunelake.functions.text import is_blank
 from tunelake.kinds import GOLD_COLUMNS, KINDS, LISTEN, EventKind, event_kind
 from tunelake.schemas import DATE, LONG, dimension_type, schema_of
-from tunelake.sources.states import read_state_codes
+from tunelake.sources.states import read_state_codes, us_state_codes
 from tunelake.sources.table import Table
 
 
@@ -28,7 +27,7 @@ class Lake:
             raise ValueError("the lake needs a root folder")
         self.spark = spark
         self.root = root.rstrip("/")
-        self.state_codes_path = state_codes_path or f"{self.root}/state_codes.csv"
+        self.state_codes_path = state_codes_path
 
     def table(self, name: str, schema: StructType, partition: str = "date_id") -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partition)
@@ -38,6 +37,9 @@ class Lake:
         return f"{self.root}/checkpoints/{stream}"
 
     def state_codes(self) -> DataFrame:
+        """The lookup in the lake's CSV file, or without one that of the United States."""
+        if self.state_codes_path is None:
+            return us_state_codes(self.spark)
         return read_state_codes(self.spark, self.state_codes_path)
 
     def bronze(self, kind: str | EventKind) -> Table:

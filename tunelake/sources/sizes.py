@@ -7,9 +7,9 @@ def _bytes(plan) -> int:
     return int(plan.stats().sizeInBytes())
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The estimate by which Spark decides whether to broadcast `rows`."""
-    return _bytes(rows._jdf.queryExecution().optimizedPlan())
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of `rows` lets it broadcast them."""
+    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= broadcast_limit(rows.sparkSession)
 
 
 def source_bytes(rows: DataFrame) -> int:

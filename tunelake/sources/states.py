@@ -1,18 +1,38 @@
 """The lookup from state codes to state names."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunelake.schemas import schema_of
+from tunelake.sources.literals import local_rows
 
 STATE_SCHEMA = schema_of("stateCode", "stateName")
 
+# The postal codes of the US states, territories and military regions, with their display names.
+US_STATES = """
+    AA Armed Forces America, AE Armed Forces, AK Alaska, AL Alabama, AP Armed Forces Pacific,
+    AR Arkansas, AZ Arizona, CA California, CO Colorado, CT Connecticut, DC Washington DC,
+    DE Delaware, FL Florida, GA Georgia, GU Guam, HI Hawaii, IA Iowa, ID Idaho, IL Illinois,
+    IN Indiana, KS Kansas, KY Kentucky, LA Louisiana, MA Massachusetts, MD Maryland, ME Maine,
+    MI Michigan, MN Minnesota, MO Missouri, MS Mississippi, MT Montana, NC North Carolina,
+    ND North Dakota, NE Nebraska, NH New Hampshire, NJ New Jersey, NM New Mexico, NV Nevada,
+    NY New York, OH Ohio, OK Oklahoma, OR Oregon, PA Pennsylvania, PR Puerto Rico,
+    RI Rhode Island, SC South Carolina, SD South Dakota, TN Tennessee, TX Texas, UT Utah,
+    VA Virginia, VI Virgin Islands, VT Vermont, WA Washington, WI Wisconsin, WV West Virginia,
+    WY Wyoming
+"""
+
+
+def us_state_codes(spark: SparkSession) -> DataFrame:
+    """The built-in lookup, for lakes that name no file."""
+    entries = (entry.strip().split(" ", 1) for entry in US_STATES.split(","))
+    return local_rows(spark, entries, STATE_SCHEMA)
+
 
 def read_state_codes(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV file of stateCode and stateName; it may start with a byte-order mark."""
     # An empty name is a name: only a spelled-out \N is null.
-    codes = spark.read.csv(path, STATE_SCHEMA, header=True, escape='"', nullValue=r"\N")
-    return codes.where(F.col("stateCode").isNotNull())
+    reader = spark.read.options(header=True, escape='"', multiLine=True, nullValue=r"\N")
+    return reader.csv(path, STATE_SCHEMA)
 
 
 def write_state_codes(codes: DataFrame, path: str) -> None:

@@ -23,7 +23,11 @@ Partition = date | int | str | None
 Change = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SMALL_WRITE_BYTES = 32 * 2**20
+_SMALL_WRITE_BYTES = 8 * 2**20
+
+
+def as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class Table:
@@ -65,10 +69,13 @@ class Table:
         """The partitions that `rows` belong to."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
-    def append(self, rows: DataFrame) -> set[Partition]:
-        """Add rows, and return the partitions they went to."""
+    def append(self, rows: DataFrame, layout: Change | None = None) -> set[Partition]:
+        """Add rows, and return the partitions they went to.
+
+        `layout` divides the rows among tasks, and so among files, in place of the usual shuffle.
+        """
         self.recover()
-        return self._write(self._into_files(rows), self.path, "append")
+        return self._write((layout or self._into_files)(rows), self.path, "append")
 
     def append_once(self, rows: DataFrame, batch: str) -> None:
         """Add rows, unless a batch of this name has been applied."""
@@ -78,10 +85,16 @@ class Table:
             self._write(self._into_files(rows), f"{entry}/rows", "append")
             self._commit(entry, {"batch": batch})
 
-    def replace(self, partitions: Iterable[Partition], rows: DataFrame) -> set[Partition]:
-        """Make `rows`, which must come from other tables, the whole content of the partitions."""
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[Partition] = (), layout: Change | None = None
+    ) -> set[Partition]:
+        """Make `rows`, which must come from other tables, the whole content of their partitions.
+
+        Any of the named `partitions` that gets no rows is left empty.
+        """
         self.recover()
-        return self._overwrite(map(self._folder_name, partitions), self._into_files(rows))
+        divided = (layout or self._into_files)(rows)
+        return self._overwrite(map(self._folder_name, partitions), divided)
 
     def rewrite(
         self,
@@ -94,7 +107,6 @@ class Table:
         """Replace the rows of some partitions by `change(rows)`, once per `batch` if one is named.
 
         `check` sees the new rows before the old ones are given up, and may raise to keep them.
-        `layout` divides the new rows among tasks, and so among files.
         """
         partitions = set(partitions)
         if self._is_applied(batch) or not partitions:
@@ -149,9 +161,12 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(f"{entry}/rows")
 
     def _move_in(self, staged: str) -> None:
-        for folder in self._folders(staged):
-            for name in self._files.names(f"{staged}/{folder}"):
-                self._files.move(f"{staged}/{folder}/{name}", f"{self.path}/{folder}/{name}")
+        new, existing = self._folders(staged), self._folders()
+        moves = list(new - existing)
+        for folder in new & existing:
+            moves += (f"{folder}/{name}" for name in self._files.names(f"{staged}/{folder}"))
+        for path in moves:
+            self._files.move(f"{staged}/{path}", f"{self.path}/{path}")
 
     def _overwrite(self, folders: Iterable[str], rows: DataFrame) -> set[Partition]:
         stored = set(folders) & self._folders()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tunelake.functions.time import MINUTE_MS, event_day, floor_to
 from tunelake.functions.values import hash_bucket, present
 from tunelake.operators.joins import lookup_join
-from tunelake.operators.sequences import running, time_slice
+from tunelake.operators.sequences import as_of_join
 from tunelake.schemas import BOOLEAN, DATE, LONG, TIMESTAMP, schema_of
 from tunelake.sources.lake import Lake
 from tunelake.sources.table import Table
@@ -92,7 +92,7 @@ def watch_failed_logins(
         recorded.append_once(failures, batch)
         days = _days_back_from(recorded, failures, ALERT_STEP_MS)
         alerts = failure_bursts(recorded.read(_and_next(days)), threshold)
-        live_login_alerts(lake).replace(days, alerts.where(F.col("date_id").isin(list(days))))
+        live_login_alerts(lake).replace(alerts.where(F.col("date_id").isin(list(days))))
 
     failed = logins.where(present("userId", "ts") & ~F.col("success"))
     failed = failed.select("userId", "ts", event_day())
@@ -104,16 +104,12 @@ def live_login_waits(lake: Lake) -> Table:
     return lake.table("live/login_waits", schema)
 
 
-def waits_for_music(moments: DataFrame) -> DataFrame:
+def waits_for_music(moments: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Each login among a session's logins and listens, with the first listen soon after it."""
-    instants = moments.groupBy("sessionId", "ts").agg(
-        F.bool_or("is_login").alias("is_login"),
-        F.min(F.when(~F.col("is_login"), F.col("ts"))).alias("listen_ts"),
-    )
-    backwards = [F.desc("ts")]
-    ahead = running(instants, ["sessionId"], backwards, -time_slice(), F.min, "listen_ts", "coming")
-    first_listen = F.when(F.col("coming") - F.col("ts") <= LONGEST_WAIT_MS, F.col("coming"))
-    return ahead.where("is_login").select(
+    logins, listens = moments.where("is_login").distinct(), moments.where("NOT is_login")
+    coming = F.col("as_of.ts")
+    first_listen = F.when(coming - F.col("ts") <= LONGEST_WAIT_MS, coming)
+    return as_of_join(logins, listens, ["sessionId"], forward=True, keys_from=keys_from).select(
         "sessionId",
         F.col("ts").alias("login_ts"),
         first_listen.alias("first_listen_ts"),
@@ -139,8 +135,9 @@ def match_logins_to_listens(
         sessions = moments.select("sessionId").distinct()
 
         def revised(stored: DataFrame) -> DataFrame:
-            theirs = lookup_join(recorded.read(_and_next(days)), sessions, ["sessionId"], "semi")
-            redone = waits_for_music(theirs).where(F.col("date_id").isin(list(days)))
+            nearby = recorded.read(_and_next(days))
+            theirs = lookup_join(nearby, sessions, ["sessionId"], "semi")
+            redone = waits_for_music(theirs, nearby).where(F.col("date_id").isin(list(days)))
             return lookup_join(stored, sessions, ["sessionId"], "anti").unionByName(redone)
 
         live_login_waits(lake).rewrite(days, revised)

@@ -60,7 +60,7 @@ def chart_songs(
         days = counts.merge(tallies, _adding_up("listens"), batch)
         order = [F.desc("listens"), "artist", "song"]
         chart = top_per_group(counts.read(days), ["date_id"], order, top)
-        live_song_chart(lake).replace(days, chart)
+        live_song_chart(lake).replace(chart)
 
     named = listens.where(present("ts", "artist", "song"))
     tallies = named.select(event_day(), "artist", "song", F.lit(1).alias("listens"))

@@ -63,7 +63,8 @@ def follow_listens(lake: Lake, catalog: Catalog, interval: str | None = None) ->
     def apply(batch_lines: DataFrame, batch: str) -> None:
         with cached(silver_from_lines(batch_lines, LISTEN, lake.state_codes())) as listens:
             lake.silver(LISTEN).append_once(listens, batch)
-            lake.gold().append_once(to_gold(listens, catalog.read()), batch)
+            with catalog.for_joins() as songs:
+                lake.gold().append_once(to_gold(listens, songs), batch)
 
     return for_each_batch(lines, lake.checkpoint("listens_to_gold"), apply, interval)
 
