@@ -68,9 +68,10 @@ def artist_scenes(listens: DataFrame) -> DataFrame:
     An artist who never shares a session is a scene of their own.
     """
     graph = ListeningGraph.of(listens, ["artist"])
-    links = graph.undirected().groupBy("source").agg(F.sum("weight")).toDF("node", "links")
+    edges = materialize(graph.undirected())
+    links = edges.groupBy("source").agg(F.sum("weight")).toDF("node", "links")
     artists = materialize(
-        graph.nodes.join(modularity_communities(graph.undirected()), "node", "left")
+        graph.nodes.join(modularity_communities(edges), "node", "left")
         .join(links, "node", "left")
         .select("artist", F.coalesce("community", "node").alias("community"), "links")
         .fillna({"links": 0})

@@ -12,70 +12,73 @@ from tunelake.operators.joins import lookup_join
 from tunelake.workspace import Scratch, materialize, scratch
 
 
-def modularity_communities(edges: DataFrame, levels: int = 3, sweeps: int = 5) -> DataFrame:
+def modularity_communities(edges: DataFrame, levels: int = 5, sweeps: int = 5) -> DataFrame:
     """Each `node`'s `community`, for edges of two nodes and a weight, listed from both ends."""
+    edges = edges.toDF("node", "other", "weight")
     with scratch(edges.sparkSession) as work:
-        finest = _Graph(edges.toDF("node", "other", "weight"), work)
+        finest = _Graph(edges, work)
         labels = finest.improve(finest.singletons(), sweeps)
         for _ in range(levels - 1):
-            coarse = _Graph(finest.between(labels), work)
-            merged = coarse.improve(coarse.singletons(), sweeps).select("node", "community")
-            relabeled = lookup_join(labels, merged.toDF("community", "merged"), ["community"])
+            coarse = _Graph(work.keep(_between_communities(edges, labels)), work)
+            apart = coarse.singletons()
+            if (merged := coarse.improve(apart, sweeps)) is apart:
+                break
+            merges = merged.select("node", "community").toDF("community", "merged")
+            relabeled = lookup_join(labels, merges, ["community"])
             labels = work.keep(relabeled.withColumn("community", F.col("merged")).drop("merged"))
         # A node that an early merge carried into the wrong community can still leave it.
         return materialize(finest.improve(labels, sweeps).select("node", "community"))
 
 
+def _between_communities(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    renamed = edges
+    for end in ("node", "other"):
+        names = labels.select("node", "community").toDF(end, "community")
+        renamed = lookup_join(renamed, names, [end], keys_from=edges)
+        renamed = renamed.drop(end).withColumnRenamed("community", end)
+    return renamed.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+
+
 class _Graph:
-    """Edges in both directions. Labels are rows of `node`, its `degree` and its `community`."""
+    """Stored edges. Labels are rows of a `node`, its `degree` and its `community`."""
 
     def __init__(self, edges: DataFrame, work: Scratch):
-        self._work = work
-        summed = edges.groupBy("node", "other").agg(F.sum("weight").cast("double").alias("weight"))
-        self._edges, seen = work.measure(summed, total=F.sum("weight"))
+        degrees = edges.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
+        # A weightless edge to itself gives every node the option to stay where it is.
+        loops = degrees.withColumns({"other": F.col("node"), "weight": F.lit(0)})
+        links = lookup_join(edges.where("node != other"), degrees, ["node"]).unionByName(loops)
+        total = F.sum(F.when(F.col("node") == F.col("other"), F.col("degree")))
+        self._links, seen = work.measure(links, total=total)
         self._total = seen["total"] or 1.0
+        self._work = work
 
     def singletons(self) -> DataFrame:
-        degrees = self._edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-        return degrees.withColumn("community", F.col("node"))
-
-    def between(self, labels: DataFrame) -> DataFrame:
-        """The edges with each end replaced by its community."""
-        edges = self._edges
-        for end in ("node", "other"):
-            renamed = labels.select("node", "community").toDF(end, "community")
-            edges = lookup_join(edges, renamed, [end]).drop(end).withColumnRenamed("community", end)
-        return edges
+        return self._links.where("node = other").selectExpr("node", "degree", "node AS community")
 
     def improve(self, labels: DataFrame, sweeps: int) -> DataFrame:
-        for sweep in range(sweeps):
-            restless = F.count_if("restless")
-            labels, seen = self._work.measure(self._moved(labels, sweep), restless=restless)
-            if not seen["restless"]:
+        """Move nodes until none wants to. If none ever does, the same `labels` come back."""
+        for _ in range(sweeps):
+            moved, seen = self._work.measure(self._moved(labels), moves=F.count_if("moved"))
+            if not seen["moves"]:
                 break
-        return labels.drop("restless")
+            labels = moved.drop("moved")
+        return labels
 
-    def _moved(self, labels: DataFrame, sweep: int) -> DataFrame:
-        neighbors = labels.select(F.col("node").alias("other"), "community")
-        pulls = lookup_join(self._edges.where("node != other"), neighbors, ["other"])
-        staying = labels.selectExpr("node", "community", "0D AS weight", "1 AS own")
+    def _moved(self, labels: DataFrame) -> DataFrame:
+        volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+        others = labels.select(F.col("node").alias("other"), "community")
         options = (
-            staying.unionByName(pulls.drop("other"), allowMissingColumns=True)
-            .groupBy("node", "community")
-            .agg(F.sum("weight").alias("pull"), F.count("own").alias("own"))
+            lookup_join(self._links, lookup_join(others, volumes, ["community"]), ["other"])
+            .groupBy("node", "degree", "community", "volume")
+            .agg(F.sum("weight").alias("pull"), F.count_if(F.expr("node = other")).alias("own"))
         )
-        volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-        degrees = labels.select("node", "degree")
-        options = lookup_join(options, volumes, ["community"], keys_from=labels)
-        options = lookup_join(options, degrees, ["node"], keys_from=self._edges)
-
-        degree = F.col("degree")
-        gain = F.col("pull") - degree * (F.col("volume") - F.col("own") * degree) / self._total
-        best = F.max(F.struct(gain, "own", "community"))["community"]
-        current = F.max(F.when(F.col("own") == 1, F.col("community")))
-        # If all moved at once, neighbors would swap communities for ever, so a third sit out.
-        sits_out = F.pmod(F.hash("node", F.lit(sweep)), F.lit(3)) == 0
+        degree, volume, own = F.col("degree"), F.col("volume"), F.col("own") == 1
+        gain = F.col("pull") - degree * (volume - F.col("own") * degree) / self._total
+        merit = F.struct(gain, "own", "community")
+        # All move at once, so two lone nodes would swap for ever; only the smaller one may move.
+        alone = F.bool_or(own & (volume == degree))
+        larger = (volume > degree) | ((volume == degree) & (F.col("community") > F.col("node")))
+        best = F.when(alone, F.max(F.when(own | larger, merit))).otherwise(F.max(merit))
         return options.groupBy("node", "degree").agg(
-            F.when(sits_out, current).otherwise(best).alias("community"),
-            (best != current).alias("restless"),
+            best["community"].alias("community"), (best["own"] == 0).alias("moved")
         )

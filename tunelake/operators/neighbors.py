@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, StructType
 from tunelake.operators.ranking import rank_all
 
 _CODE_BITS = 60
-_POINTS_PER_BLOCK = 4_096
+_POINTS_PER_BLOCK = 1_024
 _REACH_PER_NEIGHBOR = 6
 
 

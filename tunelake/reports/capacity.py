@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.time import MINUTE_MS, SECOND_MS, event_day, floor_to
 from tunelake.functions.values import present
 from tunelake.operators.joins import lookup_join
+from tunelake.operators.sequences import running
 from tunelake.workspace import materialize
 
 # Outlasts every valid date, and keeps an absurd duration from overflowing the end time.
@@ -49,7 +50,7 @@ def _contending_minutes(minutes: DataFrame) -> DataFrame:
     """A minute's peak is at least its closing level, and at most its opening plus its starts."""
     day = Window.partitionBy(event_day("minute"))
     return (
-        minutes.withColumn("closing", F.sum("change").over(Window.orderBy("minute")))
+        running(minutes, [], ["minute"], event_day("minute"), F.sum, "change", "closing")
         .where("starts > 0")
         .withColumns(
             {

@@ -25,3 +25,9 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """How much of a shuffle Spark aims to give one task."""
+    setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(setting)

@@ -13,17 +13,18 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tunelake.sources.files import Files
 from tunelake.sources.literals import no_rows
-from tunelake.sources.sizes import source_bytes
+from tunelake.sources.sizes import source_bytes, task_bytes
 
 Partition = date | int | str | None
 Change = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SMALL_WRITE_BYTES = 8 * 2**20
+# About how much larger rows are in a shuffle than in the files they were read from.
+_EXPANSION = 8
 
 
 def as_they_are(rows: DataFrame) -> DataFrame:
@@ -197,10 +198,13 @@ class Table:
     def _into_files(self, rows: DataFrame) -> DataFrame:
         """Divide rows so that small partitions get one file and large ones many tasks."""
         rows = rows.select(*self.schema.names)
-        if source_bytes(rows) <= _SMALL_WRITE_BYTES:
-            # Rebalancing would leave one task to open all of a small batch's files in turn.
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition)
-        return rows.hint("rebalance", self.partition)
+        if source_bytes(rows) * _EXPANSION > task_bytes(self.spark):
+            return rows.hint("rebalance", self.partition)
+        # Rebalancing would leave one task to open all of a small batch's files in turn, so the
+        # partitions are dealt out to the cores instead.
+        is_day = self.schema[self.partition].dataType == DateType()
+        turn = F.unix_date(self.partition) if is_day else F.hash(self.partition)
+        return rows.repartitionById(self.spark.sparkContext.defaultParallelism, turn)
 
     def _folders(self, path: str | None = None) -> set[str]:
         names = self._files.names(path or self.path)
