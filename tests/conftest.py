@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_snapshot import odd_tables
-from tests.support import write_snapshot
+from tests.support import frame, write_snapshot
+from tunelake.sources.catalog import FolderCatalog
 from tunelake.sources.lake import Lake
 
 
@@ -55,6 +56,13 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(root), str(root / "state_codes.csv"))
 
 
+@pytest.fixture
+def catalog(spark, lake) -> FolderCatalog:
+    catalog = FolderCatalog(spark, f"{lake.root}/catalog")
+    catalog.append(frame(spark, "songs", [{"song_id": "S1", "artist_name": "A", "title": "One"}]))
+    return catalog
+
+
 @pytest.fixture(scope="session")
 def cluster(spark):
     """A session in which every table counts as too large to broadcast."""

@@ -31,7 +31,7 @@ from tunelake.plans.rollups import RevisableRollup
 from tunelake.plans.silver import load_silver
 from tunelake.plans.subscriptions import SubscriptionHistory
 from tunelake.schemas import SONG_FIELDS, schema_of
-from tunelake.sources.catalog import DatabaseCatalog, FolderCatalog
+from tunelake.sources.catalog import DatabaseCatalog
 from tunelake.sources.database import Database
 from tunelake.sources.table import Table
 
@@ -51,13 +51,6 @@ def daily_counts(lake, kind: str) -> dict[date, int]:
     return dict(tuples(lake.rollup(kind).read().groupBy("date_id").sum("count")))
 
 
-@pytest.fixture
-def catalog(spark, lake) -> FolderCatalog:
-    catalog = FolderCatalog(spark, f"{lake.root}/catalog")
-    catalog.append(frame(spark, "songs", [{"song_id": "S1", "artist_name": "A", "title": "One"}]))
-    return catalog
-
-
 def test_files_hold_no_identifiers(lake, catalog):
     land(lake, "listen", MONDAY, listen(MONDAY, userId=7, firstName="Made", zip="01234"))
     build_gold(lake, load_silver(lake, "listen", [MONDAY]), catalog)
@@ -121,7 +114,7 @@ def test_late_events_merge_once_and_spare_other_days(spark, lake):
         return frame(spark, "page_view_events", rows)
 
     rollup = RevisableRollup(lake, "pages", ["page"])
-    rollup.publish(views((MONDAY, MONDAY), (TUESDAY, TUESDAY)))
+    rollup.publish(views((MONDAY, MONDAY), (TUESDAY, TUESDAY)), "tuesday")
     tuesday_files = rollup.table.read([TUESDAY]).inputFiles()
     for _ in range(2):
         rollup.merge_late(views((MONDAY, WEDNESDAY)), "wednesday")

@@ -5,7 +5,7 @@ from datetime import date
 from pathlib import Path
 
 from tests.support import at, bag, frame, land, stopped_at, tuples
-from tunelake.sources.catalog import FolderCatalog
+from tunelake.plans.erasure import erase_cancelled
 from tunelake.sources.snapshot import TABLES
 from tunelake.sources.table import Table
 from tunelake.streaming import accounts, counts, ingest, visits
@@ -61,9 +61,18 @@ def test_the_collector_lands_each_file_once(lake, tmp_path):
     }
 
 
-def test_a_stop_between_silver_and_gold_doubles_neither(spark, lake):
-    catalog = FolderCatalog(spark, f"{lake.root}/catalog")
-    catalog.append(frame(spark, "songs", [{"artist_name": "A", "title": "One"}]))
+def test_a_line_that_lacks_its_stamp_arrives_with_its_file(lake, tmp_path):
+    log = tmp_path / "auth.1"
+    log.write_text("0\tstamped\tline\nbare line\n")
+    os.utime(log, (MIDNIGHT / 1000,) * 2)
+    await_all(ingest.collect_logs(lake, f"{tmp_path}/{{kind}}.*", stamped=True))
+    assert sorted(tuples(lake.bronze_lines())) == [
+        ("auth", date(1970, 1, 1), "stamped\tline"),
+        ("auth", date(2023, 10, 17), "bare line"),
+    ]
+
+
+def test_a_stop_between_silver_and_gold_doubles_neither(lake, catalog):
     land(lake, "listen", "2023-10-17", {"ts": MIDNIGHT, "artist": "A", "song": "One"}, {"ts": 1})
     with stopped_at(ingest, "to_gold"):
         ingest.follow_listens(lake, catalog).awaitTermination()
@@ -72,9 +81,17 @@ def test_a_stop_between_silver_and_gold_doubles_neither(spark, lake):
     assert lake.gold().read().count() == 1
 
 
-def test_listens_can_be_followed_before_any_has_landed(spark, lake):
-    catalog = FolderCatalog(spark, f"{lake.root}/catalog")
-    catalog.append(frame(spark, "songs", [{"artist_name": "A", "title": "One"}]))
+def test_lines_that_survive_an_erasure_are_not_followed_again(lake, catalog):
+    heard = [{"ts": MIDNIGHT, "artist": "A", "song": "One", "userId": user} for user in (1, 2)]
+    land(lake, "listen", "2023-10-17", *heard)
+    land(lake, "page_view", "2023-10-17", {"userId": 1, "page": "Cancel Account"})
+    ingest.follow_listens(lake, catalog).awaitTermination()
+    erase_cancelled(lake)
+    ingest.follow_listens(lake, catalog).awaitTermination()
+    assert (lake.bronze_lines().count(), lake.gold().read().count()) == (1, 2)
+
+
+def test_listens_can_be_followed_before_any_has_landed(spark, lake, catalog):
     stream = ingest.follow_listens(lake, catalog, interval="100 milliseconds")
     try:
         line = '{"ts": 1, "artist": "A", "song": "One"}'

@@ -207,7 +207,7 @@ def merge_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly page-view rollup that was published on time and then took in its late rows."""
     replay = Replay(spark, data_dir)
     rollup = RevisableRollup(replay.lake, "pages_hourly", ["level", "state", "page"])
-    rollup.publish(replay.data.page_views())
+    rollup.publish(replay.data.page_views(), "all")
     rollup.merge_late(replay.data.page_views(), "all")
     return rollup.read()
 

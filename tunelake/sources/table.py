@@ -10,8 +10,9 @@ import json
 from collections.abc import Callable, Iterable
 from datetime import date
 from hashlib import sha256
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -22,15 +23,26 @@ from tunelake.sources.sizes import source_bytes, task_bytes
 Partition = date | int | str | None
 Change = Callable[[DataFrame], DataFrame]
 
+# How the names of files start that took the place of others, so that streams can pass them over.
+REWRITTEN_FILES = "part-rewritten"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # About how much larger rows are in a shuffle than in the files they were read from.
 _EXPANSION = 8
 
 
 def as_they_are(rows: DataFrame) -> DataFrame:
+    """The change, or the layout, that leaves rows alone."""
     return rows
 
 
+class _Plan(NamedTuple):
+    """Journaled rows are copied over the folders they replace, or without any just moved in."""
+
+    batch: str | None
+    replaces: list[str]
+
+
 class Table:
     """A folder of files with a declared schema, split by the values of one column."""
 
@@ -84,7 +96,7 @@ class Table:
             return
         with self._files.temporary_folder(f"{self.path}/_journal") as entry:
             self._write(self._into_files(rows), f"{entry}/rows", "append")
-            self._commit(entry, {"batch": batch})
+            self._commit(entry, _Plan(batch, replaces=[]))
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[Partition] = (), layout: Change | None = None
@@ -112,15 +124,18 @@ class Table:
         partitions = set(partitions)
         if self._is_applied(batch) or not partitions:
             return
+        folders = set(map(self._folder_name, partitions))
+        changed = change(self.read(partitions)).select(*self.schema.names)
         with self._files.temporary_folder(f"{self.path}/_journal") as entry:
-            changed, filled = self._watch(change(self.read(partitions)).select(*self.schema.names))
-            changed.write.parquet(f"{entry}/rows")
-            folders = set(map(self._folder_name, partitions))
-            if strays := set(map(self._folder_name, filled())) - folders:
-                raise ValueError(f"the change puts rows into other partitions: {sorted(strays)}")
+            if replaces := sorted(folders & self._folders()):
+                filled = self._saved(changed, lambda writer: writer.parquet(f"{entry}/rows"))
+            else:
+                filled = self._write(self._into_files(changed), f"{entry}/rows", "append")
+            if strays := filled - partitions:
+                raise ValueError(f"the change puts rows into other partitions: {strays}")
             if check:
                 check(self._staged(entry))
-            self._commit(entry, {"batch": batch, "replaces": sorted(folders)}, layout)
+            self._commit(entry, _Plan(batch, replaces), layout)
 
     def merge(self, rows: DataFrame, combine: Change, batch: str | None = None) -> set[Partition]:
         """Upsert: `combine` reduces the stored and the new rows together to one row per key."""
@@ -133,7 +148,8 @@ class Table:
         for name in self._files.names(f"{self.path}/_journal"):
             entry = f"{self.path}/_journal/{name}"
             if self._files.exists(f"{entry}/plan.json"):
-                self._publish(entry, json.loads(self._files.read_note(f"{entry}/plan.json")))
+                plan = json.loads(self._files.read_note(f"{entry}/plan.json"))
+                self._publish(entry, _Plan(**plan))
 
     def _is_applied(self, batch: str | None) -> bool:
         self.recover()
@@ -142,16 +158,16 @@ class Table:
     def _receipt(self, batch: str) -> str:
         return f"{self.path}/_applied/{sha256(batch.encode()).hexdigest()}.json"
 
-    def _commit(self, entry: str, plan: dict, layout: Change | None = None) -> None:
-        self._files.write_note(f"{entry}/plan.json", json.dumps(plan))
+    def _commit(self, entry: str, plan: _Plan, layout: Change | None = None) -> None:
+        self._files.write_note(f"{entry}/plan.json", json.dumps(plan._asdict()))
         self._publish(entry, plan, layout)
 
-    def _publish(self, entry: str, plan: dict, layout: Change | None = None) -> None:
-        if "replaces" in plan:
-            self._overwrite(plan["replaces"], (layout or self._into_files)(self._staged(entry)))
+    def _publish(self, entry: str, plan: _Plan, layout: Change | None = None) -> None:
+        if plan.replaces:
+            self._overwrite(plan.replaces, (layout or self._into_files)(self._staged(entry)))
         else:
             self._move_in(f"{entry}/rows")
-        self._close(entry, plan["batch"])
+        self._close(entry, plan.batch)
 
     def _close(self, entry: str, batch: str | None) -> None:
         """One rename both retires the plan and records that its batch is applied."""
@@ -185,15 +201,20 @@ class Table:
         return written
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> set[Partition]:
-        rows, filled = self._watch(rows.select(*self.schema.names))
-        rows.write.save(path, self._format, mode, self.partition, partitionOverwriteMode="dynamic")
-        return filled()
+        options = {"partitionOverwriteMode": "dynamic"}
+        if mode == "overwrite":
+            options["mapreduce.output.basename"] = REWRITTEN_FILES
+
+        def save(writer: DataFrameWriter) -> None:
+            writer.save(path, self._format, mode, self.partition, **options)
+
+        return self._saved(rows.select(*self.schema.names), save)
 
-    def _watch(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], set[Partition]]]:
+    def _saved(self, rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> set[Partition]:
         """Note the partitions of `rows` as they are written, which saves a pass over them."""
         seen = Observation()
-        watched = rows.observe(seen, F.collect_set(F.struct(self.partition)).alias("partitions"))
-        return watched, lambda: {row[0] for row in seen.get["partitions"]}
+        save(rows.observe(seen, F.collect_set(F.struct(self.partition)).alias("partitions")).write)
+        return {row[0] for row in seen.get["partitions"]}
 
     def _into_files(self, rows: DataFrame) -> DataFrame:
         """Divide rows so that small partitions get one file and large ones many tasks."""

@@ -12,12 +12,13 @@ from tunelake.plans.silver import silver_from_lines
 from tunelake.schemas import schema_of
 from tunelake.sources.catalog import Catalog
 from tunelake.sources.lake import Lake
-from tunelake.sources.table import Table
+from tunelake.sources.table import REWRITTEN_FILES, Table
 from tunelake.streaming.batches import for_each_batch
 from tunelake.workspace import cached
 
 # By default a file source ignores files a week older than the newest one it has seen.
 _TEXT_FILES = {"lineSep": "\n", "maxFileAge": "36500d"}
+_STAMP = r"\A(-?[0-9]{1,15})\t"
 
 LISTEN_IDENTITY = ("sessionId", "itemInSession", "ts", "userId", "artist", "song")
 
@@ -36,11 +37,10 @@ def collect_logs(
 
     def follow(kind: EventKind) -> StreamingQuery:
         files = lake.spark.readStream.options(**_TEXT_FILES).text(logs.replace("{kind}", kind.name))
+        received, line = F.unix_millis("_metadata.file_modification_time"), F.col("value")
         if stamped:
-            parts = F.split("value", "\t", 2)
-            received, line = parts[0].cast("long"), F.get(parts, 1)
-        else:
-            received, line = F.unix_millis("_metadata.file_modification_time"), F.col("value")
+            received = F.coalesce(F.regexp_extract(line, _STAMP, 1).try_cast("long"), received)
+            line = F.regexp_replace(line, _STAMP, "")
         lines = files.select(received.alias("received_ts"), line.alias("line"))
         lines = lines.where(~is_blank("line")).select("line", arrival_day())
         checkpoint = lake.checkpoint(f"collect_{kind.name}")
@@ -53,12 +53,14 @@ def follow_listens(lake: Lake, catalog: Catalog, interval: str | None = None) ->
     """Take listen lines to silver and gold as they land in bronze.
 
     The lookup and the catalog are read anew for each batch, so changes to them take effect.
+    Files that an erasure rewrote hold no new lines and are passed over.
     """
     days = f"{lake.bronze(LISTEN).path}/arrival_day=*"
     # Taken from the path, since partition discovery fails while no day has landed yet.
     day = F.regexp_extract("_metadata.file_path", r"arrival_day=([^/]+)/[^/]+\z", 1).cast("date")
     files = lake.spark.readStream.options(**_TEXT_FILES).text(days)
-    lines = files.select(F.col("value").alias("line"), day.alias("arrival_day"))
+    landed = files.where(~F.col("_metadata.file_name").startswith(REWRITTEN_FILES))
+    lines = landed.select(F.col("value").alias("line"), day.alias("arrival_day"))
 
     def apply(batch_lines: DataFrame, batch: str) -> None:
         with cached(silver_from_lines(batch_lines, LISTEN, lake.state_codes())) as listens:
