@@ -7,7 +7,7 @@ import pytest
 from tests.support import plan_of
 from tunelake.audience.sessions import skip_rates
 from tunelake.kinds import LISTEN
-from tunelake.operators.layers import to_gold, to_silver
+from tunelake.operators.layers import to_gold, to_silver, with_state_name
 from tunelake.operators.skew import HotKeys, salt
 from tunelake.plans.silver import silver_from_lines
 from tunelake.reports.queries import top_songs_by_state_day
@@ -31,8 +31,16 @@ def test_small_lookups_reach_gold_without_shuffling_the_listens(data):
     assert "firstName" not in plan_of(gold) and "album" not in plan_of(gold)
 
 
-def test_nothing_is_broadcast_beyond_the_sessions_limit(cluster, data):
-    assert "BroadcastExchange" not in operators(top_songs_by_state_day(cluster, data.folder))
+def test_beyond_the_sessions_limit_only_the_state_names_are_broadcast(cluster, data):
+    plan = plan_of(top_songs_by_state_day(cluster, data.folder))
+    (broadcast,) = re.findall(r"BroadcastExchange\nInput \[2\]: (.*)", plan)
+    assert "stateName" in broadcast and plan.count(") BroadcastExchange") == 1
+
+
+def test_an_oversized_state_lookup_is_not_broadcast(cluster, data):
+    codes = cluster.range(10**6).selectExpr("string(id) AS stateCode", "'Far' AS stateName")
+    named = with_state_name(Snapshot(cluster, data.folder).logins(), codes)
+    assert "BroadcastExchange" not in operators(named)
 
 
 def test_a_chart_reads_four_columns_and_limits_before_it_shuffles(spark, data):

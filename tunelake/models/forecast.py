@@ -19,8 +19,8 @@ WEEK_HOURS = 7 * 24
 # An hour this many times above or below the usual is an incident, not part of the rhythm.
 _INCIDENT_FACTOR = 4
 _INCIDENT_MARGIN = 20
-# Listens at which a state's own time of day counts as much as the site's.
-_PRIOR_LISTENS = 800
+# Listens come in sessions, so it takes this many for a count to weigh as much as a smooth estimate.
+_PRIOR_LISTENS = 2_000
 # The hours on each side that lend their counts to an hour of the day.
 _SMOOTHING_HOURS = 3
 
@@ -67,7 +67,7 @@ def _ordinary_hours(site: np.ndarray) -> np.ndarray:
 
 
 def _site_week(site: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """The mean day, scaled by how each stretch of the week compares with it."""
+    """The mean day, scaled by how each stretch of the week, and then each hour, compares."""
     kept = site * ordinary
     day = kept.reshape(-1, 24).sum(axis=0) / np.maximum(ordinary.reshape(-1, 24).sum(axis=0), 1)
     plain_week = np.tile(day, 7)
@@ -79,7 +79,8 @@ def _site_week(site: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
         shifted = (np.roll(values, by) * (1 - abs(by) / reach) for by in range(-reach, reach + 1))
         return sum(shifted) + _INCIDENT_MARGIN
 
-    return plain_week * around(seen) / around(expected)
+    stretch = around(seen) / around(expected)
+    return plain_week * stretch * (seen + _PRIOR_LISTENS) / (expected * stretch + _PRIOR_LISTENS)
 
 
 def _state_shares(history: DataFrame, site: np.ndarray, ordinary: np.ndarray) -> DataFrame:

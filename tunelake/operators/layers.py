@@ -7,19 +7,27 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.time import event_day
 from tunelake.functions.values import present
-from tunelake.kinds import GOLD_COLUMNS, SONG_ATTRIBUTES, EventKind, event_kind
+from tunelake.kinds import GOLD_COLUMNS, SONG, SONG_ATTRIBUTES, EventKind, event_kind
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import first_per_group
+from tunelake.sources.sizes import fits_broadcast, source_bytes
 
 SONG_NAME = ("artist_name", "title")
 
+# A state lookup up to this size is broadcast even where automatic broadcasts are turned off.
+_LOOKUP_BYTES = 2**20
+
 
 def with_state_name(events: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Add `stateName`, null for an unknown state. No event is lost or multiplied."""
     names = state_codes.groupBy(F.trim("stateCode").alias("state")).agg(
         F.min("stateName").alias("stateName")
     )
-    return lookup_join(events, names, ["state"], "left").select(*events.columns, "stateName")
+    if source_bytes(state_codes) <= _LOOKUP_BYTES:
+        named = events.join(F.broadcast(names), "state", "left")
+    else:
+        named = lookup_join(events, names, ["state"], "left")
+    return named.select(*events.columns, "stateName")
 
 
 def drop_identifiers(events: DataFrame, kind: str | EventKind) -> DataFrame:
@@ -43,19 +51,19 @@ def named_like_catalog(listens: DataFrame) -> DataFrame:
 
 def named_like_listens(songs: DataFrame) -> DataFrame:
     """The different artist and song pairs of a catalog, under the names that listens use."""
-    return songs.select(*SONG_NAME).dropna().distinct().toDF("artist", "song")
+    return songs.select(*SONG_NAME).dropna().distinct().toDF(*SONG)
 
 
 def join_songs(listens: DataFrame, songs: DataFrame) -> DataFrame:
     """One row per listen and catalog row whose artist and title are exactly the same."""
-    own_columns = [name for name in listens.columns if name not in ("artist", "song")]
+    own_columns = [name for name in listens.columns if name not in SONG]
     joined = lookup_join(named_like_catalog(listens), songs, SONG_NAME)
     return joined.select(*own_columns, *songs.columns)
 
 
 def without_song(listens: DataFrame, songs: DataFrame) -> DataFrame:
     """The listens that `join_songs` drops."""
-    return lookup_join(listens, named_like_listens(songs), ["artist", "song"], "anti")
+    return lookup_join(listens, named_like_listens(songs), SONG, "anti")
 
 
 def one_row_per_song(songs: DataFrame) -> DataFrame:
@@ -71,22 +79,39 @@ def to_gold(silver_listens: DataFrame, songs: DataFrame) -> DataFrame:
     return join_songs(dated, songs.select(*SONG_ATTRIBUTES)).select(*GOLD_COLUMNS)
 
 
-def count_plays(
+def weighted_plays(
     listens: DataFrame,
     songs: DataFrame,
     by: Sequence[Column | str] = (),
     attributes: Sequence[str] = (),
 ) -> DataFrame:
-    """`plays` and `listening_seconds` per song, listen columns `by` and catalog `attributes`.
+    """Listen columns `by` and catalog `attributes`, with the `plays` and seconds they stand for.
 
-    A play is a row of gold. Both sides are counted before they meet, so a hit song reaches the
-    join once per group, and repeated catalog rows multiply counts instead of rows.
+    A play is a row of gold, but repeated catalog rows multiply weights here instead of rows. If
+    the catalog is too large to broadcast, the listens are counted before they are shuffled to it.
     """
     timed = named_like_catalog(listens.where(present("ts")))
-    heard = timed.groupBy(*SONG_NAME, *by).agg(
-        F.count("*").alias("plays"), F.sum("duration").alias("listening_seconds")
+    listed = songs.groupBy(*dict.fromkeys([*SONG_NAME, *attributes])).count()
+    weights = {"plays": F.lit(1), "listening_seconds": F.col("duration")}
+    if fits_broadcast(listed):
+        heard = timed.withColumns(weights).select(*SONG_NAME, *by, *weights)
+    else:
+        sums = (F.sum(weight).alias(name) for name, weight in weights.items())
+        heard = timed.groupBy(*SONG_NAME, *by).agg(*sums)
+    return lookup_join(heard, listed, SONG_NAME, keys_from=timed).select(
+        *timed.select(*by).columns,
+        *attributes,
+        *((F.col(name) * F.col("count")).alias(name) for name in weights),
     )
-    listed = songs.groupBy(*SONG_NAME, *attributes).agg(F.count("*").alias("_listings"))
-    weighted = {name: F.col(name) * F.col("_listings") for name in ("plays", "listening_seconds")}
-    plays = lookup_join(heard, listed, SONG_NAME, keys_from=timed)
-    return plays.withColumns(weighted).drop("_listings")
+
+
+def count_plays(
+    listens: DataFrame,
+    songs: DataFrame,
+    by: Sequence[Column | str] = (),
+    attributes: Sequence[str] = (),
+) -> DataFrame:
+    """`plays` and `listening_seconds` for each combination of `by` and `attributes`."""
+    plays = weighted_plays(listens, songs, by, attributes)
+    *group, count, seconds = plays.columns
+    return plays.groupBy(*group).agg(F.sum(count).alias(count), F.sum(seconds).alias(seconds))

@@ -13,7 +13,8 @@ from tunelake.operators.joins import lookup_join
 from tunelake.schemas import LONG, TEXT, schema_of
 from tunelake.sources.json_lines import parse_lines
 from tunelake.sources.lake import Lake
-from tunelake.sources.table import Change, Table
+from tunelake.sources.sizes import fits_broadcast
+from tunelake.sources.table import Change, Table, as_they_are
 from tunelake.workspace import concurrently, materialize, scratch
 
 CANCEL_PAGE = "Cancel Account"
@@ -69,13 +70,16 @@ def erase_cancelled(lake: Lake, tables: Mapping[EventKind, Table] | None = None)
             .agg(F.sum("rows").alias("rows_before"), F.bool_or("erase").alias("affected"))
         )
         affected = before.where("affected").collect()
+        # Broadcast lists leave the survivors grouped as their files were: nothing is shuffled.
+        broadcast = all(fits_broadcast(to_erase.ids(field)) for field in ("userId", "sessionId"))
+        layout = as_they_are if broadcast else None
 
         def survivors(rows: DataFrame) -> DataFrame:
             return to_erase.mark(_with_ids(rows), activity).where("NOT erase")
 
         def erase_from(kind: EventKind) -> None:
             days = [day.arrival_day for day in affected if day.kind == kind.name]
-            tables[kind].rewrite(days, survivors)
+            tables[kind].rewrite(days, survivors, layout=layout)
 
         concurrently(lake.spark, erase_from, list(tables))
 

@@ -17,7 +17,9 @@ from tunelake.workspace import cached, concurrently, materialize
 TYPED_FIELDS = tuple("sessionId registration itemInSession status duration lon lat success".split())
 CLOCK_TOLERANCE_MS = 10 * MINUTE_MS
 
-_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+# Its groups hold what is kept of each token: a whole name, a string's quotes, a number's start.
+_JSON_TOKEN = rf'("{_CHARACTERS}"\s*+:)|("){_CHARACTERS}(")|([0-9])[0-9.eE+-]*+'
 
 
 def with_rejection_reason(lines: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def _json_type(value: Column) -> Column:
     start = F.substring(value, 1, 1)
     return (
         F.when(value.isNull(), "null")
-        .when(start == "s", "string")
+        .when(start == "", "string")
         .when(start == "{", "object")
         .when(start == "[", "array")
         .when(start.isin("t", "f"), "boolean")
@@ -80,23 +82,28 @@ def _last_of_each_name(fields: Column) -> Column:
 
 def logged_fields(lines: DataFrame) -> DataFrame:
     """Which top-level fields each log carries, in which JSON types, how often and since when."""
-    # Read as text, "1" and 1 look alike, so every JSON string first gets an `s` in front.
-    marked = F.regexp_replace("line", _JSON_STRING, '"s$1"')
-    objects = lines.where(is_json_object()).select(
-        "kind", arrival_day(), F.from_json(marked, "map<string,string>").alias("fields")
-    )
-    entries = objects.select(
-        "kind",
-        "arrival_day",
-        F.posexplode_outer(_last_of_each_name(F.col("fields"))).alias("index", "entry"),
+    # Lines with their values emptied are mostly alike, so only their few shapes are taken apart.
+    shape = F.regexp_replace("line", _JSON_TOKEN, "$1$2$3$4").alias("shape")
+    shapes = (
+        lines.where(is_json_object())
+        .groupBy("kind", shape)
+        .agg(
+            F.count("*").alias("lines"),
+            F.min(arrival_day()).alias("first_day"),
+            F.max(arrival_day()).alias("last_day"),
+        )
+        .withColumn("fields", F.from_json("shape", "map<string,string>"))
     )
-    field = F.substr(F.col("entry.key"), F.lit(2)).alias("field")
+    each_field = F.posexplode_outer(_last_of_each_name(F.col("fields"))).alias("index", "entry")
+    json_type = _json_type(F.col("entry.value")).alias("json_type")
     counts = materialize(
-        entries.groupBy("kind", field, _json_type(F.col("entry.value")).alias("json_type")).agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("lines_begun"),
-            F.min("arrival_day").alias("first_day"),
-            F.max("arrival_day").alias("last_day"),
+        shapes.select("*", each_field)
+        .groupBy("kind", F.col("entry.key").alias("field"), json_type)
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum(F.when(F.col("index") > 0, 0).otherwise(F.col("lines"))).alias("lines_begun"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
         )
     )
     totals = counts.groupBy("kind").agg(F.sum("lines_begun").alias("lines"))

@@ -77,9 +77,8 @@ class Replay:
             return
         # Each task writes rows of a single arrival day, and a large day gets several tasks.
         tasks_per_day = ceil(source_bytes(rows) / len(days) / _TASK_BYTES)
-        spread = salt(rows, F.lit(tasks_per_day))
         day = F.array_position(F.lit(days), F.col("arrival_day")) - 1
-        task = (day * tasks_per_day + spread).cast("int")
+        task = (day * tasks_per_day + salt(rows, F.lit(tasks_per_day))).cast("int")
         divided = rows.repartitionById(len(days) * tasks_per_day, task)
         divided.write.partitionBy("date_id").parquet(self.lake.silver(kind).path)
 
@@ -89,7 +88,7 @@ class Replay:
         lines.write.partitionBy("file").text(self.inbox)
         return self.inbox
 
-    def stream_of(self, rows: DataFrame, folder: str = "events") -> DataFrame:
+    def stream_of(self, rows: DataFrame, folder: str) -> DataFrame:
         """The stream that `deliver` feeds with `rows`."""
         return self.spark.readStream.schema(rows.schema).parquet(f"{self.inbox}/{folder}/*")
 
@@ -97,7 +96,7 @@ class Replay:
         self,
         rows: DataFrame,
         batches: int,
-        folder: str = "events",
+        folder: str,
         file_format: str = "parquet",
         subfolders: Sequence[str] = (),
     ) -> Iterator[int]:
@@ -108,6 +107,8 @@ class Replay:
         numbered = rows.withColumn("batch", batch)
         if file_format == "text":
             numbered = numbered.drop("received_ts")
+        if subfolders:
+            numbered = numbered.hint("rebalance", "batch", *subfolders)
         waiting = f"{self.lake.root}/in_transit/{folder}"
         numbered.write.save(waiting, file_format, partitionBy=["batch", *subfolders])
         files = Files(self.spark)

@@ -13,7 +13,8 @@ def state_song_chart(
     listens: DataFrame, songs: DataFrame, state_codes: DataFrame, top: int = 10
 ) -> DataFrame:
     """The most played songs of each day and state."""
-    plays = count_plays(with_state_name(listens, state_codes), songs, [event_day(), "stateName"])
+    placed = with_state_name(listens, state_codes)
+    plays = count_plays(placed, songs, [event_day(), "stateName"], SONG_NAME)
     chart = top_per_group(plays, ["date_id", "stateName"], [F.desc("plays"), *SONG_NAME], top)
     return chart.select("date_id", "stateName", "position", *SONG_NAME, "plays")
 
@@ -21,7 +22,7 @@ def state_song_chart(
 def artist_chart(listens: DataFrame, songs: DataFrame, top: int = 100) -> DataFrame:
     """Each week's most played artists, with where they stood the week before, however low."""
     weekly = (
-        count_plays(listens, songs, [week_start(event_day())])
+        count_plays(listens, songs, [week_start(event_day())], SONG_NAME)
         .groupBy("week_start", "artist_name")
         .agg(F.sum("plays").alias("plays"), F.count("*").alias("titles"))
     )
@@ -42,7 +43,7 @@ def artist_chart(listens: DataFrame, songs: DataFrame, top: int = 100) -> DataFr
 def rising_songs(listens: DataFrame, songs: DataFrame, top: int = 20, days: int = 7) -> DataFrame:
     """Each day's songs whose plays most exceed their own mean over the `days` before."""
     before = Window.partitionBy(*SONG_NAME).orderBy(F.unix_date("date_id")).rangeBetween(-days, -1)
-    compared = count_plays(listens, songs, [event_day()]).withColumn(
+    compared = count_plays(listens, songs, [event_day()], SONG_NAME).withColumn(
         "prior_plays", F.coalesce(F.sum("plays").over(before), F.lit(0))
     )
     gain = days * F.col("plays") - F.col("prior_plays")
@@ -55,11 +56,7 @@ def city_chart(
 ) -> DataFrame:
     """Each state's busiest cities and their share of all its plays."""
     placed = with_state_name(listens, state_codes).where(present("stateName"))
-    cities = (
-        count_plays(placed, songs, ["stateName", "city"])
-        .groupBy("stateName", "city")
-        .agg(F.sum("plays").alias("plays"))
-    )
+    cities = count_plays(placed, songs, ["stateName", "city"])
     states = cities.groupBy("stateName").agg(F.sum("plays").alias("state_plays"))
     # The unknown city is ranked last and dropped afterwards, so both branches share one scan.
     order = [F.isnull("city"), F.desc("plays"), "city"]

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.time import DAY_MS, event_day, floor_to, hour_of_day, week_start
-from tunelake.functions.values import weighted_mean
-from tunelake.operators.layers import count_plays, with_state_name
+from tunelake.functions.values import present, weighted_mean
+from tunelake.operators.layers import count_plays, weighted_plays, with_state_name
 from tunelake.operators.quantiles import exact_percentiles
 from tunelake.workspace import materialize
 
@@ -24,9 +24,8 @@ def listening_cube(listens: DataFrame, songs: DataFrame, state_codes: DataFrame)
     """
     axes = ["date_id", "level", "gender", "stateName"]
     sums = [F.sum(name).alias(name) for name in ("plays", "listening_seconds")]
-    plays = count_plays(with_state_name(listens, state_codes), songs, [event_day(), *axes[1:]])
     # A cube copies its input sixteen times, so it gets the finest totals instead of the plays.
-    cells = plays.groupBy(*axes).agg(*sums)
+    cells = count_plays(with_state_name(listens, state_codes), songs, [event_day(), *axes[1:]])
     cube = cells.cube(*axes).agg(F.grouping_id().cast("int").alias("total_mask"), *sums)
     return cube.select("total_mask", *cells.columns)
 
@@ -36,7 +35,7 @@ def audio_profile(listens: DataFrame, songs: DataFrame, state_codes: DataFrame)
     group = ["stateName", "level"]
     placed = with_state_name(listens, state_codes)
     return (
-        count_plays(placed, songs, group, list(AUDIO_MEANS.values()))
+        weighted_plays(placed, songs, group, list(AUDIO_MEANS.values()))
         .groupBy(*group)
         .agg(
             F.sum("plays").alias("plays"),
@@ -49,7 +48,7 @@ def decades_and_keys(listens: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays by release decade and musical key, as shares of the decade and of everything."""
     decade = F.when(F.col("year") > 0, floor_to("year", 10)).alias("decade")
     cells = (
-        count_plays(listens, songs, attributes=["year", "key", "song_id"])
+        weighted_plays(listens, songs, attributes=["year", "key", "song_id"])
         .groupBy(decade, F.col("key").alias("song_key"))
         .agg(F.sum("plays").alias("plays"), F.count_distinct("song_id").alias("song_count"))
     )
@@ -65,13 +64,11 @@ def tempo_heat_map(listens: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays per weekday and hour, with exact percentiles of their known tempos."""
     cell = ["weekday", "hour_of_day"]
     weekday = (F.weekday(event_day()) + 1).alias("weekday")
-    plays = F.sum("plays").alias("plays")
-    by_song = count_plays(listens, songs, [weekday, hour_of_day()], ["tempo"])
-    histogram = materialize(by_song.groupBy(*cell, "tempo").agg(plays))
+    histogram = materialize(count_plays(listens, songs, [weekday, hour_of_day()], ["tempo"]))
     percents = {"p10_tempo": 10, "p50_tempo": 50, "p90_tempo": 90}
     bins = F.rint(F.col("tempo") * 10)
     tempos = exact_percentiles(histogram.where("tempo > 0"), cell, "tempo", bins, percents, "plays")
-    return histogram.groupBy(*cell).agg(plays).join(tempos, cell, "left")
+    return histogram.groupBy(*cell).agg(F.sum("plays").alias("plays")).join(tempos, cell, "left")
 
 
 def by_account_age(listens: DataFrame) -> DataFrame:
@@ -86,7 +83,7 @@ def by_account_age(listens: DataFrame) -> DataFrame:
     )
     week_listens = F.sum("listens").over(Window.partitionBy("week_start"))
     return (
-        listens.where(F.col("ts").isNotNull())
+        listens.where(present("ts"))
         .groupBy(week_start(event_day()), band.alias("age_band"))
         .agg(
             F.count("*").alias("listens"),

@@ -188,18 +188,20 @@ class Table:
     def _overwrite(self, folders: Iterable[str], rows: DataFrame) -> set[Partition]:
         stored = set(folders) & self._folders()
         written = self._write(rows, self.path, "overwrite")
-        # A dynamic overwrite skips partitions that get no rows, so those are named one by one.
         for folder in stored - set(map(self._folder_name, written)):
-            value = folder.removeprefix(f"{self.partition}=")
-            literal = "NULL" if value == _NULL_PARTITION else f"'{value}'"
-            self.spark.sql(
-                f"INSERT OVERWRITE {{table}} PARTITION ({self.partition} = {literal}) "
-                "SELECT * FROM {nothing}",
-                table=self.spark.read.load(self.path, self._format, self.schema),
-                nothing=no_rows(self.spark, self.schema).drop(self.partition),
-            )
+            self._overwrite_with_nothing(folder.removeprefix(f"{self.partition}="))
         return written
 
+    def _overwrite_with_nothing(self, value: str) -> None:
+        """A dynamic overwrite skips a partition that gets no rows, leaving its old ones."""
+        literal = "NULL" if value == _NULL_PARTITION else f"'{value}'"
+        self.spark.sql(
+            f"INSERT OVERWRITE {{table}} PARTITION ({self.partition} = {literal}) "
+            "SELECT * FROM {nothing}",
+            table=self.spark.read.load(self.path, self._format, self.schema),
+            nothing=no_rows(self.spark, self.schema).drop(self.partition),
+        )
+
     def _write(self, rows: DataFrame, path: str, mode: str) -> set[Partition]:
         options = {"partitionOverwriteMode": "dynamic"}
         if mode == "overwrite":

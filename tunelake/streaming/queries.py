@@ -5,9 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.kinds import AUTH, LISTEN, PAGE_VIEW, STATUS_CHANGE, EventKind
+from tunelake.kinds import LISTEN, event_kind
 from tunelake.replay import Replay, arrival_batches
 from tunelake.sources.lake import Lake
 from tunelake.sources.snapshot import Snapshot
@@ -17,17 +16,15 @@ from tunelake.streaming.batches import await_all
 BATCHES = 3
 
 
-def _streamed(
-    spark: SparkSession,
-    data_dir: str,
-    batches: int,
-    job: Callable[..., StreamingQuery],
-    *kinds: EventKind,
-) -> Lake:
+def _streamed(spark: SparkSession, data_dir: str, batches: int, job: Callable, **logs: str) -> Lake:
+    """Run a job on some `logs`, each given with the names of the fields that the job needs."""
     replay = Replay(spark, data_dir)
-    tables = {kind.name: replay.data.events(kind) for kind in kinds}
-    streams = [replay.stream_of(events, name) for name, events in tables.items()]
-    for _ in zip(*(replay.deliver(events, batches, name) for name, events in tables.items())):
+    tables = {
+        kind: replay.data.events(event_kind(kind)).select(*fields.split(), "received_ts")
+        for kind, fields in logs.items()
+    }
+    streams = [replay.stream_of(events, kind) for kind, events in tables.items()]
+    for _ in zip(*(replay.deliver(events, batches, kind) for kind, events in tables.items())):
         job(replay.lake, *streams).awaitTermination()
     return replay.lake
 
@@ -59,7 +56,8 @@ def stream_listens_to_gold(spark: SparkSession, data_dir: str, batches: int = 2)
 
 def stream_dedupe_listens(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each listen of the stream exactly once."""
-    lake = _streamed(spark, data_dir, batches, ingest.keep_unique_listens, LISTEN)
+    fields = " ".join(ingest.LISTEN_IDENTITY)
+    lake = _streamed(spark, data_dir, batches, ingest.keep_unique_listens, listen=fields)
     return ingest.unique_listens(lake).read()
 
 
@@ -68,7 +66,7 @@ def stream_page_view_rollup(
 ) -> DataFrame:
     """Page views by hour, state, level, page and status, as the stream leaves them."""
     job = partial(counts.count_page_views, state_codes=Snapshot(spark, data_dir).state_codes())
-    lake = _streamed(spark, data_dir, batches, job, PAGE_VIEW)
+    lake = _streamed(spark, data_dir, batches, job, page_view="ts state level page status")
     return counts.live_page_views(lake).read().drop("date_id")
 
 
@@ -76,19 +74,20 @@ def stream_daily_song_chart(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Each day's ten most heard songs, as the stream leaves them."""
-    lake = _streamed(spark, data_dir, batches, counts.chart_songs, LISTEN)
+    lake = _streamed(spark, data_dir, batches, counts.chart_songs, listen="ts artist song")
     return counts.live_song_chart(lake).read()
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each user's visits, ended by half an hour without a page view."""
-    lake = _streamed(spark, data_dir, batches, visits.track_visits, PAGE_VIEW)
+    lake = _streamed(spark, data_dir, batches, visits.track_visits, page_view="userId ts page")
     return visits.live_visits(lake).read().drop("open_until", "date_id")
 
 
 def stream_current_level(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each user's current subscription level and first paid moment."""
-    lake = _streamed(spark, data_dir, batches, accounts.track_levels, STATUS_CHANGE)
+    job = accounts.track_levels
+    lake = _streamed(spark, data_dir, batches, job, status_change="userId ts level")
     return accounts.live_levels(lake).read().drop("bucket")
 
 
@@ -96,7 +95,8 @@ def stream_failed_login_alerts(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """The ten-minute windows in which an account had five or more failed logins."""
-    lake = _streamed(spark, data_dir, batches, accounts.watch_failed_logins, AUTH)
+    job = accounts.watch_failed_logins
+    lake = _streamed(spark, data_dir, batches, job, auth="userId ts success")
     return accounts.live_login_alerts(lake).read().drop("date_id")
 
 
@@ -104,5 +104,6 @@ def stream_login_to_first_listen(
     spark: SparkSession, data_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Each successful login, with its session's first listen in the next half hour."""
-    lake = _streamed(spark, data_dir, batches, accounts.match_logins_to_listens, AUTH, LISTEN)
+    logs = {"auth": "sessionId ts success", "listen": "sessionId ts"}
+    lake = _streamed(spark, data_dir, batches, accounts.match_logins_to_listens, **logs)
     return accounts.live_login_waits(lake).read().drop("date_id")
