@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import area_under_curve, root_mean_square, standardize
-from tests.support import at, frame, tuples
+from tests.support import at, frame, run_sql, tuples
 from tunelake.functions.time import HOUR_MS, MINUTE_MS, epoch_ms
 from tunelake.models import queries
 from tunelake.models.automation import automation_scores, chart_without_automation
+from tunelake.models.clustering import sound_groups
 from tunelake.models.embeddings import song_vectors
 from tunelake.models.forecast import hourly_forecast
 from tunelake.models.hotness import hotness_estimates
@@ -119,6 +120,11 @@ def test_the_forecast_beats_the_mean_of_three_weeks_and_ignores_the_future(spark
 
 def test_hotness_beats_a_line_through_the_listens_without_seeing_its_own_score(spark, data):
     songs = queries.estimate_song_hotness(spark, data.folder).toPandas().set_index("song_id")
+    heard = """
+        SELECT song_id, count(received_ts)
+        FROM (SELECT DISTINCT song_id, artist_name, title FROM songs WHERE song_id IS NOT NULL)
+        LEFT JOIN listen_events ON artist = artist_name AND song = title GROUP BY song_id"""
+    assert songs.listens.to_dict() == dict(tuples(run_sql(data.folder, heard)))
     known = songs.dropna()
     volume = np.log1p(known.listens)
     line = np.polyval(np.polyfit(volume, known.known_hotness, 1), volume)
@@ -151,6 +157,16 @@ def test_sound_groups_are_tight(spark, data):
     assert found.distance.sort_index().values == pytest.approx(distances)
 
 
+@pytest.mark.parametrize("sounds", [1, 3])
+def test_fewer_sounds_than_groups_get_a_group_each(spark, sounds):
+    rows = [
+        {"song_id": str(n), "tempo": n % sounds, "loudness": -0.1, "key_confidence": 0.1}
+        for n in range(9)
+    ]
+    found = sound_groups(frame(spark, "songs", rows)).toPandas()
+    assert (found.cluster_id.nunique(), found.distance.max()) == (sounds, pytest.approx(0))
+
+
 def test_listener_segments_are_tight(spark, data, listens):
     users = queries.segment_listeners(spark, data.folder).toPandas()
     users = users.set_index("userId").sort_index()

@@ -90,7 +90,7 @@ def test_gold_is_the_same_from_a_database_and_a_rerun_replaces_its_days(spark, l
 def test_refreshes_in_any_order_count_each_line_once(lake, catalog):
     land(lake, "listen", MONDAY, listen(MONDAY), listen(MONDAY), listen(MONDAY, "Unlisted"))
     land(lake, "listen", WEDNESDAY, listen(MONDAY), listen(WEDNESDAY))
-    land(lake, "status_change", WEDNESDAY, {"ts": at("2023-10-17"), "level": "paid"})
+    land(lake, "status_change", WEDNESDAY, {"ts": at("2023-10-17")}, {"ts": 2**63 - 1}, {})
     for days in ([WEDNESDAY], [MONDAY], [WEDNESDAY]):
         refresh(lake, days, catalog)
     assert daily_counts(lake, "listen") == {MONDAY: 3, WEDNESDAY: 1}

@@ -60,6 +60,12 @@ def test_replace_also_empties_named_partitions_that_get_no_rows(table, rows):
     assert counts(table) == [2, 9]
 
 
+def test_a_day_from_a_wild_clock_is_replaced_like_any_other(table, rows):
+    for count in (7, 8):
+        table.replace(rows((date(1582, 10, 10), count)), [date(1582, 10, 10)])
+    assert counts(table) == [1, 2, 3, 8]
+
+
 def test_a_named_batch_is_applied_once(table, rows):
     for _ in range(2):
         table.append_once(rows((WEDNESDAY, 5)), "first")

@@ -1,5 +1,6 @@
 """Calendar arithmetic on epoch milliseconds, in UTC unless a zone is named."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -65,6 +66,16 @@ def epoch_ms(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY_MS
 
 
+def is_valid_time(ts: Column | str = "ts") -> Column:
+    """Whether an instant has a four-digit year in every time zone."""
+    return column(ts).between(epoch_ms(date.min) + DAY_MS, epoch_ms(date.max))
+
+
+def is_among(day: Column | str, days: Iterable[date]) -> Column:
+    """Whether a day is one of some Python dates."""
+    return column(day).isin([each.isoformat() for each in days])
+
+
 def day_range(first: date, last: date) -> list[date]:
     """All days from `first` to `last`, both included."""
     if last < first:

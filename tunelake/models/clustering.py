@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,10 @@ def with_cluster(
         return points.withColumn(name, F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*coordinates)))
 
-    def fit(seed: int):
-        return KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol=name).fit(vectors)
+    def fit(seed: int) -> KMeansModel:
+        # Only the row solver copes with fewer different points than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, solver="row")
+        return k_means.setPredictionCol(name).fit(vectors)
 
     models = concurrently(points.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)

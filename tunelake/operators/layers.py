@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.time import event_day
+from tunelake.functions.time import event_day, is_valid_time
 from tunelake.functions.values import present
 from tunelake.kinds import GOLD_COLUMNS, SONG, SONG_ATTRIBUTES, EventKind, event_kind
 from tunelake.operators.joins import lookup_join
@@ -39,9 +39,12 @@ def drop_identifiers(events: DataFrame, kind: str | EventKind) -> DataFrame:
 def to_silver(
     events: DataFrame, kind: str | EventKind, state_codes: DataFrame, zone: str = "UTC"
 ) -> DataFrame:
-    """Typed events without identifiers, with their state's name and their day in `zone`."""
-    anonymous = drop_identifiers(events, kind)
-    return with_state_name(anonymous, state_codes).withColumn("date_id", event_day(zone=zone))
+    """Typed events without identifiers, with their state's name and their day in `zone`.
+
+    A `ts` that is no date at all, such as one logged in microseconds, has no day.
+    """
+    named = with_state_name(drop_identifiers(events, kind), state_codes)
+    return named.withColumn("date_id", F.when(is_valid_time(), event_day(zone=zone)))
 
 
 def named_like_catalog(listens: DataFrame) -> DataFrame:

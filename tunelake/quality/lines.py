@@ -24,15 +24,16 @@ _JSON_TOKEN = rf'("{_CHARACTERS}"\s*+:)|("){_CHARACTERS}(")|([0-9])[0-9.eE+-]*+'
 
 def with_rejection_reason(lines: DataFrame) -> DataFrame:
     """Add `reason`: the first thing wrong with a line, or null for a good one."""
-    schema = schema_of("ts", *TYPED_FIELDS, _corrupt_record=TEXT)
-    parsed = lines.withColumn("_json", F.from_json("line", schema, STRICT_JSON))
+    schema = schema_of("ts", *TYPED_FIELDS, _mistyped=TEXT)
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "_mistyped"}
+    parsed = lines.withColumn("_json", F.from_json("line", schema, options))
     ts = F.col("_json.ts")
     reason = (
         F.when(~F.col("kind").isin(*KIND_NAMES), "unknown_kind")
         .when(is_blank("line"), "blank")
         .when(~is_json_object(), "malformed")
         .when(ts.isNull(), "bad_ts")
-        .when(present("_json._corrupt_record"), "wrong_type")
+        .when(present("_json._mistyped"), "wrong_type")
         .when(ts > F.col("received_ts") + CLOCK_TOLERANCE_MS, "clock_ahead")
     )
     return parsed.withColumn("reason", reason).drop("_json")

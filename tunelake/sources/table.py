@@ -14,8 +14,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
+from tunelake.schemas import DATE, INT, TEXT
 from tunelake.sources.files import Files
 from tunelake.sources.literals import no_rows
 from tunelake.sources.sizes import source_bytes, task_bytes
@@ -26,6 +27,7 @@ Change = Callable[[DataFrame], DataFrame]
 # How the names of files start that took the place of others, so that streams can pass them over.
 REWRITTEN_FILES = "part-rewritten"
 
+_PARSERS = {DATE: date.fromisoformat, INT: int, TEXT: str}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # About how much larger rows are in a shuffle than in the files they were read from.
 _EXPANSION = 8
@@ -44,7 +46,7 @@ class _Plan(NamedTuple):
 
 
 class Table:
-    """A folder of files with a declared schema, split by the values of one column."""
+    """A folder of files with a declared schema, split by one column of days, ints or words."""
 
     def __init__(
         self,
@@ -214,9 +216,11 @@ class Table:
 
     def _saved(self, rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> set[Partition]:
         """Note the partitions of `rows` as they are written, which saves a pass over them."""
-        seen = Observation()
-        save(rows.observe(seen, F.collect_set(F.struct(self.partition)).alias("partitions")).write)
-        return {row[0] for row in seen.get["partitions"]}
+        # As text, because observed dates pass through a calendar that lacks some days.
+        seen, text = Observation(), F.col(self.partition).cast("string")
+        save(rows.observe(seen, F.collect_set(F.struct(text)).alias("partitions")).write)
+        parse = _PARSERS[self.schema[self.partition].dataType]
+        return {None if value is None else parse(value) for (value,) in seen.get["partitions"]}
 
     def _into_files(self, rows: DataFrame) -> DataFrame:
         """Divide rows so that small partitions get one file and large ones many tasks."""
@@ -225,7 +229,7 @@ class Table:
             return rows.hint("rebalance", self.partition)
         # Rebalancing would leave one task to open all of a small batch's files in turn, so the
         # partitions are dealt out to the cores instead.
-        is_day = self.schema[self.partition].dataType == DateType()
+        is_day = self.schema[self.partition].dataType == DATE
         turn = F.unix_date(self.partition) if is_day else F.hash(self.partition)
         return rows.repartitionById(self.spark.sparkContext.defaultParallelism, turn)
 

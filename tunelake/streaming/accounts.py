@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.time import MINUTE_MS, event_day, floor_to
+from tunelake.functions.time import MINUTE_MS, event_day, floor_to, is_among
 from tunelake.functions.values import hash_bucket, present
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.sequences import as_of_join
@@ -92,7 +92,7 @@ def watch_failed_logins(
         recorded.append_once(failures, batch)
         days = _days_back_from(recorded, failures, ALERT_STEP_MS)
         alerts = failure_bursts(recorded.read(_and_next(days)), threshold)
-        live_login_alerts(lake).replace(alerts.where(F.col("date_id").isin(list(days))))
+        live_login_alerts(lake).replace(alerts.where(is_among("date_id", days)))
 
     failed = logins.where(present("userId", "ts") & ~F.col("success"))
     failed = failed.select("userId", "ts", event_day())
@@ -137,7 +137,7 @@ def match_logins_to_listens(
         def revised(stored: DataFrame) -> DataFrame:
             nearby = recorded.read(_and_next(days))
             theirs = lookup_join(nearby, sessions, ["sessionId"], "semi")
-            redone = waits_for_music(theirs, nearby).where(F.col("date_id").isin(list(days)))
+            redone = waits_for_music(theirs, nearby).where(is_among("date_id", days))
             return lookup_join(stored, sessions, ["sessionId"], "anti").unionByName(redone)
 
         live_login_waits(lake).rewrite(days, revised)

@@ -78,5 +78,5 @@ def track_visits(
 
 def _spans_any(days: set[date]) -> Column:
     """Visits that run into one of the days from outside. Parquet statistics skip the rest."""
-    firsts = [day for day in days if day - timedelta(1) not in days]
+    firsts = [day.isoformat() for day in days if day - timedelta(1) not in days]
     return any_of([(F.col("date_id") < day) & (F.col("open_until") >= day) for day in firsts])
