@@ -83,6 +83,15 @@ def test_missing_folders_are_errors(spark, tmp_path):
         FolderCatalog(spark, str(tmp_path / "missing")).read()
 
 
+def test_a_folder_of_plain_parquet_is_a_catalog_for_reading_only(spark, tmp_path):
+    songs = frame(spark, "songs", [{"song_id": "S1"}])
+    songs.write.parquet(str(tmp_path / "export"))
+    catalog = FolderCatalog(spark, str(tmp_path / "export"))
+    with pytest.raises(ValueError, match="only be read"):
+        catalog.append(songs)
+    assert bag(catalog.read()) == bag(songs)
+
+
 def test_a_divided_database_read_returns_every_row_once(spark):
     songs = [{"title": "é" * 900, "key": key} for key in (None, -3, 0, 11, 99)]
     songs = frame(spark, "songs", [*songs, *songs, {"title": ""}, {}])

@@ -1,10 +1,14 @@
-"""Streams that die in the middle of a batch neither lose nor repeat anything."""
+"""Streams that die in the middle of a batch neither lose nor repeat anything.
+
+The events and the damaged lines are made up for these tests.
+"""
 
 import os
 from datetime import date
 from pathlib import Path
 
 from tests.support import at, bag, frame, land, stopped_at, tuples
+from tunelake.cli import main
 from tunelake.plans.erasure import erase_cancelled
 from tunelake.sources.snapshot import TABLES
 from tunelake.sources.table import Table
@@ -103,6 +107,14 @@ def test_listens_can_be_followed_before_any_has_landed(spark, lake, catalog):
     assert lake.gold().read().count() == 1
 
 
+def test_a_live_view_is_fed_from_bronze(lake):
+    for day, level in (("2023-10-17", "paid"), ("2023-10-18", "free")):
+        land(lake, "status_change", day, {"userId": 1, "ts": at(day), "level": level}, "{cut of")
+        main(["live", "levels", "--root", lake.root])
+        assert tuples(accounts.live_levels(lake).read().select("level")) == [(level,)]
+    assert bag(lake.bronze_events("status").select("userId")) == {(1,): 2, (None,): 2}
+
+
 def test_a_copy_is_dropped_across_restarts(lake):
     feed = Feed(lake, "listen_events")
     for batch in ([{"ts": 1}, {"ts": 1}, {}], [{"ts": 1, "city": "Oak"}, {}, {"ts": 2}]):
@@ -115,7 +127,7 @@ def test_a_repeated_batch_is_counted_once(lake):
     feed = Feed(lake, "page_view_events")
     for _ in range(2):
         feed.send({"ts": MIDNIGHT, "state": "DC"})
-        run_twice(lake, lambda: counts.count_page_views(lake, feed.stream, lake.state_codes()))
+        run_twice(lake, lambda: counts.count_page_views(lake, feed.stream))
     stored = counts.live_page_views(lake).read()
     assert tuples(stored.select("stateName", "count")) == [("Washington DC", 2)]
 

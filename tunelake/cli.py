@@ -21,13 +21,24 @@ from tunelake.registry import snapshot_queries
 from tunelake.sources.catalog import Catalog, FolderCatalog, open_catalog
 from tunelake.sources.deliveries import read_deliveries
 from tunelake.sources.lake import Lake
+from tunelake.streaming import accounts, counts, ingest, visits
 from tunelake.streaming.batches import await_all
-from tunelake.streaming.ingest import collect_logs, follow_listens
 
 PASSWORD_VARIABLE = "TUNELAKE_DB_PASSWORD"
 
 Arguments = argparse.Namespace
 
+# Each live view's job, followed by the logs it reads.
+_LIVE_VIEWS = {
+    "unique_listens": (ingest.keep_unique_listens, "listen"),
+    "page_views_hourly": (counts.count_page_views, "page_view"),
+    "song_chart": (counts.chart_songs, "listen"),
+    "visits": (visits.track_visits, "page_view"),
+    "levels": (accounts.track_levels, "status_change"),
+    "login_alerts": (accounts.watch_failed_logins, "auth"),
+    "login_waits": (accounts.match_logins_to_listens, "auth", "listen"),
+}
+
 
 def days(text: str) -> list[date]:
     """Days such as `2023-10-16,2023-10-23..2023-10-29`."""
@@ -44,6 +55,7 @@ def setting(text: str) -> tuple[str, str]:
 _OPTIONS = {
     "kind": dict(type=event_kind, help="auth, listen, page_view or status_change"),
     "query": dict(choices=sorted(snapshot_queries()), metavar="QUERY", help="see `list`"),
+    "view": dict(choices=list(_LIVE_VIEWS)),
     "--root": dict(required=True, help="the lake's folder"),
     "--days": dict(required=True, type=days, help=days.__doc__),
     "--state-codes": dict(help="a CSV file of state codes and names, if not those of the US"),
@@ -68,7 +80,7 @@ _OPTIONS = {
     "--every": dict(help="keep running at an interval such as '10 seconds'"),
     "--name": dict(help="the rollup table; by default <kind>_hourly"),
     "--by": dict(nargs="*", default=[], help="dimensions to group by"),
-    "--grain": dict(choices=GRAINS, default="hour"),
+    "--grain": dict(choices=GRAINS, default="hour", help="the periods, in UTC"),
     "--where": dict(type=setting, nargs="*", default=[], metavar="DIMENSION=VALUE"),
     "--top": dict(type=int, help="only this many of the largest groups"),
     "--sums": dict(nargs="*", default=[], help="numeric dimensions to add up"),
@@ -111,7 +123,7 @@ def _emit(result: DataFrame, args: Arguments) -> None:
 @_command("collect", "--root", "--logs", "--stamped", "--every")
 def _collect(spark: SparkSession, args: Arguments) -> None:
     """Land the servers' log lines in bronze."""
-    await_all(collect_logs(_lake(spark, args), args.logs, args.stamped, args.every))
+    await_all(ingest.collect_logs(_lake(spark, args), args.logs, args.stamped, args.every))
 
 
 @_command("silver", "kind", "--root", "--days", "--state-codes", "--zone", "--replace")
@@ -144,7 +156,15 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 @_command("follow", "--root", *_CATALOG, "--state-codes", "--every")
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Take listens to silver and gold as they land in bronze."""
-    follow_listens(_lake(spark, args), _catalog(spark, args), args.every).awaitTermination()
+    await_all([ingest.follow_listens(_lake(spark, args), _catalog(spark, args), args.every)])
+
+
+@_command("live", "view", "--root", "--state-codes", "--every")
+def _live(spark: SparkSession, args: Arguments) -> None:
+    """Keep a table under live/ current as events land in bronze."""
+    lake, (start, *kinds) = _lake(spark, args), _LIVE_VIEWS[args.view]
+    streams = (ingest.landing_events(lake, kind) for kind in kinds)
+    await_all([start(lake, *streams, interval=args.every)])
 
 
 @_command("load-catalog", "--root", "--inbox", *_CATALOG)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, nullcontext
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.values import hash_bucket
 from tunelake.schemas import SONG_FIELDS, TEXT, schema_of
 from tunelake.sources.database import Database
+from tunelake.sources.files import Files
 from tunelake.sources.table import Table
 from tunelake.workspace import scratch
 
@@ -31,11 +33,21 @@ class FolderCatalog:
     """Parquet files, bucketed by song_id. `action` is what the last merge did to a song."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, schema_of(*SONG_FIELDS, "bucket", action=TEXT), "bucket")
+        self.spark = spark
+        self.path = path
+
+    @cached_property
+    def table(self) -> Table:
+        """The catalog for writing. Buckets beside other files would hide those from readers."""
+        names = Files(self.spark).names(self.path)
+        if not all(name.startswith(("bucket=", "_", ".")) for name in names):
+            raise ValueError(f"{self.path} isn't bucketed by song_id, so it can only be read")
+        schema = schema_of(*SONG_FIELDS, "bucket", action=TEXT)
+        return Table(self.spark, self.path, schema, "bucket")
 
     def read(self) -> DataFrame:
         """The songs. A wrong path is an error: an empty catalog would drop every listen."""
-        songs = self.table.spark.read.schema(schema_of(*SONG_FIELDS)).parquet(self.table.path)
+        songs = self.spark.read.schema(schema_of(*SONG_FIELDS)).parquet(self.path)
         return songs.select(*SONG_FIELDS)
 
     def for_joins(self) -> AbstractContextManager[DataFrame]:

@@ -28,12 +28,15 @@ def live_page_views(lake: Lake) -> Table:
 
 
 def count_page_views(
-    lake: Lake, page_views: DataFrame, state_codes: DataFrame, interval: str | None = None
+    lake: Lake,
+    page_views: DataFrame,
+    state_codes: DataFrame | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Add each batch to the stored hourly counts, revising old hours when late events come."""
 
     def apply(views: DataFrame, batch: str) -> None:
-        tallies = with_state_name(views, state_codes).select(
+        tallies = with_state_name(views, state_codes or lake.state_codes()).select(
             event_hour(), *PAGE_DIMENSIONS, F.lit(1).alias("count"), event_day()
         )
         live_page_views(lake).merge(tallies, _adding_up("count"), batch)

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.text import is_blank
 from tunelake.functions.time import arrival_day, event_day
-from tunelake.kinds import KINDS, LISTEN, EventKind
+from tunelake.kinds import KINDS, LISTEN, EventKind, event_kind
 from tunelake.operators.layers import to_gold
 from tunelake.plans.silver import silver_from_lines
 from tunelake.schemas import schema_of
 from tunelake.sources.catalog import Catalog
+from tunelake.sources.json_lines import parse_lines
 from tunelake.sources.lake import Lake
 from tunelake.sources.table import REWRITTEN_FILES, Table
 from tunelake.streaming.batches import for_each_batch
@@ -49,18 +50,30 @@ def collect_logs(
     return [follow(kind) for kind in KINDS]
 
 
-def follow_listens(lake: Lake, catalog: Catalog, interval: str | None = None) -> StreamingQuery:
-    """Take listen lines to silver and gold as they land in bronze.
+def landing_lines(lake: Lake, kind: str | EventKind) -> DataFrame:
+    """The stream of a log's lines as they land in bronze.
 
-    The lookup and the catalog are read anew for each batch, so changes to them take effect.
     Files that an erasure rewrote hold no new lines and are passed over.
     """
-    days = f"{lake.bronze(LISTEN).path}/arrival_day=*"
+    days = f"{lake.bronze(kind).path}/arrival_day=*"
     # Taken from the path, since partition discovery fails while no day has landed yet.
     day = F.regexp_extract("_metadata.file_path", r"arrival_day=([^/]+)/[^/]+\z", 1).cast("date")
     files = lake.spark.readStream.options(**_TEXT_FILES).text(days)
     landed = files.where(~F.col("_metadata.file_name").startswith(REWRITTEN_FILES))
-    lines = landed.select(F.col("value").alias("line"), day.alias("arrival_day"))
+    return landed.select(F.col("value").alias("line"), day.alias("arrival_day"))
+
+
+def landing_events(lake: Lake, kind: str | EventKind) -> DataFrame:
+    """The same stream as typed events, for the live views."""
+    return parse_lines(landing_lines(lake, kind), event_kind(kind).schema).drop("line")
+
+
+def follow_listens(lake: Lake, catalog: Catalog, interval: str | None = None) -> StreamingQuery:
+    """Take listen lines to silver and gold as they land in bronze.
+
+    The lookup and the catalog are read anew for each batch, so changes to them take effect.
+    """
+    lines = landing_lines(lake, LISTEN)
 
     def apply(batch_lines: DataFrame, batch: str) -> None:
         with cached(silver_from_lines(batch_lines, LISTEN, lake.state_codes())) as listens:
