@@ -118,6 +118,18 @@ def test_the_forecast_beats_the_mean_of_three_weeks_and_ignores_the_future(spark
     assert [row[3] for row in blind] == [row[3] for row in found]
 
 
+def test_the_forecast_repeats_a_weekly_rush_but_not_a_single_one(spark):
+    def listens_at(hour: int) -> int:
+        return 1_000 if hour % 168 == 20 or hour == -110 else 10
+
+    hours = range(-3 * 168, 0)
+    rows = [("CA", CUTOFF_MS + hour * HOUR_MS) for hour in hours for _ in range(listens_at(hour))]
+    history = frame(spark, "state string, ts long", rows)
+    week = sorted(tuples(hourly_forecast(history, queries.CUTOFF)))
+    assert week[20][3] > 500
+    assert week[168 - 110][3] == pytest.approx(10, abs=3)
+
+
 def test_hotness_beats_a_line_through_the_listens_without_seeing_its_own_score(spark, data):
     songs = queries.estimate_song_hotness(spark, data.folder).toPandas().set_index("song_id")
     heard = """

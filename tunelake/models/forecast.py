@@ -55,15 +55,21 @@ def hourly_forecast(listens: DataFrame, cutoff: date, history_weeks: int = 8) ->
 
 
 def _ordinary_hours(site: np.ndarray) -> np.ndarray:
-    """Which hours to learn from: those since traffic began, but for rushes and outages."""
+    """Which hours to learn from: those since traffic began, but for one-off rushes and outages."""
     days = site.reshape(-1, 24)
     totals = days.sum(axis=1)
     if not totals.any():
         return np.zeros(len(site), bool)
     began = np.maximum.accumulate(totals * _INCIDENT_FACTOR >= np.median(totals[totals > 0]))
-    usual = np.median(days[began], axis=0) + _INCIDENT_MARGIN
-    off_by = (days + _INCIDENT_MARGIN) / usual
-    return (began[:, None] & (off_by < _INCIDENT_FACTOR) & (off_by > 1 / _INCIDENT_FACTOR)).ravel()
+
+    def is_near(other: np.ndarray) -> np.ndarray:
+        off_by = (site + _INCIDENT_MARGIN) / (other + _INCIDENT_MARGIN)
+        return (off_by < _INCIDENT_FACTOR) & (off_by > 1 / _INCIDENT_FACTOR)
+
+    usual = np.tile(np.median(days[began], axis=0), len(days))
+    adjacent_weeks = np.maximum(np.roll(site, WEEK_HOURS), np.roll(site, -WEEK_HOURS))
+    comes_weekly = (site > usual) & is_near(adjacent_weeks) & (adjacent_weeks > 2 * usual)
+    return np.repeat(began, 24) & (is_near(usual) | comes_weekly)
 
 
 def _site_week(site: np.ndarray, ordinary: np.ndarray) -> np.ndarray:

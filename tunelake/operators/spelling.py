@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.joins import lookup_join
+from tunelake.operators.skew import spread
 
 MOST_EDITS = 2
 
@@ -58,4 +59,5 @@ def _hashed(rows: DataFrame, text: str, cuts: list[tuple[int, ...]]) -> DataFram
 
     all_cuts = F.from_json(F.lit(json.dumps(cuts)), "array<array<int>>")
     hashes = F.when(F.col("_crowded"), F.array_distinct(F.transform(all_cuts, hash_of)))
-    return rows.withColumn("_hash", F.explode(hashes.otherwise(F.lit([0])))).drop("_crowded")
+    each_hash = F.explode(hashes.otherwise(F.lit([0])))
+    return spread(rows, *rows.columns).withColumn("_hash", each_hash).drop("_crowded")

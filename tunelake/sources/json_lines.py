@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tunelake.functions.text import is_blank
+from tunelake.functions.time import is_valid_time
 from tunelake.functions.values import finite
-from tunelake.kinds import KIND_NAMES, KINDS
+from tunelake.kinds import KIND_NAMES, KINDS, EventKind, event_kind
 from tunelake.schemas import DOUBLE, EVENT_FIELDS, TEXT, schema_of
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -54,6 +55,12 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return fields.select(*lines.columns, *(_checked(field).alias(field.name) for field in schema))
 
 
+def parse_events(lines: DataFrame, kind: str | EventKind) -> DataFrame:
+    """One log's lines as events to compute with: a `ts` that is no date at all is null."""
+    events = parse_lines(lines, schema_of(*event_kind(kind).fields, "tag")).drop("line")
+    return events.withColumn("ts", F.when(is_valid_time(), F.col("ts")))
+
+
 def typed_events(lines: DataFrame) -> DataFrame:
     """Parse lines of all four kinds in one pass; fields outside a `kind`'s schema are null."""
     events = parse_lines(lines.where(F.col("kind").isin(*KIND_NAMES)), schema_of(*EVENT_FIELDS))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tunelake.functions.text import is_blank
 from tunelake.kinds import GOLD_COLUMNS, KINDS, LISTEN, EventKind, event_kind
 from tunelake.schemas import DATE, LONG, dimension_type, schema_of
-from tunelake.sources.json_lines import parse_lines
+from tunelake.sources.json_lines import parse_events
 from tunelake.sources.states import read_state_codes, us_state_codes
 from tunelake.sources.table import Table
 
@@ -59,8 +59,7 @@ class Lake:
         self, kind: str | EventKind, arrival_days: Collection[date] | None = None
     ) -> DataFrame:
         """One log's typed events with their identifiers, as the reports and models take them."""
-        lines = self.bronze(kind).read(arrival_days)
-        return parse_lines(lines, schema_of(*event_kind(kind).fields, "tag")).drop("line")
+        return parse_events(self.bronze(kind).read(arrival_days), kind)
 
     def silver(self, kind: str | EventKind) -> Table:
         """Each row keeps its `arrival_day`, by which a reload finds the rows it replaces."""

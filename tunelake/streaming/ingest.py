@@ -6,12 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.text import is_blank
 from tunelake.functions.time import arrival_day, event_day
-from tunelake.kinds import KINDS, LISTEN, EventKind, event_kind
+from tunelake.kinds import KINDS, LISTEN, EventKind
 from tunelake.operators.layers import to_gold
 from tunelake.plans.silver import silver_from_lines
 from tunelake.schemas import schema_of
 from tunelake.sources.catalog import Catalog
-from tunelake.sources.json_lines import parse_lines
+from tunelake.sources.json_lines import parse_events
 from tunelake.sources.lake import Lake
 from tunelake.sources.table import REWRITTEN_FILES, Table
 from tunelake.streaming.batches import for_each_batch
@@ -65,7 +65,7 @@ def landing_lines(lake: Lake, kind: str | EventKind) -> DataFrame:
 
 def landing_events(lake: Lake, kind: str | EventKind) -> DataFrame:
     """The same stream as typed events, for the live views."""
-    return parse_lines(landing_lines(lake, kind), event_kind(kind).schema).drop("line")
+    return parse_events(landing_lines(lake, kind), kind)
 
 
 def follow_listens(lake: Lake, catalog: Catalog, interval: str | None = None) -> StreamingQuery:
