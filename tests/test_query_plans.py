@@ -43,6 +43,15 @@ def test_an_oversized_state_lookup_is_not_broadcast(cluster, data):
     assert "BroadcastExchange" not in operators(named)
 
 
+def test_a_lookup_that_passed_the_size_check_is_not_shuffled_at_run_time(spark, data):
+    """The limit is above the catalog's estimated size, and below its size once it is grouped."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    chart = top_songs_by_state_day(session, data.folder)
+    chart.collect()
+    assert "isFinalPlan=true" in plan_of(chart) and "SortMergeJoin" not in operators(chart)
+
+
 def test_a_chart_reads_four_columns_and_limits_before_it_shuffles(spark, data):
     chart = top_songs_by_state_day(spark, data.folder)
     assert "struct<ts:bigint,state:string,artist:string,song:string>" in plan_of(chart)

@@ -18,14 +18,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `lookup` of any size.
 
-    A side below the session's broadcast limit is left to Spark to broadcast. Otherwise the rows
-    of each hot key are spread over several salts, and its lookup rows are copied to all of them.
+    A lookup below the session's broadcast limit is broadcast. Otherwise the rows of each hot key
+    are spread over several salts, and its lookup rows are copied to all of them.
     If `rows` are costly to compute, `keys_from` names their source, to look for hot keys there.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join is inner, left, semi or anti, not {how!r}")
-    small = source_bytes(rows) <= broadcast_limit(rows.sparkSession) or fits_broadcast(lookup)
-    if small or not (hot := HotKeys(keys_from or rows, on)):
+    if fits_broadcast(lookup):
+        # Without the hint, adaptive execution could still turn this into an unsalted shuffle.
+        return rows.join(F.broadcast(lookup), list(on), how)
+    few_rows = source_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    if few_rows or not (hot := HotKeys(keys_from or rows, on)):
         return rows.join(lookup, list(on), how)
 
     salted = rows.withColumn("_salt", salt(rows, hot.parts()))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.skew import spread
+from tunelake.workspace import materialize
 
 MOST_EDITS = 2
 
@@ -41,7 +42,10 @@ def near_matches(sought: DataFrame, listed: DataFrame, same: str, text: str) ->
 
 
 def _hashed(rows: DataFrame, text: str, cuts: list[tuple[int, ...]]) -> DataFrame:
-    """One row per `_hash`. Rows of a group that isn't crowded all get the same one."""
+    """One row per `_hash`. Rows of a group that isn't crowded all get the same one.
+
+    The rows are stored, because Spark's estimate of their size would ignore the multiplying.
+    """
 
     def hash_of(cut: Column) -> Column:
         first, second, first_growth, second_growth = (cut[i] for i in range(4))
@@ -60,4 +64,5 @@ def _hashed(rows: DataFrame, text: str, cuts: list[tuple[int, ...]]) -> DataFram
     all_cuts = F.from_json(F.lit(json.dumps(cuts)), "array<array<int>>")
     hashes = F.when(F.col("_crowded"), F.array_distinct(F.transform(all_cuts, hash_of)))
     each_hash = F.explode(hashes.otherwise(F.lit([0])))
-    return spread(rows, *rows.columns).withColumn("_hash", each_hash).drop("_crowded")
+    hashed = spread(rows, *rows.columns).withColumn("_hash", each_hash).drop("_crowded")
+    return materialize(hashed)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.text import normalized_name
 from tunelake.functions.time import event_day
 from tunelake.functions.values import present
+from tunelake.kinds import SONG
 from tunelake.operators.components import connected_components
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.layers import (
@@ -42,8 +43,8 @@ def layer_differences(listens: DataFrame, songs: DataFrame, state_codes: DataFra
 
 
 def _unlisted(listens: DataFrame, songs: DataFrame) -> DataFrame:
-    heard = listens.groupBy("artist", "song").agg(F.count("*").alias("listens"))
-    return materialize(heard.join(named_like_listens(songs), ["artist", "song"], "anti"))
+    heard = listens.groupBy(*SONG).agg(F.count("*").alias("listens"))
+    return materialize(lookup_join(heard, named_like_listens(songs), SONG, "anti", listens))
 
 
 def unlisted_songs(listens: DataFrame, songs: DataFrame) -> DataFrame:
