@@ -209,9 +209,9 @@ def test_compacted_silver_has_the_figures_of_its_source(spark, data_root):
 
 
 def test_an_erasure_is_finished_by_a_rerun_and_catches_later_lines(lake):
-    others = ['{"userId": 2,  "sessionId": 10}', '{"sessionId": 11}', "not json"]
+    others = ['{"userId": 2,  "sessionId": 10}', '{"sessionId": 11}', "not json", '{"userId": 1']
     land(lake, "page_view", MONDAY, {"userId": 1, "sessionId": 10, "page": "Cancel Account"})
-    land(lake, "listen", MONDAY, {"userId": 1}, {"sessionId": 10}, *others)
+    land(lake, "listen", MONDAY, {"userId": 1}, {"sessionId": 10}, '{"userId": 1, "fir', *others)
     land(lake, "listen", TUESDAY, {"userId": 2})
     with stopped_at(Table, "_close"):
         erase_cancelled(lake)

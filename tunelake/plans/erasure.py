@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.text import is_blank
@@ -11,7 +11,7 @@ from tunelake.functions.values import present
 from tunelake.kinds import KINDS, PAGE_VIEW, EventKind
 from tunelake.operators.joins import lookup_join
 from tunelake.schemas import LONG, TEXT, schema_of
-from tunelake.sources.json_lines import parse_lines
+from tunelake.sources.json_lines import is_json_object, parse_lines
 from tunelake.sources.lake import Lake
 from tunelake.sources.sizes import fits_broadcast
 from tunelake.sources.table import Change, Table, as_they_are
@@ -19,6 +19,8 @@ from tunelake.workspace import concurrently, materialize, scratch
 
 CANCEL_PAGE = "Cancel Account"
 
+_IDS = ("userId", "sessionId")
+
 
 class ErasureList:
     """The userIds and sessionIds to erase.
@@ -41,7 +43,7 @@ class ErasureList:
     def mark(self, rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
         """Add `erase`: the row is a listed account's, or has no account and a listed session."""
         marked = rows
-        for field in ("userId", "sessionId"):
+        for field in _IDS:
             listed = self.ids(field).withColumn(f"_{field}", F.lit(True))
             marked = lookup_join(marked, listed, [field], "left", keys_from or rows)
         erase = present("_userId") | (F.isnull("userId") & present("_sessionId"))
@@ -71,7 +73,7 @@ def erase_cancelled(lake: Lake, tables: Mapping[EventKind, Table] | None = None)
         )
         affected = before.where("affected").collect()
         # Broadcast lists leave the survivors grouped as their files were: nothing is shuffled.
-        broadcast = all(fits_broadcast(to_erase.ids(field)) for field in ("userId", "sessionId"))
+        broadcast = all(fits_broadcast(to_erase.ids(field)) for field in _IDS)
         layout = as_they_are if broadcast else None
 
         def survivors(rows: DataFrame) -> DataFrame:
@@ -100,8 +102,16 @@ def _of_all_kinds(tables: Mapping[EventKind, Table], summary: Change) -> DataFra
 
 
 def _with_ids(rows: DataFrame) -> DataFrame:
-    is_raw = "line" in rows.columns
-    return parse_lines(rows, schema_of("userId", "sessionId", "page")) if is_raw else rows
+    """A line that was cut off still names people, so its ids are searched for in its text."""
+    if "line" not in rows.columns:
+        return rows
+
+    def parsed_or_found(field: str) -> Column:
+        found = F.regexp_extract("line", rf'"{field}"\s*:\s*(-?[0-9]+)\s*[,}}]', 1).try_cast("long")
+        return F.coalesce(field, F.when(~is_json_object(), found))
+
+    events = parse_lines(rows, schema_of(*_IDS, "page"))
+    return events.withColumns({field: parsed_or_found(field) for field in _IDS})
 
 
 def _activity(rows: DataFrame) -> DataFrame:
