@@ -10,7 +10,7 @@ import pytest
 from tests.brute_force import edit_distance, exact_page_rank, standardize
 from tests.support import run_sql, tuples
 from tunelake.audience.queries import upgrade_chance_by_page
-from tunelake.discovery import queries
+from tunelake.discovery import queries, sketches
 from tunelake.quality.queries import suggest_catalog_matches
 from tunelake.registry import sql_definitions
 
@@ -90,6 +90,28 @@ def test_audience_overlap(spark, data_dir, exact):
     assert not found
 
 
+def test_sketches_keep_their_bounds_when_they_overflow(spark, lake):
+    """Far more users and songs than a sketch has room for; two songs straddle the threshold."""
+    listens = spark.range(0, 400_000, 1, 6).selectExpr(
+        "id % 2 * 86400000 AS ts",
+        "'CA' AS state",
+        "if(id < 200000, 'A', 'B') AS artist",
+        "if(id < 200000, id, id - 50000) AS userId",
+        "CASE WHEN id < 200000 AND id % 100 = 0 THEN 'Heavy' "
+        "WHEN id >= 200000 AND id % 126 = 0 THEN 'Light' ELSE string(id) END AS song",
+    )
+    (heavy,) = tuples(sketches.heavy_songs(listens))
+    assert heavy[1:] == ("A", "Heavy", pytest.approx(2_000, abs=400), 400_000)
+
+    (overlap,) = tuples(sketches.audience_overlap(listens))
+    assert overlap[2:] == pytest.approx((350_000, 50_000), abs=0.03 * 350_000)
+
+    stored = sketches.ListenerSketches(lake)
+    stored.store(listens)
+    all_time = stored.listeners().where("grain = 'all'").first()
+    assert all_time.listeners == pytest.approx(350_000, rel=0.03)
+
+
 def test_rollup_sizes(spark, data_dir, exact):
     found = sorted(tuples(queries.approx_rollup_sizes(spark, data_dir)))
     assert len(found) == 10

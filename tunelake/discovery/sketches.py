@@ -1,4 +1,4 @@
-"""Approximate answers from summaries of fixed size, which is all that these jobs shuffle."""
+"""Approximate answers from sketches: summaries of fixed size that can be merged."""
 
 from collections.abc import Sequence
 from itertools import accumulate

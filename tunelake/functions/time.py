@@ -48,6 +48,7 @@ def event_hour(ts: Column | str = "ts") -> Column:
 
 
 def hour_of_day(ts: Column | str = "ts") -> Column:
+    """The hour from 0 to 23, as `hour_of_day`."""
     return (F.pmod(column(ts), F.lit(DAY_MS)) / HOUR_MS).cast("int").alias("hour_of_day")
 
 

@@ -12,6 +12,7 @@ BUCKETS = 16
 
 
 def column(value: Column | str) -> Column:
+    """A column, given as itself or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -45,6 +46,7 @@ def finite(number: Column) -> Column:
 
 
 def clamp(number: Column, low: float, high: float) -> Column:
+    """The number, held between two bounds; null becomes the lower one."""
     return F.least(F.greatest(number, F.lit(low)), F.lit(high))
 
 

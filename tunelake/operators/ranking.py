@@ -20,6 +20,7 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, top: int) ->
 
 
 def first_per_group(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """The one row of each group that comes first."""
     return top_per_group(rows, by, order, 1).drop("position")
 
 

@@ -20,6 +20,7 @@ SLICE_MS = 15 * MINUTE_MS
 
 
 def time_slice(ts: str = "ts") -> Column:
+    """The slice of groups that are ordered by time."""
     return floor_to(ts, SLICE_MS)
 
 

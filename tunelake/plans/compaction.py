@@ -1,8 +1,11 @@
 """Rewriting the small files that appends leave behind into few large ones."""
 
+from collections.abc import Iterable
+from functools import partial
+from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.skew import salt
@@ -28,18 +31,24 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> set[Partitio
     inventory = file_inventory(table).collect()
     crowded = [row for row in inventory if row.files > ceil(row.bytes / target_bytes)]
     expected_rows = {row[0]: row.rows for row in crowded}
-    wanted_files = {str(row[0]): ceil(row.bytes / target_bytes) for row in crowded}
+    wanted_files = {row[0]: ceil(row.bytes / target_bytes) for row in crowded}
 
     def check(copy: DataFrame) -> None:
         if dict(copy.groupBy(table.partition).count().collect()) != expected_rows:
             raise RuntimeError(f"{table.path} changed during compaction; its files are untouched")
 
-    def layout(rows: DataFrame) -> DataFrame:
-        wanted = F.map_from_arrays(F.lit(list(wanted_files)), F.lit(list(wanted_files.values())))
-        files = wanted[F.coalesce(F.col(table.partition).cast("string"), F.lit(str(None)))]
-        numbered = rows.withColumn("_file", salt(rows, files))
-        total = sum(wanted_files.values())
-        return numbered.repartitionByRange(total, table.partition, "_file").drop("_file")
-
+    layout = partial(_one_task_per_file, table.partition, wanted_files)
     table.rewrite(expected_rows, as_they_are, check=check, layout=layout)
     return set(expected_rows)
+
+
+def _one_task_per_file(partition: str, files: dict[Partition, int], rows: DataFrame) -> DataFrame:
+    """Give each partition its own run of tasks, as long as its number of files."""
+    names = F.lit([str(value) for value in files])
+    name = F.coalesce(F.col(partition).cast("string"), F.lit(str(None)))
+    *starts, total = accumulate(files.values(), initial=0)
+
+    def looked_up(numbers: Iterable[int]) -> Column:
+        return F.map_from_arrays(names, F.lit(list(numbers)))[name]
+
+    return rows.repartitionById(total, looked_up(starts) + salt(rows, looked_up(files.values())))

@@ -40,6 +40,7 @@ def with_rejection_reason(lines: DataFrame) -> DataFrame:
 
 
 def line_quarantine(lake: Lake) -> Table:
+    """The rejected log lines with their reasons, by arrival day."""
     schema = schema_of("line_id", "kind", "reason", "line", "arrival_day")
     return lake.table("quarantine/log_lines", schema, "arrival_day")
 

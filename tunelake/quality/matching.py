@@ -60,17 +60,17 @@ def unlisted_songs(listens: DataFrame, songs: DataFrame) -> DataFrame:
     found = lookup_join(found, known_songs, list(tidy), "left")
     found = lookup_join(found, known_artists, ["tidy_artist"], "left")
     cause = (
-        F.when(~present("artist", "song"), "missing_name")
+        F.when(~present(*SONG), "missing_name")
         .when(F.col("known_song"), "spelling")
         .when(F.col("known_artist"), "unknown_title")
         .otherwise("unknown_artist")
     )
-    return found.select("artist", "song", "listens", cause.alias("cause"))
+    return found.select(*SONG, "listens", cause.alias("cause"))
 
 
 def closest_listings(listens: DataFrame, songs: DataFrame) -> DataFrame:
-    """For each unlisted song, the nearest listing with one name equal and one two edits away."""
-    sought = _unlisted(listens.where(present("artist", "song")), songs)
+    """For each unlisted song, the nearest listing within two edits of just one of its names."""
+    sought = _unlisted(listens.where(present(*SONG)), songs)
     listed = named_like_listens(songs)
     by_artist = near_matches(sought, listed, "artist", "song").withColumns(
         {"artist_name": F.col("artist"), "title": F.col("match")}
@@ -79,8 +79,8 @@ def closest_listings(listens: DataFrame, songs: DataFrame) -> DataFrame:
         {"artist_name": F.col("match"), "title": F.col("song")}
     )
     candidates = by_artist.unionByName(by_title)
-    best = first_per_group(candidates, ["artist", "song"], ["distance", *SONG_NAME])
-    return best.select("artist", "song", *SONG_NAME, "distance", "listens")
+    best = first_per_group(candidates, SONG, ["distance", *SONG_NAME])
+    return best.select(*SONG, *SONG_NAME, "distance", "listens")
 
 
 def song_identities(songs: DataFrame) -> DataFrame:

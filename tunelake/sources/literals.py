@@ -15,6 +15,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A DataFrame of some Python rows, sent to the JVM as one Arrow table."""
     records = [dict(zip(schema.names, row)) for row in rows]
     if not records:
         return no_rows(spark, schema)

@@ -21,6 +21,7 @@ LONGEST_WAIT_MS = 30 * MINUTE_MS
 
 
 def live_levels(lake: Lake) -> Table:
+    """Each user's current level, as `track_levels` keeps it."""
     schema = schema_of("userId", "level", "bucket", changed_ts=LONG, first_paid_ts=LONG)
     return lake.table("live/levels", schema, "bucket")
 
@@ -59,6 +60,7 @@ def _and_next(days: set[date]) -> set[date]:
 
 
 def live_login_alerts(lake: Lake) -> Table:
+    """The alerts of `watch_failed_logins`, by the day their window starts."""
     schema = schema_of(
         "userId", window_start=TIMESTAMP, failures=LONG, first_ts=LONG, last_ts=LONG, date_id=DATE
     )
@@ -100,6 +102,7 @@ def watch_failed_logins(
 
 
 def live_login_waits(lake: Lake) -> Table:
+    """The results of `match_logins_to_listens`, by the day of the login."""
     schema = schema_of("sessionId", login_ts=LONG, first_listen_ts=LONG, wait_ms=LONG, date_id=DATE)
     return lake.table("live/login_waits", schema)
 

@@ -23,6 +23,7 @@ def _adding_up(measure: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def live_page_views(lake: Lake) -> Table:
+    """The hourly counts of `count_page_views`, with each key stored once."""
     schema = schema_of("event_hour", *PAGE_DIMENSIONS, "count", "date_id")
     return lake.table("live/page_views_hourly", schema)
 
@@ -46,6 +47,7 @@ def count_page_views(
 
 
 def live_song_chart(lake: Lake) -> Table:
+    """The daily charts that `chart_songs` publishes."""
     schema = schema_of("date_id", position=INT, artist=TEXT, song=TEXT, listens=LONG)
     return lake.table("live/song_chart", schema)
 

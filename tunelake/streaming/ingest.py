@@ -85,6 +85,7 @@ def follow_listens(lake: Lake, catalog: Catalog, interval: str | None = None) ->
 
 
 def unique_listens(lake: Lake) -> Table:
+    """The listens that `keep_unique_listens` has stored, by event day."""
     return lake.table("live/unique_listens", schema_of(*LISTEN_IDENTITY, "date_id"))
 
 
