@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.quality import events, lines, matching, privacy
+from tunelake.quality import events, lines, matching, privacy, servers
 from tunelake.replay import Replay
 from tunelake.sources.json_lines import typed_events
 from tunelake.sources.snapshot import Snapshot
@@ -25,6 +25,11 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.logged_fields(Snapshot(spark, data_dir).log_lines())
 
 
+def server_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's daily lines, bad lines and longest silence, to spot one that stops shipping."""
+    return servers.server_health(Snapshot(spark, data_dir).log_lines())
+
+
 def field_completeness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks and different values of the common fields, per log and arrival day."""
     logs = Snapshot(spark, data_dir).all_events("received_ts", *events.PROFILED_FIELDS)
