@@ -65,4 +65,4 @@ def _hashed(rows: DataFrame, text: str, cuts: list[tuple[int, ...]]) -> DataFram
     hashes = F.when(F.col("_crowded"), F.array_distinct(F.transform(all_cuts, hash_of)))
     each_hash = F.explode(hashes.otherwise(F.lit([0])))
     hashed = spread(rows, *rows.columns).withColumn("_hash", each_hash).drop("_crowded")
-    return materialize(hashed)
+    return materialize(hashed.hint("rebalance", text))
