@@ -1,7 +1,8 @@
 """Folder operations on whatever file system Spark itself uses for a path."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -49,10 +50,22 @@ class Files:
             stream.write(text.encode())
         self.move(draft, path)
 
+    def own_folder(self, parent: str) -> "OwnFolder":
+        """An unused path below `parent`, and the only way to remove anything."""
+        path = f"{parent}/work-{uuid4().hex}"
+        system, location = self._locate(path)
+        return OwnFolder(path, lambda: system.delete(location, True))
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A new folder that is removed if the block succeeds, and kept for recovery if not."""
-        folder = f"{parent}/work-{uuid4().hex}"
-        yield folder
-        system, location = self._locate(folder)
-        system.delete(location, True)
+        folder = self.own_folder(parent)
+        yield folder.path
+        folder.remove()
+
+
+class OwnFolder(NamedTuple):
+    """A folder that this run has named, and may therefore remove."""
+
+    path: str
+    remove: Callable[[], object]

@@ -7,6 +7,11 @@ def _bytes(plan) -> int:
     return int(plan.stats().sizeInBytes())
 
 
+def _sources(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(i) for i in range(leaves.size())]
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of `rows` lets it broadcast them."""
     return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= broadcast_limit(rows.sparkSession)
@@ -14,8 +19,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of everything that `rows` are computed from."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_bytes(sources.apply(i)) for i in range(sources.size()))
+    return sum(map(_bytes, _sources(rows)))
+
+
+def source_folders(rows: DataFrame) -> set[str]:
+    """The last name in the path of each folder or file that `rows` are computed from."""
+    names = set()
+    for source in _sources(rows):
+        relation = source.relation() if source.nodeName() == "LogicalRelation" else None
+        if relation and relation.getClass().getSimpleName() == "HadoopFsRelation":
+            paths = relation.location().rootPaths().mkString("\n")
+            names.update(path.rpartition("/")[2] for path in paths.split("\n"))
+    return names
 
 
 def broadcast_limit(spark: SparkSession) -> int:

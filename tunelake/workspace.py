@@ -4,12 +4,19 @@ import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tunelake.sources.files import Files
+from tunelake.sources.files import Files, OwnFolder
+from tunelake.sources.sizes import source_folders
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_tables_of_job: ContextVar[list[OwnFolder]] = ContextVar("tables_of_job")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,25 +36,65 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
     spark = rows.sparkSession
-    path = f"{parent or shared_folder(spark)}/rows-{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Files(spark).own_folder(shared_folder(spark))
+    _tables_of_job.get([]).append(folder)
+    return _store(rows, folder.path)
+
+
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job so that, of the tables it materializes, only those its result reads stay."""
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        outer = _tables_of_job.set(tables := [])
+        try:
+            result = job(*args, **kwargs)
+        finally:
+            _tables_of_job.reset(outer)
+        needed = source_folders(result) if tables else ()
+        for table in tables:
+            if table.path.rpartition("/")[2] in needed:
+                _tables_of_job.get([]).append(table)
+            else:
+                table.remove()
+        return result
+
+    return run
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, not at a later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 class Scratch:
     """Intermediate tables of one job, which last until its `scratch` block ends."""
 
     def __init__(self, folder: str):
-        self._folder = folder
+        self.folder = folder
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows, self._folder)
+        return _store(rows, f"{self.folder}/rows-{uuid4().hex}")
 
     def measure(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
         """Like `keep`, also computing aggregates of the rows while they are written."""
