@@ -1,6 +1,6 @@
-"""Cumulative-link (proportional odds) regression on sparse binary features.
+"""Cumulative-link (proportional odds) regression on sparse features.
 
-A row's score is the sum of its features' weights. The chance that its grade is at most the k-th is
+A row's score is the weighted sum of its features. The chance that its grade is at most the k-th is
 the logistic function of the k-th threshold minus the score, so all thresholds share the weights.
 """
 
@@ -8,6 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from tunelake.llm.arrays import offsets_of
 
 _RIDGE = 0.01
 _NEW_FEATURES = 200
@@ -25,74 +28,83 @@ class OrdinalModel:
     features: np.ndarray
     weights: np.ndarray
 
-    def scores(self, features: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-        """The scores of `count` rows, where row `rows[i]` has `features[i]`, perhaps repeatedly."""
-        known = len(self.features)
-        if not known:
+    def scores(self, rows: np.ndarray, features: np.ndarray, values: np.ndarray, count: int):
+        """The scores of `count` rows, where row `rows[i]` has `values[i]` for `features[i]`."""
+        if not len(self.features):
             return np.zeros(count)
-        slots = np.searchsorted(self.features, features) % known
-        hits = self.features[slots] == features
-        row, slot = np.divmod(np.unique(rows[hits] * known + slots[hits]), known)
-        return np.bincount(row, self.weights[slot], count)
+        slots = np.searchsorted(self.features, features) % len(self.features)
+        known = self.features[slots] == features
+        return np.bincount(rows[known], self.weights[slots[known]] * values[known], count)
 
     def chances(self, scores: np.ndarray) -> np.ndarray:
         """For each score, the chance of each grade."""
         return np.diff(_logistic(_bounded(self.thresholds) - scores[:, None]))
 
 
-def fit_ordinal(features: pa.ChunkedArray, labels: np.ndarray, penalty: float) -> OrdinalModel:
-    """Fit lists of distinct features to their grades by penalised maximum likelihood.
+def fit_ordinal(examples: pa.Table, penalty: float) -> OrdinalModel:
+    """Fit rows of a `grade` and lists of distinct `features` and their `values`.
 
-    The L1 `penalty` keeps most weights at zero. Coordinate descent therefore works on a small set
-    of features, and adds those with the steepest slope until no other would leave zero. Without
-    rows, the only grade is 0.
+    This is maximum likelihood with an L1 `penalty`, which keeps most weights at zero. Coordinate
+    descent therefore works on a small set of features, and adds those with the steepest slope
+    until no other would leave zero. Without rows, the only grade is 0.
     """
-    grades, ranks = np.unique(labels.astype(float), return_inverse=True)
+    grades, ranks = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         nothing = np.zeros(0)
         return OrdinalModel(grades if len(grades) else np.zeros(1), nothing, nothing, nothing)
 
-    lists = features.combine_chunks()
-    encoded = lists.flatten().dictionary_encode()
-    names, columns = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    matrix = _SparseRows(examples)
     at_most = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     thresholds = _bounded(np.log(at_most / (1 - at_most)))
-    weights, scores = np.zeros(len(names)), np.zeros(len(ranks))
-
+    weights, scores = np.zeros(len(matrix.names)), np.zeros(len(ranks))
     for _ in range(_MOST_STEPS):
-        pull = np.zeros(len(names))
-        for slope, start, end in zip(_slopes(thresholds, ranks, scores)[0], bounds, bounds[1:]):
-            pull[columns[start:end]] += slope
-        pull = np.abs(pull) * (weights == 0)
+        pull = np.abs(matrix.column_sums(_slopes(thresholds, ranks, scores)[0])) * (weights == 0)
         steepest = np.argsort(-pull, kind="stable")[:_NEW_FEATURES]
-        entering = steepest[pull[steepest] > penalty + _TOLERANCE]
+        entering = steepest[pull[steepest] > penalty * (1 + _TOLERANCE)]
         if not len(entering):
             break
         working = np.concatenate([entering, np.flatnonzero(weights)])
-        holders = _holders(working, columns, bounds)
+        columns = matrix.columns(working)
         for _ in range(_MOST_SWEEPS):
             before = weights[working]
-            for column, rows in zip(working, holders):
-                moved = _newton_step(weights[column], thresholds, ranks[rows], scores[rows], penalty)
-                scores[rows] += moved - weights[column]
-                weights[column] = moved
+            for column, (rows, values) in zip(working, columns):
+                slopes, bends = _slopes(thresholds, ranks[rows], scores[rows])
+                step = _newton_step(weights[column], slopes @ values, bends @ values**2, penalty)
+                scores[rows] += step * values
+                weights[column] += step
             _refit_thresholds(thresholds, ranks, scores)
             if np.abs(weights[working] - before).max() < _TOLERANCE:
                 break
 
     used = np.flatnonzero(weights)
-    used = used[np.argsort(names[used])]
-    return OrdinalModel(grades, thresholds[1:-1], names[used], weights[used])
+    used = used[np.argsort(matrix.names[used])]
+    return OrdinalModel(grades, thresholds[1:-1], matrix.names[used], weights[used])
+
+
+class _SparseRows:
+    """The examples as a matrix with a column for each of the feature `names`."""
+
+    def __init__(self, examples: pa.Table):
+        encoded = pc.list_flatten(examples["features"]).combine_chunks().dictionary_encode()
+        self.names, self._columns = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        self._values = pc.list_flatten(examples["values"]).to_numpy()
+        self._bounds = offsets_of(pc.list_value_length(examples["features"]).to_numpy())
 
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(self.names))
+        for weight, start, end in zip(row_weights, self._bounds, self._bounds[1:]):
+            sums[self._columns[start:end]] += weight * self._values[start:end]
+        return sums
 
-def _holders(working: np.ndarray, columns: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """The rows that have each of the working features."""
-    at = np.flatnonzero(np.isin(columns, working, kind="table"))
-    at = at[np.argsort(columns[at], kind="stable")]
-    rows = np.searchsorted(bounds, at, "right") - 1
-    starts, ends = (np.searchsorted(columns[at], working, side) for side in ("left", "right"))
-    return [rows[start:end] for start, end in zip(starts, ends)]
+    def columns(self, wanted: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The rows and values of each wanted column."""
+        is_wanted = np.zeros(len(self.names), bool)
+        is_wanted[wanted] = True
+        at = np.flatnonzero(is_wanted[self._columns])
+        at = at[np.argsort(self._columns[at], kind="stable")]
+        rows, values = np.searchsorted(self._bounds, at, "right") - 1, self._values[at].astype(float)
+        starts, ends = (self._columns[at].searchsorted(wanted, side) for side in ("left", "right"))
+        return [(rows[start:end], values[start:end]) for start, end in zip(starts, ends)]
 
 
 def _slopes(
@@ -103,14 +115,11 @@ def _slopes(
     return 1 - upper - lower, upper * (1 - upper) + lower * (1 - lower)
 
 
-def _newton_step(
-    weight: float, thresholds: np.ndarray, ranks: np.ndarray, scores: np.ndarray, penalty: float
-) -> float:
-    """A feature's next weight, given its rows. Where the loss is flat, the step is held to 1."""
-    slope, bend = (each.sum() for each in _slopes(thresholds, ranks, scores))
+def _newton_step(weight: float, slope: float, bend: float, penalty: float) -> float:
+    """How far to move a weight. Where the loss is nearly flat, the step is held to 1."""
     aim = bend * weight - slope
     best = np.sign(aim) * max(abs(aim) - penalty, 0) / (bend + _RIDGE)
-    return min(max(best, weight - 1), weight + 1)
+    return min(max(best - weight, -1), 1)
 
 
 def _refit_thresholds(thresholds: np.ndarray, ranks: np.ndarray, scores: np.ndarray) -> None:

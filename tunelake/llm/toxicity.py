@@ -1,7 +1,7 @@
 """Grading toxicity by ordinal regression on the words of a text.
 
-Tasks turn texts into hashed word features. The model is fitted on a bounded sample of the labelled
-rows and then scores every document in one pass, without a shuffle.
+Tasks turn texts into hashed words and stems. The model is fitted on a bounded sample of the
+labelled rows and then scores every document in one pass, without a shuffle.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,13 +15,19 @@ from tunelake.llm.arrays import lists, owners, small_batches
 from tunelake.llm.ordinal import OrdinalModel, fit_ordinal
 from tunelake.llm.rows import spare_name, text_of
 from tunelake.llm.words import LETTERS_AND_DIGITS, Words
+from tunelake.operators.ranking import first_per_group
+
+# Words also count by their first bytes, so that inflections and compounds share what is learned.
+_STEM_BYTES = (4, 6, 8)
+# A feature's value grows with its share of the text up to this, so one slip doesn't taint a book.
+_FULL_SHARE = 0.01
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     grade_column: str = "toxic",
-    most_rows: int = 20_000,
+    most_rows: int = 10_000,
     penalty: float = 1.0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -30,8 +36,8 @@ def fit_toxicity(
 
     Any number of grades works, and yes-or-no labels are two. At most `most_rows` documents are
     used, chosen by a hash of their ids, so reruns agree. Labels with a null id or grade are
-    ignored, and an id labelled twice has its highest grade. With fewer than two different grades,
-    the model gives every text that grade, or 0, and rejects nothing.
+    ignored, and a repeated id counts once, with its highest grade and least text. With fewer than
+    two different grades, the model gives every text that grade, or 0, and rejects nothing.
     """
     name, grade = F.col(id_column).alias("doc_id"), F.col(grade_column).cast("double")
     graded = labels.select(name, grade.alias("grade")).dropna()
@@ -40,13 +46,11 @@ def fit_toxicity(
     chosen = highest.join(docs.select(name), "doc_id", "semi").orderBy(*by_lot).limit(most_rows)
 
     texts = docs.select(name, F.col(text_column).alias("text")).join(F.broadcast(chosen), "doc_id")
-    examples = texts.select(
-        F.xxhash64("doc_id", "text").alias("lot"), "grade", _prepared("text").alias("text")
+    examples = first_per_group(texts, ["doc_id"], ["text"]).select(
+        F.xxhash64("doc_id").alias("lot"), "grade", _prepared("text").alias("text")
     )
-    described = examples.mapInArrow(_describe, "lot long, grade double, features array<int>")
-    # Only repeated ids can make this limit bite.
-    sample = described.limit(most_rows).toArrow().sort_by("lot")
-    return fit_ordinal(sample["features"], sample["grade"].to_numpy(), penalty)
+    schema = "lot long, grade double, features array<int>, values array<float>"
+    return fit_ordinal(examples.mapInArrow(_describe, schema).toArrow().sort_by("lot"), penalty)
 
 
 def score_toxicity(
@@ -91,15 +95,20 @@ def _prepared(text_column: str) -> Column:
     return F.regexp_replace(F.lower(text_of(text_column)), separators, " ").cast("binary")
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 32-bit feature for every word, and the number of its text."""
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each different word and stem of each text: the text's number, a hash and a value."""
     words = Words(texts, LETTERS_AND_DIGITS)
-    return words.hashes.astype(np.int32), owners(words.counts)
+    text_of_word = owners(words.counts) << 32
+    found = [(slice(None), words.hashes), *map(words.stems, _STEM_BYTES)]
+    pairs = np.concatenate([text_of_word[at] | hashes.astype(np.uint32) for at, hashes in found])
+    pairs, counts = np.unique(pairs, return_counts=True)
+    values = np.minimum(counts / (words.counts[pairs >> 32] * _FULL_SHARE), 1)
+    return pairs >> 32, pairs.astype(np.int32), values.astype(np.float32)
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        features, rows = _features(batch["text"])
-        distinct = np.unique(rows << 32 | features.view(np.uint32))
-        counts = np.bincount(distinct >> 32, minlength=len(batch))
-        yield batch.drop_columns("text").append_column("features", lists(distinct.astype(np.int32), counts))
+        rows, features, values = _features(batch["text"])
+        counts = np.bincount(rows, minlength=len(batch))
+        described = batch.drop_columns("text").append_column("features", lists(features, counts))
+        yield described.append_column("values", lists(values, counts))

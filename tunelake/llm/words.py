@@ -38,21 +38,26 @@ class Words:
 
     def _hash(self) -> np.ndarray:
         """64 bits per word: the sum of its scrambled eight-byte limbs."""
-        limb_at = np.ndarray(len(self._data) + 1, ">u8", self._data + bytes(8), strides=(1,))
-
-        def limbs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            left = (ends - starts).astype(np.uint64)
-            return mix((limb_at[starts] >> (64 - 8 * np.minimum(left, 8))) ^ mix(left * GOLDEN))
-
-        hashes = limbs(self._starts, self._ends)
+        hashes = self._limbs(self._starts, self._ends)
         long = np.flatnonzero(self._ends - self._starts > 8)
         if len(long):
             starts, ends = self._starts[long], self._ends[long]
             more = (ends - starts - 1) // 8
-            rest = limbs(np.repeat(starts, more) + 8 * ranges(1, more), np.repeat(ends, more))
+            rest = self._limbs(np.repeat(starts, more) + 8 * ranges(1, more), np.repeat(ends, more))
             hashes[long] += np.add.reduceat(rest, offsets_of(more)[:-1])
         return hashes
 
+    def _limbs(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of each range's length and first eight bytes."""
+        limb_at = np.ndarray(len(self._data) + 1, ">u8", self._data + bytes(8), strides=(1,))
+        left = (ends - starts).astype(np.uint64)
+        return mix((limb_at[starts] >> (64 - 8 * np.minimum(left, 8))) ^ mix(left * GOLDEN))
+
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words longer than `size` bytes, 8 at most, and hashes of those bytes."""
+        longer = np.flatnonzero(self._ends - self._starts > size)
+        return longer, mix(self._limbs(self._starts[longer], self._starts[longer] + size))
+
     def gram_hashes(self, size: int) -> np.ndarray:
         """For each word, the hash of the `size` words from it on, or of all its text has left."""
         left = np.repeat(self.bounds[1:], self.counts) - np.arange(len(self.hashes))
