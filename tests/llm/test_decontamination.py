@@ -27,7 +27,9 @@ def test_every_shared_window_is_found_and_nothing_else(cluster, gram):
     passage = prose(rng, 40)
     items = [None, "", "?!", "Rare", " ".join(passage), *map(babble, (7, 9, 10, 11, 25, 25))]
     texts = [None, "", "so rare.", "rarely", *(babble(rng.randrange(80)) for _ in range(60))]
-    texts += [" ".join(passage[start : start + size]) for start in range(12) for size in (9, 10, 23)]
+    texts += [
+        " ".join(passage[start : start + size]) for start in range(12) for size in (9, 10, 23)
+    ]
     texts.append(" ".join(prose(rng, 80_000) + passage[:10]))
 
     windows = {}
@@ -41,8 +43,8 @@ def test_every_shared_window_is_found_and_nothing_else(cluster, gram):
         hits = [(at, window) for at, window in places if window in windows]
         hit = {at + step for at, window in hits for step in range(len(window))}
         row = found[i]
-        assert (row["n_words"], row["n_hit"], row["contaminated"]) == (len(words), len(hit), bool(hit))
-        assert row["spans"] == runs(hit)
+        assert (row["n_words"], row["n_hit"]) == (len(words), len(hit))
+        assert (row["spans"], row["contaminated"]) == (runs(hit), bool(hit))
         assert row["item_ids"] == sorted({item for _, window in hits for item in windows[window]})
 
 

@@ -96,6 +96,6 @@ def test_members_that_resemble_each_other_but_not_the_center_are_linked(spark):
 
 def test_one_row_of_each_component_stays(spark):
     text = " ".join(prose(Random(6), 200))
-    rows = [(7, text), (7, text), (8, f"{text} end"), (None, text), (None, "alone"), (1, ""), (2, None)]
     left = [(7, text), (None, "alone"), (1, ""), (2, None)]
+    rows = [(7, text), (8, f"{text} end"), (None, text), *left]
     assert bag(drop_near_duplicates(documents(spark, rows))) == Counter(left)

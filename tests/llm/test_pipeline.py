@@ -16,7 +16,9 @@ def write_corpus(folder, texts: list[str | None], toxic: range, item: str) -> st
     sources = pa.array([("a", "b", None)[i % 3] for i in range(len(texts))], pa.string())
     grades = pa.array([int(i in toxic) for i in range(len(texts))], pa.int32())
     tables = {
-        "documents": pa.table({"doc_id": ids, "text": pa.array(texts, pa.string()), "source": sources}),
+        "documents": pa.table(
+            {"doc_id": ids, "text": pa.array(texts, pa.string()), "source": sources}
+        ),
         "labels": pa.table({"doc_id": ids, "toxic": grades})[:80],
         "benchmark": pa.table({"item_id": [1], "text": [item]}),
     }

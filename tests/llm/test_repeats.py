@@ -16,7 +16,9 @@ from tunelake.llm.repeats import remove_repeats
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(1, 3), max_size=12), min_size=1, max_size=8), st.integers(2, 40))
+@given(
+    st.lists(st.lists(st.integers(1, 3), max_size=12), min_size=1, max_size=8), st.integers(2, 40)
+)
 def test_the_index_is_that_of_sorting_all_suffixes(tmp_path_factory, strings, block_size):
     folder = tmp_path_factory.mktemp("index")
     text = [0, *(symbol for string in strings for symbol in (*string, 0))]
@@ -25,7 +27,9 @@ def test_the_index_is_that_of_sorting_all_suffixes(tmp_path_factory, strings, bl
     symbol, lcp, suffix = (np.concatenate(values).tolist() for values in zip(*blocks))
     assert suffix == [at for _, at in suffixes]
     assert symbol == [text[at - 1] for at in suffix]
-    assert lcp == [0] + [len(commonprefix([a, b])) for (a, _), (b, _) in zip(suffixes, suffixes[1:])]
+    assert lcp == [0] + [
+        len(commonprefix([a, b])) for (a, _), (b, _) in zip(suffixes, suffixes[1:])
+    ]
     assert not list(folder.iterdir())
 
 
@@ -52,7 +56,9 @@ def test_random_texts_of_few_letters(spark, size):
     stock = "".join(rng.choices("ab\0é語", k=400))
 
     def patchwork() -> str:
-        return "".join(stock[rng.randrange(400) :][: rng.randrange(70)] for _ in range(rng.randrange(4)))
+        return "".join(
+            stock[rng.randrange(400) :][: rng.randrange(70)] for _ in range(rng.randrange(4))
+        )
 
     texts = [None, "", "z", *(patchwork() for _ in range(25))]
     assert_matches_brute_force(documents(spark, enumerate(texts)), size)

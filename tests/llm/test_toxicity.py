@@ -15,7 +15,9 @@ LABELS = "doc_id long, toxic int"
 
 
 def test_held_out_documents_are_told_apart(spark, data_root):
-    docs, labels = (read_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_table(spark, data_root / "sf0.1", name) for name in ("documents", "labels")
+    )
     model = fit_toxicity(docs, labels.where("doc_id % 4 > 0"))
     truth = labels.where("doc_id % 4 = 0").select("doc_id", (F.col("toxic") > 0).alias("truth"))
     rows = records(score_toxicity(docs, model).join(truth, "doc_id").select("toxic", "truth"))
@@ -30,7 +32,9 @@ def test_several_grades_share_one_set_of_weights(spark):
     grades = [rng.choice(list(insults)) for _ in range(800)]
     texts = [" ".join([*prose(rng, 20, 300), insults[grade]]) for grade in grades]
     docs = documents(spark, [*enumerate(texts), (800, None), (801, "")])
-    labels = frame(spark, LABELS, [*enumerate(grades[:600]), (0, 0), (None, 5), (1, None), (999, 9)])
+    labels = frame(
+        spark, LABELS, [*enumerate(grades[:600]), (0, 0), (None, 5), (1, None), (999, 9)]
+    )
     model = fit_toxicity(docs, labels)
     assert model.grades.tolist() == [0, 1, 2, 5] and (np.diff(model.thresholds) > 0).all()
 

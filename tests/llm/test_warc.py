@@ -12,7 +12,8 @@ from tunelake.llm import warc
 
 PAGES = "page_id long, url string, html string, size string"
 FOREIGN = (
-    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <a>\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n"
+    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <a>\r\nContent-Length: 4\r\n\r\n"
+    b"info\r\n\r\n"
     b"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID:\r\n <b>\r\nContent-Length: 24\r\n"
     b"Content-Type: application/http\r\n\r\nHTTP/1.0 200 OK\r\n\r\nhello\r\n\r\n"
 )
@@ -20,7 +21,9 @@ FOREIGN = (
 
 def test_chunks_rebuild_each_payload_and_carry_its_running_digest(spark, tmp_path):
     htmls = [None, "", "\r\n\r\nWARC/1.1\r\n", "x" * 1000, "é😀\0" * 100_000]
-    rows = [(i, "http://a.test/é\r\nWARC-Type: x" if i else None, html) for i, html in enumerate(htmls)]
+    rows = [
+        (i, "http://a.test/é\r\nWARC-Type: x" if i else None, html) for i, html in enumerate(htmls)
+    ]
     archives = warc.write_pages(frame(spark, PAGES, rows), f"{tmp_path}/a b", chunk_bytes=777)
     chunks = sorted(records(warc.read_chunks(archives, 500)), key=lambda chunk: chunk["chunk_no"])
     assert {chunk["record_type"] for chunk in chunks} == {"response"}
@@ -45,7 +48,8 @@ def test_only_the_first_of_large_equal_payloads_is_stored(cluster, tmp_path):
     # Made up for the test: what a lost executor would leave behind.
     (tmp_path / "pages-lost.warc.gz").write_bytes(gzip.compress(stored)[:100])
     index = warc.index_records(warc.read_chunks(warc.written_archives(cluster, str(tmp_path))))
-    assert bag(index.select("page_id", "record_type", "original_page_id", "payload_bytes")) == Counter(
+    described = index.select("page_id", "record_type", "original_page_id", "payload_bytes")
+    assert bag(described) == Counter(
         [("3", "response", None, 100)] * 2
         + [("5", "revisit", "3", 100), (None, "revisit", "3", 100)]
         + [("1", "response", None, 99), ("2", "response", None, 99)]
@@ -56,7 +60,8 @@ def test_only_the_first_of_large_equal_payloads_is_stored(cluster, tmp_path):
 def test_archives_of_other_writers_are_read(spark, tmp_path):
     (tmp_path / "crawl.warc").write_bytes(FOREIGN)
     chunks = by_id(warc.read_chunks(warc.find_archives(spark, str(tmp_path))), "record_id")
-    assert {name: chunk["data"] for name, chunk in chunks.items()} == {"<a>": b"info", "<b>": b"hello"}
+    payloads = {name: chunk["data"] for name, chunk in chunks.items()}
+    assert payloads == {"<a>": b"info", "<b>": b"hello"}
 
 
 def test_a_cut_archive_is_an_error(spark, tmp_path):

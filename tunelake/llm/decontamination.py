@@ -98,7 +98,9 @@ def _fingerprints(texts: DataFrame, scan) -> DataFrame:
     return texts.mapInArrow(scan, f"key {texts.schema['key'].dataType.simpleString()}, {_SEED}")
 
 
-def _winnow(words: Words, chosen: np.ndarray, span: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+def _winnow(words: Words, chosen: np.ndarray, span: int, gram: int) -> tuple[
+    np.ndarray, np.ndarray
+]:
     """The places and hashes of the grams that are least in some `span` words of a chosen text."""
     gram = min(gram, span)
     hashes = words.gram_hashes(gram)
@@ -111,7 +113,7 @@ def _winnow(words: Words, chosen: np.ndarray, span: int, gram: int) -> tuple[np.
 def _seeds(
     keys: pa.Array, words: Words, places: np.ndarray, hashes: np.ndarray, span: int, gram: int
 ) -> pa.RecordBatch:
-    """Fingerprints with all the `words` that a window over them can reach, `lead` of them before."""
+    """Fingerprints with all the `words` that their windows can reach, `lead` of them before."""
     text = np.searchsorted(words.bounds, places, "right") - 1
     position = places - words.bounds[text]
     lead = np.minimum(position, span - min(gram, span))

@@ -76,4 +76,5 @@ def spell_out(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.Re
     """In place of `text`: the hashes of all its `shingles`."""
     for batch in small_batches(batches):
         hashes, counts = shingle_sets(batch["text"], shingle)
-        yield batch.drop_columns("text").append_column("shingles", lists(hashes.view(np.int64), counts))
+        shingles = lists(hashes.view(np.int64), counts)
+        yield batch.drop_columns("text").append_column("shingles", shingles)

@@ -91,11 +91,15 @@ def _components(
         sketched = work.keep(sketched)
         worded = sketched.where("n_shingles > 0")
         leader = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key"))
-        nodes = worded.groupBy("digest").agg(leader.alias("leader"), F.first("buckets").alias("buckets"))
+        nodes = worded.groupBy("digest").agg(
+            leader.alias("leader"), F.first("buckets").alias("buckets")
+        )
         nodes = work.keep(nodes.withColumn("node", F.monotonically_increasing_id()))
 
         members = nodes.select("node", F.explode("buckets").alias("bucket"))
-        centers = members.groupBy("bucket").agg(F.min("node").alias("center"), F.count("*").alias("size"))
+        centers = members.groupBy("bucket").agg(
+            F.min("node").alias("center"), F.count("*").alias("size")
+        )
         centers = work.keep(centers.where("size > 1").drop("size"))
         members = work.keep(lookup_join(members, centers, ["bucket"]))
 
@@ -136,7 +140,9 @@ def _settle(members: DataFrame, sets: DataFrame, threshold: Fraction, work: Scra
             return roots
 
         # Strays go first, so that a large component is compared with them and never with itself.
-        centers = work.keep(top_per_group(others, ["bucket"], ["company", "root", "node"], centers_each))
+        centers = work.keep(
+            top_per_group(others, ["bucket"], ["company", "root", "node"], centers_each)
+        )
         hubs = centers.selectExpr("bucket", "node AS center", "root AS center_root")
         stars = lookup_join(others, hubs, ["bucket"]).where("root != center_root")
         edges = stars.select(F.greatest("node", "center"), F.least("node", "center")).distinct()
@@ -166,7 +172,9 @@ def _hopeful(members: DataFrame, sets: DataFrame, threshold: Fraction, work: Scr
     """
     nodes = work.keep(members.select("node", "root").distinct().join(sets, "node"))
     size = F.size("shingles").alias("size")
-    held = nodes.select("node", "root", size, "shingles").withColumn("shingles", F.explode("shingles"))
+    held = nodes.select("node", "root", size, "shingles").withColumn(
+        "shingles", F.explode("shingles")
+    )
     holders = held.groupBy("shingles").agg((F.min("root") != F.max("root")).alias("shared"))
     shared = lookup_join(held, holders.where("shared"), ["shingles"], "semi")
     counted = shared.groupBy("node", "root", "size").count()

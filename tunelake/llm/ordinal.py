@@ -102,7 +102,8 @@ class _SparseRows:
         is_wanted[wanted] = True
         at = np.flatnonzero(is_wanted[self._columns])
         at = at[np.argsort(self._columns[at], kind="stable")]
-        rows, values = np.searchsorted(self._bounds, at, "right") - 1, self._values[at].astype(float)
+        rows = np.searchsorted(self._bounds, at, "right") - 1
+        values = self._values[at].astype(float)
         starts, ends = (self._columns[at].searchsorted(wanted, side) for side in ("left", "right"))
         return [(rows[start:end], values[start:end]) for start, end in zip(starts, ends)]
 
@@ -123,7 +124,7 @@ def _newton_step(weight: float, slope: float, bend: float, penalty: float) -> fl
 
 
 def _refit_thresholds(thresholds: np.ndarray, ranks: np.ndarray, scores: np.ndarray) -> None:
-    """One scoring step for each threshold, at most halfway to a neighbor so that they stay in order."""
+    """One scoring step for each threshold, at most halfway to a neighbor to keep their order."""
     for k in range(1, len(thresholds) - 1):
         lower, own, upper = (_logistic(each - scores) for each in thresholds[k - 1 : k + 2])
         density = own * (1 - own)

@@ -23,7 +23,9 @@ def prefix_scan(numbers: Column, combine: Callable[[Column, Column], Column]) ->
 
     def widen(totals: Column, level: Column) -> Column:
         step = F.pow(2, level).cast("int")
-        return F.transform(totals, lambda x, i: combine(x, F.nvl(F.get(totals, i - step), F.lit(0))))
+        return F.transform(
+            totals, lambda x, i: combine(x, F.nvl(F.get(totals, i - step), F.lit(0)))
+        )
 
     def scan(values: Column) -> Column:
         top = F.floor(F.log2(F.greatest(F.size(values), F.lit(1))))

@@ -153,13 +153,14 @@ def personal_spans(
             def mentions(words: str) -> Column:
                 return match["around"].rlike(rf"(?i)\b(?:{words})\b").cast("int")
 
-            shift = _SUPPORT * mentions(recognizer.supporting) - _DOUBT * mentions(recognizer.doubting)
+            support, doubt = mentions(recognizer.supporting), mentions(recognizer.doubting)
+            score = recognizer.score + _SUPPORT * support - _DOUBT * doubt
             return F.struct(
                 match["start"].alias("start"),
                 F.lit(order).alias("order"),
                 match["end"].alias("end"),
                 F.lit(recognizer.kind).alias("kind"),
-                F.least(F.round(shift + recognizer.score, 6), F.lit(1.0)).alias("score"),
+                F.least(F.round(score, 6), F.lit(1.0)).alias("score"),
             )
 
         return F.transform(find_matches(text, recognizer.pattern, recognizer.valid, context), span)

@@ -56,7 +56,9 @@ def remove_repeats(
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
     key, content = row_key(id_column, text_column), bytes_of(text_column)
-    texts = docs.select(key.alias("key"), F.lit(1).cast("long").alias("copies"), content.alias("text"))
+    texts = docs.select(
+        key.alias("key"), F.lit(1).cast("long").alias("copies"), content.alias("text")
+    )
     choices = min_bytes - min(_ANCHOR_BYTES, (min_bytes + 1) // 2) + 1
     with scratch(docs.sparkSession) as work:
         spans = _repeated_spans(texts, min_bytes, choices, most_pieces, work)
@@ -171,8 +173,10 @@ def _cut(batches: Iterable[pa.RecordBatch], window: int, choices: int) -> Iterat
             )
 
 
-def _search(batches: Iterable[pa.RecordBatch], window: int, folder: str) -> Iterator[pa.RecordBatch]:
-    """Find the repeats in pieces that come sorted by anchor, a collection of whole anchors at a time."""
+def _search(batches: Iterable[pa.RecordBatch], window: int, folder: str) -> Iterator[
+    pa.RecordBatch
+]:
+    """Find the repeats in pieces sorted by anchor, a collection of whole anchors at a time."""
     waiting = []
     for batch in batches:
         waiting.append(batch)

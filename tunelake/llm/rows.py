@@ -37,7 +37,9 @@ def with_facts(docs: DataFrame, key: Column, facts: DataFrame, **defaults: Colum
     on, slot = spare_name(docs, "key"), spare_name(docs, "facts")
     names = facts.drop("key").columns
     packed = facts.select(F.col("key").alias(on), F.struct(*names).alias(slot))
-    values = {name: F.coalesce(F.col(slot)[name], defaults.get(name, F.lit(None))) for name in names}
+    values = {
+        name: F.coalesce(F.col(slot)[name], defaults.get(name, F.lit(None))) for name in names
+    }
     return docs.withColumn(on, key).join(packed, on, "left").withColumns(values).drop(on, slot)
 
 

@@ -54,7 +54,10 @@ def fit_toxicity(
 
 
 def score_toxicity(
-    docs: DataFrame, model: OrdinalModel, reject_from: float | None = None, text_column: str = "text"
+    docs: DataFrame,
+    model: OrdinalModel,
+    reject_from: float | None = None,
+    text_column: str = "text",
 ) -> DataFrame:
     """Add the expected `severity`, the likeliest `grade` and whether the text is `toxic`.
 
@@ -74,15 +77,15 @@ def score_toxicity(
 
     slot = spare_name(docs, "judged")
     severity, grade = F.col(slot)["severity"], F.col(slot)["grade"]
-    return (
-        docs.withColumn(slot, judge(_prepared(text_column)))
-        .withColumns({"severity": severity, "grade": grade, "toxic": severity >= float(reject_from)})
-        .drop(slot)
-    )
+    added = {"severity": severity, "grade": grade, "toxic": severity >= float(reject_from)}
+    return docs.withColumn(slot, judge(_prepared(text_column))).withColumns(added).drop(slot)
 
 
 def drop_toxic(
-    docs: DataFrame, model: OrdinalModel, reject_from: float | None = None, text_column: str = "text"
+    docs: DataFrame,
+    model: OrdinalModel,
+    reject_from: float | None = None,
+    text_column: str = "text",
 ) -> DataFrame:
     """The rows that `score_toxicity` doesn't find toxic, unchanged."""
     packed = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))

@@ -57,7 +57,9 @@ _FIELDS = {
     "page_id": "WARC-Page-ID",
 }
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _GZIP = 16 + zlib.MAX_WBITS
 _BUFFER_BYTES = 1 << 20
 

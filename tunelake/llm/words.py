@@ -54,7 +54,7 @@ class Words:
         return mix((limb_at[starts] >> (64 - 8 * np.minimum(left, 8))) ^ mix(left * GOLDEN))
 
     def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the words longer than `size` bytes, 8 at most, and hashes of those bytes."""
+        """The numbers of the words beyond `size` bytes (8 at most), and hashes of that many."""
         longer = np.flatnonzero(self._ends - self._starts > size)
         return longer, mix(self._limbs(self._starts[longer], self._starts[longer] + size))
 
