@@ -26,7 +26,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing 80% of their five-word shingles, keep the one with the smallest id."""
+    """Of texts linked by sharing 80% of their five-word shingles, keep the smallest id."""
     return drop_near_duplicates(docs, shingle=5, threshold=0.8)
 
 
@@ -36,7 +36,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per use of a document, with its `epoch`, when the sources weigh 5, 2 and 1 in turn."""
+    """One row per use of a document, with its `epoch`; the sources weigh 5, 2 and 1 in turn."""
     weights = cyclic_weights(docs, (5, 2, 1))
     return repeat_documents(plan_mix(docs, weights, word_count(), max_epochs=3))
 
