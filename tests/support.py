@@ -106,6 +106,12 @@ def land(lake, kind: str, day: str, *events: dict | str, name: str = "part-0") -
     (folder / name).write_text("".join(f"{line}\n" for line in lines), "utf-8")
 
 
+def leave_unfinished_write(table, rows: DataFrame) -> None:
+    """Lay out what Spark leaves in a table's folder when it dies after one finished task."""
+    task = f"{table.path}/_temporary/0/task_202310160000001_0001_m_000000"
+    rows.select(*table.schema.names).write.partitionBy(table.partition).parquet(task)
+
+
 class Stop(Exception):
     """Stands in for the death of a job."""
 

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 
 from tests.brute_force import edit_distance, exact_page_rank, standardize
-from tests.support import run_sql, tuples
+from tests.support import frame, run_sql, tuples
 from tunelake.audience.queries import upgrade_chance_by_page
 from tunelake.discovery import queries, sketches
+from tunelake.discovery.flows import artist_scenes
 from tunelake.quality.queries import suggest_catalog_matches
 from tunelake.registry import sql_definitions
 
@@ -202,7 +203,7 @@ def test_catalog_suggestions(spark, data_dir, exact):
 def test_scenes_hold_far_more_shared_sessions_than_chance(spark, snapshots):
     scenes = queries.artist_communities(spark, snapshots["ordinary"]).toPandas().set_index("artist")
     heard = pd.read_parquet(f"{snapshots['ordinary']}/listen_events.parquet")
-    heard = heard.dropna(subset=["sessionId", "ts", "artist"])
+    heard = heard.dropna(subset=["sessionId", "artist"])
     heard = heard[["sessionId", "artist"]].drop_duplicates()
     assert sorted(scenes.index) == sorted(heard.artist.unique())
     assert (scenes.scene_size == scenes.groupby("scene").scene.transform("size")).all()
@@ -210,3 +211,13 @@ def test_scenes_hold_far_more_shared_sessions_than_chance(spark, snapshots):
     pairs = heard.merge(heard, on="sessionId").query("artist_x != artist_y")
     ours, theirs = pairs.artist_x.map(scenes.scene), pairs.artist_y.map(scenes.scene)
     assert (ours == theirs).mean() > 2 * (ours.value_counts(normalize=True) ** 2).sum()
+
+
+def test_artists_form_scenes_without_clocks_and_without_being_adjacent(spark):
+    sessions = [[first, "Hub", last] for first, last in ("AB", "CD", "EF")] * 8 + [["Lone"]]
+    rows = [{"sessionId": n, "artist": name} for n, names in enumerate(sessions) for name in names]
+    scenes = dict(
+        tuples(artist_scenes(frame(spark, "listen_events", rows)).select("artist", "scene"))
+    )
+    assert [scenes[name] for name in "ACE"] == [scenes[name] for name in "BDF"]
+    assert len({scenes[name] for name in ("A", "C", "E", "Lone")}) == 4

@@ -251,3 +251,38 @@ def test_automated_accounts_cannot_lift_a_song_onto_the_chart(spark):
 def test_odd_rows_give_finite_results(cluster, snapshots, query, result):
     values = np.array(tuples(query(cluster, snapshots["odd"]).select(result)), float)
     assert values.size and np.isfinite(values).all()
+
+
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    hours = range(-12 * 168, -8 * 168)
+    rows = [("CA", CUTOFF_MS + hour * HOUR_MS) for hour in hours for _ in range(3)] + [("NY", 0)]
+    week = tuples(hourly_forecast(frame(spark, "state string, ts long", rows), queries.CUTOFF))
+    assert [row[3] for row in week if row[0] == "CA"] == pytest.approx([3] * 168, rel=0.01)
+    assert all(0 < row[3] < 0.01 for row in week if row[0] == "NY")
+
+
+def test_users_are_described_by_views_of_any_age(spark):
+    def view(user: int, days_back: int, page: str = "Home") -> dict:
+        return {"userId": user, "ts": CUTOFF_MS - days_back * 24 * HOUR_MS, "page": page}
+
+    # Those who met an error twelve weeks ago stop coming; the last two differ in nothing else.
+    rows = [view(user, 84, "Error" if user % 2 else "Home") for user in range(82)]
+    rows += [view(user, 16) for user in range(80)] + [view(user, 9) for user in range(0, 80, 2)]
+    rows += [view(user, 2) for user in (*range(0, 80, 2), 80, 81)]
+    scored = churn_scores(frame(spark, "page_view_events", rows), queries.CUTOFF)
+    scores = dict(tuples(scored.select("userId", "score")))
+    assert scores[81] > scores[80] + 0.1
+
+
+def test_a_song_with_many_equal_neighbors_still_leads_to_them(spark):
+    def session(number: int, user: int, *songs: str) -> list[dict]:
+        who = {"sessionId": number, "userId": user, "artist": "A"}
+        return [{"ts": ts, "song": song, **who} for ts, song in enumerate(songs)]
+
+    sessions = [session(n, n, "Hub", f"Neighbor {n}") for n in range(500)] + [
+        session(-1, -1, "Hub")
+    ]
+    sessions += [session(1000 + n, 1000 + n, f"Hit {n % 20}") for n in range(100)]
+    offers = recommendations(frame(spark, "listen_events", sum(sessions, [])))
+    own = tuples(offers.where("userId = -1").select("song", "score"))
+    assert [(song.split()[0], score) for song, score in own] == [("Neighbor", 1 / 500)] * 10

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import edit_distance, exact_page_rank
 from tests.support import bag, frame, plan_of, tuples
 from tunelake.functions.time import MINUTE_MS, floor_to
-from tunelake.operators import neighbors, walks
+from tunelake.operators import cooccurrence, neighbors, walks
 from tunelake.operators.communities import modularity_communities
 from tunelake.operators.components import connected_components
 from tunelake.operators.cooccurrence import top_partners
@@ -59,7 +59,7 @@ def hot_series(series, random):
 
 def test_next_rows_are_found_across_the_slices_of_a_hot_key(spark, series, hot_series):
     rows = frame(spark, "key int, n long", hot_series)
-    following = with_next(rows, ["key"], ["n"], floor_to("n", 16))
+    following = with_next(rows, ["key"], ["n"])
     assert "_slice" in plan_of(following)
     expected = ((key, *pair) for key, ns in series.items() for pair in pairwise([*ns, None]))
     assert bag(following.selectExpr("key", "n", "next.n AS following")) == Counter(expected)
@@ -185,9 +185,9 @@ def test_page_rank_is_within_tolerance_with_hubs_loops_and_dead_ends(spark, rand
     assert dict(tuples(ranked)) == pytest.approx(exact_page_rank(range(95), edges), rel=0.009)
 
 
-@pytest.mark.parametrize("direct_nodes", [10, 1])
-def test_chances_of_reaching_a_goal(spark, monkeypatch, direct_nodes):
-    monkeypatch.setattr(walks, "_DIRECT_NODES", direct_nodes)
+@pytest.mark.parametrize("block", [1, 256])
+def test_chances_of_reaching_a_goal(spark, monkeypatch, block):
+    monkeypatch.setattr(walks, "_STATES_PER_BLOCK", block)
     steps = [("a", "a", 0.1), ("a", "goal", 0.45), ("b", "a", 0.5), ("b", "c", 0.5)]
     steps = frame(spark, "a string, b string, p double", [*steps, ("goal", "c", 1.0)])
     chances = dict(tuples(walks.chance_of_reaching(steps, "goal")))
@@ -222,3 +222,30 @@ def test_communities_survive_a_hub_that_touches_everything(spark, random):
     found = dict(tuples(modularity_communities(edges)))
     planted = {(node // 20, found[node]) for node in range(80)}
     assert len(planted) == len({community for _, community in planted}) == 4
+
+
+def test_a_long_looping_walk_takes_few_passes(spark, monkeypatch):
+    passes, leaving_blocks = [], walks._leaving_blocks
+    monkeypatch.setattr(walks, "_leaving_blocks", lambda *a: passes.append(a) or leaving_blocks(*a))
+    ring = [(state, state + 1, 1.0) for state in range(599)] + [(599, 0, 0.9996), (599, -1, 0.0001)]
+    chances = walks.chance_of_reaching(frame(spark, "a int, b int, p double", ring), -1)
+    assert dict(tuples(chances)) == pytest.approx(dict.fromkeys(range(600), 0.25) | {-1: 1})
+    assert len(passes) < 15
+
+
+def test_overlapping_giant_groups_cost_in_proportion_to_their_size(spark, random, monkeypatch):
+    stored, store = Counter(), cooccurrence.materialize
+
+    def counting(rows):
+        kept = store(rows)
+        stored[items] += kept.count()
+        return kept
+
+    monkeypatch.setattr(cooccurrence, "materialize", counting)
+    for items in (600, 1200):
+        sizes = [items * 9 // 10] * 3 + [30] * (items // 30)
+        rows = [
+            (n, item) for n, size in enumerate(sizes) for item in random.sample(range(items), size)
+        ]
+        top_partners(frame(spark, "group int, item int", rows), top=3, large_group=20)
+    assert stored[1200] < 2.3 * stored[600]

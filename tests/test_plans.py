@@ -1,5 +1,6 @@
 """Batch jobs under reruns, late events and stops. The events and damaged lines are made up."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tests.support import (
     data_files,
     frame,
     land,
+    leave_unfinished_write,
     run_sql,
     stopped_at,
     tuples,
@@ -20,15 +22,20 @@ from tests.support import (
 from tunelake.cli import main
 from tunelake.kinds import GOLD_COLUMNS
 from tunelake.plans import refresh as refresh_module
-from tunelake.plans.catalog import catalog_quarantine, upsert_catalog
+from tunelake.plans import restatement
+from tunelake.plans.adoption import adopt_bronze
+from tunelake.plans.catalog import catalog_quarantine, load_catalog, upsert_catalog
 from tunelake.plans.compaction import compact
 from tunelake.plans.erasure import erase_cancelled
 from tunelake.plans.gold import build_gold, hold_unmatched_listens, recover_listens
 from tunelake.plans.profiles import UserProfiles
-from tunelake.plans.queries import compact_silver_files
+from tunelake.plans.queries import compact_silver_files, load_listen_star_schema
 from tunelake.plans.refresh import refresh
+from tunelake.plans.restatement import restate
 from tunelake.plans.rollups import RevisableRollup
-from tunelake.plans.silver import load_silver
+from tunelake.plans.silver import backfill, load_silver, silver_from_bronze
+from tunelake.plans.specs import RollupSpec, build_from_spec
+from tunelake.plans.star import ListenStar
 from tunelake.plans.subscriptions import SubscriptionHistory
 from tunelake.schemas import SONG_FIELDS, schema_of
 from tunelake.sources.catalog import DatabaseCatalog
@@ -128,10 +135,10 @@ def test_late_events_merge_once_and_spare_other_days(spark, lake):
 def test_a_stopped_catalog_merge_can_be_run_again(spark, lake, catalog):
     good = ["S1,A,Old,,,,,,,,", "S1,A,New,,,,,,,,", "S2,B,T,,,,,,,,"]
     lines = delivered(spark, *good, ",B,T,,,,,,,,", "x")
-    with stopped_at(Table, "_overwrite"):
+    with stopped_at(Table, "_move_in"):
         upsert_catalog(lake, lines, catalog, "october")
     upsert_catalog(lake, lines, catalog, "october")
-    assert sorted(tuples(catalog.table.read().select("song_id", "title", "action"))) == [
+    assert sorted(tuples(catalog.after_merge("october").select("song_id", "title", "action"))) == [
         ("S1", "New", "updated"),
         ("S2", "T", "inserted"),
     ]
@@ -256,3 +263,151 @@ def test_a_wrong_or_missing_argument_is_an_error(command):
     with pytest.raises(SystemExit) as stop:
         main(command.split())
     assert stop.value.code == 2
+
+
+def test_a_rerun_after_a_death_inside_a_write_doubles_nothing(spark, lake, catalog):
+    for kind in ("auth", "page_view"):
+        land(lake, kind, MONDAY, {"ts": at(str(MONDAY))})
+        leave_unfinished_write(lake.silver(kind), silver_from_bronze(lake, kind, [MONDAY]))
+    views = frame(
+        spark, "page_view_events", [dict.fromkeys(("ts", "received_ts"), at(str(MONDAY)))]
+    )
+    backfill(lake, "page_view", views, MONDAY, MONDAY)
+    assert lake.silver("page_view").read().count() == 1
+    refresh(lake, [MONDAY], catalog)
+    assert daily_counts(lake, "auth") == daily_counts(lake, "page_view") == {MONDAY: 1}
+
+
+def test_daily_work_never_opens_an_unrelated_day(lake, catalog):
+    for day in (MONDAY, WEDNESDAY):
+        land(lake, "auth", day, {"ts": at(str(day))})
+    silver = lake.silver("auth")
+    load_silver(lake, "auth", [MONDAY])
+    Path(silver.path, f"date_id={MONDAY}", "part-unreadable").write_text("damaged for the test")
+    for _ in range(2):
+        refresh(lake, [WEDNESDAY], catalog)
+    assert daily_counts(lake, "auth") == {WEDNESDAY: 1}
+    load_silver(lake, "auth", [WEDNESDAY])
+    assert compact(silver, [TUESDAY, WEDNESDAY]) == {WEDNESDAY}
+
+
+def test_a_reload_finds_the_rows_of_another_writer(lake):
+    land(lake, "auth", TUESDAY, {"ts": at(str(MONDAY))})
+    silver = lake.silver("auth")
+    silver_from_bronze(lake, "auth", [TUESDAY]).write.partitionBy("date_id").parquet(silver.path)
+    load_silver(lake, "auth", [TUESDAY], replace=True)
+    assert silver.read().count() == 1
+
+
+def test_a_song_that_the_latest_delivery_left_alone_is_kept(spark, lake, catalog):
+    upsert_catalog(lake, delivered(spark, "S2,B,T,,,,,,,,", "S3,B,U,,,,,,,,"), catalog, "first")
+    upsert_catalog(lake, delivered(spark, "S3,B,V,,,,,,,,", "S4,B,W,,,,,,,,"), catalog, "second")
+    actions = dict(tuples(catalog.after_merge("second").select("song_id", "action")))
+    assert actions == {"S1": "kept", "S2": "kept", "S3": "updated", "S4": "inserted"}
+
+
+def test_another_collectors_folders_are_adopted_once_and_left_as_they_are(lake, tmp_path):
+    names = ["auth/2023-10-16/auth_event.json", "auth/2023-10-16/b.json", "auth/2023-10-17/a.json"]
+    ignored = ["auth/2023-10-16/buffer.tmp", "auth/latest/a.json", "heartbeat/2023-10-16/a.json"]
+    for name in names + ignored:
+        (tmp_path / "old" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "old" / name).write_text('{"ts": 0, "state": "DC"}\n\n')
+    before = set((tmp_path / "old").rglob("*"))
+    assert adopt_bronze(lake, str(tmp_path / "old"), [TUESDAY])["auth"] == [TUESDAY]
+    main(["adopt", "--root", lake.root, "--bronze", str(tmp_path / "old")])
+    assert bag(lake.silver("auth").read().select("arrival_day")) == {(MONDAY,): 2, (TUESDAY,): 1}
+    assert set((tmp_path / "old").rglob("*")) == before
+
+
+def test_a_specification_makes_a_rollup_that_dashboards_can_ask(spark, lake, tmp_path):
+    land(lake, "listen", MONDAY, *(listen(MONDAY, duration=d) for d in (1.2, 1.7, 2.0)))
+    load_silver(lake, "listen", [MONDAY])
+    design = {"name": "lengths", "source": "silver/listen", "dimensions": {"duration": "long"}}
+    (tmp_path / "spec.json").write_text(json.dumps(design))
+    place = ["--root", lake.root, "--days", str(MONDAY)]
+    main(["rollup-spec", str(tmp_path / "spec.json"), *place])
+    main(["ask", "lengths", *place, "--by", "duration", "--output", str(tmp_path / "answer")])
+    answer = spark.read.parquet(str(tmp_path / "answer"))
+    assert dict(tuples(answer.select("duration", "count"))) == {1: 2, 2: 1}
+    with pytest.raises(ValueError, match="other dimensions"):
+        build_from_spec(lake, RollupSpec("lengths", "silver/listen", {"song": "string"}), [MONDAY])
+
+
+@pytest.mark.parametrize(
+    "design",
+    [
+        ("a", "gold/auth", {}),
+        ("a", "silver/auth", {"userId": "long"}),
+        ("a", "silver/auth", {"level": "text"}),
+        ("../silver", "silver/auth", {}),
+        ("auth_hourly", "silver/auth", {}),
+    ],
+)
+def test_a_wrong_specification_is_refused(design):
+    with pytest.raises(ValueError):
+        RollupSpec(*design)
+
+
+def test_deliveries_reach_gold_through_a_database_and_the_callers_query(spark, lake, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "songs.csv").write_text("S1,A,One,,,1999,,,,,\nS2,A,One,,,2005,,,,,\n")
+    land(lake, "listen", MONDAY, listen(MONDAY))
+    database, days = Database.embedded(spark), load_silver(lake, "listen", [MONDAY])
+    recent = DatabaseCatalog(database, "songs", query='SELECT * FROM songs WHERE "year" > 2000')
+    load_catalog(lake, str(tmp_path / "inbox"), recent)
+    build_gold(lake, days, recent)
+    with pytest.raises(ValueError, match="returns no year"):
+        build_gold(lake, days, DatabaseCatalog(database, "songs", query='SELECT "key" FROM songs'))
+    assert tuples(lake.gold().read().select("song_id", "year")) == [("S2", 2005)]
+
+
+def test_a_stopped_restatement_is_finished_by_a_rerun_and_spares_other_days(spark, lake, catalog):
+    catalog.append(frame(spark, "songs", [{"song_id": "S9", "artist_name": "A", "title": "Same"}]))
+    land(lake, "listen", MONDAY, listen(MONDAY), listen(TUESDAY, "Two"), listen(WEDNESDAY, "Same"))
+    refresh(lake, [MONDAY], catalog)
+    spared = lake.gold().read([WEDNESDAY]).inputFiles()
+    lines = delivered(spark, "S1,A,Two,,,,,,,0.5,", "S9,A,Same,New album,,,,,,,")
+    with stopped_at(restatement, "build_rollup"):
+        restate(lake, lines, catalog, "october")
+    assert sorted(tuples(restate(lake, lines, catalog, "october"))) == [
+        (MONDAY, "S1", "A", "One", None, 1, 0),
+        (TUESDAY, "S1", "A", "Two", 0.5, 0, 1),
+    ]
+    assert daily_counts(lake, "listen") == {TUESDAY: 1, WEDNESDAY: 1}
+    assert lake.gold().read([WEDNESDAY]).inputFiles() == spared
+
+
+def test_star_keys_stay_and_a_replayed_batch_adds_nothing(spark, lake, catalog):
+    star = ListenStar(lake)
+    star.load(
+        frame(spark, "listen_events", [listen(MONDAY), {"ts": 1}, {}]), catalog.read(), "first"
+    )
+    first = bag(star.read())
+    second = frame(spark, "listen_events", [listen(TUESDAY, "Earlier name"), {"ts": 2}])
+    with stopped_at(Table, "append_once"):
+        star.load(second, catalog.read(), "second")
+    for _ in range(2):
+        star.load(second, catalog.read(), "second")
+    both = bag(star.read())
+    assert first <= both and both.total() == 4
+    assert [dimension.table.read().count() for dimension in star.dimensions] == [3, 2, 1]
+
+
+def test_the_star_schema_gives_back_every_timed_listen(cluster, snapshots):
+    expected = """
+        SELECT ts, epoch_ms(ts)::DATE AS date_id, level, duration, artist, song,
+               (SELECT min(song_id) FROM songs WHERE artist_name = artist AND title = song)
+                   AS song_id,
+               city, state,
+               (SELECT min(stateName) FROM state_codes WHERE trim(stateCode, ' ') = state)
+                   AS stateName,
+               userAgent
+        FROM listen_events WHERE ts IS NOT NULL"""
+    joined = load_listen_star_schema(cluster, snapshots["odd"]).toArrow()
+    refs = {
+        "song_ref": ["artist", "song"], "place_ref": ["city", "state"], "device_ref": ["userAgent"]
+    }
+    assert_same_table(joined.drop_columns(list(refs)), run_sql(snapshots["odd"], expected))
+    for ref, natural in refs.items():
+        distinct = [len(bag(joined.select(names))) for names in ([ref], natural, [ref, *natural])]
+        assert min(distinct) == max(distinct)

@@ -1,18 +1,20 @@
 """The plans that make the jobs scale: pruned scans, few shuffles and limits before them."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from tests.support import plan_of
 from tunelake.audience.sessions import skip_rates
+from tunelake.discovery.queries import songs_played_together
 from tunelake.kinds import LISTEN
 from tunelake.operators.layers import to_gold, to_silver, with_state_name
 from tunelake.operators.skew import HotKeys, salt
 from tunelake.plans.silver import silver_from_lines
 from tunelake.reports.queries import top_songs_by_state_day
 from tunelake.sources.snapshot import Snapshot
-from tunelake.workspace import materialize, scratch, shared_folder
+from tunelake.workspace import materialize, scratch, shared_folder, tidy
 
 
 @pytest.fixture
@@ -60,7 +62,7 @@ def test_a_chart_reads_four_columns_and_limits_before_it_shuffles(spark, data):
 
 def test_a_line_is_parsed_once_whatever_is_filtered_later(data):
     silver = silver_from_lines(data.log_lines().select("line"), LISTEN, data.state_codes())
-    assert plan_of(to_gold(silver, data.songs())).count("from_json") == 1
+    assert plan_of(to_gold(silver, data.songs())).count("from_json(ArrayType") == 1
 
 
 def test_ordinary_sessions_are_ordered_with_one_shuffle(data):
@@ -84,3 +86,23 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert kept.count() == 3
     with pytest.raises(Exception, match="FILE_NOT_EXIST"):
         passing.collect()
+
+
+def test_a_query_leaves_only_what_its_result_reads(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr("tunelake.workspace.shared_folder", lambda _: str(tmp_path))
+    result = songs_played_together(spark, data_root / "sf0.001")
+    read = {Path(file).parent.name for file in result.inputFiles()}
+    assert {folder.name for folder in tmp_path.iterdir()} == read and result.count() > 0
+
+
+def test_a_job_keeps_tables_that_it_was_given(spark):
+    given = materialize(spark.range(3))
+    assert tidy(lambda rows: materialize(materialize(rows)))(given).count() == given.count() == 3
+
+
+def test_any_number_of_keys_can_be_hot(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    rows = session.range(3_000_000).selectExpr("id % 300 AS key")
+    keys = session.range(300).toDF("key")
+    assert keys.where(HotKeys(rows, ["key"]).is_hot()).count() == 300

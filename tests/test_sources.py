@@ -25,6 +25,11 @@ LINES = {
     '{"ts":1,"zip":"cut of': NOTHING,
     '{"ts":1} and more': NOTHING,
     '{"ts":1},{"ts":2}': NOTHING,
+    '{"ts":1,"zip":"x"},{"ts":2}]': NOTHING,
+    '{"ts":1},null] junk': NOTHING,
+    '{"ts":1,"zip":"[Untitled]","x":1,"x":2}': (1, "[Untitled]", None, None),
+    '{"zip":["x"],"zip":"\\u007b\\"[a"}': (None, '{"[a', None, None),
+    '{"zip":"[x","zip":["[x"]}': NOTHING,
     '[{"ts":1}]': NOTHING,
     "{'ts':1}": NOTHING,
     "null": NOTHING,

@@ -7,13 +7,27 @@ import os
 from datetime import date
 from pathlib import Path
 
-from tests.support import at, bag, frame, land, stopped_at, tuples
+import pytest
+
+from tests.support import (
+    at,
+    bag,
+    data_files,
+    frame,
+    land,
+    leave_unfinished_write,
+    run_sql,
+    stopped_at,
+    tuples,
+)
 from tunelake.cli import main
 from tunelake.plans.erasure import erase_cancelled
 from tunelake.sources.snapshot import TABLES
 from tunelake.sources.table import Table
 from tunelake.streaming import accounts, counts, ingest, visits
 from tunelake.streaming.batches import await_all
+from tunelake.streaming.nearby import Vicinity
+from tunelake.streaming.queries import drain_log_backlog
 
 MIDNIGHT, MINUTE = at("2023-10-17"), 60_000
 
@@ -178,3 +192,66 @@ def test_a_login_waits_for_its_listen_whichever_arrives_first(lake):
         run_twice(lake, lambda: accounts.match_logins_to_listens(lake, *streams))
         stored = accounts.live_login_waits(lake).read().select("sessionId", "wait_ms")
         assert sorted(tuples(stored)) == sorted(waits.items())
+
+
+def test_what_a_dead_write_left_behind_is_never_published(spark, lake):
+    feed, table = Feed(lake, "listen_events"), ingest.unique_listens(lake)
+    feed.send({"ts": 1})
+    leave_unfinished_write(
+        table, frame(spark, table.schema, [{"ts": 1, "date_id": date(1970, 1, 1)}])
+    )
+    ingest.keep_unique_listens(lake, feed.stream).awaitTermination()
+    assert table.read().count() == 1
+
+
+def test_a_byte_order_mark_stays_on_every_line_that_has_one(lake, tmp_path):
+    (tmp_path / "auth.1").write_text('0\t\ufeff{"ts":1}\n' * 2, "utf-8")
+    await_all(ingest.collect_logs(lake, f"{tmp_path}/{{kind}}.*", stamped=True))
+    assert bag(lake.bronze_lines().select("line")) == {('\ufeff{"ts":1}',): 2}
+    assert bag(lake.bronze_events("auth").select("ts")) == {(None,): 2}
+
+
+@pytest.mark.parametrize(
+    ("job", "log", "table"),
+    [
+        (accounts.track_levels, "status_change_events", "levels"),
+        (visits.track_visits, "page_view_events", "visits"),
+        (ingest.keep_unique_listens, "listen_events", "unique_listens"),
+        (counts.chart_songs, "listen_events", "song_counts"),
+    ],
+)
+def test_one_more_row_adds_one_file_and_leaves_all_others(lake, job, log, table):
+    def event(number: int) -> dict:
+        named = {"artist": "A", "song": str(number % 50), "level": "paid"}
+        return {"userId": number % 40, "ts": MIDNIGHT + number * 20 * MINUTE, **named}
+
+    feed, files = Feed(lake, log), []
+    for batch in (range(1, 400), [0]):
+        feed.send(*map(event, batch))
+        job(lake, feed.stream).awaitTermination()
+        files.append(data_files(f"{lake.root}/live/{table}"))
+    assert files[0] < files[1] and len(files[1] - files[0]) == 1
+
+
+def test_a_vicinity_holds_the_batchs_times_and_sessions_and_little_else(spark):
+    schema = "sessionId long, ts long"
+    vicinity = Vicinity(frame(spark, schema, [(5, MIDNIGHT), (9, None)]), before_ms=MINUTE)
+    assert vicinity.days() == {date(2023, 10, 16), date(2023, 10, 17), None}
+    near = [(5, MIDNIGHT - MINUTE), (5, MIDNIGHT), (9, None)]
+    far = [(5, MIDNIGHT + 1), (5, MIDNIGHT - MINUTE - 1), (6, MIDNIGHT), (5, None)]
+    assert set(tuples(frame(spark, schema, near + far).where(vicinity.covers()))) == set(near)
+
+
+@pytest.mark.parametrize("snapshot", ["ordinary", "odd"])
+def test_a_backlog_lands_whole_in_batches_within_the_limit(spark, snapshots, snapshot):
+    waiting = """
+        SELECT kind, epoch_ms(received_ts)::DATE, count(*), sum(strlen(line) + 1)::BIGINT
+        FROM log_lines
+        WHERE kind IN ('auth', 'listen', 'page_view', 'status_change')
+          AND trim(line, ' ' || chr(9)) <> ''
+        GROUP BY ALL"""
+    expected = tuples(run_sql(snapshots[snapshot], waiting))
+    report = tuples(drain_log_backlog(spark, snapshots[snapshot]))
+    assert sorted(row[:4] for row in report) == sorted(expected)
+    limit = -(-sum(size for *_, size in expected) // 4)
+    assert all(batches >= 1 and 0 < largest <= limit for *_, batches, largest in report)

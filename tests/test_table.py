@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import data_files, frame, stopped_at, tuples
 from tunelake.schemas import schema_of
 from tunelake.sources.files import Files
+from tunelake.sources.folded import FoldedTable
 from tunelake.sources.table import Table
 
 SCHEMA = schema_of("date_id", "count")
@@ -80,17 +81,25 @@ def test_a_merge_rewrites_only_its_own_partitions(table, rows):
     assert {file.split("/")[0] for file in before - data_files(table.path)} == {f"date_id={MONDAY}"}
 
 
-@pytest.mark.parametrize("step", [(Files, "write_note"), (Table, "_overwrite"), (Table, "_close")])
-def test_a_stopped_merge_counts_once_when_run_again(table, rows, step):
-    with stopped_at(*step):
-        table.merge(rows((MONDAY, 10)), add_up, "late")
-    table.merge(rows((MONDAY, 10)), add_up, "late")
+@pytest.mark.parametrize(
+    ("purge", "owner", "step"),
+    [
+        (False, Files, "write_note"),
+        *((False, Table, step) for step in ("_retire", "_move_in", "_close")),
+        *((True, Table, step) for step in ("_overwrite", "_close")),
+    ],
+)
+def test_a_stopped_merge_counts_once_when_run_again(table, rows, purge, owner, step):
+    with stopped_at(owner, step):
+        table.merge(rows((MONDAY, 10)), add_up, "late", purge)
+    table.merge(rows((MONDAY, 10)), add_up, "late", purge)
     assert counts(table) == [2, 3, 11]
+    assert Path(table.path, "_retired").exists() != purge
 
 
 def test_a_partition_lost_in_the_middle_of_a_swap_comes_back(table, rows):
     with stopped_at(Table, "_overwrite"):
-        table.merge(rows((MONDAY, 10)), add_up)
+        table.merge(rows((MONDAY, 10)), add_up, purge=True)
     for file in Path(table.path, f"date_id={MONDAY}").iterdir():
         file.unlink()
     table.recover()
@@ -120,3 +129,22 @@ def test_a_failed_check_keeps_the_old_rows(table):
         table.rewrite([MONDAY], lambda stored: stored.limit(0), check=refuse)
     table.recover()
     assert counts(table) == [1, 2, 3]
+
+
+def test_upserts_touch_no_file_until_folding_pays(spark, tmp_path, rows):
+    table = FoldedTable(spark, str(tmp_path / "folded"), SCHEMA, add_up)
+    table.upsert(rows((MONDAY, 1), (TUESDAY, 5)))
+    first = data_files(table.path)
+    for batch in ("a", "b", "b"):
+        table.upsert(rows((MONDAY, 1)), batch)
+    assert first < data_files(table.path) and counts(table) == [3, 5]
+    assert table.fold() == set()
+    assert table.fold(few_files=2) == {MONDAY}
+    assert len(data_files(table.path)) == 2 and counts(table) == [3, 5]
+
+
+def test_a_table_keeps_the_number_of_buckets_it_began_with(spark, tmp_path):
+    for proposed in (3, 50):
+        table = Table(spark, str(tmp_path / "keyed"), schema_of("userId", "bucket"), "bucket")
+        buckets = spark.range(99).select(table.bucket_of("id", proposed))
+        assert table.partitions_of(buckets) == {0, 1, 2}

@@ -1,5 +1,7 @@
 """The audience reports, run over a whole snapshot."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.audience import engagement, experiments, sessions, subscriptions, travel
@@ -60,3 +62,11 @@ def listen_level_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared or stolen accounts, seen in requests too far apart for anyone to travel."""
     return travel.impossible_jumps(Snapshot(spark, data_dir).page_views())
+
+
+def paid_subscription_survival(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 11, 13)
+) -> DataFrame:
+    """The share of paid subscriptions still running on each day after the upgrade."""
+    data = Snapshot(spark, data_dir)
+    return subscriptions.paid_survival(data.level_changes(), data.page_views(), cutoff)

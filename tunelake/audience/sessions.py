@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tunelake.functions.time import SECOND_MS
 from tunelake.functions.values import nulls_last, present
 from tunelake.operators.joins import lookup_join
-from tunelake.operators.sequences import time_slice, with_next
+from tunelake.operators.sequences import with_next
+from tunelake.operators.skew import HotKeys
 from tunelake.operators.walks import chance_of_reaching
-from tunelake.workspace import materialize
+from tunelake.workspace import materialize, tidy
 
 
 def summarize_sessions(page_views: DataFrame) -> DataFrame:
@@ -30,13 +31,14 @@ def summarize_sessions(page_views: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def page_moves(page_views: DataFrame) -> DataFrame:
     """How often and how soon each page follows another. A null `to_page` ends the session."""
     requests = page_views.where(present("sessionId", "ts", "page"))
     requests = requests.select("sessionId", "ts", "itemInSession", "page")
     order = ["ts", F.asc_nulls_last("itemInSession"), "page"]
     moves = materialize(
-        with_next(requests, ["sessionId"], order, time_slice())
+        with_next(requests, ["sessionId"], order)
         .groupBy(F.col("page").alias("from_page"), F.col("next.page").alias("to_page"))
         .agg(
             F.count("*").alias("transitions"),
@@ -53,6 +55,7 @@ def page_moves(page_views: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def upgrade_chances(page_views: DataFrame, goal: str = "Submit Upgrade") -> DataFrame:
     """For each page, the chance of reaching `goal` before leaving, if moves have no memory."""
     moves = page_moves(page_views)
@@ -67,11 +70,15 @@ def skip_rates(listens: DataFrame) -> DataFrame:
     listen = ["ts", "artist", "song", "duration"]
     timed = listens.where(present("sessionId", "ts")).select("sessionId", *listen)
     # Of songs that start together, only the last one sees the next start, so they share it.
-    next_start = F.max("next.ts").over(Window.partitionBy("sessionId", "ts"))
+    steps, instant = with_next(timed, ["sessionId"], listen), ["sessionId", "ts"]
+    if HotKeys(timed, instant):
+        lasts = steps.where("next.ts > ts").select(*instant, F.col("next.ts").alias("next_start"))
+        steps = lookup_join(steps, lasts, instant, keys_from=timed)
+    else:
+        steps = steps.withColumn("next_start", F.max("next.ts").over(Window.partitionBy(*instant)))
     skipped = F.col("gap_ms") < F.col("duration") * (SECOND_MS / 2)
     return (
-        with_next(timed, ["sessionId"], listen, time_slice())
-        .withColumn("gap_ms", next_start - F.col("ts"))
+        steps.withColumn("gap_ms", F.col("next_start") - F.col("ts"))
         .where(present("artist", "song") & (F.col("gap_ms") > 0) & (F.col("duration") > 0))
         .groupBy("artist", "song")
         .agg(F.count("*").alias("judged"), F.count_if(skipped).alias("skips"))

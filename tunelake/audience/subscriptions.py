@@ -1,15 +1,18 @@
-"""The way to a paid subscription, and whether listens had the level they were entitled to."""
+"""The way to a paid subscription, how long it lasts, and whether listens had their right level."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.time import SECOND_MS
+from tunelake.functions.time import SECOND_MS, day_number, epoch_ms
 from tunelake.functions.values import present, ratio
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.sequences import as_of_join
+from tunelake.plans.erasure import CANCEL_PAGE
+from tunelake.plans.subscriptions import subscription_periods
 from tunelake.workspace import materialize
 
 UPGRADE_STEPS = (
@@ -54,3 +57,26 @@ def entitlement_audit(listens: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("as_of.ts").alias("changed_ts"),
         F.coalesce(F.col("level") != F.col("as_of.level"), F.lit(False)).alias("mismatch"),
     )
+
+
+def paid_survival(changes: DataFrame, page_views: DataFrame, cutoff: date) -> DataFrame:
+    """The Kaplan-Meier share of paid periods that outlast each whole number of `days`.
+
+    A period ends with a change to free or a cancelled account. One that is still running at the
+    cutoff is `censored`: it counts as at risk for as long as it has lasted, and never as ended.
+    """
+    cancelled = page_views.where(F.col("page") == CANCEL_PAGE).withColumn("level", F.lit("free"))
+    moves = changes.where(F.col("level").isin("paid", "free")).select("userId", "ts", "level")
+    moves = moves.union(cancelled.select(*moves.columns)).where(F.col("ts") < epoch_ms(cutoff))
+    length = F.coalesce("valid_to", F.lit(epoch_ms(cutoff))) - F.col("valid_from")
+    lengths = (
+        subscription_periods(moves)
+        .where(F.col("level") == "paid")
+        .groupBy(day_number(length).alias("days"))
+        .agg(F.count("valid_to").alias("ended"), F.count_if("is_current").alias("censored"))
+    )
+    # These windows hold one row per number of days, however many users there are.
+    at_risk = F.sum(F.col("ended") + F.col("censored")).over(Window.orderBy(F.desc("days")))
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(Window.orderBy("days"))
+    counted = lengths.select("days", at_risk.alias("at_risk"), "ended", "censored")
+    return counted.withColumn("survival", survival)

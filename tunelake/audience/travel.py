@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.geo import great_circle_km
 from tunelake.functions.time import HOUR_MS, event_day
-from tunelake.operators.sequences import time_slice, with_next
+from tunelake.operators.sequences import with_next
 
 
 def impossible_jumps(events: DataFrame, least_km: float = 500, top_kmh: float = 900) -> DataFrame:
     """Per user and day, the long moves between consecutive requests that no flight explains."""
     sighting = ["ts", "lon", "lat"]
     places = events.select("userId", *sighting).dropna()
-    moves = with_next(places, ["userId"], sighting, time_slice()).select(
+    moves = with_next(places, ["userId"], sighting).select(
         "userId",
         F.col("next.ts").alias("arrived"),
         great_circle_km("lon", "lat", "next.lon", "next.lat").alias("km"),

@@ -4,23 +4,29 @@ import argparse
 import os
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.functions.time import day_range
-from tunelake.kinds import event_kind
+from tunelake.kinds import KIND_NAMES, event_kind
 from tunelake.operators.rollup import GRAINS, query_rollup
+from tunelake.plans.adoption import adopt_bronze
 from tunelake.plans.catalog import load_catalog, upsert_catalog
 from tunelake.plans.compaction import TARGET_FILE_BYTES, compact
 from tunelake.plans.erasure import erase_cancelled
 from tunelake.plans.gold import build_gold, hold_unmatched_listens, recover_listens
 from tunelake.plans.refresh import refresh
+from tunelake.plans.restatement import restate
 from tunelake.plans.rollups import build_rollup
 from tunelake.plans.silver import load_silver
+from tunelake.plans.specs import RollupSpec, build_from_spec, stored_spec
+from tunelake.plans.star import ListenStar
 from tunelake.registry import snapshot_queries
 from tunelake.sources.catalog import Catalog, FolderCatalog, open_catalog
 from tunelake.sources.deliveries import read_deliveries
 from tunelake.sources.lake import Lake
+from tunelake.sources.table import BUCKETS
 from tunelake.streaming import accounts, counts, ingest, visits
 from tunelake.streaming.batches import await_all
 
@@ -52,12 +58,25 @@ def setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def specification(path: str) -> RollupSpec:
+    """A JSON file with a rollup's name, source and typed dimensions."""
+    try:
+        return RollupSpec.from_json(Path(path).read_text("utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 _OPTIONS = {
     "kind": dict(type=event_kind, help="auth, listen, page_view or status_change"),
     "query": dict(choices=sorted(snapshot_queries()), metavar="QUERY", help="see `list`"),
     "view": dict(choices=list(_LIVE_VIEWS)),
+    "rollup": dict(help="a kind of event, or the name of a rollup built from a specification"),
+    "spec": dict(type=specification, help=specification.__doc__),
     "--root": dict(required=True, help="the lake's folder"),
     "--days": dict(required=True, type=days, help=days.__doc__),
+    "--only": dict(type=days, help="only these days, written as for --days"),
+    "--bronze": dict(required=True, help="a folder of <kind>/<day>/*.json"),
+    "--buckets": dict(type=int, default=BUCKETS, help="the partitions of a new table keyed by id"),
     "--state-codes": dict(help="a CSV file of state codes and names, if not those of the US"),
     "--zone": dict(default="UTC", help="the time zone of event days"),
     "--replace": dict(action="store_true", help="replace what an earlier run stored"),
@@ -70,6 +89,7 @@ _OPTIONS = {
         metavar="NAME=VALUE",
         help=f"connection properties; the password is read from {PASSWORD_VARIABLE}",
     ),
+    "--sql": dict(help="a query whose result in the database is the catalog"),
     "--split-on": dict(help="an integer column by which to fetch the catalog in parallel"),
     "--one-match": dict(action="store_true", help="use one catalog row per artist and title"),
     "--hold": dict(action="store_true", help="keep unmatched listens for `recover`"),
@@ -78,6 +98,7 @@ _OPTIONS = {
     "--logs": dict(required=True, help="a glob such as '/logs/*/{kind}_events.*'"),
     "--stamped": dict(action="store_true", help="lines start with their arrival time and a tab"),
     "--every": dict(help="keep running at an interval such as '10 seconds'"),
+    "--batch-bytes": dict(type=int, default=ingest.BATCH_BYTES, help="the size of a batch's files"),
     "--name": dict(help="the rollup table; by default <kind>_hourly"),
     "--by": dict(nargs="*", default=[], help="dimensions to group by"),
     "--grain": dict(choices=GRAINS, default="hour", help="the periods, in UTC"),
@@ -89,7 +110,8 @@ _OPTIONS = {
     "--data": dict(required=True, help="the folder of a snapshot's Parquet tables"),
     "--output": dict(help="a new folder for the result as Parquet; otherwise its start is printed"),
 }
-_CATALOG = ("--catalog", "--table", "--jdbc", "--split-on")
+_CATALOG = ("--catalog", "--table", "--jdbc", "--sql", "--split-on")
+_PACE = ("--every", "--batch-bytes")
 
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {}
 
@@ -103,14 +125,15 @@ def _command(name: str, *options: str) -> Callable:
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
-    return Lake(spark, args.root, getattr(args, "state_codes", None))
+    given = vars(args)
+    return Lake(spark, args.root, given.get("state_codes"), given.get("buckets", BUCKETS))
 
 
 def _catalog(spark: SparkSession, args: Arguments) -> Catalog:
     properties = dict(args.jdbc)
     if PASSWORD_VARIABLE in os.environ:
         properties["password"] = os.environ[PASSWORD_VARIABLE]
-    return open_catalog(spark, args.catalog, args.table, properties, args.split_on)
+    return open_catalog(spark, args.catalog, args.table, properties, args.split_on, args.sql)
 
 
 def _emit(result: DataFrame, args: Arguments) -> None:
@@ -120,10 +143,23 @@ def _emit(result: DataFrame, args: Arguments) -> None:
         result.show(50, truncate=60)
 
 
-@_command("collect", "--root", "--logs", "--stamped", "--every")
+@_command("collect", "--root", "--logs", "--stamped", *_PACE)
 def _collect(spark: SparkSession, args: Arguments) -> None:
     """Land the servers' log lines in bronze."""
-    await_all(ingest.collect_logs(_lake(spark, args), args.logs, args.stamped, args.every))
+    lake = _lake(spark, args)
+    await_all(ingest.collect_logs(lake, args.logs, args.stamped, args.every, args.batch_bytes))
+
+
+@_command("drain", "--root", "--logs", "--stamped", "--batch-bytes", "--output")
+def _drain(spark: SparkSession, args: Arguments) -> None:
+    """Land a backlog of logs in bounded batches, and report what they landed."""
+    _emit(ingest.drain_backlog(_lake(spark, args), args.logs, args.stamped, args.batch_bytes), args)
+
+
+@_command("adopt", "--root", "--bronze", "--only", "--state-codes", "--zone")
+def _adopt(spark: SparkSession, args: Arguments) -> None:
+    """Load another collector's bronze folders into silver."""
+    adopt_bronze(_lake(spark, args), args.bronze, args.only, args.zone)
 
 
 @_command("silver", "kind", "--root", "--days", "--state-codes", "--zone", "--replace")
@@ -147,23 +183,39 @@ def _rollup(spark: SparkSession, args: Arguments) -> None:
     build_rollup(_lake(spark, args), args.kind, args.days, args.name, args.replace)
 
 
+@_command("rollup-spec", "spec", "--root", "--days", "--replace")
+def _rollup_spec(spark: SparkSession, args: Arguments) -> None:
+    """Count event days by hour and the dimensions of a specification."""
+    build_from_spec(_lake(spark, args), args.spec, args.days, args.replace)
+
+
+@_command("star", "--root", "--days", *_CATALOG, "--state-codes", "--buckets")
+def _star(spark: SparkSession, args: Arguments) -> None:
+    """Load closed arrival days of bronze listens into the star schema, each once."""
+    lake = _lake(spark, args)
+    with _catalog(spark, args).for_joins() as songs:
+        for day in args.days:
+            ListenStar(lake).load(lake.bronze_events("listen", [day]), songs, f"arrivals {day}")
+
+
 @_command("refresh", "--root", "--days", *_CATALOG, "--state-codes", "--one-match", "--zone")
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Bring arrival days of all logs from bronze to the rollups; safe to repeat."""
     refresh(_lake(spark, args), args.days, _catalog(spark, args), args.one_match, args.zone)
 
 
-@_command("follow", "--root", *_CATALOG, "--state-codes", "--every")
+@_command("follow", "--root", *_CATALOG, "--state-codes", *_PACE)
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Take listens to silver and gold as they land in bronze."""
-    await_all([ingest.follow_listens(_lake(spark, args), _catalog(spark, args), args.every)])
+    lake, catalog = _lake(spark, args), _catalog(spark, args)
+    await_all([ingest.follow_listens(lake, catalog, args.every, args.batch_bytes)])
 
 
-@_command("live", "view", "--root", "--state-codes", "--every")
+@_command("live", "view", "--root", "--state-codes", "--buckets", *_PACE)
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Keep a table under live/ current as events land in bronze."""
     lake, (start, *kinds) = _lake(spark, args), _LIVE_VIEWS[args.view]
-    streams = (ingest.landing_events(lake, kind) for kind in kinds)
+    streams = (ingest.landing_events(lake, kind, args.batch_bytes) for kind in kinds)
     await_all([start(lake, *streams, interval=args.every)])
 
 
@@ -180,6 +232,13 @@ def _upsert_catalog(spark: SparkSession, args: Arguments) -> None:
     upsert_catalog(_lake(spark, args), lines, FolderCatalog(spark, args.catalog), args.delivery)
 
 
+@_command("restate", "--root", "--inbox", "--delivery", "--catalog", "--one-match", "--output")
+def _restate(spark: SparkSession, args: Arguments) -> None:
+    """Merge delivered CSV files into a catalog folder, and correct gold and its rollup."""
+    (lines, _), catalog = read_deliveries(spark, args.inbox), FolderCatalog(spark, args.catalog)
+    _emit(restate(_lake(spark, args), lines, catalog, args.delivery, args.one_match), args)
+
+
 @_command("recover", "--root", "--inbox", "--delivery")
 def _recover(spark: SparkSession, args: Arguments) -> None:
     """Add held listens to gold whose songs have now been delivered."""
@@ -187,10 +246,10 @@ def _recover(spark: SparkSession, args: Arguments) -> None:
     recover_listens(_lake(spark, args), lines, args.delivery)
 
 
-@_command("compact", "kind", "--root", "--file-bytes")
+@_command("compact", "kind", "--root", "--only", "--file-bytes")
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a silver table's small files into large ones."""
-    compact(_lake(spark, args).silver(args.kind), args.file_bytes)
+    compact(_lake(spark, args).silver(args.kind), args.only, args.file_bytes)
 
 
 @_command("erase", "--root", "--output")
@@ -202,11 +261,14 @@ def _erase(spark: SparkSession, args: Arguments) -> None:
 _REQUEST = ("--by", "--grain", "--where", "--top", "--sums", "--means")
 
 
-@_command("ask", "kind", "--root", "--days", "--name", *_REQUEST, "--output")
+@_command("ask", "rollup", "--root", "--days", "--name", *_REQUEST, "--output")
 def _ask(spark: SparkSession, args: Arguments) -> None:
     """Answer a dashboard request from event days of a stored rollup."""
-    rollup = _lake(spark, args).rollup(args.kind, args.name).read(args.days)
-    where = {}
+    lake, where = _lake(spark, args), {}
+    if args.rollup in (*KIND_NAMES, "status"):
+        rollup = lake.rollup(args.rollup, args.name).read(args.days)
+    else:
+        rollup = stored_spec(lake, args.rollup).table(lake).read(args.days)
     for dimension, value in args.where:
         where.setdefault(dimension, []).append(value)
     _emit(query_rollup(rollup, args.by, args.grain, where, args.top, args.sums, args.means), args)

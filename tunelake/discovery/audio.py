@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunelake.operators.neighbors import nearest_neighbors
 from tunelake.operators.scaling import standardized
-from tunelake.workspace import materialize
+from tunelake.workspace import materialize, tidy
 
 SOUND = ("tempo", "loudness", "key_confidence")
 
@@ -17,6 +17,7 @@ def sound_points(songs: DataFrame) -> DataFrame:
     return standardized(materialize(means), {name: F.col(name) for name in SOUND})
 
 
+@tidy
 def soundalikes(songs: DataFrame, count: int = 5) -> DataFrame:
     """For every song, played or not, others that sound most like it."""
     found = nearest_neighbors(sound_points(songs), "song_id", SOUND, count)

@@ -1,8 +1,8 @@
 """What is heard together: by one account, or within one session."""
 
+from functools import reduce
 from math import ceil
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +12,12 @@ from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import rank_all
 from tunelake.operators.similarity import similar_sets
 from tunelake.operators.skew import spread
-from tunelake.workspace import materialize
+from tunelake.workspace import materialize, tidy
 
+_FIRSTS_PER_TASK = 64
 
+
+@tidy
 def lookalike_accounts(
     listens: DataFrame, threshold: float = 0.5, least_songs: int = 10
 ) -> DataFrame:
@@ -24,6 +27,7 @@ def lookalike_accounts(
     return pairs.toDF("user_a", "user_b", "shared_songs", "jaccard")
 
 
+@tidy
 def session_companions(listens: DataFrame, top: int = 10) -> DataFrame:
     """For each song, those it shares the most sessions with, and the cosine of the two."""
     heard = materialize(listens.select("sessionId", *SONG).dropna().distinct())
@@ -46,6 +50,7 @@ def session_companions(listens: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+@tidy
 def artist_sets(
     listens: DataFrame, largest: int = 4, least_sessions: int = 5, one_in: int = 1_000
 ) -> DataFrame:
@@ -59,23 +64,36 @@ def artist_sets(
     least = max(least_sessions, ceil(sessions / one_in))
 
     # At most `one_in` times the mean session's artists can be frequent, which bounds a basket.
-    frequent = heard.groupBy("artist").count().where(F.col("count") >= least)
-    baskets = materialize(
-        lookup_join(heard, frequent, ["artist"], "semi")
-        .groupBy("sessionId")
-        .agg(F.array(F.collect_list("artist")).alias("sequence"))
-        .where("size(sequence[0]) > 1")
-    )
-    # PrefixSpan, as FPGrowth has no limit on set size; it rounds its support up to whole baskets.
-    miner = PrefixSpan(
-        minSupport=(least - 0.5) / max(baskets.count(), least),
-        maxPatternLength=largest,
-        maxLocalProjDBSize=1_000_000,
+    holding, levels = heard.withColumn("others", F.array().cast("array<string>")), []
+    for size in range(1, largest + 1):
+        counts = holding.groupBy("others", "artist").agg(F.count("*").alias("baskets"))
+        levels.append(materialize(counts.where(F.col("baskets") >= least)))
+        if size < largest:
+            holding = _grown(lookup_join(holding, levels[-1], ["others", "artist"], "semi"))
+    return (
+        reduce(DataFrame.union, levels)
+        .where("size(others) > 0")
+        .select(
+            F.array_append("others", F.col("artist")).alias("artists"),
+            (F.size("others") + 1).alias("set_size"),
+            "baskets",
+            (F.col("baskets") / max(sessions, 1)).alias("support"),
+        )
     )
-    found = miner.findFrequentSequentialPatterns(spread(baskets, "sessionId")).select(
-        F.sort_array(F.col("sequence")[0]).alias("artists"),
-        F.size(F.col("sequence")[0]).alias("set_size"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / max(sessions, 1)).alias("support"),
+
+
+def _grown(holding: DataFrame) -> DataFrame:
+    """Unite each two of a session's frequent sets that differ only in their last `artist`.
+
+    A long session's list of last artists is dealt to several tasks before it multiplies.
+    """
+    lists = holding.groupBy("sessionId", "others").agg(
+        F.sort_array(F.collect_list("artist")).alias("lasts")
     )
-    return found.where((F.col("set_size") > 1) & (F.col("baskets") >= least))
+    lists = materialize(lists.where("size(lasts) > 1"))
+    starts = F.explode(F.sequence(F.lit(1), F.size("lasts"), F.lit(_FIRSTS_PER_TASK)))
+    own = F.posexplode(F.slice("lasts", "start", _FIRSTS_PER_TASK)).alias("index", "first")
+    later = F.slice("lasts", F.col("start") + F.col("index") + 1, F.size("lasts"))
+    dealt = spread(lists.withColumn("start", starts), "sessionId", "others", "start")
+    others = F.array_append("others", F.col("first")).alias("others")
+    return dealt.select("*", own).select("sessionId", others, F.explode(later).alias("artist"))

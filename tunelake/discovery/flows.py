@@ -1,6 +1,5 @@
-"""Graphs of what follows what in a session: central songs, and scenes of artists."""
+"""Graphs of sessions: the songs that listening flows to, and scenes of artists."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,9 +9,9 @@ from tunelake.kinds import SONG
 from tunelake.operators.communities import modularity_communities
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import rank_all
-from tunelake.operators.sequences import time_slice, with_next
+from tunelake.operators.sequences import with_next
 from tunelake.operators.walks import page_rank
-from tunelake.workspace import materialize
+from tunelake.workspace import materialize, tidy
 
 
 @dataclass(frozen=True)
@@ -23,10 +22,10 @@ class ListeningGraph:
     edges: DataFrame
 
     @classmethod
-    def of(cls, listens: DataFrame, names: Sequence[str] = SONG) -> "ListeningGraph":
-        """The graph of songs, or with `names` of just `artist`, of artists."""
-        entries = listens.select("sessionId", "ts", *names).dropna()
-        nodes = rank_all(entries.select(*names).distinct(), [], names)
+    def of(cls, listens: DataFrame) -> "ListeningGraph":
+        """The graph of all songs that were heard at a known time in a known session."""
+        entries = listens.select("sessionId", "ts", *SONG).dropna()
+        nodes = rank_all(entries.select(*SONG).distinct(), [], SONG)
         return cls.over(listens, materialize(nodes.withColumnRenamed("position", "node")))
 
     @classmethod
@@ -35,7 +34,7 @@ class ListeningGraph:
         names = nodes.drop("node").columns
         entries = listens.select("sessionId", "ts", *names).dropna()
         numbered = lookup_join(entries, nodes, names).select("sessionId", "ts", "node")
-        steps = with_next(numbered, ["sessionId"], ["ts", "node"], time_slice(), keys_from=entries)
+        steps = with_next(numbered, ["sessionId"], ["ts", "node"], keys_from=entries)
         edges = (
             steps.where("node != next.node")
             .groupBy(F.col("node").alias("source"), F.col("next.node").alias("target"))
@@ -50,6 +49,7 @@ class ListeningGraph:
         return both.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
+@tidy
 def flow_ranks(listens: DataFrame) -> DataFrame:
     """Each song's PageRank `score` along song-to-song steps, and the steps into it."""
     graph = ListeningGraph.of(listens)
@@ -62,16 +62,26 @@ def flow_ranks(listens: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def artist_scenes(listens: DataFrame) -> DataFrame:
-    """Group artists that sessions move between; a `scene` is named after its best linked artist.
+    """Group artists who share sessions; a `scene` is named after the one with the most `links`.
 
-    An artist who never shares a session is a scene of their own.
+    The graph links each artist to each of their sessions, so it is no larger than the listens, and
+    order and clocks don't matter. An artist who never shares a session is a scene of their own.
     """
-    graph = ListeningGraph.of(listens, ["artist"])
-    edges = materialize(graph.undirected())
-    links = edges.groupBy("source").agg(F.sum("weight")).toDF("node", "links")
+    heard = materialize(listens.select("sessionId", "artist").dropna().distinct())
+    named = rank_all(heard.select("artist").distinct(), [], ["artist"])
+    nodes = materialize(named.withColumnRenamed("position", "node"))
+    mixed = heard.groupBy("sessionId").count().where("count > 1")
+    # Artists have the positive numbers and sessions the negative ones.
+    session = F.xxhash64("sessionId").bitwiseOR(-(2**63))
+    shared = lookup_join(heard, mixed, ["sessionId"], "semi")
+    both_ways = F.stack(F.lit(2), "node", session, session, "node").alias("node", "other")
+    numbered = lookup_join(shared, nodes, ["artist"], keys_from=heard)
+    edges = materialize(numbered.select(both_ways, F.lit(1).alias("weight")))
+    links = edges.where("node > 0").groupBy("node").agg(F.count("*").alias("links"))
     artists = materialize(
-        graph.nodes.join(modularity_communities(edges), "node", "left")
+        nodes.join(modularity_communities(edges), "node", "left")
         .join(links, "node", "left")
         .select("artist", F.coalesce("community", "node").alias("community"), "links")
         .fillna({"links": 0})

@@ -18,6 +18,8 @@ from tunelake.workspace import materialize
 
 # Sketches of 2^14 entries have a standard error of 0.8%.
 SKETCH_BITS = 14
+# How many tasks summarize one day's sessions, and so how many summaries one task has to merge.
+_SKETCHES_PER_DAY = 512
 
 
 class ListenerSketches:
@@ -30,8 +32,13 @@ class ListenerSketches:
     def store(self, listens: DataFrame) -> None:
         """Summarize all listens of some event days, in place of those days."""
         known = listens.where(present("userId", "ts"))
-        daily = known.groupBy(event_day(), "state").agg(
-            F.count("*").alias("listens"), F.hll_sketch_agg("userId", SKETCH_BITS).alias("sketch")
+        sketch = F.hll_sketch_agg("userId", SKETCH_BITS)
+        daily = (
+            known.select("*", event_day(), lane())
+            .groupBy("date_id", "state", "lane")
+            .agg(F.count("*").alias("listens"), sketch.alias("part"))
+            .groupBy("date_id", "state")
+            .agg(F.sum("listens").alias("listens"), F.hll_union_agg("part").alias("sketch"))
         )
         self.table.replace(daily)
 
@@ -62,6 +69,7 @@ def session_length_quantiles(
         events.where(present("sessionId", "ts"))
         .groupBy("sessionId")
         .agg(event_day(F.min("ts")), (F.max("ts") - F.min("ts")).alias("length"))
+        .repartition("date_id", F.pmod(F.hash("sessionId"), F.lit(_SKETCHES_PER_DAY)))
     )
     lengths = F.percentile_approx("length", [percent / 100 for percent in percents], 2_000)
     daily = sessions.groupBy("date_id").agg(F.count("*").alias("sessions"), lengths.alias("found"))

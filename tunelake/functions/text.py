@@ -5,12 +5,33 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.values import column
 
+_STAMP = r"\A(-?[0-9]{1,19})\t"
+
 
 def is_blank(line: Column | str) -> Column:
     """True for text that is empty or only spaces and tabs."""
     return column(line).rlike(r"\A[ \t]*+\z")
 
 
+def stamp_of(line: Column | str) -> Column:
+    """The number that, with a tab, precedes a line; null if there is none."""
+    return F.regexp_extract(line, _STAMP, 1).try_cast("long")
+
+
+def without_stamp(line: Column | str) -> Column:
+    """The line after its stamp."""
+    return F.regexp_replace(line, _STAMP, "")
+
+
+def safe_as_first_line(line: Column | str) -> Column:
+    """A line to write to a text file, after a blank one if it starts with a byte-order mark.
+
+    Spark's reader would take that mark off the first line of a file.
+    """
+    line = column(line)
+    return F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+
+
 def normalized_name(name: Column | str) -> Column:
     """A name in Unicode NFC and lower case, with single spaces between words and none around."""
     text = column(name)

@@ -7,9 +7,6 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Partitions of a table that is keyed by id instead of by day. Each may hold any number of files.
-BUCKETS = 16
-
 
 def column(value: Column | str) -> Column:
     """A column, given as itself or by name."""
@@ -60,8 +57,3 @@ def set_fingerprint(*names: str) -> Column:
     """An aggregate over distinct rows: 128 bits that are equal for equal sets, in any order."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), *names)).alias(f"half{seed}") for seed in (0, 1))
     return F.struct(*halves)
-
-
-def hash_bucket(key: str) -> Column:
-    """The partition of a keyed table that holds a key, as `bucket`."""
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias("bucket")

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from tunelake.discovery.flows import ListeningGraph
 from tunelake.kinds import SONG
-from tunelake.workspace import materialize
+from tunelake.workspace import materialize, tidy
 
 # How much more a pair that was played together weighs than one that wasn't, and the ridge penalty.
 _CONFIDENCE = 20.0
 _PENALTY = 0.5
 
 
+@tidy
 def song_vectors(listens: DataFrame, dimensions: int = 16, sweeps: int = 6) -> DataFrame:
     """A unit `vector` per song, close for songs that are played next to the same songs.
 

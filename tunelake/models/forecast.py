@@ -7,12 +7,13 @@ week, cleaned of rushes and outages, times the state's share of the site at that
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.time import HOUR_MS, epoch_ms, event_hour
 from tunelake.functions.values import present, ratio
-from tunelake.workspace import materialize
+from tunelake.operators.joins import lookup_join
+from tunelake.workspace import materialize, tidy
 
 WEEK_HOURS = 7 * 24
 
@@ -23,23 +24,33 @@ _INCIDENT_MARGIN = 20
 _PRIOR_LISTENS = 2_000
 # The hours on each side that lend their counts to an hour of the day.
 _SMOOTHING_HOURS = 3
+# The days on each side that say what is usual for an hour of the day.
+_USUAL_DAYS = 14
+# Days up to the size of a quiet one hold this share of all listens, more than wrong clocks could.
+_QUIET_SHARE = 0.1
 
 
-def hourly_forecast(listens: DataFrame, cutoff: date, history_weeks: int = 8) -> DataFrame:
-    """The `forecast` and `actual` listens of every known state in the week from `cutoff`."""
+@tidy
+def hourly_forecast(listens: DataFrame, cutoff: date, memory_weeks: float = 8) -> DataFrame:
+    """The `forecast` and `actual` listens of every known state in the week from `cutoff`.
+
+    All earlier listens are learned from. An hour weighs less the older it is than the latest day
+    with traffic: a quarter at `memory_weeks`, a ninth at twice that, and never nothing.
+    """
     start = epoch_ms(cutoff)
     hour = F.floor((F.col("ts") - start) / HOUR_MS).alias("hour")
     timed = listens.where(present("state") & (F.col("ts") < start + WEEK_HOURS * HOUR_MS))
     counts = materialize(timed.groupBy("state", hour).count())
-    history = counts.where(F.col("hour").between(-history_weeks * WEEK_HOURS, -1))
+    history = counts.where("hour < 0")
+    site = materialize(_site_hours(history, memory_weeks))
 
-    site = np.zeros(history_weeks * WEEK_HOURS)
-    for past_hour, count in history.groupBy("hour").agg(F.sum("count")).collect():
-        site[past_hour] = count
-    ordinary = _ordinary_hours(site)
-    shares = _state_shares(history, site, ordinary)
+    seen, exposure = np.zeros((2, WEEK_HOURS))
+    sums = F.sum(F.col("weight") * F.col("site")), F.sum(F.when(F.col("in_use"), F.col("weight")))
+    for of_week, *totals in site.groupBy(F.pmod("hour", F.lit(WEEK_HOURS))).agg(*sums).collect():
+        seen[of_week], exposure[of_week] = (total or 0 for total in totals)
+    shares = _state_shares(lookup_join(history, site, ["hour"]), seen)
 
-    week = F.posexplode(F.lit(_site_week(site, ordinary).tolist())).alias("hour", "site")
+    week = F.posexplode(F.lit(_site_week(seen, exposure).tolist())).alias("hour", "site")
     grid = counts.where("hour < 0").select("state").distinct().select("state", week)
     return (
         grid.withColumn("hour_of_day", F.col("hour") % 24)
@@ -54,31 +65,48 @@ def hourly_forecast(listens: DataFrame, cutoff: date, history_weeks: int = 8) ->
     )
 
 
-def _ordinary_hours(site: np.ndarray) -> np.ndarray:
-    """Which hours to learn from: those since traffic began, but for one-off rushes and outages."""
-    days = site.reshape(-1, 24)
-    totals = days.sum(axis=1)
-    if not totals.any():
-        return np.zeros(len(site), bool)
-    began = np.maximum.accumulate(totals * _INCIDENT_FACTOR >= np.median(totals[totals > 0]))
+def _site_hours(history: DataFrame, memory_weeks: float) -> DataFrame:
+    """Each `hour` but for one-off rushes and outages, with the `site`'s listens and a `weight`.
+
+    A day is `in_use` unless it has only the few listens that wrong clocks leave. Those listens
+    count too, but such a day's empty hours are no evidence of quiet.
+    """
+    hour, day = F.col("hour"), F.floor(F.col("hour") / 24).alias("day")
+    days = materialize(history.groupBy(day).agg(F.sum("count").alias("total")))
+    (quiet,) = days.agg(F.percentile("total", _QUIET_SHARE, F.col("total"))).first()
+    days = days.where(F.col("total") * _INCIDENT_FACTOR >= F.lit(quiet))
+    (latest,) = days.agg(F.max("day")).first()
+    in_use = days.select(
+        F.explode(F.sequence(F.col("day") * 24, F.col("day") * 24 + 23)).alias("hour"),
+        F.lit(True).alias("in_use"),
+    )
+    site = history.groupBy("hour").agg(F.sum("count").alias("site"))
+    site = site.join(in_use, "hour", "full").fillna({"site": 0, "in_use": False})
 
-    def is_near(other: np.ndarray) -> np.ndarray:
-        off_by = (site + _INCIDENT_MARGIN) / (other + _INCIDENT_MARGIN)
+    def is_near(other: Column) -> Column:
+        off_by = (F.col("site") + _INCIDENT_MARGIN) / (other + _INCIDENT_MARGIN)
         return (off_by < _INCIDENT_FACTOR) & (off_by > 1 / _INCIDENT_FACTOR)
 
-    usual = np.tile(np.median(days[began], axis=0), len(days))
-    adjacent_weeks = np.maximum(np.roll(site, WEEK_HOURS), np.roll(site, -WEEK_HOURS))
-    comes_weekly = (site > usual) & is_near(adjacent_weeks) & (adjacent_weeks > 2 * usual)
-    return np.repeat(began, 24) & (is_near(usual) | comes_weekly)
-
-
-def _site_week(site: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    daily, weekly = (
+        Window.partitionBy("in_use", F.pmod(hour, F.lit(period))).orderBy(hour)
+        for period in (24, WEEK_HOURS)
+    )
+    nearby = F.sort_array(F.collect_list("site").over(daily.rowsBetween(-_USUAL_DAYS, _USUAL_DAYS)))
+    usual = nearby[(F.size(nearby) / 2).cast("int")]
+    adjacent = F.greatest(F.lag("site", 1, 0).over(weekly), F.lead("site", 1, 0).over(weekly))
+    comes_weekly = (F.col("site") > usual) & is_near(adjacent) & (adjacent > 2 * usual)
+    age = F.greatest(F.lit(latest) - day, F.lit(0)) / (7 * memory_weeks)
+    # Multiples of a power of two add up alike in any order, which keeps reruns identical.
+    weight = F.ceil(2**20 / (1 + age) ** 2) / 2**20
+    ordinary = ~F.col("in_use") | is_near(usual) | comes_weekly
+    return site.withColumns({"weight": weight, "ordinary": ordinary}).where("ordinary")
+
+
+def _site_week(seen: np.ndarray, exposure: np.ndarray) -> np.ndarray:
     """The mean day, scaled by how each stretch of the week, and then each hour, compares."""
-    kept = site * ordinary
-    day = kept.reshape(-1, 24).sum(axis=0) / np.maximum(ordinary.reshape(-1, 24).sum(axis=0), 1)
-    plain_week = np.tile(day, 7)
-    seen = kept.reshape(-1, WEEK_HOURS).sum(axis=0)
-    expected = plain_week * ordinary.reshape(-1, WEEK_HOURS).sum(axis=0)
+    listens, hours = (week.reshape(7, 24).sum(axis=0) for week in (seen, exposure))
+    plain_week = np.tile(listens / np.where(hours > 0, hours, 1), 7)
+    expected = plain_week * exposure
 
     def around(values: np.ndarray) -> np.ndarray:
         reach = 3 * _SMOOTHING_HOURS
@@ -89,14 +117,12 @@ def _site_week(site: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     return plain_week * stretch * (seen + _PRIOR_LISTENS) / (expected * stretch + _PRIOR_LISTENS)
 
 
-def _state_shares(history: DataFrame, site: np.ndarray, ordinary: np.ndarray) -> DataFrame:
+def _state_shares(history: DataFrame, seen: np.ndarray) -> DataFrame:
     """Each state's share of the site per hour of day, pulled towards its overall share."""
-    site_day = F.lit((site * ordinary).reshape(-1, 24).sum(axis=0).tolist())
-    incidents = (np.flatnonzero(~ordinary & (site > 0)) - len(site)).tolist()
+    site_day = F.lit(seen.reshape(7, 24).sum(axis=0).tolist())
     own = (
-        history.where(~F.col("hour").isin(incidents))
-        .groupBy("state", F.pmod("hour", F.lit(24)).alias("seen_at"))
-        .agg(F.sum("count").alias("count"))
+        history.groupBy("state", F.pmod("hour", F.lit(24)).alias("seen_at"))
+        .agg(F.sum(F.col("weight") * F.col("count")).alias("count"))
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
     )
     apart = F.abs(F.pmod(F.col("seen_at") - F.col("hour_of_day") + 12, F.lit(24)) - 12)
@@ -105,6 +131,6 @@ def _state_shares(history: DataFrame, site: np.ndarray, ordinary: np.ndarray) ->
         F.get(site_day, F.pmod(F.col("hour_of_day") + by, F.lit(24)))
         for by in range(-_SMOOTHING_HOURS, _SMOOTHING_HOURS + 1)
     )
-    overall = ratio(F.sum("count"), F.lit(float((site * ordinary).sum())))
+    overall = ratio(F.sum("count"), F.lit(float(seen.sum())))
     tilt = (nearby + _PRIOR_LISTENS) / (overall * site_nearby + _PRIOR_LISTENS)
     return own.groupBy("state", "hour_of_day").agg((overall * tilt).alias("share"))

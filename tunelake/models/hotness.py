@@ -10,12 +10,13 @@ from tunelake.models.linear import linear_response
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.layers import SONG_NAME, named_like_catalog
 from tunelake.operators.scaling import standardized
-from tunelake.workspace import concurrently, materialize
+from tunelake.workspace import concurrently, materialize, tidy
 
 _ATTRIBUTES = ("loudness", "key_confidence", "track_length")
 _ZERO_IF_UNKNOWN = ("year", "tempo")
 
 
+@tidy
 def hotness_estimates(songs: DataFrame, listens: DataFrame, folds: int = 5) -> DataFrame:
     """A learned popularity for every song_id, from its listeners, age and sound.
 

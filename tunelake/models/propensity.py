@@ -1,8 +1,9 @@
 """Who will stay away, and who will start paying, in the week after a cutoff.
 
 Both models learn from earlier weeks whose outcome was known by the cutoff: users are described as
-they stood one and two weeks before it, and labeled by what they did next. Later rows are used
-only to report the true outcome beside each score.
+they stood at the start of each, from all their views until then, and labeled by what they did next.
+`training_weeks` bounds how many such weeks are labeled. Rows from the cutoff on are used only to
+report the true outcome beside each score.
 """
 
 from datetime import date
@@ -13,43 +14,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.time import DAY_MS, WEEK_MS, epoch_ms, floor_to
-from tunelake.functions.values import clamp, present
+from tunelake.functions.values import present
 from tunelake.models.linear import linear_response
 from tunelake.workspace import materialize
 
 RECENT_MS = 2 * WEEK_MS
-HISTORY_MS = 3 * WEEK_MS
-TRAINING_WEEKS = 2
+TRAINING_WEEKS = 8
 
 TELLING_PAGES = ("Thumbs Up", "Thumbs Down", "Add to Playlist", "Upgrade", "Settings", "Error")
+# The age at which a session counts a quarter.
+_MEMORY_MS = 4 * WEEK_MS
 # Page shares are taken as if every user had this many more views, to steady light users' shares.
 _PRIOR_VIEWS = 30
 # The weight of the ridge penalty in users, so that it fades as the training set grows.
 _PRIOR_USERS = 40
 
 
-def churn_scores(page_views: DataFrame, cutoff: date) -> DataFrame:
+def churn_scores(
+    page_views: DataFrame, cutoff: date, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """For each recently active user, the chance of a week without a visit, and whether it came."""
-    users = _described(page_views, cutoff)
+    users = _described(page_views, cutoff, training_weeks)
     labeled = _with_outcome(users, page_views, cutoff, "returned")
     labeled = labeled.withColumn("churned", ~F.col("returned"))
     return _scored(labeled, "churned", fallback=1 / (1 + F.col("recent_days")))
 
 
-def upgrade_scores(page_views: DataFrame, changes: DataFrame, cutoff: date) -> DataFrame:
+def upgrade_scores(
+    page_views: DataFrame, changes: DataFrame, cutoff: date, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """For each recently active free user, the chance of an upgrade, and whether it came."""
-    free = _described(page_views, cutoff).where("free")
+    free = _described(page_views, cutoff, training_weeks).where("free")
     labeled = _with_outcome(free, changes.where(F.col("level") == "paid"), cutoff, "upgraded")
     return _scored(labeled, "upgraded", fallback=F.col("recent_days") / (F.col("recent_days") + 50))
 
 
-def _described(page_views: DataFrame, cutoff: date) -> DataFrame:
+def _described(page_views: DataFrame, cutoff: date, training_weeks: int) -> DataFrame:
     """Each user as they stood `weeks_back` from the cutoff, if they had been active recently."""
     end = epoch_ms(cutoff)
-    start = end - HISTORY_MS - TRAINING_WEEKS * WEEK_MS
     pages = {f"page_{number}": page for number, page in enumerate(TELLING_PAGES)}
     sessions = (
-        page_views.where(present("userId") & F.col("ts").between(start, end - 1))
+        page_views.where(present("userId") & (F.col("ts") < end))
         .groupBy("userId", floor_to("ts", DAY_MS).alias("day"), "sessionId")
         .agg(
             F.count("*").alias("views"),
@@ -68,20 +73,23 @@ def _described(page_views: DataFrame, cutoff: date) -> DataFrame:
     # At most one entry per day of the recent span, however busy the account.
     recent_days = F.size(F.collect_set(F.when(recent, F.col("day"))))
     free = F.max("last_free_ts").eqNullSafe(F.max("last_ts"))
-    account_age = F.coalesce(now - F.min("registration"), F.lit(HISTORY_MS))
+    # Old sessions fade, and so does the time over which an old account could have had them.
+    faded_sessions = F.sum(1 / (1 + (now - F.col("day")) / _MEMORY_MS) ** 2)
+    age = F.greatest(F.coalesce(now - F.min("registration"), F.lit(_MEMORY_MS)), F.lit(0))
+    faded_days = age / (1 + age / _MEMORY_MS) / DAY_MS
     features = F.array(
         F.log1p(recent_views),
         F.log1p(recent_days),
         F.log1p(F.count_if(recent)),
-        F.log1p(F.count("*")) - F.log(2 + clamp(account_age, 0, HISTORY_MS) / DAY_MS),
+        F.log1p(faded_sessions) - F.log(2 + faded_days),
         (now - F.max("last_ts")) / DAY_MS,
         free.cast("double"),
         F.sign(F.sum("cancels")),
         *(F.sum(name) / (views + _PRIOR_VIEWS) for name in pages),
     )
     return (
-        sessions.withColumn("weeks_back", F.explode(F.lit(list(range(TRAINING_WEEKS + 1)))))
-        .where(F.col("day").between(now - HISTORY_MS, now - 1))
+        sessions.withColumn("weeks_back", F.explode(F.lit(list(range(training_weeks + 1)))))
+        .where(F.col("day") < now)
         .groupBy("userId", "weeks_back")
         .agg(
             recent_views.alias("recent_views"),
@@ -97,7 +105,7 @@ def _with_outcome(users: DataFrame, events: DataFrame, cutoff: date, name: str)
     """Add whether each user has one of `events` in the week after they were described."""
     weeks_back = -F.floor((F.col("ts") - epoch_ms(cutoff)) / WEEK_MS)
     weeks = events.select("userId", weeks_back.alias("weeks_back"), F.lit(True).alias(name))
-    weeks = weeks.where(F.col("weeks_back").between(0, TRAINING_WEEKS)).distinct()
+    weeks = weeks.where("weeks_back >= 0").distinct()
     return users.join(weeks, ["userId", "weeks_back"], "left").fillna({name: False})
 
 

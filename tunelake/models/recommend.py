@@ -9,18 +9,21 @@ from tunelake.kinds import SONG
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import rank_all, top_per_group
 from tunelake.operators.skew import spread
-from tunelake.workspace import materialize
+from tunelake.workspace import materialize, tidy
 
 _RANKS_PER_CHUNK = 10_000
 
 
-def recommendations(listens: DataFrame, count: int = 10, confidence: float = 0.01) -> DataFrame:
+@tidy
+def recommendations(listens: DataFrame, count: int = 10, breadth: int = 100) -> DataFrame:
     """For each user, `count` songs they haven't heard, or all such songs if there are fewer.
 
-    The model is the rules "who plays this plays that next to it" that hold with `confidence` or
-    more. A song's `score` is the chance that they lead to it from a random song of the user's,
-    and ties go to the song with more listeners. The top of that order is found exactly, without
-    scoring any user against every song.
+    The model is every rule "who plays this plays that next to it", with its chance. A song's
+    `score` is the exact chance that the rules lead to it from a random song of the user's, and ties
+    go to the song with more listeners.
+
+    No user is scored against every song. Each heard song proposes up to about twice `breadth`
+    neighbors, the chart fills up, and the likeliest proposals are then scored by all the rules.
     """
     listens = listens.where(present("userId", "ts", *SONG))
     heard = materialize(listens.select("userId", *SONG).distinct())
@@ -29,27 +32,49 @@ def recommendations(listens: DataFrame, count: int = 10, confidence: float = 0.0
     chart = rank_all(audiences, [], [F.desc("count"), *SONG])
     chart = materialize(chart.select(*SONG, F.col("position").alias("node")))
     known = materialize(lookup_join(heard, chart, SONG).select("userId", "node"))
+    rules = materialize(_rules(ListeningGraph.over(listens, chart), breadth))
 
-    edges = materialize(ListeningGraph.over(listens, chart).undirected())
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    rules = lookup_join(edges, totals, ["source"]).select(
-        F.col("source").alias("node"), "target", (F.col("weight") / F.col("total")).alias("chance")
-    )
-    steps = materialize(rules.where(F.col("chance") >= confidence))
-    reached = lookup_join(known, steps, ["node"])
-
-    unheard = (
-        reached.select("userId", F.col("target").alias("node"), "chance")
-        .unionByName(_chart_offers(users, chart, count))
-        .unionByName(known.withColumn("heard", F.lit(True)), allowMissingColumns=True)
-        .groupBy("userId", "node")
-        .agg(F.round(F.sum("chance"), 9).alias("chance"), F.count("heard").alias("heard"))
-        .where("heard = 0")
-    )
-    best = materialize(top_per_group(unheard, ["userId"], [F.desc("chance"), "node"], count))
-    named = lookup_join(best, chart, ["node"]).join(users, "userId")
+    def leading(chances: DataFrame, top: int) -> DataFrame:
+        totals = chances.groupBy("userId", "target").agg(
+            F.round(F.sum("chance"), 9).alias("chance")
+        )
+        order = [F.desc("chance"), "target"]
+        return materialize(top_per_group(totals.where("chance >= 0"), ["userId"], order, top))
+
+    ruled_out = known.select("userId", "node", F.lit(float("-inf")))
+    offers = _proposals(known, rules).union(_chart_offers(users, chart, count)).union(ruled_out)
+    shortlist = leading(offers, 3 * count).select("userId", "target")
+    routes = lookup_join(known, shortlist, ["userId"])
+    chances = lookup_join(routes, rules, ["node", "target"]).select("userId", "target", "chance")
+    best = leading(chances.union(shortlist.withColumn("chance", F.lit(0.0))), count)
+
+    named = lookup_join(best, chart.withColumnRenamed("node", "target"), ["target"])
     score = F.col("chance") / F.col("songs")
-    return named.select("userId", "position", *SONG, score.alias("score"))
+    return named.join(users, "userId").select("userId", "position", *SONG, score.alias("score"))
+
+
+def _rules(graph: ListeningGraph, breadth: int) -> DataFrame:
+    """The `chance` of each step from a `node` to a `target`.
+
+    A song's strong rules are in hand -1. Its others are dealt into `hands` of about `breadth`.
+    """
+    edges = materialize(graph.undirected().withColumnRenamed("source", "node"))
+    totals = edges.groupBy("node").agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / breadth).alias("hands")
+    )
+    chance = F.col("weight") / F.col("total")
+    dealt = F.pmod(F.xxhash64("node", "target"), "hands")
+    hand = F.when(chance >= 1 / breadth, -1).otherwise(dealt)
+    totaled = lookup_join(edges, totals, ["node"])
+    return totaled.select("node", "target", chance.alias("chance"), "hands", hand.alias("hand"))
+
+
+def _proposals(known: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each heard song's strong rules and one hand of its others, which differs by user."""
+    dealt = lookup_join(known, rules.select("node", "hands").distinct(), ["node"])
+    hands = F.array(F.lit(-1), F.pmod(F.xxhash64("userId", "node"), "hands"))
+    drawn = dealt.select("userId", "node", F.explode(hands).alias("hand"))
+    return lookup_join(drawn, rules, ["node", "hand"]).select("userId", "target", "chance")
 
 
 def _chart_offers(users: DataFrame, chart: DataFrame, count: int) -> DataFrame:
@@ -58,4 +83,4 @@ def _chart_offers(users: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     firsts = F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_CHUNK)))
     chunks = spread(users.withColumn("first", firsts), "userId", "first")
     ranks = F.sequence("first", F.least(F.col("first") + (_RANKS_PER_CHUNK - 1), depth))
-    return chunks.select("userId", F.explode(ranks).alias("node"), F.lit(0.0).alias("chance"))
+    return chunks.select("userId", F.explode(ranks).alias("target"), F.lit(0.0).alias("chance"))

@@ -5,6 +5,8 @@ one node and the moves start over. Unlike plain label propagation, this doesn't
 the whole graph into its own community.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +14,24 @@ from tunelake.operators.joins import lookup_join
 from tunelake.workspace import Scratch, materialize, scratch
 
 
-def modularity_communities(edges: DataFrame, levels: int = 5, sweeps: int = 5) -> DataFrame:
-    """Each `node`'s `community`, for edges of two nodes and a weight, listed from both ends."""
+def modularity_communities(edges: DataFrame, tolerance: float = 0.003) -> DataFrame:
+    """Each `node`'s `community`, for edges of two nodes and a weight, listed from both ends.
+
+    The search ends when neither moves nor merges of communities add `tolerance` to modularity.
+    """
     edges = edges.toDF("node", "other", "weight")
     with scratch(edges.sparkSession) as work:
         finest = _Graph(edges, work)
-        labels = finest.improve(finest.singletons(), sweeps)
-        for _ in range(levels - 1):
+        labels, gain = finest.improve(finest.singletons(), tolerance)
+        while gain >= tolerance:
             coarse = _Graph(work.keep(_between_communities(edges, labels)), work)
-            apart = coarse.singletons()
-            if (merged := coarse.improve(apart, sweeps)) is apart:
-                break
+            merged, gain = coarse.improve(coarse.singletons(), tolerance)
             merges = merged.select("node", "community").toDF("community", "merged")
             relabeled = lookup_join(labels, merges, ["community"])
             labels = work.keep(relabeled.withColumn("community", F.col("merged")).drop("merged"))
         # A node that an early merge carried into the wrong community can still leave it.
-        return materialize(finest.improve(labels, sweeps).select("node", "community"))
+        labels, _ = finest.improve(labels, tolerance)
+        return materialize(labels.select("node", "community"))
 
 
 def _between_communities(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -55,16 +59,25 @@ class _Graph:
     def singletons(self) -> DataFrame:
         return self._links.where("node = other").selectExpr("node", "degree", "node AS community")
 
-    def improve(self, labels: DataFrame, sweeps: int) -> DataFrame:
-        """Move nodes until none wants to. If none ever does, the same `labels` come back."""
-        for _ in range(sweeps):
-            moved, seen = self._work.measure(self._moved(labels), moves=F.count_if("moved"))
-            if not seen["moves"]:
-                break
-            labels = moved.drop("moved")
-        return labels
+    def improve(self, labels: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+        """The best labels that moving nodes leads to, and how much modularity they add.
+
+        It stops when no node wants to move, or when a turn for every node has gained too little.
+        """
+        best, scores = labels, []
+        for sweep in count():
+            moved, seen = self._work.measure(
+                self._moved(labels, sweep), score=F.sum("share"), restless=F.count_if("restless")
+            )
+            scores.append(seen["score"] or 0.0)
+            if scores[-1] == max(scores):
+                best = labels
+            if not seen["restless"] or (sweep >= 2 and max(scores) - max(scores[:-2]) < tolerance):
+                return best, max(scores) - scores[0]
+            labels = moved.select("node", "degree", "community")
 
-    def _moved(self, labels: DataFrame) -> DataFrame:
+    def _moved(self, labels: DataFrame, sweep: int) -> DataFrame:
+        """The next labels, with each node's `share` of the present ones' modularity."""
         volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
         others = labels.select(F.col("node").alias("other"), "community")
         options = (
@@ -75,10 +88,14 @@ class _Graph:
         degree, volume, own = F.col("degree"), F.col("volume"), F.col("own") == 1
         gain = F.col("pull") - degree * (volume - F.col("own") * degree) / self._total
         merit = F.struct(gain, "own", "community")
-        # All move at once, so two lone nodes would swap for ever; only the smaller one may move.
+        # Two lone nodes that move at once would only swap, so just the smaller one may.
         alone = F.bool_or(own & (volume == degree))
         larger = (volume > degree) | ((volume == degree) & (F.col("community") > F.col("node")))
         best = F.when(alone, F.max(F.when(own | larger, merit))).otherwise(F.max(merit))
+        # Two sweeps share a hashed split, and each moves one half, so nodes cannot oscillate.
+        has_turn = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
+        community = F.when(has_turn, best["community"]).otherwise(F.max_by("community", "own"))
+        share = F.sum(F.when(own, F.col("pull") - degree * volume / self._total)) / self._total
         return options.groupBy("node", "degree").agg(
-            best["community"].alias("community"), (best["own"] == 0).alias("moved")
+            community.alias("community"), share.alias("share"), (best["own"] == 0).alias("restless")
         )

@@ -1,9 +1,12 @@
 """Exact top partners by shared groups, without expanding large groups into item pairs.
 
-Small groups are counted pair by pair, at a bounded cost per row. For the large ones, items that
-are in exactly the same large groups form a class and are interchangeable, so classes are compared
-instead. Partners share at least two groups, so a class's largest group needn't propose any; it is
-only looked up for the partners that other groups propose.
+Small groups are counted pair by pair, at a bounded cost per row. Large ones are taken in tiers of
+about equal size. Within a tier, items that are in exactly the same groups of that size and above
+are interchangeable, so such classes are paired instead. A giant group is thus divided only by the
+other giants, however many smaller groups cut through it.
+
+A partner that shares no group of a tier with an item is among the item's best only if it was so by
+the larger groups alone. So each tier hands down just a short list, and answers lookups.
 """
 
 from pyspark.sql import DataFrame
@@ -13,11 +16,12 @@ from tunelake.functions.values import set_fingerprint
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import top_per_group
 from tunelake.operators.skew import spread
-from tunelake.workspace import materialize
+from tunelake.workspace import materialize, tidy
 
 LARGE_GROUP = 200
 
 
+@tidy
 def top_partners(members: DataFrame, top: int, large_group: int = LARGE_GROUP) -> DataFrame:
     """For distinct rows of `group` and `item`: each item's `top` partners by `shared` groups.
 
@@ -26,10 +30,11 @@ def top_partners(members: DataFrame, top: int, large_group: int = LARGE_GROUP) -
     sizes = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(lookup_join(members, sizes, ["group"]))
     pairs = _pair_counts(members.where(F.col("size") <= large_group))
-    large = members.where(F.col("size") > large_group)
-    if not large.isEmpty():
-        pairs = _LargeGroups(large).added_to(pairs, top)
-    return top_per_group(pairs.where("shared >= 2"), ["item"], [F.desc("shared"), "other"], top)
+    # The lists are one longer than wanted, since an item may meet itself.
+    if large := _Tier.above(large_group, members, top + 1):
+        pairs = _highest(large.added_to(materialize(pairs)).unionByName(large.best_partners()))
+    pairs = pairs.where("shared >= 2 AND item != other")
+    return top_per_group(pairs, ["item"], [F.desc("shared"), "other"], top)
 
 
 def _pair_counts(members: DataFrame) -> DataFrame:
@@ -45,61 +50,61 @@ def _pair_counts(members: DataFrame) -> DataFrame:
     return one_way.select(both_ways, "shared")
 
 
-class _LargeGroups:
-    """The classes of the items in large groups, and how many such groups two classes share.
+def _highest(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item", "other").agg(F.max("shared").alias("shared"))
+
 
-    A class goes by its least item, and `largest` is the largest of its groups.
+class _Tier:
+    """The smallest of some groups and those up to twice its size, linked to the tier of the rest.
+
+    A class goes by its least item, so pairs of classes are pairs of items too.
     """
 
-    def __init__(self, members: DataFrame):
-        items = materialize(
-            members.groupBy("item").agg(
-                set_fingerprint("group").alias("groups"),
-                F.max_by("group", F.struct("size", "group")).alias("largest"),
-            )
-        )
+    @classmethod
+    def above(cls, size: int, members: DataFrame, top: int) -> "_Tier | None":
+        larger = members.where(F.col("size") > size)
+        (smallest,) = larger.agg(F.min("size")).first()
+        return smallest and cls(larger, 2 * smallest, top)
+
+    def __init__(self, members: DataFrame, limit: int, top: int):
+        self._top, self._larger = top, _Tier.above(limit, members, top)
+        items = materialize(members.groupBy("item").agg(set_fingerprint("group").alias("groups")))
         classes = items.groupBy("groups").agg(F.min("item").alias("class"))
-        self._items = materialize(lookup_join(items, classes, ["groups"]).drop("groups"))
-        least_items = self._items.where("item = class")
-        held = materialize(lookup_join(members, least_items, ["item"]))
-        self._holdings = held.select("group", F.col("class").alias("other_class"))
-        proposing = spread(held.where(F.col("group") != F.col("largest")), "class")
-        self._besides_largest = materialize(
-            lookup_join(proposing, self._holdings, ["group"], keys_from=held)
-            .groupBy("class", "largest", "other_class")
-            .agg(F.count("*").alias("shared"))
-        )
+        self._classes = materialize(lookup_join(items, classes, ["groups"]).select("item", "class"))
 
-    def added_to(self, pairs: DataFrame, top: int) -> DataFrame:
-        """Complete the counts from small groups, and add the partners that they miss."""
-        others = self._items.select("item", "class").toDF("other", "other_class")
-        candidates = materialize(
-            pairs.unionByName(self._best_on_their_own(others, top))
-            .groupBy("item", "other")
-            .agg(F.max("shared").alias("in_small"))
+        own, leaders = members.where(F.col("size") <= limit), self._classes.where("item = class")
+        held = materialize(lookup_join(own, leaders, ["item"], "semi").select("group", "item"))
+        paired = lookup_join(
+            spread(held, "item"), held.toDF("group", "other"), ["group"], "inner", held
+        )
+        self._pairs = materialize(paired.groupBy("item", "other").agg(F.count("*").alias("shared")))
+
+    def added_to(self, pairs: DataFrame) -> DataFrame:
+        """Add to stored pairs' `shared` the groups of this tier and the larger ones."""
+        classed = lookup_join(pairs, self._classes, ["item"], "left")
+        others = self._classes.toDF("other", "other_class")
+        classed = materialize(lookup_join(classed, others, ["other"], "left", pairs))
+        counts = self._pairs.toDF("class", "other_class", "more")
+        counted = lookup_join(classed, counts, ["class", "other_class"], "left")
+        added = counted.selectExpr("item", "other", "shared + coalesce(more, 0) AS shared")
+        return self._larger.added_to(added) if self._larger else added
+
+    def best_partners(self) -> DataFrame:
+        """Each item's best partners by the groups of this tier and the larger ones."""
+
+        def best(pairs: DataFrame) -> DataFrame:
+            ranked = top_per_group(pairs, ["item"], [F.desc("shared"), "other"], self._top)
+            return materialize(ranked.select("item", "other", "shared"))
+
+        totals = self._larger.added_to(self._pairs) if self._larger else self._pairs
+        closest = best(totals).toDF("item", "class", "shared")
+        firsts = top_per_group(
+            self._classes.toDF("other", "class"), ["class"], ["other"], self._top
         )
-        classed = lookup_join(candidates, self._items, ["item"], "left")
-        classed = materialize(lookup_join(classed, others, ["other"], "left", candidates))
-        both = ["class", "largest", "other_class"]
-        counted = lookup_join(classed, self._besides_largest, both, "left")
-        shared = F.col("in_small") + F.coalesce("shared", F.lit(0))
-        completed = self._counting_largest(counted.withColumn("shared", shared), classed)
-        return completed.select("item", "other", "shared")
-
-    def _best_on_their_own(self, others: DataFrame, top: int) -> DataFrame:
-        """Each item's best partners by large groups alone; one more, as it may meet itself."""
-
-        def best(pairs: DataFrame, tie: str) -> DataFrame:
-            ranked = top_per_group(pairs, ["class"], [F.desc("shared"), tie], top + 1)
-            return materialize(ranked.select("class", tie, "shared"))
-
-        closest = best(self._counting_largest(self._besides_largest), "other_class")
-        leaders = top_per_group(others, ["other_class"], ["other"], top + 1).drop("position")
-        partners = best(lookup_join(closest, leaders, ["other_class"]), "other")
-        proposed = lookup_join(self._items, partners, ["class"]).where("item != other")
-        return proposed.select("item", "other", F.lit(0).alias("shared"))
-
-    def _counting_largest(self, pairs: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-        holds = self._holdings.toDF("largest", "other_class").withColumn("_held", F.lit(1))
-        looked_up = lookup_join(pairs, holds, ["largest", "other_class"], "left", keys_from)
-        return looked_up.withColumn("shared", F.col("shared") + F.coalesce("_held", F.lit(0)))
+        partners = lookup_join(closest, firsts, ["class"]).select("item", "other", "shared")
+        if self._larger:
+            leaders = self._classes.where("item = class")
+            handed_down = self._larger.best_partners().join(leaders, "item", "semi")
+            partners = _highest(partners.unionByName(handed_down))
+        by_class = best(partners).toDF("class", "other", "shared")
+        return lookup_join(self._classes, by_class, ["class"]).drop("class")

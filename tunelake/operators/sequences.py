@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.time import MINUTE_MS, floor_to
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.skew import HotKeys
+from tunelake.workspace import materialize
 
 Order = Sequence[Column | str]
 
@@ -25,16 +26,13 @@ def time_slice(ts: str = "ts") -> Column:
 
 
 def with_next(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Order,
-    slices: Column,
-    keys_from: DataFrame | None = None,
+    rows: DataFrame, by: Sequence[str], order: Order, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """The different rows, each with the one after it in its group as a struct `next`, or null.
 
-    `order` must tell all different rows of a group apart. Only hot groups are sliced; the others
-    take one shuffle and one sort, which also drops their repeats.
+    `order` must tell all different rows of a group apart. Ordinary groups take one shuffle and one
+    sort, which also drops their repeats. Hot ones are cut into sampled ranges of the whole order,
+    so even the rows of a stuck clock are spread. That cut is stored, so that it stays the same.
     """
     content = F.struct(*rows.drop(*by).columns)
     group = Window.partitionBy(*by).orderBy(*order)
@@ -49,7 +47,9 @@ def with_next(
             "next": F.lead(content).over(within),
             "_follows": F.lag(F.lit(True)).over(within),
         }
-        looked = groups.distinct().withColumn("_slice", slices).withColumns(neighbors)
+        ranged = groups.distinct().repartitionByRange(*by, *order)
+        cut = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+        looked = cut.withColumns(neighbors)
         at_edge = F.isnull("next") | F.isnull("_follows")
         across = F.coalesce("next", F.lead(content).over(group))
         edges = looked.where(at_edge).withColumn("next", across)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from math import ceil
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from tunelake.sources.sizes import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 _LEAST_SAMPLED_ROWS = 10
-_MOST_HOT_KEYS = 256
 _LEAST_TASKS = 64
 _LANES = 512
 
+# The hot keys of the DataFrames still in use, so that a loop measures its input only once.
+_measured: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 class HotKeys:
     """The keys that hold more than one task's share of some rows, judged from a sample.
@@ -25,13 +28,18 @@ class HotKeys:
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         # The cast makes a key hash alike in every table, also where one has int for bigint.
         self._hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
-        self._parts = self._measure(rows.select(self._hash.alias("key")))
+        known = _measured.setdefault(rows, {})
+        if tuple(key) not in known:
+            known[tuple(key)] = self._measure(rows.select(self._hash.alias("key")))
+        self._parts = known[tuple(key)]
 
     @staticmethod
     def _measure(keys: DataFrame) -> dict[int, int]:
         counts = keys.sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
-        largest = dict(counts.orderBy(F.desc("count"), "key").limit(_MOST_HOT_KEYS + 1).collect())
-        task_share = largest.pop(None, 0) / max(shuffle_partitions(keys.sparkSession), _LEAST_TASKS)
+        # Fewer keys than tasks can exceed a task's share, so this holds the total and all of them.
+        tasks = max(shuffle_partitions(keys.sparkSession), _LEAST_TASKS)
+        largest = dict(counts.orderBy(F.desc("count"), "key").limit(tasks).collect())
+        task_share = largest.pop(None, 0) / tasks
         return {
             key: ceil(2 * count / task_share)
             for key, count in largest.items()

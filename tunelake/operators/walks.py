@@ -1,20 +1,20 @@
 """Random walks on weighted graphs: where they spend their time, and whether they reach a goal."""
 
+from itertools import count
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
 from tunelake.operators.joins import lookup_join
-from tunelake.sources.literals import local_rows
-from tunelake.workspace import materialize, scratch
+from tunelake.workspace import Scratch, materialize, scratch
 
 _EDGES_PER_SHARD = 20_000
 _STEPS_PER_TABLE = 8
 
-# The largest chain that is solved as one dense system of equations (72 MB).
-_DIRECT_STEPS = 100_000
-_DIRECT_NODES = 3_000
+# About how many states of a chain one task eliminates from each other's steps.
+_STATES_PER_BLOCK = 256
 
 
 def page_rank(
@@ -86,56 +86,74 @@ def _flow(scores: DataFrame, links: DataFrame, damping: float, restart: float) -
     )
 
 
-def chance_of_reaching(steps: DataFrame, goal: object, tolerance: float = 1e-9) -> DataFrame:
+def chance_of_reaching(steps: DataFrame, goal: object, tolerance: float = 1e-12) -> DataFrame:
     """Each `node`'s `chance` of ever reaching `goal`; nodes that cannot may be missing.
 
     `steps` has a source, a target and a probability. What a source's probabilities lack of 1 ends
-    the walk, and every walk must end sooner or later. A chain of checked size is solved exactly,
-    a larger one iterated until all but `tolerance` of every walk is decided.
+    the walk, and every walk must end sooner or later.
+
+    States are eliminated until all steps but those below `tolerance` lead straight to the goal. In
+    each pass, tasks resolve all walks within blocks of states exactly, however long they loop, and
+    then pairs of steps are joined into one, which halves the chains between blocks.
     """
     steps = steps.toDF("source", "target", "chance").where(F.col("source") != goal)
-    schema = StructType().add("node", steps.schema["source"].dataType).add("chance", DoubleType())
-    few = steps.limit(_DIRECT_STEPS + 1).collect()
-    if len(few) <= _DIRECT_STEPS and len({step.source for step in few}) <= _DIRECT_NODES:
-        return local_rows(steps.sparkSession, _solve(few, goal).items(), schema)
-    return _iterate(steps, goal, tolerance)
-
-
-def _solve(steps: list, goal: object) -> dict:
-    sources_of = {}
-    for step in steps:
-        sources_of.setdefault(step.target, []).append(step.source)
-    index, frontier = {goal: 0}, [goal]
-    while frontier:
-        for node in sources_of.get(frontier.pop(), ()):
-            if node not in index:
-                index[node] = len(index)
-                frontier.append(node)
-
-    system = np.eye(len(index))
-    reached = system[0].copy()
-    for source, target, chance in steps:
-        if target in index:
-            system[index[source], index[target]] -= chance
-    return dict(zip(index, np.linalg.solve(system, reached).tolist())) | {goal: 1.0}
-
-
-def _iterate(steps: DataFrame, goal: object, tolerance: float) -> DataFrame:
-    at_goal = F.col("target") == goal
+    undecided = F.max(F.when(F.col("target") != goal, F.col("chance")))
     with scratch(steps.sparkSession) as work:
         steps = work.keep(steps)
-        sources = steps.select(F.col("source").alias("target")).distinct()
-        known, open_share = sources.withColumns({"won": F.lit(0.0), "open": F.lit(1.0)}), 1.0
-        while open_share > tolerance:
-            ahead = lookup_join(steps, known, ["target"], "left").fillna(0.0, ["won", "open"])
-            won = F.when(at_goal, 1.0).otherwise(F.col("won"))
-            known, seen = work.measure(
-                ahead.groupBy(F.col("source").alias("target")).agg(
-                    F.sum(F.col("chance") * won).alias("won"),
-                    F.sum(F.col("chance") * F.col("open")).alias("open"),
-                ),
-                open=F.max("open"),
-            )
-            open_share = seen["open"]
+        blocks = steps.select("source").distinct().count() // _STATES_PER_BLOCK + 1
+        for seed in count():
+            leaving = _leaving_blocks(steps, goal, blocks, seed, work)
+            steps, seen = work.measure(leaving, undecided=undecided)
+            if (seen["undecided"] or 0) <= tolerance:
+                break
+            steps = work.keep(_skipping_ahead(steps, goal, work))
         arrived = steps.sparkSession.range(1).select(F.lit(goal), F.lit(1.0))
-        return materialize(known.select("target", "won").union(arrived).toDF("node", "chance"))
+        won = steps.where(F.col("target") == goal).select("source", "chance")
+        return materialize(won.union(arrived).toDF("node", "chance"))
+
+
+def _leaving_blocks(
+    steps: DataFrame, goal: object, blocks: int, seed: int, work: Scratch
+) -> DataFrame:
+    """Steps from each state to where its walk first leaves the state's block."""
+
+    def block(end: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), end), F.lit(blocks))
+
+    def visits(inner: pd.DataFrame) -> pd.DataFrame:
+        """How often a walk within the block comes to each state; exactly 0 where it cannot."""
+        numbers, states = pd.factorize(pd.concat([inner.source, inner.target]))
+        reach = np.zeros((len(states), len(states)))
+        np.add.at(reach, tuple(numbers.reshape(2, -1)), inner.chance.to_numpy())
+        for state in range(len(states)):
+            reach += np.outer(reach[:, state], reach[state]) / (1 - reach[state, state])
+        sources, targets = reach.nonzero()
+        ends = {"source": states[sources], "target": states[targets]}
+        return pd.DataFrame(ends | {"chance": reach[sources, targets]})
+
+    is_inner = (block("source") == block("target")) & (F.col("target") != goal)
+    inner = steps.where(is_inner).withColumn("block", block("source"))
+    within = work.keep(inner.groupBy("block").applyInPandas(visits, steps.schema))
+    outer = steps.where(~is_inner)
+    return _added_up(outer.union(_followed_by(within, outer)))
+
+
+def _skipping_ahead(steps: DataFrame, goal: object, work: Scratch) -> DataFrame:
+    """Replace a step by its target's steps, unless that would copy a hub's to a lesser state."""
+    degrees = work.keep(steps.groupBy("source").agg(F.count("*").alias("degree")))
+    sized = lookup_join(steps, degrees, ["source"])
+    sized = work.keep(
+        lookup_join(sized, degrees.toDF("target", "onward"), ["target"], "left", steps)
+    )
+    skips = (F.col("target") != goal) & (F.coalesce("onward", F.lit(0)) <= 2 * F.col("degree"))
+    kept = sized.where(~skips).select(*steps.columns)
+    return _added_up(kept.union(_followed_by(sized.where(skips), steps)))
+
+
+def _followed_by(first: DataFrame, then: DataFrame) -> DataFrame:
+    joined = lookup_join(first, then.toDF("target", "beyond", "further"), ["target"])
+    return joined.selectExpr("source", "beyond AS target", "chance * further AS chance")
+
+
+def _added_up(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("source", "target").agg(F.sum("chance").alias("chance"))

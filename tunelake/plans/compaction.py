@@ -14,32 +14,39 @@ from tunelake.sources.table import Partition, Table, as_they_are
 TARGET_FILE_BYTES = 256 * 2**20
 
 
-def file_inventory(table: Table) -> DataFrame:
-    """`files`, `bytes` and `rows` of each partition."""
-    per_file = table.read_files().groupBy(table.partition, "file_path", "file_size").count()
-    return per_file.groupBy(table.partition).agg(
-        F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows")
-    )
+def file_inventory(table: Table, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    """`files` and `bytes` of each partition, or of some, without opening a file."""
+    totals = F.count("*").alias("files"), F.sum("bytes").alias("bytes")
+    return table.files(partitions).groupBy(table.partition).agg(*totals)
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> set[Partition]:
-    """Rewrite the partitions that have more files than their size calls for, and return them.
+def compact(
+    table: Table,
+    partitions: Iterable[Partition] | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> set[Partition]:
+    """Rewrite those of the partitions that have more files than their size calls for; return them.
 
-    The old files are given up only after a copy with the same row counts is in the journal.
+    The old files are retired only after new ones with the same row counts are in the journal.
     """
     table.recover()
-    inventory = file_inventory(table).collect()
-    crowded = [row for row in inventory if row.files > ceil(row.bytes / target_bytes)]
-    expected_rows = {row[0]: row.rows for row in crowded}
-    wanted_files = {row[0]: ceil(row.bytes / target_bytes) for row in crowded}
+    inventory = file_inventory(table, partitions).collect()
+    wanted_files = {
+        partition: wanted
+        for partition, files, size in inventory
+        if files > (wanted := ceil(size / target_bytes))
+    }
+
+    def row_counts(rows: DataFrame) -> dict[Partition, int]:
+        return dict(rows.groupBy(table.partition).count().collect())
 
     def check(copy: DataFrame) -> None:
-        if dict(copy.groupBy(table.partition).count().collect()) != expected_rows:
+        if row_counts(copy) != row_counts(table.read(wanted_files)):
             raise RuntimeError(f"{table.path} changed during compaction; its files are untouched")
 
     layout = partial(_one_task_per_file, table.partition, wanted_files)
-    table.rewrite(expected_rows, as_they_are, check=check, layout=layout)
-    return set(expected_rows)
+    table.rewrite(wanted_files, as_they_are, check=check, layout=layout)
+    return set(wanted_files)
 
 
 def _one_task_per_file(partition: str, files: dict[Partition, int], rows: DataFrame) -> DataFrame:

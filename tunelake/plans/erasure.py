@@ -81,7 +81,7 @@ def erase_cancelled(lake: Lake, tables: Mapping[EventKind, Table] | None = None)
 
         def erase_from(kind: EventKind) -> None:
             days = [day.arrival_day for day in affected if day.kind == kind.name]
-            tables[kind].rewrite(days, survivors, layout=layout)
+            tables[kind].rewrite(days, survivors, layout=layout, purge=True)
 
         concurrently(lake.spark, erase_from, list(tables))
 

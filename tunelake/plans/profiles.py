@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.values import hash_bucket, present
+from tunelake.functions.values import present
 from tunelake.schemas import LONG, schema_of
 from tunelake.sources.lake import Lake
 
@@ -19,17 +19,19 @@ class UserProfiles:
     def __init__(self, lake: Lake):
         sightings = {name: schema_of("ts", name) for name in ATTRIBUTES}
         schema = schema_of("userId", "bucket", first_ts=LONG, last_ts=LONG, **sightings)
-        self.table = lake.table("users/profiles", schema, "bucket")
+        self.table = lake.folded_table("users/profiles", schema, _latest, partition="bucket")
+        self._buckets = lake.buckets
 
     def upsert(self, events: DataFrame) -> None:
         sightings = events.where(present("userId", "ts")).select(
             "userId",
-            hash_bucket("userId"),
+            self.table.bucket_of("userId", self._buckets),
             F.col("ts").alias("first_ts"),
             F.col("ts").alias("last_ts"),
             *(F.when(present(name), F.struct("ts", name)).alias(name) for name in ATTRIBUTES),
         )
-        self.table.merge(sightings, _latest)
+        self.table.upsert(sightings)
+        self.table.fold()
 
     def read(self) -> DataFrame:
         values = (F.col(name)[name].alias(name) for name in ATTRIBUTES)

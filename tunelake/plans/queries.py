@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.values import present
 from tunelake.kinds import AUTH, KINDS, LISTEN, PAGE_VIEW, SONG_ATTRIBUTES, STATUS_CHANGE, EventKind
-from tunelake.operators.layers import to_gold
 from tunelake.operators.rollup import hourly_rollup, query_rollup
+from tunelake.plans.adoption import adopt_bronze
 from tunelake.plans.catalog import load_catalog, upsert_catalog
 from tunelake.plans.compaction import compact, file_inventory
 from tunelake.plans.dedupe import store_deduplicated
@@ -17,13 +17,15 @@ from tunelake.plans.erasure import erase_cancelled
 from tunelake.plans.gold import build_gold, hold_unmatched_listens, recover_listens
 from tunelake.plans.profiles import UserProfiles
 from tunelake.plans.refresh import refresh
+from tunelake.plans.restatement import restate
 from tunelake.plans.rollups import RevisableRollup, build_rollup
 from tunelake.plans.silver import backfill, load_silver
+from tunelake.plans.specs import RollupSpec, build_from_spec
+from tunelake.plans.star import ListenStar
 from tunelake.plans.subscriptions import SubscriptionHistory
 from tunelake.replay import Replay, arrival_batches, arrival_days
-from tunelake.sources.catalog import FolderCatalog
+from tunelake.sources.catalog import DatabaseCatalog, FolderCatalog
 from tunelake.sources.database import Database
-from tunelake.sources.deliveries import archived_deliveries
 from tunelake.sources.snapshot import Snapshot
 from tunelake.workspace import concurrently, materialize
 
@@ -72,6 +74,17 @@ def backfill_silver(
     return groups.agg(F.count("*").alias("row_count"))
 
 
+def adopt_existing_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver by kind, arrival day, event day and state, loaded from another collector's folders."""
+    replay = Replay(spark, data_dir)
+    replay.store_state_codes()
+    adopt_bronze(replay.lake, replay.store_foreign_bronze())
+    key = ["arrival_day", "date_id", "stateName"]
+    tables = (replay.lake.silver(k).read().select(F.lit(k.name).alias("kind"), *key) for k in KINDS)
+    rows = reduce(DataFrame.union, tables)
+    return rows.groupBy("kind", *key).agg(F.count("*").alias("row_count"))
+
+
 def load_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog that the delivered CSV files make, without refused files and malformed lines."""
     replay = Replay(spark, data_dir)
@@ -83,10 +96,9 @@ def load_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after merging the deliveries by song_id, with what happened to each row."""
     replay = Replay(spark, data_dir)
-    catalog = FolderCatalog(spark, f"{replay.lake.root}/catalog")
-    catalog.append(replay.data.songs())
-    upsert_catalog(replay.lake, archived_deliveries(replay.data.song_csv_lines()), catalog, "all")
-    return catalog.table.read().drop("bucket")
+    catalog = replay.writable_catalog()
+    upsert_catalog(replay.lake, replay.delivered_lines(), catalog, "all")
+    return catalog.after_merge("all")
 
 
 def read_catalog_from_database(
@@ -114,6 +126,42 @@ def gold_listen_one_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.lake.gold().read()
 
 
+def gold_from_catalog_query(
+    spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "songs"
+) -> DataFrame:
+    """Plays by day, song and year, when a database holds the songs and deliveries.
+
+    The catalog is that table with the year 0 as unknown. A cluster must name the database.
+    """
+    columns = (f'"{name}"' for name in SONG_ATTRIBUTES if name != "year")
+    query = f'SELECT {", ".join(columns)}, NULLIF("year", 0) AS "year" FROM {table}'
+    catalog = DatabaseCatalog(database or Database.embedded(spark), table, "key", query)
+    replay = Replay(spark, data_dir)
+    catalog.append(replay.data.songs())
+    load_catalog(replay.lake, replay.store_deliveries(), catalog)
+    build_gold(replay.lake, replay.store_silver(LISTEN), catalog)
+    plays = replay.lake.gold().read().groupBy("date_id", "song_id", "year")
+    return plays.agg(F.count("*").alias("plays"))
+
+
+def restate_after_catalog_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays that gold and its rollup lose and gain when the deliveries revise the catalog."""
+    replay = Replay(spark, data_dir)
+    days = build_gold(replay.lake, replay.store_silver(LISTEN), replay.catalog)
+    build_rollup(replay.lake, LISTEN, days)
+    return restate(replay.lake, replay.delivered_lines(), replay.writable_catalog(), "all")
+
+
+def load_listen_star_schema(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Every timed listen with its song, place and device, from a star schema loaded in batches."""
+    replay = Replay(spark, data_dir)
+    replay.store_state_codes()
+    star = ListenStar(replay.lake)
+    for last_day, listens in arrival_batches(replay.data.listens(), batches):
+        star.load(listens, replay.data.songs(), f"through {last_day}")
+    return star.read()
+
+
 def recover_listens_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's listens that matched at once, that a delivery rescued and that still wait."""
     replay = Replay(spark, data_dir)
@@ -126,7 +174,7 @@ def recover_listens_after_delivery(spark: SparkSession, data_dir: str) -> DataFr
         return listens.where(present("date_id")).groupBy("date_id").agg(F.count("*").alias(name))
 
     held = materialize(daily(lake.held_listens().read(), "held"))
-    recover_listens(lake, archived_deliveries(replay.data.song_csv_lines()), "all")
+    recover_listens(lake, replay.delivered_lines(), "all")
     return (
         daily(lake.silver(LISTEN).read(), "listens")
         .join(held, "date_id", "left")
@@ -143,10 +191,7 @@ def recover_listens_after_delivery(spark: SparkSession, data_dir: str) -> DataFr
 
 def _rollup(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:
     replay = Replay(spark, data_dir)
-    if kind is LISTEN:
-        days = replay.lake.gold().append(to_gold(replay.silver_rows(LISTEN), replay.data.songs()))
-    else:
-        days = replay.store_silver(kind)
+    days = replay.store_gold() if kind is LISTEN else replay.store_silver(kind)
     build_rollup(replay.lake, kind, days)
     return replay.lake.rollup(kind).read().drop("date_id")
 
@@ -171,6 +216,16 @@ def rollup_status_change_hourly(spark: SparkSession, data_dir: str) -> DataFrame
     return _rollup(spark, data_dir, STATUS_CHANGE)
 
 
+def rollup_from_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays counted by hour, artist, state, level and year: a rollup built from a specification."""
+    dimensions = {
+        "artist_name": "string", "stateName": "string", "level": "string", "year": "float"
+    }
+    spec, replay = RollupSpec("artist_hourly", "gold/listen", dimensions), Replay(spark, data_dir)
+    build_from_spec(replay.lake, spec, replay.store_gold())
+    return spec.table(replay.lake).read().drop("date_id")
+
+
 def query_stored_rollup(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The 200 busiest weeks, states and pages of paying users, from a rollup built in batches."""
     replay = Replay(spark, data_dir)
@@ -244,11 +299,10 @@ def compact_silver_files(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir)
     silver = replay.lake.silver(LISTEN)
     replay.store_silver_by_arrival_day(LISTEN)
-    before = file_inventory(silver).select("date_id", F.col("files").alias("files_before"))
-    before = materialize(before)
+    before = materialize(file_inventory(silver))
     compact(silver)
-    after = (
-        silver.read_files()
+    days = (
+        silver.read()
         .groupBy("date_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -256,11 +310,12 @@ def compact_silver_files(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("ts").alias("min_ts"),
             F.max("ts").alias("max_ts"),
             F.sum("duration").alias("total_duration"),
-            F.count_distinct("file_path").alias("files_after"),
         )
     )
-    measured = after.join(before, after.date_id.eqNullSafe(before.date_id)).drop(before.date_id)
-    return measured.select(*after.drop("files_after").columns, "files_before", "files_after")
+    for name, inventory in (("files_before", before), ("files_after", file_inventory(silver))):
+        files = inventory.select("date_id", "files").toDF("day", name)
+        days = days.join(files, F.col("date_id").eqNullSafe(F.col("day"))).drop("day")
+    return days
 
 
 def erase_cancelled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.values import hash_bucket, present
+from tunelake.functions.values import present
 from tunelake.operators.joins import lookup_join
-from tunelake.operators.sequences import time_slice, with_next
+from tunelake.operators.sequences import with_next
 from tunelake.schemas import BOOLEAN, INT, LONG, TEXT, schema_of
 from tunelake.sources.lake import Lake
+from tunelake.workspace import tidy
 
 
 def subscription_periods(changes: DataFrame) -> DataFrame:
     """One row per stretch that a user spent on one level. Ties in `ts` go to the greatest level."""
     usable = changes.where(present("userId", "ts", "level"))
     decided = usable.groupBy("userId", "ts").agg(F.max("level").alias("level"))
-    backwards = with_next(decided, ["userId"], [F.desc("ts")], time_slice(), keys_from=usable)
+    backwards = with_next(decided, ["userId"], [F.desc("ts")], keys_from=usable)
     openings = backwards.where(~F.col("next.level").eqNullSafe(F.col("level"))).drop("next")
-    return with_next(openings, ["userId"], ["ts"], time_slice(), keys_from=usable).select(
+    return with_next(openings, ["userId"], ["ts"], keys_from=usable).select(
         "userId",
         F.col("ts").alias("valid_from"),
         F.col("next.ts").alias("valid_to"),
@@ -39,17 +40,20 @@ class SubscriptionHistory:
         )
         self._changes = lake.table("users/level_changes", changes, "bucket")
         self.table = lake.table("users/subscription_history", periods, "bucket")
+        self._buckets = lake.buckets
 
+    @tidy
     def merge(self, changes: DataFrame, batch: str) -> None:
         """Record a batch of changes and redo the periods of the users in it."""
         usable = changes.where(present("userId", "ts", "level"))
-        usable = usable.select("userId", "ts", "level", hash_bucket("userId"))
+        bucket = self._changes.bucket_of("userId", self._buckets)
+        usable = usable.select("userId", "ts", "level", bucket)
         self._changes.append_once(usable, batch)
         users, buckets = usable.select("userId").distinct(), self.table.partitions_of(usable)
 
         def corrected(stored: DataFrame) -> DataFrame:
             theirs = lookup_join(self._changes.read(buckets), users, ["userId"], "semi")
-            redone = subscription_periods(theirs).withColumn("bucket", hash_bucket("userId"))
+            redone = subscription_periods(theirs).withColumn("bucket", bucket)
             return lookup_join(stored, users, ["userId"], "anti").unionByName(redone)
 
         self.table.rewrite(buckets, corrected, batch)

@@ -17,8 +17,6 @@ PROFILED_FIELDS = tuple(
 # How long after midnight a day's files are closed.
 CLOSE_DELAY_MS = 10 * MINUTE_MS
 
-_ITEMS_PER_SLICE = 2**14
-
 
 def field_completeness(events: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
     """Rows, nulls, blanks and different values of each field, per `kind` and arrival day."""
@@ -60,9 +58,8 @@ def lateness(events: DataFrame) -> DataFrame:
 def session_gaps(page_views: DataFrame) -> DataFrame:
     """The runs of item numbers that are missing between a session's first and last request."""
     items = page_views.select("sessionId", F.col("itemInSession").cast("long").alias("item"))
-    slices = floor_to("item", _ITEMS_PER_SLICE)
     missing = F.col("next.item") - F.col("item") - 1
-    gaps = with_next(items.dropna(), ["sessionId"], ["item"], slices).where(missing > 0)
+    gaps = with_next(items.dropna(), ["sessionId"], ["item"]).where(missing > 0)
     return gaps.select(
         "sessionId",
         (F.col("item") + 1).cast("int").alias("first_missing"),

@@ -17,7 +17,7 @@ from tunelake.operators.layers import (
 )
 from tunelake.operators.ranking import first_per_group
 from tunelake.operators.spelling import near_matches
-from tunelake.workspace import materialize
+from tunelake.workspace import materialize, tidy
 
 
 def layer_differences(listens: DataFrame, songs: DataFrame, state_codes: DataFrame) -> DataFrame:
@@ -68,6 +68,7 @@ def unlisted_songs(listens: DataFrame, songs: DataFrame) -> DataFrame:
     return found.select(*SONG, "listens", cause.alias("cause"))
 
 
+@tidy
 def closest_listings(listens: DataFrame, songs: DataFrame) -> DataFrame:
     """For each unlisted song, the nearest listing within two edits of just one of its names."""
     sought = _unlisted(listens.where(present(*SONG)), songs)
@@ -83,6 +84,7 @@ def closest_listings(listens: DataFrame, songs: DataFrame) -> DataFrame:
     return best.select(*SONG, *SONG_NAME, "distance", "listens")
 
 
+@tidy
 def song_identities(songs: DataFrame) -> DataFrame:
     """Each song_id's `canonical_id`: the least id that shared names lead to, by any chain."""
     names = {name: F.lower(F.trim(name)) for name in SONG_NAME}

@@ -3,33 +3,48 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.time import MINUTE_MS, event_day, floor_to
+from tunelake.functions.time import DAY_MS, MINUTE_MS, event_day, floor_to
 from tunelake.kinds import KIND_NAMES
+from tunelake.operators.joins import lookup_join
 from tunelake.quality.lines import with_rejection_reason
+from tunelake.workspace import materialize
 
 
 def server_health(lines: DataFrame) -> DataFrame:
     """Each server's event lines per arrival day, how many were bad, and its longest silence.
 
-    A silence is a run of whole minutes without a line, counted on the day that it ends. Lines of
-    any kind, such as heartbeats, end one. They are first counted per minute, so the busiest
-    server has no more rows to sort than the calendar has minutes.
+    From its first line on, a server has a row for every day on which any server has lines. A
+    silence is a run of whole minutes without a line of any kind, and each day shows the length it
+    has reached by then. That of a server which never comes back runs to the newest line of all.
+
+    Lines are first counted per minute, so the busiest server has no more rows to sort than the
+    calendar has minutes.
     """
     is_event = F.col("kind").isin(*KIND_NAMES)
-    previous = F.lag("minute").over(Window.partitionBy("log_dir").orderBy("minute"))
-    silence = ((F.col("minute") - previous) / MINUTE_MS).cast("long") - 1
-    return (
+    minutes = materialize(
         with_rejection_reason(lines)
         .groupBy("log_dir", floor_to("received_ts", MINUTE_MS).alias("minute"))
         .agg(
             F.count_if(is_event).alias("event_lines"),
             F.count(F.when(is_event, F.col("reason"))).alias("bad_lines"),
         )
-        .withColumn("silence", F.coalesce(silence, F.lit(0)))
-        .groupBy("log_dir", event_day("minute").alias("arrival_day"))
-        .agg(
-            F.sum("event_lines").alias("event_lines"),
-            F.sum("bad_lines").alias("bad_lines"),
-            F.max("silence").alias("longest_silence_minutes"),
-        )
+    )
+    (newest,) = minutes.agg(F.max("minute")).first()
+    following = F.lead("minute", default=newest).over(
+        Window.partitionBy("log_dir").orderBy("minute")
+    )
+    own_day = floor_to("minute", DAY_MS)
+    reached = minutes.withColumn("until", following).withColumn(
+        "day", F.explode(F.sequence(own_day, "until", F.lit(DAY_MS)))
+    )
+    silence = (F.least("until", F.col("day") + DAY_MS) - F.col("minute")) / MINUTE_MS - 1
+    longest = F.greatest(F.max(silence), F.lit(0)).cast("long").alias("longest_silence_minutes")
+    counts = (
+        F.sum(F.when(F.col("day") == own_day, F.col(name)).otherwise(0)).alias(name)
+        for name in ("event_lines", "bad_lines")
+    )
+    return (
+        lookup_join(reached, minutes.select(own_day.alias("day")).distinct(), ["day"], "semi")
+        .groupBy("log_dir", event_day("day").alias("arrival_day"))
+        .agg(*counts, longest)
     )

@@ -4,6 +4,7 @@ The rows are only laid out the way a job finds them in production: as log files,
 bronze days or batches in order of arrival.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import cached_property
@@ -12,11 +13,14 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.functions.text import safe_as_first_line
 from tunelake.functions.time import arrival_day
-from tunelake.kinds import EventKind
-from tunelake.operators.layers import to_silver
+from tunelake.kinds import LISTEN, EventKind
+from tunelake.operators.layers import to_gold, to_silver
+from tunelake.operators.sequences import running, time_slice
 from tunelake.operators.skew import salt
 from tunelake.sources.catalog import FolderCatalog
+from tunelake.sources.deliveries import read_deliveries
 from tunelake.sources.files import Files
 from tunelake.sources.lake import Lake
 from tunelake.sources.sizes import source_bytes
@@ -70,6 +74,10 @@ class Replay:
         """Put typed events into silver, and return their event days."""
         return self.lake.silver(kind).append(self.silver_rows(kind))
 
+    def store_gold(self) -> set[Partition]:
+        """Put the listens with their songs into gold, and return their event days."""
+        return self.lake.gold().append(to_gold(self.silver_rows(LISTEN), self.data.songs()))
+
     def store_silver_by_arrival_day(self, kind: EventKind) -> None:
         """Put typed events into silver with the separate files that daily loads would leave."""
         rows, days = self.silver_rows(kind), arrival_days(self.data.events(kind))
@@ -82,12 +90,59 @@ class Replay:
         divided = rows.repartitionById(len(days) * tasks_per_day, task)
         divided.write.partitionBy("date_id").parquet(self.lake.silver(kind).path)
 
-    def store_deliveries(self) -> str:
+    def store_deliveries(self, stamped: bool = False) -> str:
         """Put the catalog deliveries into the inbox, each under a name that ends like its own."""
-        lines = self.data.song_csv_lines().select(F.url_encode("file_name").alias("file"), "line")
+        line = F.concat_ws("\t", "line_id", "line") if stamped else safe_as_first_line("line")
+        lines = self.data.song_csv_lines().select(F.url_encode("file_name").alias("file"), line)
         lines.write.partitionBy("file").text(self.inbox)
         return self.inbox
 
+    def delivered_lines(self) -> DataFrame:
+        """The deliveries as read from their files, in the order in which they were archived."""
+        lines, _ = read_deliveries(self.spark, self.store_deliveries(stamped=True), stamped=True)
+        return lines
+
+    def writable_catalog(self) -> FolderCatalog:
+        """A copy of the snapshot's songs that deliveries can be merged into."""
+        catalog = FolderCatalog(self.spark, f"{self.lake.root}/catalog")
+        catalog.append(self.data.songs())
+        return catalog
+
+    def store_foreign_bronze(self) -> str:
+        """Put all logs into the inbox as another collector would: `<kind>/<day>/<name>.json`."""
+        lines = self.data.log_lines().select(
+            F.url_encode("kind").alias("kind"), arrival_day(), safe_as_first_line("line")
+        )
+        by, staged = ["kind", "arrival_day"], f"{self.lake.root}/in_transit/bronze"
+        lines.hint("rebalance", *by).write.partitionBy(*by).text(staged)
+        files, targets = Files(self.spark), {f"{staged}/_SUCCESS": f"{self.inbox}/_SUCCESS"}
+        for kind in (name for name in files.names(staged) if re.fullmatch(r"kind=\w+", name)):
+            for day in files.names(f"{staged}/{kind}"):
+                folder = "/".join([self.inbox, *(name.partition("=")[2] for name in (kind, day))])
+                for name in files.names(f"{staged}/{kind}/{day}"):
+                    targets[f"{staged}/{kind}/{day}/{name}"] = f"{folder}/{name}.json"
+        files.move_all(targets)
+        return self.inbox
+
+    def store_backlog(self, lines: DataFrame, file_bytes: int) -> str:
+        """Put log lines into the inbox as stamped files, and return the pattern that finds them.
+
+        A file has at most `file_bytes`, unless it is a single line.
+        """
+        stamped = lines.withColumn("line", F.concat_ws("\t", "received_ts", "line"))
+        sized = stamped.withColumn("size", F.octet_length("line") + 1)
+        order, slices = ["received_ts", "line_id"], time_slice("received_ts")
+        placed = running(sized, ["kind"], order, slices, F.sum, "size", "end")
+        # A file takes the lines that end in its stretch, with room for the start of the first.
+        longest = file_bytes // 4
+        stretch = F.floor((F.col("end") - 1) / (file_bytes - longest)).cast("string")
+        file = F.when(F.col("size") <= longest, stretch).otherwise(
+            F.concat(F.lit("line"), "line_id")
+        )
+        filed = placed.select("kind", file.alias("file"), "line").repartition("kind", "file")
+        filed.write.partitionBy("kind", "file").text(self.inbox)
+        return f"{self.inbox}/kind={{kind}}/*/part-*"
+
     def stream_of(self, rows: DataFrame, folder: str) -> DataFrame:
         """The stream that `deliver` feeds with `rows`."""
         return self.spark.readStream.schema(rows.schema).parquet(f"{self.inbox}/{folder}/*")

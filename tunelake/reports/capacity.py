@@ -7,12 +7,13 @@ from tunelake.functions.time import MINUTE_MS, SECOND_MS, event_day, floor_to
 from tunelake.functions.values import present
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.sequences import running
-from tunelake.workspace import materialize
+from tunelake.workspace import materialize, tidy
 
 # Outlasts every valid date, and keeps an absurd duration from overflowing the end time.
 _FOREVER_SECONDS = 10**12
 
 
+@tidy
 def concurrency_peaks(listens: DataFrame) -> DataFrame:
     """Each day's starts, its greatest number of songs playing at once, and when that first was.
 

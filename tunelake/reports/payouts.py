@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tunelake.functions.time import event_day, week_start
 from tunelake.functions.values import present
 from tunelake.operators.joins import lookup_join
-from tunelake.workspace import materialize
+from tunelake.workspace import materialize, tidy
 
 
+@tidy
 def payout_shares(listens: DataFrame) -> DataFrame:
     """Each artist's weekly share of the paid listening, under the two usual rules.
 

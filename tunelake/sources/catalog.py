@@ -5,14 +5,14 @@ from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.functions.values import hash_bucket
+from tunelake.kinds import SONG_ATTRIBUTES
 from tunelake.schemas import SONG_FIELDS, TEXT, schema_of
 from tunelake.sources.database import Database
 from tunelake.sources.files import Files
-from tunelake.sources.table import Table
+from tunelake.sources.table import BUCKETS, Table
 from tunelake.workspace import scratch
 
 
@@ -30,11 +30,12 @@ class Catalog(Protocol):
 
 
 class FolderCatalog:
-    """Parquet files, bucketed by song_id. `action` is what the last merge did to a song."""
+    """Parquet files, bucketed by song_id. A new catalog gets `buckets` partitions."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.spark = spark
         self.path = path
+        self._buckets = buckets
 
     @cached_property
     def table(self) -> Table:
@@ -42,7 +43,7 @@ class FolderCatalog:
         names = Files(self.spark).names(self.path)
         if not all(name.startswith(("bucket=", "_", ".")) for name in names):
             raise ValueError(f"{self.path} isn't bucketed by song_id, so it can only be read")
-        schema = schema_of(*SONG_FIELDS, "bucket", action=TEXT)
+        schema = schema_of(*SONG_FIELDS, "bucket", delivery=TEXT, action=TEXT)
         return Table(self.spark, self.path, schema, "bucket")
 
     def read(self) -> DataFrame:
@@ -54,22 +55,42 @@ class FolderCatalog:
         return nullcontext(self.read())
 
     def append(self, songs: DataFrame) -> None:
-        self.table.append(songs.select("*", hash_bucket("song_id"), F.lit("kept").alias("action")))
+        unmerged = dict.fromkeys(("delivery", "action"), F.lit(None).cast(TEXT))
+        self.table.append(songs.select("*", self.bucket()).withColumns(unmerged))
+
+    def bucket(self) -> Column:
+        """The partition of a row's song_id."""
+        return self.table.bucket_of("song_id", self._buckets)
+
+    def after_merge(self, delivery: str) -> DataFrame:
+        """The songs with the `action` of the latest merge, which was that of `delivery`."""
+        action = F.when(F.col("delivery") == delivery, F.col("action")).otherwise("kept")
+        return self.table.read().select(*SONG_FIELDS, action.alias("action"))
 
 
 class DatabaseCatalog:
-    """A table of a SQL database."""
+    """A table of a SQL database. With a `query`, the songs are what the database answers to it."""
 
-    def __init__(self, database: Database, table: str, split_on: str | None = None):
+    def __init__(
+        self, database: Database, table: str, split_on: str | None = None, query: str | None = None
+    ):
         self.database = database
         self.table = table
         self.split_on = split_on
+        self.query = query
 
     def read(self) -> DataFrame:
-        """The song columns that the table has, in the lake's types."""
-        songs = self.database.table(self.table, self.split_on)
-        known = [name for name in SONG_FIELDS if name in songs.columns]
-        return songs.select(*(songs[name].try_cast(SONG_FIELDS[name]) for name in known))
+        """The song columns, in the lake's types. A query must return all that gold needs."""
+        if self.query:
+            songs = self.database.query(self.query, self.split_on)
+        else:
+            songs = self.database.table(self.table, self.split_on)
+        known = [name for name in SONG_FIELDS if name in map(str.lower, songs.columns)]
+        if self.query and (missing := [name for name in SONG_ATTRIBUTES if name not in known]):
+            raise ValueError(f"the catalog query returns no {', '.join(missing)}")
+        return songs.select(
+            *(songs[name].try_cast(SONG_FIELDS[name]).alias(name) for name in known)
+        )
 
     @contextmanager
     def for_joins(self) -> Iterator[DataFrame]:
@@ -86,8 +107,11 @@ def open_catalog(
     table: str = "songs",
     properties: Mapping[str, str] | None = None,
     split_on: str | None = None,
+    query: str | None = None,
 ) -> Catalog:
     """The catalog at a JDBC URL or in a folder."""
     if location.startswith("jdbc:"):
-        return DatabaseCatalog(Database(spark, location, properties), table, split_on)
+        return DatabaseCatalog(Database(spark, location, properties), table, split_on, query)
+    if query:
+        raise ValueError("only a catalog in a database can answer a query")
     return FolderCatalog(spark, location)

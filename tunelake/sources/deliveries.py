@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tunelake.functions.text import is_blank
+from tunelake.functions.text import is_blank, stamp_of, without_stamp
 from tunelake.functions.values import finite
 from tunelake.schemas import DOUBLE, INT, LONG, SONG_FIELDS, TEXT, schema_of
 from tunelake.sources.files import Files
@@ -24,11 +24,14 @@ _NUMBERS = {
 }
 
 
-def read_deliveries(spark: SparkSession, inbox: str) -> tuple[DataFrame, list[str]]:
+def read_deliveries(
+    spark: SparkSession, inbox: str, stamped: bool = False
+) -> tuple[DataFrame, list[str]]:
     """The lines of the CSV files in a folder, and the names of the files that were refused.
 
     A large delivery may be a folder of parts. `sequence` orders the lines by when their file
-    was written, then by their place in it.
+    was written, then by their place in it. In `stamped` files it is the number that, with a tab,
+    precedes each line.
     """
     files = Files(spark)
     if not files.exists(inbox):
@@ -50,6 +53,8 @@ def read_deliveries(spark: SparkSession, inbox: str) -> tuple[DataFrame, list[st
             F.monotonically_increasing_id().alias("row"),
         ).alias("sequence"),
     )
+    if stamped:
+        lines = lines.withColumns({"sequence": stamp_of("line"), "line": without_stamp("line")})
     return lines, refused
 
 
@@ -57,12 +62,6 @@ def _escape_glob(name: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
 
 
-def archived_deliveries(song_csv_lines: DataFrame) -> DataFrame:
-    """The same lines from a table that archives delivered files line by line."""
-    accepted = song_csv_lines.where(F.col("file_name").endswith("csv"))
-    return accepted.select("file_name", "line", F.col("line_id").alias("sequence"))
-
-
 def _typed(text: Column, data_type: DataType) -> Column:
     """Stricter than a cast, which would also accept `nan`, `1d` or hexadecimal numbers."""
     if data_type == TEXT:

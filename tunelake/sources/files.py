@@ -1,12 +1,15 @@
 """Folder operations on whatever file system Spark itself uses for a path."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_MOVES_AT_ONCE = 16
+
 
 class Files:
     """Hadoop's file system API, for listings, renames and notes of a few bytes."""
@@ -37,6 +40,11 @@ class Files:
         if not system.rename(self._path(source), location):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_all(self, targets: Mapping[str, str]) -> None:
+        """Move each path to its target, several at a time: on an object store a move is a copy."""
+        with ThreadPoolExecutor(min(len(targets) // 4 + 1, _MOVES_AT_ONCE)) as pool:
+            list(pool.map(self.move, targets, targets.values()))
+
     def read_note(self, path: str) -> str:
         system, location = self._locate(path)
         with closing(system.open(location)) as stream:

@@ -1,5 +1,7 @@
 """Strict, typed parsing of JSON log lines."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -8,22 +10,29 @@ from tunelake.functions.text import is_blank
 from tunelake.functions.time import is_valid_time
 from tunelake.functions.values import finite
 from tunelake.kinds import KIND_NAMES, KINDS, EventKind, event_kind
-from tunelake.schemas import DOUBLE, EVENT_FIELDS, TEXT, schema_of
+from tunelake.schemas import BOOLEAN, DOUBLE, EVENT_FIELDS, TEXT, schema_of
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The name of a field that no line can know, and so none can forge.
+_END = f"end_{uuid4().hex}"
+# The opening quote of a text that starts with a bracket, plain or escaped.
+_QUOTED_BRACKET = r'"(?=[\[{]|\\u00[57][bB])'
+
 
 def _bracketed(line: str, schema: StructType) -> Column:
-    """Parse `[<line>,null]`.
+    """Parse `[<line>,<end marker>]`.
 
     On its own, `from_json` stops after a line's first value. Inside an array, whatever follows
-    that value is an error or a third element, so one pass both validates and reads the line.
+    that value is an error or comes before the marker, so one pass validates and reads the line.
     """
-    return F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), ArrayType(schema), STRICT_JSON)
+    marked = StructType([*schema, StructField(_END, BOOLEAN)])
+    text = F.concat(F.lit("["), line, F.lit(f',{{"{_END}":true}}]'))
+    return F.from_json(text, ArrayType(marked), STRICT_JSON)
 
 
 def _holds_one_object(bracketed: Column) -> Column:
-    return F.array_size(bracketed).eqNullSafe(2) & F.get(bracketed, 0).isNotNull()
+    return F.get(bracketed, 0).isNotNull() & F.get(bracketed, 1)[_END].isNotNull()
 
 
 def is_json_object(line: str = "line") -> Column:
@@ -35,10 +44,12 @@ def _checked(field: StructField) -> Column:
     """Null what Spark's parser lets through: overflowing numbers, and nested values as text."""
     name = field.name
     if field.dataType == TEXT:
-        # Only the rare text that starts with a bracket costs a second look at its line.
-        logged_type = f"schema_of_variant(variant_get(try_parse_json(line), '$.{name}'))"
-        bracketed = f"startswith(`{name}`, '{{') OR startswith(`{name}`, '[')"
-        return F.expr(f"if({bracketed}, if({logged_type} = 'STRING', `{name}`, NULL), `{name}`)")
+        # Only the rare text that starts with a bracket costs a second look at its line. For that,
+        # real texts get a space before their bracket, which nested values then lack.
+        value, spaced = F.col(name), F.regexp_replace("line", _QUOTED_BRACKET, '" ')
+        again = F.from_json(spaced, StructType([field]), STRICT_JSON)[name]
+        bracketed = value.startswith("{") | value.startswith("[")
+        return F.when(~bracketed | again.startswith(" "), value)
     return finite(F.col(name)) if field.dataType == DOUBLE else F.col(name)
 
 

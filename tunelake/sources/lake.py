@@ -17,23 +17,38 @@ from pyspark.sql.types import StructType
 from tunelake.functions.text import is_blank
 from tunelake.kinds import GOLD_COLUMNS, KINDS, LISTEN, EventKind, event_kind
 from tunelake.schemas import DATE, LONG, dimension_type, schema_of
+from tunelake.sources.folded import FoldedTable
 from tunelake.sources.json_lines import parse_events
+from tunelake.sources.silver import SilverTable
 from tunelake.sources.states import read_state_codes, us_state_codes
-from tunelake.sources.table import Table
+from tunelake.sources.table import BUCKETS, Change, Table
 
 
 class Lake:
-    """The tables under one root folder, on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, root: str, state_codes_path: str | None = None):
+    """The tables under one root folder, on any file system that Spark can reach.
+
+    New tables that are keyed by id get `buckets` partitions, and keep that number.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        state_codes_path: str | None = None,
+        buckets: int = BUCKETS,
+    ):
         if not root:
             raise ValueError("the lake needs a root folder")
         self.spark = spark
         self.root = root.rstrip("/")
         self.state_codes_path = state_codes_path
+        self.buckets = buckets
+
+    def table(self, name: str, schema: StructType, partition: str = "date_id", **layout) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, partition, **layout)
 
-    def table(self, name: str, schema: StructType, partition: str = "date_id") -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, partition)
+    def folded_table(self, name: str, schema: StructType, combine: Change, **layout) -> FoldedTable:
+        return FoldedTable(self.spark, f"{self.root}/{name}", schema, combine, **layout)
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its read position."""
@@ -61,10 +76,11 @@ class Lake:
         """One log's typed events with their identifiers, as the reports and models take them."""
         return parse_events(self.bronze(kind).read(arrival_days), kind)
 
-    def silver(self, kind: str | EventKind) -> Table:
+    def silver(self, kind: str | EventKind) -> SilverTable:
         """Each row keeps its `arrival_day`, by which a reload finds the rows it replaces."""
         kind = event_kind(kind)
-        return self.table(f"silver/{kind.name}", schema_of(*kind.silver_columns, "arrival_day"))
+        schema = schema_of(*kind.silver_columns, "arrival_day")
+        return SilverTable(self.spark, f"{self.root}/silver/{kind.name}", schema)
 
     def gold(self) -> Table:
         return self.table("gold/listen", schema_of(*GOLD_COLUMNS))

@@ -1,9 +1,9 @@
 """Partitioned tables on plain files, with writes that can be stopped and run again.
 
-Spark's writer does the work. What it lacks is a safe way to change partitions in terms of their
-own rows, or to apply a batch once. For both, the new rows are first written to `_journal`, and a
-plan beside them says where they go. Publishing a plan can be repeated, so the next writer finishes
-whatever a stopped one left. A table has one writer at a time.
+Spark's writer does the work. What it lacks is a safe way to append after a run that died, to change
+partitions in terms of their own rows, or to apply a batch once. So new files are first written to a
+fresh folder in `_journal`, and a plan beside them says where they go. Publishing a plan can be
+repeated, so the next writer finishes whatever a stopped one left. A table has one writer at a time.
 """
 
 import json
@@ -12,11 +12,12 @@ from datetime import date
 from hashlib import sha256
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunelake.schemas import DATE, INT, TEXT
+from tunelake.functions.text import safe_as_first_line
+from tunelake.schemas import DATE, INT, LONG, TEXT
 from tunelake.sources.files import Files
 from tunelake.sources.literals import no_rows
 from tunelake.sources.sizes import source_bytes, task_bytes
@@ -24,6 +25,8 @@ from tunelake.sources.sizes import source_bytes, task_bytes
 Partition = date | int | str | None
 Change = Callable[[DataFrame], DataFrame]
 
+# Partitions of a table that is keyed by id instead of by day, unless it is created with more.
+BUCKETS = 16
 # How the names of files start that took the place of others, so that streams can pass them over.
 REWRITTEN_FILES = "part-rewritten"
 
@@ -39,14 +42,18 @@ def as_they_are(rows: DataFrame) -> DataFrame:
 
 
 class _Plan(NamedTuple):
-    """Journaled rows are copied over the folders they replace, or without any just moved in."""
+    """Journaled files are moved in, after the folders that they replace have been retired."""
 
     batch: str | None
     replaces: list[str]
+    purge: bool = True
 
 
 class Table:
-    """A folder of files with a declared schema, split by one column of days, ints or words."""
+    """A folder of files with a declared schema, split by one column of days, ints or words.
+
+    With `sort_by`, rows are stored in that order, so that filters on it skip most of a file.
+    """
 
     def __init__(
         self,
@@ -55,50 +62,65 @@ class Table:
         schema: StructType,
         partition: str = "date_id",
         file_format: str = "parquet",
+        sort_by: Iterable[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition = partition
         self._format = file_format
+        self._sort_by = list(sort_by)
         self._files = Files(spark)
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the others' files are not even listed."""
-        folders = self._folders()
-        if partitions is not None:
-            folders &= set(map(self._folder_name, partitions))
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
-        reader = self.spark.read.options(basePath=self.path, lineSep="\n")
-        return reader.load(paths, self._format, self.schema).select(*self.schema.names)
-
-    def read_files(self) -> DataFrame:
-        """All rows, each with the `file_path` and `file_size` of the file that holds it."""
-        if not self._folders():
-            return self.read().withColumns({"file_path": F.lit(""), "file_size": F.lit(0)})
-        return self.read().select("*", "_metadata.file_path", "_metadata.file_size")
+        return self._load(self.path, partitions)
+
+    def files(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The partition, `name` and `bytes` of each data file, from listings alone."""
+        kind = self.schema[self.partition].dataType
+        if not (paths := self._paths(self.path, partitions)):
+            schema = StructType().add(self.partition, kind).add("name", TEXT).add("bytes", LONG)
+            return no_rows(self.spark, schema)
+        return self.spark.read.load(paths, "binaryFile", basePath=self.path).select(
+            F.col(self.partition).cast(kind),
+            F.substring_index("path", "/", -1).alias("name"),
+            F.col("length").alias("bytes"),
+        )
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that `rows` belong to."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
-    def append(self, rows: DataFrame, layout: Change | None = None) -> set[Partition]:
-        """Add rows, and return the partitions they went to.
+    def setting(self, name: str, proposed: object) -> object:
+        """A value that is kept with the table: the first that was ever proposed."""
+        note = f"{self.path}/_settings/{name}.json"
+        if not self._files.exists(note):
+            self._files.write_note(note, json.dumps(proposed))
+        return json.loads(self._files.read_note(note))
+
+    def bucket_of(self, key: str, buckets: int = BUCKETS) -> Column:
+        """The partition that holds a key, as `bucket`. Only a new table takes on `buckets`."""
+        count = self.setting("buckets", BUCKETS if self._folders() else buckets)
+        return F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias("bucket")
+
+    def append(
+        self, rows: DataFrame, layout: Change | None = None, batch: str | None = None
+    ) -> set[Partition]:
+        """Add all of the rows or none, and return the partitions they went to.
 
         `layout` divides the rows among tasks, and so among files, in place of the usual shuffle.
         """
-        self.recover()
-        return self._write((layout or self._into_files)(rows), self.path, "append")
+        if self.has_applied(batch):
+            return set()
+        with self._files.temporary_folder(f"{self.path}/_journal") as entry:
+            filled = self._write((layout or self._into_files)(rows), f"{entry}/rows")
+            self._commit(entry, _Plan(batch, replaces=[]))
+        return filled
 
     def append_once(self, rows: DataFrame, batch: str) -> None:
         """Add rows, unless a batch of this name has been applied."""
-        if self._is_applied(batch):
-            return
-        with self._files.temporary_folder(f"{self.path}/_journal") as entry:
-            self._write(self._into_files(rows), f"{entry}/rows", "append")
-            self._commit(entry, _Plan(batch, replaces=[]))
+        self.append(rows, batch=batch)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[Partition] = (), layout: Change | None = None
@@ -118,31 +140,32 @@ class Table:
         batch: str | None = None,
         check: Callable[[DataFrame], None] | None = None,
         layout: Change | None = None,
+        purge: bool = False,
     ) -> None:
         """Replace the rows of some partitions by `change(rows)`, once per `batch` if one is named.
 
-        `check` sees the new rows before the old ones are given up, and may raise to keep them.
+        `check` sees the new rows before the old ones are given up, and may raise to keep them. The
+        rows are written once and the old files move to `_retired`. With `purge` nothing of them
+        stays, for the price of a second write: Spark overwrites them with the journal's copy.
         """
         partitions = set(partitions)
-        if self._is_applied(batch) or not partitions:
+        if self.has_applied(batch) or not partitions:
             return
-        folders = set(map(self._folder_name, partitions))
-        changed = change(self.read(partitions)).select(*self.schema.names)
+        replaces = sorted(set(map(self._folder_name, partitions)) & self._folders())
+        changed = (layout or self._into_files)(change(self.read(partitions)))
         with self._files.temporary_folder(f"{self.path}/_journal") as entry:
-            if replaces := sorted(folders & self._folders()):
-                filled = self._saved(changed, lambda writer: writer.parquet(f"{entry}/rows"))
-            else:
-                filled = self._write(self._into_files(changed), f"{entry}/rows", "append")
-            if strays := filled - partitions:
+            if strays := self._write(changed, f"{entry}/rows", REWRITTEN_FILES) - partitions:
                 raise ValueError(f"the change puts rows into other partitions: {strays}")
             if check:
-                check(self._staged(entry))
-            self._commit(entry, _Plan(batch, replaces), layout)
+                check(self._load(f"{entry}/rows"))
+            self._commit(entry, _Plan(batch, replaces, purge))
 
-    def merge(self, rows: DataFrame, combine: Change, batch: str | None = None) -> set[Partition]:
+    def merge(
+        self, rows: DataFrame, combine: Change, batch: str | None = None, purge: bool = False
+    ) -> set[Partition]:
         """Upsert: `combine` reduces the stored and the new rows together to one row per key."""
         touched = self.partitions_of(rows)
-        self.rewrite(touched, lambda stored: combine(stored.unionByName(rows)), batch)
+        self.rewrite(touched, lambda stored: combine(stored.unionByName(rows)), batch, purge=purge)
         return touched
 
     def recover(self) -> None:
@@ -153,43 +176,45 @@ class Table:
                 plan = json.loads(self._files.read_note(f"{entry}/plan.json"))
                 self._publish(entry, _Plan(**plan))
 
-    def _is_applied(self, batch: str | None) -> bool:
+    def has_applied(self, batch: str | None) -> bool:
+        """Whether a batch of this name is in the table, once any stopped write is finished."""
         self.recover()
         return batch is not None and self._files.exists(self._receipt(batch))
 
     def _receipt(self, batch: str) -> str:
         return f"{self.path}/_applied/{sha256(batch.encode()).hexdigest()}.json"
 
-    def _commit(self, entry: str, plan: _Plan, layout: Change | None = None) -> None:
+    def _commit(self, entry: str, plan: _Plan) -> None:
         self._files.write_note(f"{entry}/plan.json", json.dumps(plan._asdict()))
-        self._publish(entry, plan, layout)
+        self._publish(entry, plan)
 
-    def _publish(self, entry: str, plan: _Plan, layout: Change | None = None) -> None:
-        if plan.replaces:
-            self._overwrite(plan.replaces, (layout or self._into_files)(self._staged(entry)))
+    def _publish(self, entry: str, plan: _Plan) -> None:
+        if plan.replaces and plan.purge:
+            self._overwrite(plan.replaces, self._load(f"{entry}/rows"))
         else:
+            self._retire(plan.replaces, f"{self.path}/_retired/{entry.rpartition('/')[2]}")
             self._move_in(f"{entry}/rows")
         self._close(entry, plan.batch)
 
     def _close(self, entry: str, batch: str | None) -> None:
-        """One rename both retires the plan and records that its batch is applied."""
+        """One rename both ends the plan and records that its batch is applied."""
         closed = f"{entry}/done.json" if batch is None else self._receipt(batch)
         self._files.move(f"{entry}/plan.json", closed)
 
-    def _staged(self, entry: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{entry}/rows")
+    def _retire(self, folders: Iterable[str], retired: str) -> None:
+        waiting = set(folders) - self._folders(retired)
+        self._files.move_all({f"{self.path}/{name}": f"{retired}/{name}" for name in waiting})
 
     def _move_in(self, staged: str) -> None:
         new, existing = self._folders(staged), self._folders()
         moves = list(new - existing)
         for folder in new & existing:
             moves += (f"{folder}/{name}" for name in self._files.names(f"{staged}/{folder}"))
-        for path in moves:
-            self._files.move(f"{staged}/{path}", f"{self.path}/{path}")
+        self._files.move_all({f"{staged}/{path}": f"{self.path}/{path}" for path in moves})
 
     def _overwrite(self, folders: Iterable[str], rows: DataFrame) -> set[Partition]:
         stored = set(folders) & self._folders()
-        written = self._write(rows, self.path, "overwrite")
+        written = self._write(rows, self.path, REWRITTEN_FILES, "overwrite")
         for folder in stored - set(map(self._folder_name, written)):
             self._overwrite_with_nothing(folder.removeprefix(f"{self.partition}="))
         return written
@@ -204,21 +229,20 @@ class Table:
             nothing=no_rows(self.spark, self.schema).drop(self.partition),
         )
 
-    def _write(self, rows: DataFrame, path: str, mode: str) -> set[Partition]:
-        options = {"partitionOverwriteMode": "dynamic"}
-        if mode == "overwrite":
-            options["mapreduce.output.basename"] = REWRITTEN_FILES
-
-        def save(writer: DataFrameWriter) -> None:
-            writer.save(path, self._format, mode, self.partition, **options)
-
-        return self._saved(rows.select(*self.schema.names), save)
-
-    def _saved(self, rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> set[Partition]:
-        """Note the partitions of `rows` as they are written, which saves a pass over them."""
+    def _write(
+        self, rows: DataFrame, path: str, prefix: str = "part", mode: str = "error"
+    ) -> set[Partition]:
+        """Write rows, noting their partitions on the way, which saves a pass over them."""
+        rows = rows.select(*self.schema.names)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(self.partition, *self._sort_by)
+        if self._format == "text":
+            rows = rows.withColumn("line", safe_as_first_line("line"))
         # As text, because observed dates pass through a calendar that lacks some days.
         seen, text = Observation(), F.col(self.partition).cast("string")
-        save(rows.observe(seen, F.collect_set(F.struct(text)).alias("partitions")).write)
+        observed = rows.observe(seen, F.collect_set(F.struct(text)).alias("partitions"))
+        options = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": prefix}
+        observed.write.save(path, self._format, mode, self.partition, **options)
         parse = _PARSERS[self.schema[self.partition].dataType]
         return {None if value is None else parse(value) for (value,) in seen.get["partitions"]}
 
@@ -233,6 +257,18 @@ class Table:
         turn = F.unix_date(self.partition) if is_day else F.hash(self.partition)
         return rows.repartitionById(self.spark.sparkContext.defaultParallelism, turn)
 
+    def _load(self, root: str, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        if not (paths := self._paths(root, partitions)):
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.options(basePath=root, lineSep="\n")
+        return reader.load(paths, self._format, self.schema).select(*self.schema.names)
+
+    def _paths(self, root: str, partitions: Iterable[Partition] | None) -> list[str]:
+        folders = self._folders(root)
+        if partitions is not None:
+            folders &= set(map(self._folder_name, partitions))
+        return [f"{root}/{folder}" for folder in sorted(folders)]
+
     def _folders(self, path: str | None = None) -> set[str]:
         names = self._files.names(path or self.path)
         return {name for name in names if name.startswith(f"{self.partition}=")}

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Events may be days late and clocks may be hours ahead, so no job has a watermark. Their state is
-the stored tables: a batch reads and rewrites only the days or buckets that it touches, and no
-executor holds state that grows without end.
+the stored tables: a batch appends what it changes, readers combine that with what was there, and
+no executor holds state that grows without end.
 """

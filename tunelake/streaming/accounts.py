@@ -7,27 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.time import MINUTE_MS, event_day, floor_to, is_among
-from tunelake.functions.values import hash_bucket, present
+from tunelake.functions.values import present
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.sequences import as_of_join
 from tunelake.schemas import BOOLEAN, DATE, LONG, TIMESTAMP, schema_of
+from tunelake.sources.folded import FoldedTable
 from tunelake.sources.lake import Lake
 from tunelake.sources.table import Table
 from tunelake.streaming.batches import for_each_batch
+from tunelake.streaming.nearby import Vicinity
 
 # Alert windows last two steps, so every failure lies in two of them.
 ALERT_STEP_MS = 5 * MINUTE_MS
 LONGEST_WAIT_MS = 30 * MINUTE_MS
 
 
-def live_levels(lake: Lake) -> Table:
+def live_levels(lake: Lake) -> FoldedTable:
     """Each user's current level, as `track_levels` keeps it."""
-    schema = schema_of("userId", "level", "bucket", changed_ts=LONG, first_paid_ts=LONG)
-    return lake.table("live/levels", schema, "bucket")
-
-
-def track_levels(lake: Lake, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep each user's newest level and first paid moment, whatever order changes come in."""
 
     def newest(rows: DataFrame) -> DataFrame:
         reduced = rows.groupBy("userId", "bucket").agg(
@@ -36,17 +32,21 @@ def track_levels(lake: Lake, changes: DataFrame, interval: str | None = None) ->
         )
         return reduced.select("*", "newest.*")
 
-    def apply(rows: DataFrame, _: str) -> None:
-        live_levels(lake).merge(rows, newest)
+    schema = schema_of("userId", "level", "bucket", changed_ts=LONG, first_paid_ts=LONG)
+    return lake.folded_table("live/levels", schema, newest, partition="bucket")
+
 
+def track_levels(lake: Lake, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Keep each user's newest level and first paid moment, whatever order changes come in."""
+    table = live_levels(lake)
     levels = changes.where(present("userId", "ts", "level")).select(
         "userId",
         "level",
-        hash_bucket("userId"),
+        table.bucket_of("userId", lake.buckets),
         F.col("ts").alias("changed_ts"),
         F.when(F.col("level") == "paid", F.col("ts")).alias("first_paid_ts"),
     )
-    return for_each_batch(levels, lake.checkpoint("levels"), apply, interval)
+    return for_each_batch(levels, lake.checkpoint("levels"), table.upsert, interval, table.fold)
 
 
 def _days_back_from(table: Table, rows: DataFrame, reach_ms: int) -> set[date]:
@@ -101,15 +101,19 @@ def watch_failed_logins(
     return for_each_batch(failed, lake.checkpoint("login_alerts"), apply, interval)
 
 
-def live_login_waits(lake: Lake) -> Table:
+def live_login_waits(lake: Lake) -> FoldedTable:
     """The results of `match_logins_to_listens`, by the day of the login."""
+
+    def soonest(waits: DataFrame) -> DataFrame:
+        least = (F.min(name).alias(name) for name in ("first_listen_ts", "wait_ms"))
+        return waits.groupBy("sessionId", "login_ts", "date_id").agg(*least)
+
     schema = schema_of("sessionId", login_ts=LONG, first_listen_ts=LONG, wait_ms=LONG, date_id=DATE)
-    return lake.table("live/login_waits", schema)
+    return lake.folded_table("live/login_waits", schema, soonest, sort_by=("login_ts",))
 
 
-def waits_for_music(moments: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-    """Each login among a session's logins and listens, with the first listen soon after it."""
-    logins, listens = moments.where("is_login").distinct(), moments.where("NOT is_login")
+def waits_for_music(logins: DataFrame, listens: DataFrame, keys_from: DataFrame) -> DataFrame:
+    """Each login with its session's first listen soon after it. Both have `sessionId` and `ts`."""
     coming = F.col("as_of.ts")
     first_listen = F.when(coming - F.col("ts") <= LONGEST_WAIT_MS, coming)
     return as_of_join(logins, listens, ["sessionId"], forward=True, keys_from=keys_from).select(
@@ -124,30 +128,32 @@ def waits_for_music(moments: DataFrame, keys_from: DataFrame | None = None) -> D
 def match_logins_to_listens(
     lake: Lake, logins: DataFrame, listens: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Record both streams, and redo the logins of the sessions in each batch.
+    """Publish each login at once, and shorten its wait whenever an earlier listen turns up.
 
-    Either side may come first, by any margin. A login is published at once and revised later.
+    Either side may come first, by any margin. Of the stored rows, a batch reads only the half hours
+    after its logins and before its listens.
     """
-    recorded = lake.table(
-        "live/session_moments", schema_of("sessionId", "ts", "date_id", is_login=BOOLEAN)
-    )
+    schema = schema_of("sessionId", "ts", "date_id", is_login=BOOLEAN)
+    recorded = lake.table("live/session_moments", schema, sort_by=["is_login", "ts"])
+    waits = live_login_waits(lake)
+
+    def counterparts(moments: DataFrame, is_login: bool, **reach: int) -> DataFrame:
+        vicinity = Vicinity(moments, **reach)
+        wanted = vicinity.covers() & (F.col("is_login") == is_login)
+        nearby = recorded.read(vicinity.days()).where(wanted)
+        return lookup_join(nearby, moments.select("sessionId").distinct(), ["sessionId"], "semi")
 
     def apply(moments: DataFrame, batch: str) -> None:
+        recorded.recover()
+        new_logins, new_listens = moments.where("is_login"), moments.where("NOT is_login")
+        waiting = new_logins.unionByName(counterparts(new_listens, True, before_ms=LONGEST_WAIT_MS))
+        heard = new_listens.unionByName(counterparts(new_logins, False, after_ms=LONGEST_WAIT_MS))
+        waits.upsert(waits_for_music(waiting.distinct(), heard, moments), batch)
         recorded.append_once(moments, batch)
-        days = _days_back_from(recorded, moments, LONGEST_WAIT_MS)
-        sessions = moments.select("sessionId").distinct()
-
-        def revised(stored: DataFrame) -> DataFrame:
-            nearby = recorded.read(_and_next(days))
-            theirs = lookup_join(nearby, sessions, ["sessionId"], "semi")
-            redone = waits_for_music(theirs, nearby).where(is_among("date_id", days))
-            return lookup_join(stored, sessions, ["sessionId"], "anti").unionByName(redone)
-
-        live_login_waits(lake).rewrite(days, revised)
 
     def moments_of(events: DataFrame, is_login: bool) -> DataFrame:
         timed = events.where(present("sessionId", "ts"))
         return timed.select("sessionId", "ts", event_day(), F.lit(is_login).alias("is_login"))
 
     both = moments_of(logins.where("success"), True).unionByName(moments_of(listens, False))
-    return for_each_batch(both, lake.checkpoint("login_waits"), apply, interval)
+    return for_each_batch(both, lake.checkpoint("login_waits"), apply, interval, waits.fold)

@@ -5,22 +5,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+_BATCHES_PER_UPKEEP = 16
+
 
 def for_each_batch(
     stream: DataFrame,
     checkpoint: str,
     apply: Callable[[DataFrame, str], None],
     interval: str | None = None,
+    upkeep: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Call `apply(rows, batch)` every `interval`, or without one until the stream has caught up.
 
     After a restart Spark repeats the unfinished batch with the same rows. It then has the same
-    name, by which a table knows whether it has those rows already.
+    name, by which a table knows whether it has those rows already. `upkeep` runs now and then,
+    between batches.
     """
 
     def named(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(rows, f"stream {stream_id} batch {number}")
+        if upkeep and (number + 1) % _BATCHES_PER_UPKEEP == 0:
+            upkeep()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(named).trigger(**trigger)

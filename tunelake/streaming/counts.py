@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.time import event_day, event_hour
 from tunelake.functions.values import present
+from tunelake.operators.joins import lookup_join
 from tunelake.operators.layers import with_state_name
 from tunelake.operators.ranking import top_per_group
 from tunelake.schemas import INT, LONG, TEXT, schema_of
@@ -40,7 +41,7 @@ def count_page_views(
         tallies = with_state_name(views, state_codes or lake.state_codes()).select(
             event_hour(), *PAGE_DIMENSIONS, F.lit(1).alias("count"), event_day()
         )
-        live_page_views(lake).merge(tallies, _adding_up("count"), batch)
+        live_page_views(lake).merge(tallies, _adding_up("count"), batch, purge=True)
 
     dated = page_views.where(present("ts")).select("ts", "state", "level", "page", "status")
     return for_each_batch(dated, lake.checkpoint("page_views_hourly"), apply, interval)
@@ -58,15 +59,25 @@ def chart_songs(
     """Republish the chart of every day that a batch touches.
 
     All songs are counted, not only the charted ones, so a newcomer enters with its full count.
+    Counts only rise, so the new chart is among the old one and the batch's songs.
     """
-    counts = lake.table("live/song_counts", schema_of("date_id", "artist", "song", listens=LONG))
+    key, adding_up = ["date_id", "artist", "song"], _adding_up("listens")
+    counts = lake.folded_table("live/song_counts", schema_of(*key, listens=LONG), adding_up)
+
+    def ranked(songs: DataFrame) -> DataFrame:
+        latest = songs.groupBy(*key).agg(F.max("listens").alias("listens"))
+        return top_per_group(latest, ["date_id"], [F.desc("listens"), "artist", "song"], top)
 
     def apply(tallies: DataFrame, batch: str) -> None:
-        days = counts.merge(tallies, _adding_up("listens"), batch)
-        order = [F.desc("listens"), "artist", "song"]
-        chart = top_per_group(counts.read(days), ["date_id"], order, top)
-        live_song_chart(lake).replace(chart)
+        counts.upsert(tallies, batch)
+        days = counts.partitions_of(tallies)
+        theirs = lookup_join(counts.versions(days), tallies.select(*key).distinct(), key, "semi")
+
+        def revised(chart: DataFrame) -> DataFrame:
+            return ranked(chart.drop("position").unionByName(adding_up(theirs)))
+
+        live_song_chart(lake).rewrite(days, revised, batch, purge=True)
 
     named = listens.where(present("ts", "artist", "song"))
     tallies = named.select(event_day(), "artist", "song", F.lit(1).alias("listens"))
-    return for_each_batch(tallies, lake.checkpoint("song_chart"), apply, interval)
+    return for_each_batch(tallies, lake.checkpoint("song_chart"), apply, interval, counts.fold)

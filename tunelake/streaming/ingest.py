@@ -1,92 +1,172 @@
-"""Continuous ingestion: from the servers' log files to bronze, and from bronze to gold."""
+"""Continuous ingestion: from the servers' log files to bronze, and from bronze to gold.
+
+A batch takes files up to `batch_bytes`, and at least one. The rest wait for the next batch.
+"""
+
+from contextlib import ExitStack
+from functools import reduce
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.text import is_blank
-from tunelake.functions.time import arrival_day, event_day
+from tunelake.functions.text import is_blank, stamp_of, without_stamp
+from tunelake.functions.time import arrival_day, event_day, is_valid_time
 from tunelake.kinds import KINDS, LISTEN, EventKind
+from tunelake.operators.joins import lookup_join
 from tunelake.operators.layers import to_gold
 from tunelake.plans.silver import silver_from_lines
-from tunelake.schemas import schema_of
-from tunelake.sources.catalog import Catalog
+from tunelake.schemas import LONG, TEXT, schema_of
+from tunelake.sources.catalog import Catalog, DatabaseCatalog
 from tunelake.sources.json_lines import parse_events
 from tunelake.sources.lake import Lake
 from tunelake.sources.table import REWRITTEN_FILES, Table
-from tunelake.streaming.batches import for_each_batch
+from tunelake.streaming.batches import await_all, for_each_batch
+from tunelake.streaming.nearby import Vicinity
 from tunelake.workspace import cached
 
-# By default a file source ignores files a week older than the newest one it has seen.
-_TEXT_FILES = {"lineSep": "\n", "maxFileAge": "36500d"}
-_STAMP = r"\A(-?[0-9]{1,15})\t"
-
+BATCH_BYTES = 256 * 2**20
 LISTEN_IDENTITY = ("sessionId", "itemInSession", "ts", "userId", "artist", "song")
 
 
+def _text_files(lake: Lake, pattern: str, batch_bytes: int) -> DataFrame:
+    # By default a file source ignores files a week older than the newest one it has seen.
+    options = {"lineSep": "\n", "maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes}
+    return lake.spark.readStream.options(**options).text(pattern)
+
+
 def collect_logs(
-    lake: Lake, logs: str, stamped: bool = False, interval: str | None = None
+    lake: Lake,
+    logs: str,
+    stamped: bool = False,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    account: bool = False,
 ) -> list[StreamingQuery]:
     """Follow the four logs and land their lines in bronze, unchanged and exactly once.
 
     `logs` is a glob with a place for the kind, like `/logs/*/{kind}_events.*`. Each file is read
     once, so it should match rotated files only. A line arrives when its file was written, or in
-    `stamped` logs at the epoch milliseconds and tab that precede it.
+    `stamped` logs at the epoch milliseconds and tab that precede it. With `account`, the lines and
+    bytes of each batch are recorded for `landing_report`.
     """
     if "{kind}" not in logs:
         raise ValueError("the pattern of the log files needs a {kind}")
 
     def follow(kind: EventKind) -> StreamingQuery:
-        files = lake.spark.readStream.options(**_TEXT_FILES).text(logs.replace("{kind}", kind.name))
+        def land(lines: DataFrame, batch: str) -> None:
+            lake.bronze(kind).append_once(lines, batch)
+            if account:
+                labels = {"kind": F.lit(kind.name), "batch": F.lit(batch)}
+                entries = _measured(lines, "arrival_day").withColumns(labels)
+                _ledger(lake, kind).append_once(entries, batch)
+
+        files = _text_files(lake, logs.replace("{kind}", kind.name), batch_bytes)
         received, line = F.unix_millis("_metadata.file_modification_time"), F.col("value")
         if stamped:
-            received = F.coalesce(F.regexp_extract(line, _STAMP, 1).try_cast("long"), received)
-            line = F.regexp_replace(line, _STAMP, "")
+            received = F.when(is_valid_time(stamp_of(line)), stamp_of(line)).otherwise(received)
+            line = without_stamp(line)
         lines = files.select(received.alias("received_ts"), line.alias("line"))
         lines = lines.where(~is_blank("line")).select("line", arrival_day())
-        checkpoint = lake.checkpoint(f"collect_{kind.name}")
-        return for_each_batch(lines, checkpoint, lake.bronze(kind).append_once, interval)
+        return for_each_batch(lines, lake.checkpoint(f"collect_{kind.name}"), land, interval)
 
     return [follow(kind) for kind in KINDS]
 
 
-def landing_lines(lake: Lake, kind: str | EventKind) -> DataFrame:
+def drain_backlog(
+    lake: Lake, logs: str, stamped: bool = False, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Land all the log files that are waiting, batch by batch, and return the `landing_report`."""
+    await_all(collect_logs(lake, logs, stamped, batch_bytes=batch_bytes, account=True))
+    return landing_report(lake)
+
+
+def landing_report(lake: Lake) -> DataFrame:
+    """Bronze's lines and bytes by kind and arrival day, and the recorded batches that landed there.
+
+    `largest_batch_bytes` is the size of the largest of those batches, over all its days.
+    """
+    entries = reduce(DataFrame.union, (_ledger(lake, kind).read() for kind in KINDS))
+    sizes = entries.groupBy("kind", "batch").agg(F.sum("byte_count").alias("batch_bytes"))
+    batches = (
+        entries.join(sizes, ["kind", "batch"])
+        .groupBy("kind", "arrival_day")
+        .agg(F.count("*").alias("batches"), F.max("batch_bytes").alias("largest_batch_bytes"))
+    )
+    stored = _measured(lake.bronze_lines(), "kind", "arrival_day")
+    return stored.join(batches, ["kind", "arrival_day"], "left")
+
+
+def _measured(lines: DataFrame, *by: str) -> DataFrame:
+    size = F.sum(F.octet_length("line") + 1)
+    return lines.groupBy(*by).agg(F.count("*").alias("line_count"), size.alias("byte_count"))
+
+
+def _ledger(lake: Lake, kind: EventKind) -> Table:
+    schema = schema_of("kind", "arrival_day", batch=TEXT, line_count=LONG, byte_count=LONG)
+    return lake.table(f"landed_batches/{kind.name}", schema, "kind")
+
+
+def landing_lines(lake: Lake, kind: str | EventKind, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The stream of a log's lines as they land in bronze.
 
     Files that an erasure rewrote hold no new lines and are passed over.
     """
-    days = f"{lake.bronze(kind).path}/arrival_day=*"
+    files = _text_files(lake, f"{lake.bronze(kind).path}/arrival_day=*", batch_bytes)
     # Taken from the path, since partition discovery fails while no day has landed yet.
     day = F.regexp_extract("_metadata.file_path", r"arrival_day=([^/]+)/[^/]+\z", 1).cast("date")
-    files = lake.spark.readStream.options(**_TEXT_FILES).text(days)
     landed = files.where(~F.col("_metadata.file_name").startswith(REWRITTEN_FILES))
     return landed.select(F.col("value").alias("line"), day.alias("arrival_day"))
 
 
-def landing_events(lake: Lake, kind: str | EventKind) -> DataFrame:
+def landing_events(lake: Lake, kind: str | EventKind, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The same stream as typed events, for the live views."""
-    return parse_events(landing_lines(lake, kind), kind)
+    return parse_events(landing_lines(lake, kind, batch_bytes), kind)
 
 
-def follow_listens(lake: Lake, catalog: Catalog, interval: str | None = None) -> StreamingQuery:
+def follow_listens(
+    lake: Lake,
+    catalog: Catalog,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    catalog_seconds: float = 600,
+) -> StreamingQuery:
     """Take listen lines to silver and gold as they land in bronze.
 
-    The lookup and the catalog are read anew for each batch, so changes to them take effect.
+    Changes to the lookup and to a catalog folder take effect with the next batch. A catalog in a
+    database is fetched again only once its copy is `catalog_seconds` old.
     """
-    lines = landing_lines(lake, LISTEN)
+    lines = landing_lines(lake, LISTEN, batch_bytes)
+    songs = _RecentSongs(catalog, catalog_seconds if isinstance(catalog, DatabaseCatalog) else 0)
 
     def apply(batch_lines: DataFrame, batch: str) -> None:
         with cached(silver_from_lines(batch_lines, LISTEN, lake.state_codes())) as listens:
             lake.silver(LISTEN).append_once(listens, batch)
-            with catalog.for_joins() as songs:
-                lake.gold().append_once(to_gold(listens, songs), batch)
+            lake.gold().append_once(to_gold(listens, songs.current()), batch)
 
     return for_each_batch(lines, lake.checkpoint("listens_to_gold"), apply, interval)
 
 
+class _RecentSongs:
+    """A catalog's songs for joins, which several batches share."""
+
+    def __init__(self, catalog: Catalog, seconds: float):
+        self._catalog, self._seconds = catalog, seconds
+        self._copy, self._songs, self._expires = ExitStack(), None, monotonic()
+
+    def current(self) -> DataFrame:
+        if monotonic() >= self._expires:
+            self._copy.close()
+            self._songs = self._copy.enter_context(self._catalog.for_joins())
+            self._expires = monotonic() + self._seconds
+        return self._songs
+
+
 def unique_listens(lake: Lake) -> Table:
     """The listens that `keep_unique_listens` has stored, by event day."""
-    return lake.table("live/unique_listens", schema_of(*LISTEN_IDENTITY, "date_id"))
+    schema = schema_of(*LISTEN_IDENTITY, "date_id")
+    return lake.table("live/unique_listens", schema, sort_by=["ts", "sessionId"])
 
 
 def keep_unique_listens(
@@ -94,15 +174,17 @@ def keep_unique_listens(
 ) -> StreamingQuery:
     """Store each listen once, however long after the first a copy arrives.
 
-    Copies share their event day, so a batch is compared with its own days only. That comparison
-    also drops what a repeated batch stored the first time.
+    Copies share their time and session, so a batch reads only the stored listens in its vicinity,
+    and keeps only those that it holds itself.
     """
-    table = unique_listens(lake)
-
-    def apply(rows: DataFrame, _: str) -> None:
-        stored = table.read(table.partitions_of(rows))
-        same = [rows[name].eqNullSafe(stored[name]) for name in LISTEN_IDENTITY]
-        table.append(rows.distinct().join(stored, same, "anti"))
+    table, identity = unique_listens(lake), F.struct(*LISTEN_IDENTITY, "date_id").alias("listen")
+
+    def apply(rows: DataFrame, batch: str) -> None:
+        table.recover()
+        vicinity, offered = Vicinity(rows), rows.select(identity).distinct()
+        nearby = table.read(vicinity.days()).where(vicinity.covers()).select(identity)
+        known = lookup_join(nearby, offered, ["listen"], "semi")
+        table.append_once(offered.join(known, "listen", "anti").select("listen.*"), batch)
 
     identities = listens.select(*LISTEN_IDENTITY, event_day())
     return for_each_batch(identities, lake.checkpoint("unique_listens"), apply, interval)

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.kinds import LISTEN, event_kind
+from tunelake.functions.text import is_blank
+from tunelake.kinds import KIND_NAMES, LISTEN, event_kind
 from tunelake.replay import Replay, arrival_batches
 from tunelake.sources.lake import Lake
 from tunelake.sources.snapshot import Snapshot
@@ -44,6 +46,15 @@ def collect_logs_to_bronze(spark: SparkSession, data_dir: str, batches: int = 2)
     return replay.lake.bronze_lines()
 
 
+def drain_log_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What lands in bronze when all logs are a backlog, taken at most a quarter at a time."""
+    replay = Replay(spark, data_dir)
+    lines = replay.data.log_lines().where(F.col("kind").isin(*KIND_NAMES) & ~is_blank("line"))
+    size = lines.agg(F.sum(F.octet_length("line") + 1)).first()[0] or 1
+    limit = min(ceil(size / 4), ingest.BATCH_BYTES)
+    return ingest.drain_backlog(replay.lake, replay.store_backlog(lines, limit), True, limit)
+
+
 def stream_listens_to_gold(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Gold, built from listen lines as they land in bronze."""
     replay = Replay(spark, data_dir)
@@ -81,7 +92,7 @@ def stream_daily_song_chart(
 def stream_user_visits(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each user's visits, ended by half an hour without a page view."""
     lake = _streamed(spark, data_dir, batches, visits.track_visits, page_view="userId ts page")
-    return visits.live_visits(lake).read().drop("open_until", "date_id")
+    return visits.live_visits(lake).read().drop("date_id")
 
 
 def stream_current_level(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:

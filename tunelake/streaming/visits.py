@@ -1,25 +1,27 @@
 """Live visits: runs of a user's page views without a long pause."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelake.functions.time import MINUTE_MS, event_day, floor_to
-from tunelake.functions.values import any_of, present
+from tunelake.functions.values import present
 from tunelake.schemas import DATE, LONG, schema_of
+from tunelake.sources.folded import FoldedTable
 from tunelake.sources.lake import Lake
-from tunelake.sources.table import Table
 from tunelake.streaming.batches import for_each_batch
 
 PAUSE_MS = 30 * MINUTE_MS
 
 
-def live_visits(lake: Lake) -> Table:
-    """Visits by the day they start. `open_until` is the last day on which one can be extended."""
+def live_visits(lake: Lake, pause_ms: int = PAUSE_MS) -> FoldedTable:
+    """Visits by the day they start. Reading only some days may cut visits at their edges."""
+
+    def merged(pieces: DataFrame) -> DataFrame:
+        return merge_visits(pieces, pause_ms).withColumn("date_id", event_day("start_ts"))
+
     measures = dict.fromkeys(("start_ts", "end_ts", "views", "song_views"), LONG)
-    return lake.table("live/visits", schema_of("userId", **measures, open_until=DATE, date_id=DATE))
+    return lake.folded_table("live/visits", schema_of("userId", **measures, date_id=DATE), merged)
 
 
 def _totals(pieces: DataFrame, group: Column) -> DataFrame:
@@ -48,24 +50,11 @@ def merge_visits(pieces: DataFrame, pause_ms: int = PAUSE_MS) -> DataFrame:
 def track_visits(
     lake: Lake, page_views: DataFrame, pause_ms: int = PAUSE_MS, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the visits current. A late view joins its visit and may bridge two."""
-    table = live_visits(lake)
-    open_until = event_day(F.col("end_ts") + pause_ms)
-
-    def days_within_reach(views: DataFrame) -> set[date]:
-        """The days on which the visits start that these views can join."""
-        ahead = F.explode(F.sequence(event_day("start_ts"), open_until))
-        days = table.partitions_of(views.select(ahead.alias("date_id")))
-        return days | table.partitions_of(table.read().where(_spans_any(days)))
-
-    def apply(views: DataFrame, batch: str) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            visits = merge_visits(stored.select(*views.columns).unionByName(views), pause_ms)
-            return visits.withColumns({"open_until": open_until, "date_id": event_day("start_ts")})
-
-        table.recover()
-        table.rewrite(days_within_reach(views), merged, batch)
+    """Keep the visits current. A late view joins its visit and may bridge two.
 
+    A batch stores its own visits without reading any other. The table joins those that touch.
+    """
+    table = live_visits(lake, pause_ms)
     single_views = page_views.where(present("userId", "ts")).select(
         "userId",
         F.col("ts").alias("start_ts"),
@@ -73,10 +62,5 @@ def track_visits(
         F.lit(1).alias("views"),
         F.col("page").eqNullSafe("NextSong").cast("int").alias("song_views"),
     )
-    return for_each_batch(single_views, lake.checkpoint("visits"), apply, interval)
-
-
-def _spans_any(days: set[date]) -> Column:
-    """Visits that run into one of the days from outside. Parquet statistics skip the rest."""
-    firsts = [day.isoformat() for day in days if day - timedelta(1) not in days]
-    return any_of([(F.col("date_id") < day) & (F.col("open_until") >= day) for day in firsts])
+    checkpoint = lake.checkpoint("visits")
+    return for_each_batch(single_views, checkpoint, table.upsert, interval, table.fold)

@@ -47,17 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, folder.path)
 
 
-def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+def tidy(job: Callable[..., DataFrame | None]) -> Callable:
     """Decorate a job so that, of the tables it materializes, only those its result reads stay."""
 
     @wraps(job)
-    def run(*args, **kwargs) -> DataFrame:
+    def run(*args, **kwargs) -> DataFrame | None:
         outer = _tables_of_job.set(tables := [])
         try:
             result = job(*args, **kwargs)
         finally:
             _tables_of_job.reset(outer)
-        needed = source_folders(result) if tables else ()
+        needed = source_folders(result) if tables and result is not None else ()
         for table in tables:
             if table.path.rpartition("/")[2] in needed:
                 _tables_of_job.get([]).append(table)
