@@ -1,6 +1,7 @@
 """Equi-joins that keep a hot key from landing in one task."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ def lookup_join(
     if few_rows or not (hot := HotKeys(keys_from or rows, on)):
         return rows.join(lookup, list(on), how)
 
-    salted = rows.withColumn("_salt", salt(rows, hot.parts()))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.parts() - 1)))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    part = f"_salt_{uuid4().hex}"
+    salted = rows.withColumn(part, salt(rows, hot.parts()))
+    copied = lookup.withColumn(part, F.explode(F.sequence(F.lit(0), hot.parts() - 1)))
+    return salted.join(copied, [*on, part], how).drop(part)

@@ -1,5 +1,6 @@
 """Finding and splitting the keys that are too large for one task."""
 
+import re
 from collections.abc import Sequence
 from math import ceil
 from weakref import WeakKeyDictionary
@@ -27,7 +28,8 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
         # The cast makes a key hash alike in every table, also where one has int for bigint.
-        self._hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+        types = rows.schema.toNullable()
+        self._hash = F.xxhash64(*(F.col(name).try_cast(types[name].dataType) for name in key))
         known = _measured.setdefault(rows, {})
         if tuple(key) not in known:
             known[tuple(key)] = self._measure(rows.select(self._hash.alias("key")))
@@ -65,7 +67,9 @@ def salt(rows: DataFrame, parts: Column) -> Column:
     Unlike a random number, it is the same when a lost task runs again. The partition id separates
     identical rows.
     """
-    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts)
+    hashable = (name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind))
+    quoted = (f"`{name.replace('`', '``')}`" for name in hashable)
+    return F.pmod(F.hash(F.spark_partition_id(), *quoted), parts)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
