@@ -86,3 +86,11 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
 def test_no_turns_give_no_windows_and_no_python_runs(spark):
     assert read_back(frame(spark, TURNS, [])) == {}
     assert "Python" not in plan_of(chat.format_windows(frame(spark, TURNS, [(1, 0, "user", "a")])))
+
+
+def test_a_conversation_whose_turns_all_tie_is_still_in_order(cluster):
+    turns = [(("user", "assistant")[i % 2], str(i % 1500)) for i in range(4000)]
+    (windows,) = read_back(frame(cluster, TURNS, [(1, 0, *turn) for turn in turns])).values()
+    assert [
+        t for window in windows for t in window["turns"][window["n_repeated"] :]
+    ] == sorted(turns)

@@ -60,3 +60,12 @@ def test_sources_miss_their_targets_by_half_a_document_at_most(spark):
         assert len({row["repeats"] for row in own}) <= 2
     assert bag(plan_mix(docs.repartition(7), weights, F.col("size"))) == bag(planned)
     assert bag(plan_mix(docs, weights, F.col("size"), seed=1)) != bag(planned)
+
+
+def test_a_hot_source_is_split_whatever_other_columns_its_rows_have(cluster):
+    docs = cluster.range(9_000).selectExpr(
+        "id AS doc_id", "if(id % 3 = 0, 'hot', 'other') AS source", "map(1, 2) AS `odd.name`"
+    )
+    weights = frame(cluster, WEIGHTS, [("hot", 1), ("other", 1)])
+    mixed = repeat_documents(plan_mix(docs, weights, F.lit(1)))
+    assert bag(mixed.select("source")) == {("hot",): 4_500, ("other",): 4_500}

@@ -16,6 +16,7 @@ from tunelake.llm.patterns import prefix_scan
 from tunelake.llm.rows import text_of
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.sequences import running
+from tunelake.operators.skew import HotKeys
 from tunelake.workspace import materialize
 
 OPEN, SEPARATE, CLOSE = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -114,8 +115,13 @@ def _place_turns(turns: DataFrame, count_tokens: Callable[[Column], Column]) ->
         escape(text_of("text")).alias("text"),
     )
     tokens = count_tokens(F.col("role")) + count_tokens(F.col("text")) + _MARKER_TOKENS
-    counted = escaped.withColumn("tokens", tokens.cast("long"))
-    slices = F.floor(F.col("turn") / _TURNS_PER_SLICE)
+    stretch = F.floor(F.col("turn") / _TURNS_PER_SLICE)
+    counted = escaped.withColumns({"tokens": tokens.cast("long"), "stretch": stretch})
+    # Where very many rows share their turn numbers, the rest of the order divides them further.
+    crowded = HotKeys(counted, ["conv", "stretch"]).is_hot()
+    slices = F.struct(
+        "stretch", F.when(crowded, F.struct("turn", "role", F.left("text", F.lit(2))))
+    )
     summed = running(counted, ["conv"], ["turn", "role", "text"], slices, F.sum, "tokens", "end")
     start = F.col("end") - F.col("tokens")
     return summed.select("conv", start.alias("start"), "end", "role", "text")

@@ -8,7 +8,7 @@ spans AS (SELECT DISTINCT least(len(words), 10) AS span FROM worded WHERE is_ite
 passages AS (
     SELECT id, is_item, span, unnest(range(1, len(words) - span + 2)) AS start,
            unnest(list_transform(range(1, len(words) - span + 2),
-                                 i -> array_to_string(words[i:i + span - 1], ' '))) AS passage
+                                 lambda i: array_to_string(words[i:i + span - 1], ' '))) AS passage
     FROM worded JOIN spans ON NOT is_item OR span = least(len(words), 10)),
 hits AS (
     SELECT d.id, i.id::VARCHAR AS item, unnest(range(d.start, d.start + d.span)) AS word

@@ -6,7 +6,7 @@ WITH RECURSIVE worded AS (
 shingles AS (
     SELECT DISTINCT doc_id, shingle
     FROM (SELECT doc_id, unnest(list_transform(range(1, greatest(len(words), 2)),
-                                i -> concat_ws(' ', words[i], words[i + 1]))) AS shingle
+                                lambda i: concat_ws(' ', words[i], words[i + 1]))) AS shingle
           FROM worded WHERE len(words) > 0)),
 sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
