@@ -1,8 +1,11 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and reweigh.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
+To store the mix of a corpus: `spark-submit corpus_pipeline.py <corpus folder> <new folder>`.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.llm.corpus import read_table
@@ -57,3 +60,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    corpus, output = sys.argv[1:]
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), corpus).write.parquet(output)
