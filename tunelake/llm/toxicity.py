@@ -28,7 +28,7 @@ def fit_toxicity(
     labels: DataFrame,
     grade_column: str = "toxic",
     most_rows: int = 10_000,
-    penalty: float = 1.0,
+    penalty: float = 0.3,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> OrdinalModel:
