@@ -26,6 +26,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system and from the root, so that it means the same anywhere."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def names(self, folder: str) -> list[str]:
         """The entries of a folder in order of name; none if there is no such folder."""
         system, location = self._locate(folder)
