@@ -225,11 +225,12 @@ def _load_catalog(spark: SparkSession, args: Arguments) -> None:
     load_catalog(_lake(spark, args), args.inbox, _catalog(spark, args))
 
 
-@_command("upsert-catalog", "--root", "--inbox", "--delivery", "--catalog")
+@_command("upsert-catalog", "--root", "--inbox", "--delivery", "--catalog", "--buckets")
 def _upsert_catalog(spark: SparkSession, args: Arguments) -> None:
     """Merge delivered CSV files into a catalog folder by song_id."""
     lines, _ = read_deliveries(spark, args.inbox)
-    upsert_catalog(_lake(spark, args), lines, FolderCatalog(spark, args.catalog), args.delivery)
+    catalog = FolderCatalog(spark, args.catalog, args.buckets)
+    upsert_catalog(_lake(spark, args), lines, catalog, args.delivery)
 
 
 @_command("restate", "--root", "--inbox", "--delivery", "--catalog", "--one-match", "--output")

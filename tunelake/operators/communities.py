@@ -7,14 +7,14 @@ the whole graph into its own community.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.joins import lookup_join
 from tunelake.workspace import Scratch, materialize, scratch
 
 
-def modularity_communities(edges: DataFrame, tolerance: float = 0.003) -> DataFrame:
+def modularity_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Each `node`'s `community`, for edges of two nodes and a weight, listed from both ends.
 
     The search ends when neither moves nor merges of communities add `tolerance` to modularity.
@@ -43,6 +43,11 @@ def _between_communities(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return renamed.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
 
 
+def _has_turn(sweep: int) -> Column:
+    """After the first sweep a hashed quarter of the nodes rests, which breaks up oscillations."""
+    return F.lit(sweep == 0) | (F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(4)) > 0)
+
+
 class _Graph:
     """Stored edges. Labels are rows of a `node`, its `degree` and its `community`."""
 
@@ -62,19 +67,22 @@ class _Graph:
     def improve(self, labels: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
         """The best labels that moving nodes leads to, and how much modularity they add.
 
-        It stops when no node wants to move, or when a turn for every node has gained too little.
+        It stops when no node wants to move, or when a sweep's moves have gained too little.
         """
-        best, scores = labels, []
+        best, scores, moves = labels, [], 0
         for sweep in count():
             moved, seen = self._work.measure(
-                self._moved(labels, sweep), score=F.sum("share"), restless=F.count_if("restless")
+                self._moved(labels, sweep),
+                score=F.sum("share"),
+                restless=F.count_if("restless"),
+                moves=F.count_if(F.col("restless") & _has_turn(sweep)),
             )
             scores.append(seen["score"] or 0.0)
             if scores[-1] == max(scores):
                 best = labels
-            if not seen["restless"] or (sweep >= 2 and max(scores) - max(scores[:-2]) < tolerance):
+            if not seen["restless"] or (moves and scores[-1] - scores[-2] < tolerance):
                 return best, max(scores) - scores[0]
-            labels = moved.select("node", "degree", "community")
+            labels, moves = moved.select("node", "degree", "community"), seen["moves"]
 
     def _moved(self, labels: DataFrame, sweep: int) -> DataFrame:
         """The next labels, with each node's `share` of the present ones' modularity."""
@@ -92,9 +100,8 @@ class _Graph:
         alone = F.bool_or(own & (volume == degree))
         larger = (volume > degree) | ((volume == degree) & (F.col("community") > F.col("node")))
         best = F.when(alone, F.max(F.when(own | larger, merit))).otherwise(F.max(merit))
-        # Two sweeps share a hashed split, and each moves one half, so nodes cannot oscillate.
-        has_turn = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-        community = F.when(has_turn, best["community"]).otherwise(F.max_by("community", "own"))
+        present = F.max_by("community", "own")
+        community = F.when(_has_turn(sweep), best["community"]).otherwise(present)
         share = F.sum(F.when(own, F.col("pull") - degree * volume / self._total)) / self._total
         return options.groupBy("node", "degree").agg(
             community.alias("community"), share.alias("share"), (best["own"] == 0).alias("restless")

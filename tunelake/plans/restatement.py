@@ -25,7 +25,7 @@ def restate(
 
     Only the plays of artists and titles whose catalog rows change are joined anew, and only days
     with such listens are rewritten. Returns `plays_before` and `plays_after` wherever they differ
-    by the `REPORTED` columns.
+    by the `REPORTED` columns. Gold must have been built for all days that silver has.
 
     The changed names and the old counts are stored first, as the merge destroys what they come
     from. Every step is applied once per `delivery`, so a rerun finishes what a stop left.

@@ -46,7 +46,7 @@ class _Plan(NamedTuple):
 
     batch: str | None
     replaces: list[str]
-    purge: bool = True
+    purge: bool = False
 
 
 class Table:
