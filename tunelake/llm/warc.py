@@ -27,6 +27,7 @@ from tunelake.llm.rows import bytes_of
 from tunelake.llm.storage import locate
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.skew import spread
+from tunelake.sources.files import Files
 from tunelake.workspace import materialize, scratch
 
 CHUNK_BYTES = 1 << 16
@@ -81,6 +82,7 @@ def write_pages(
     The paths are also kept in `<folder>/_manifest`. Each attempt of a task writes a file of its
     own, and only those in the manifest count, so lost executors cannot double or cut a record.
     """
+    folder = Files(pages.sparkSession).qualified(folder)
     written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, folder=folder, date=written, level=compression_level)
     with scratch(pages.sparkSession) as work:
@@ -160,7 +162,7 @@ def _page_chunks(pages: DataFrame, chunk_bytes: int) -> DataFrame:
         F.coalesce("url", F.lit("about:blank")).alias("url"),
         F.when(revisit, record_id("original")).alias("refers_to"),
         F.concat(F.lit("sha256:"), "digest").alias("stated_digest"),
-        F.col("page_id").cast("string"),
+        F.translate(F.col("page_id").cast("string"), "\r\n", "  ").alias("page_id"),
         "size",
         F.when(revisit, F.array(F.lit(b""))).otherwise(pieces).alias("pieces"),
     )
