@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.support import by_id, documents, prose
 from tests.support import bag
-from tunelake.llm import minhash
+from tunelake.llm import minhash, near_dedup
 from tunelake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, fold_case_and_space
 from tunelake.llm.near_dedup import drop_near_duplicates, near_duplicates
 
@@ -68,7 +68,10 @@ def assert_matches_all_pairs(spark, texts, size: int, **options) -> None:
     assert all(row["kept"] == (i == row["component_id"]) for i, row in found.items())
 
 
-def test_chains_clouds_boilerplate_and_odd_texts(cluster):
+@pytest.mark.parametrize(("block_nodes", "links_per_task"), [(1000, 1000), (4, 100)])
+def test_chains_clouds_boilerplate_and_odd_texts(cluster, monkeypatch, block_nodes, links_per_task):
+    monkeypatch.setattr(near_dedup, "_BLOCK_NODES", block_nodes)
+    monkeypatch.setattr(near_dedup, "_LINKS_PER_TASK", links_per_task)
     rng = Random(4)
 
     def edited(words: list[str], edits: int) -> list[str]:
@@ -86,7 +89,9 @@ def test_chains_clouds_boilerplate_and_odd_texts(cluster):
     assert_matches_all_pairs(cluster, texts, 2)
 
 
-def test_members_that_resemble_each_other_but_not_the_center_are_linked(spark):
+@pytest.mark.parametrize("block_nodes", [1000, 5])
+def test_members_that_resemble_only_each_other_are_linked(spark, monkeypatch, block_nodes):
+    monkeypatch.setattr(near_dedup, "_BLOCK_NODES", block_nodes)
     rng = Random(5)
     shared = prose(rng, 60)
     tails = [prose(rng, 12) for _ in range(25)]

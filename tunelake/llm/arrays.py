@@ -38,6 +38,24 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield batch.slice(first, last - first)
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, least_rows: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by a numeric `key`, in batches that part no two rows with one key."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= least_rows:
+            rows = pa.concat_batches(waiting)
+            keys = rows[key].to_numpy()
+            complete = np.searchsorted(keys, keys[-1])
+            waiting = [rows.slice(complete)]
+            if complete:
+                yield rows.slice(0, complete)
+    if sum(map(len, waiting)):
+        yield pa.concat_batches(waiting)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """True for the first row, and for each row that differs from the one before."""
     starts = np.ones(len(columns[0]), bool)

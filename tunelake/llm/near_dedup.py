@@ -1,13 +1,14 @@
 """Near-duplicate detection with MinHash bands and star-shaped candidate edges.
 
 Documents with equal shingle sets are one node. Nodes that agree in a band share a bucket. Instead
-of all pairs, a bucket proposes a star: its center against each other member, confirmed on their
-full sets. That settles a bucket of true near copies, whatever its size.
-
-One star would miss two members that resemble each other but not the center. So a bucket whose
-other members still lie in several components gets new centers, until none is left. Members that
-share too few shingles with the rest to be linked at all leave before that, which empties the
-buckets that only boilerplate holds together.
+of all pairs, a bucket proposes a star: an edge from each member to the least one, its center. The
+members' full sets travel along those edges, and the center's task confirms the links (`stars.py`),
+also between members that resemble each other but not the center.
+
+A star too large for one task is dealt into blocks, each with the center, which settles a group of
+near copies of any size. Only the strays that this leaves outside its main component then visit the
+other blocks, unless they share too few shingles to be linked at all. So no link within a bucket is
+lost, and buckets that only boilerplate holds together cost no more than their size.
 """
 
 from fractions import Fraction
@@ -16,15 +17,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.llm import minhash
+from tunelake.llm import minhash, stars
 from tunelake.llm.rows import KEY, bytes_of, keep_once, row_key
 from tunelake.operators.components import connected_components
 from tunelake.operators.joins import lookup_join
-from tunelake.operators.ranking import top_per_group
+from tunelake.operators.skew import spread
 from tunelake.workspace import Scratch, materialize, scratch, tidy
 
-# How many members of an unsettled bucket become centers at once: at first, and at most.
-_FIRST_CENTERS, _MOST_CENTERS = 16, 512
+# A block holds about this many nodes, where a long one counts once per thousand shingles.
+_BLOCK_NODES = 1_000
+_LINKS_PER_TASK = 1_000_000
 
 
 def near_duplicates(
@@ -89,25 +91,15 @@ def _components(
     )
     with scratch(docs.sparkSession) as work:
         sketched = work.keep(sketched)
-        worded = sketched.where("n_shingles > 0")
         leader = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "key"))
-        nodes = worded.groupBy("digest").agg(
-            leader.alias("leader"), F.first("buckets").alias("buckets")
-        )
-        nodes = work.keep(nodes.withColumn("node", F.monotonically_increasing_id()))
-
-        members = nodes.select("node", F.explode("buckets").alias("bucket"))
-        centers = members.groupBy("bucket").agg(
-            F.min("node").alias("center"), F.count("*").alias("size")
+        nodes = work.keep(
+            sketched.where("n_shingles > 0")
+            .groupBy("digest")
+            .agg(leader.alias("leader"), F.first("buckets").alias("buckets"))
+            .withColumn("node", F.monotonically_increasing_id())
         )
-        centers = work.keep(centers.where("size > 1").drop("size"))
-        members = work.keep(lookup_join(members, centers, ["bucket"]))
-
-        involved = nodes.join(members, "node", "semi").select("node", "leader.key")
-        sources = texts.join(involved, "key").dropDuplicates(["key"]).select("node", "text")
-        spell_out = partial(minhash.spell_out, shingle=shingle)
-        sets = work.keep(sources.mapInArrow(spell_out, "node long, shingles array<long>"))
-        roots = _settle(members, sets, Fraction(threshold).limit_denominator(10**6), work)
+        sets = work.keep(_candidate_sets(nodes, texts, shingle, work))
+        roots = _link(sets, Fraction(threshold).limit_denominator(10**6), work)
 
         rooted = work.keep(_with_roots(nodes.drop("buckets"), roots))
         leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
@@ -124,79 +116,110 @@ def _components(
         )
 
 
-def _settle(members: DataFrame, sets: DataFrame, threshold: Fraction, work: Scratch) -> DataFrame:
-    """The `root` of each linked `node`, once no bucket can hold a link between two components."""
-    others = members.where("node != center")
-    links = work.keep(_confirm(others.select("node", "center").distinct(), sets, threshold))
-    roots = connected_components(links)
-    centers_each = _FIRST_CENTERS
-    while True:
-        others, seen = work.measure(_unsettled(others, roots, work), count=F.count("*"))
-        if not seen["count"]:
-            return roots
-        hopeful = work.keep(_hopeful(others, sets, threshold, work))
-        others, seen = work.measure(others.join(hopeful, "node"), count=F.count("*"))
-        if not seen["count"]:
-            return roots
-
-        # Strays go first, so that a large component is compared with them and never with itself.
-        centers = work.keep(
-            top_per_group(others, ["bucket"], ["company", "root", "node"], centers_each)
-        )
-        hubs = centers.selectExpr("bucket", "node AS center", "root AS center_root")
-        stars = lookup_join(others, hubs, ["bucket"]).where("root != center_root")
-        edges = stars.select(F.greatest("node", "center"), F.least("node", "center")).distinct()
-        confirmed = _confirm(edges.toDF("node", "center"), sets, threshold)
-        links, seen = work.measure(confirmed, count=F.count("*"))
-        if seen["count"]:
-            roots = connected_components(roots.union(links))
-        others = others.join(centers, ["bucket", "node"], "anti")
-        centers_each = min(4 * centers_each, _MOST_CENTERS)
+def _candidate_sets(nodes: DataFrame, texts: DataFrame, shingle: int, work: Scratch) -> DataFrame:
+    """Each `node` that shares a bucket, with the `centers` of its stars and all its `shingles`."""
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("center"), F.count("*").alias("n"))
+    involved = (
+        lookup_join(members, work.keep(buckets.where("n > 1").drop("n")), ["bucket"])
+        .groupBy("node")
+        .agg(F.collect_set("center").alias("centers"))
+        .join(nodes.select("node", "leader.key"), "node")
+    )
+    sources = texts.join(involved, "key").dropDuplicates(["key"]).select("node", "centers", "text")
+    sets = sources.mapInArrow(
+        partial(minhash.spell_out, shingle=shingle),
+        "node long, centers array<long>, shingles array<long>",
+    )
+    return sets.withColumn("weight", F.ceil(F.size("shingles") / 1000))
+
+
+def _link(sets: DataFrame, threshold: Fraction, work: Scratch) -> DataFrame:
+    """The `root` of each linked `node`."""
+
+    def confirmed(members: DataFrame, blocks: Column) -> DataFrame:
+        dealt = spread(members.withColumn("block", F.explode(blocks)), "block")
+        in_order = dealt.sortWithinPartitions("block", "node").select("block", "root", "shingles")
+        kernel = partial(stars.link_blocks, threshold=threshold)
+        return in_order.mapInArrow(kernel, "node long, root long")
+
+    members = _by_star(sets).withColumn("root", F.col("node"))
+    sizes = members.groupBy("center").agg(_blocks_for(F.sum("weight")).alias("blocks"))
+    large, seen = work.measure(sizes.where("blocks > 1"), stars=F.count("*"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    numbers = F.when(F.col("node") == F.col("center"), _all(blocks)).otherwise(_own(blocks))
+    named = F.transform(numbers, lambda number: F.xxhash64("center", number))
+    roots = _roots(confirmed(lookup_join(members, large, ["center"], "left"), named), work)
+    if not seen["stars"]:
+        return roots
+
+    theirs = (
+        lookup_join(members, large, ["center"], "semi")
+        .groupBy("node")
+        .agg(F.collect_list("center").alias("centers"))
+        .join(sets.drop("centers"), "node")
+    )
+    hopeful = _by_star(work.keep(_hopeful(work.keep(_with_roots(theirs, roots)), threshold)))
+    return _roots(roots.union(confirmed(*_visits_of_strays(hopeful))), work)
 
 
-def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _visits_of_strays(members: DataFrame) -> tuple[DataFrame, Column]:
+    """The members of stars with strays, and blocks in which each stray meets them all."""
+    components = members.groupBy("center", "root").agg(F.sum("weight").alias("weight"))
+    plans = components.groupBy("center").agg(
+        F.max_by("root", F.struct("weight", "root")).alias("main"),
+        _blocks_for(F.sum("weight")).alias("blocks"),
+        _blocks_for(F.sum("weight") - F.max("weight")).alias("parties"),
+    )
+
+    def meetings(blocks: Column, parties: Column) -> Column:
+        def of_block(block: Column) -> Column:
+            return F.transform(parties, lambda party: F.xxhash64("center", block, party))
 
+        return F.flatten(F.transform(blocks, of_block))
 
-def _unsettled(members: DataFrame, roots: DataFrame, work: Scratch) -> DataFrame:
-    """The members, with their roots, of the buckets that span several components."""
-    rooted = work.keep(_with_roots(members.select("bucket", "node"), roots))
-    spans = rooted.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("mixed"))
-    return lookup_join(rooted, spans.where("mixed"), ["bucket"], "semi")
+    blocks, parties = F.col("blocks"), F.col("parties")
+    at_home, visiting = meetings(_own(blocks), _all(parties)), meetings(_all(blocks), _own(parties))
+    is_stray = F.col("root") != F.col("main")
+    places = F.when(is_stray, F.array_union(at_home, visiting)).otherwise(at_home)
+    return lookup_join(members, plans.where("parties > 0"), ["center"]), places
 
 
-def _hopeful(members: DataFrame, sets: DataFrame, threshold: Fraction, work: Scratch) -> DataFrame:
-    """The nodes that other components hold enough shingles of, with the size of their own.
+def _hopeful(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that other components hold enough shingles of.
 
     A link needs at least the threshold's share of either set, so leaving out the rest loses none.
     """
-    nodes = work.keep(members.select("node", "root").distinct().join(sets, "node"))
-    size = F.size("shingles").alias("size")
-    held = nodes.select("node", "root", size, "shingles").withColumn(
-        "shingles", F.explode("shingles")
-    )
-    holders = held.groupBy("shingles").agg((F.min("root") != F.max("root")).alias("shared"))
-    shared = lookup_join(held, holders.where("shared"), ["shingles"], "semi")
-    counted = shared.groupBy("node", "root", "size").count()
-    company = nodes.groupBy("root").agg(F.count("*").alias("company"))
-    enough = counted.where(_reaches(F.col("count"), F.col("size"), threshold))
-    return lookup_join(enough, company, ["root"], keys_from=nodes).select("node", "company")
-
-
-def _confirm(edges: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The edges (node, center) whose full sets are similar enough."""
-    half = lookup_join(edges, sets, ["node"])
-    both = lookup_join(half, sets.toDF("center", "center_shingles"), ["center"], keys_from=edges)
-    measured = both.select(
-        "node",
-        "center",
-        F.size(F.array_intersect("shingles", "center_shingles")).alias("common"),
-        (F.size("shingles") + F.size("center_shingles")).alias("both"),
-    )
-    # common / (both - common) >= t is the same as common / both >= t / (1 + t).
-    similar = _reaches(F.col("common"), F.col("both"), threshold / (1 + threshold))
-    return measured.where(similar).select("node", "center")
+    held = sets.select("node", "root", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("shared"))
+    counts = lookup_join(held, holders.where("shared"), ["shingle"], "semi").groupBy("node").count()
+    needed = F.size("shingles").cast("long") * threshold.numerator
+    return sets.join(counts, "node").where(F.col("count") * threshold.denominator >= needed)
+
+
+def _roots(links: DataFrame, work: Scratch) -> DataFrame:
+    """Each task joins up a bounded number of links; the results of several are then united."""
+    links, seen = work.measure(links, links=F.count("*"))
+    tasks = seen["links"] // _LINKS_PER_TASK + 1
+    forests = work.keep(links.repartition(tasks).mapInArrow(stars.flatten_links, links.schema))
+    return forests if tasks == 1 else connected_components(forests)
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _by_star(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("center", F.explode("centers")).drop("centers")
+
+
+def _blocks_for(weight: Column) -> Column:
+    return F.ceil(weight / _BLOCK_NODES)
+
+
+def _all(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
-def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
-    return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
+def _own(count: Column) -> Column:
+    return F.array(F.pmod(F.xxhash64("center", "node"), count))

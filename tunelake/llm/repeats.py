@@ -23,7 +23,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.llm.arrays import GOLDEN, flat_bytes, offsets_of, run_starts, window_minima
+from tunelake.llm.arrays import (
+    GOLDEN,
+    flat_bytes,
+    offsets_of,
+    run_starts,
+    whole_groups,
+    window_minima,
+)
 from tunelake.llm.bwt import build_index
 from tunelake.llm.patterns import let
 from tunelake.llm.rows import KEY, bytes_of, merge_spans, row_key, with_facts
@@ -177,18 +184,8 @@ def _search(batches: Iterable[pa.RecordBatch], window: int, folder: str) -> Iter
     pa.RecordBatch
 ]:
     """Find the repeats in pieces sorted by anchor, a collection of whole anchors at a time."""
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= _COLLECTION_PIECES:
-            pieces = pa.concat_batches(waiting)
-            anchors = pieces["anchor"].to_numpy()
-            complete = np.searchsorted(anchors, anchors[-1])
-            waiting = [pieces.slice(complete)]
-            if complete:
-                yield _search_collection(pieces.slice(0, complete), window, folder)
-    if sum(map(len, waiting)):
-        yield _search_collection(pa.concat_batches(waiting), window, folder)
+    for pieces in whole_groups(batches, "anchor", _COLLECTION_PIECES):
+        yield _search_collection(pieces, window, folder)
 
 
 def _search_collection(pieces: pa.RecordBatch, window: int, folder: str) -> pa.RecordBatch:
