@@ -90,6 +90,9 @@ def test_crowded_anchors_are_divided_without_loss(cluster):
     assert all(len(row["spans"]) == row["doc_id"] % 2 for row in rows)
 
 
-def test_the_smallest_corpus(spark, data_root):
-    rows = assert_matches_brute_force(read_table(spark, data_root / "sf0.001", "documents"), 400)
+def test_a_corpus_in_many_batches_and_collections(spark, data_root, monkeypatch):
+    monkeypatch.setattr("tunelake.llm.repeats._COLLECTION_PIECES", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = assert_matches_brute_force(read_table(session, data_root / "sf0.001", "documents"), 400)
     assert any(row["spans"] for row in rows)

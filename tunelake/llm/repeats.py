@@ -36,6 +36,7 @@ from tunelake.llm.patterns import let
 from tunelake.llm.rows import KEY, bytes_of, merge_spans, row_key, with_facts
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.skew import spread
+from tunelake.sources.files import Files
 from tunelake.workspace import Scratch, materialize, scratch
 
 _ANCHOR_BYTES = 64
@@ -107,7 +108,8 @@ def _repeated_spans(
 
     def search(rows: DataFrame) -> DataFrame:
         in_order = spread(rows, "anchor").sortWithinPartitions("anchor").withColumn("key", name)
-        kernel = partial(_search, window=window, folder=work.folder)
+        folder = Files(rows.sparkSession).qualified(work.folder)
+        kernel = partial(_search, window=window, folder=folder)
         return in_order.mapInArrow(kernel, f"{KEY}, start int, end int")
 
     if seen["anchors"]:
