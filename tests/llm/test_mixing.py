@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, records
 from tests.support import bag, frame, tuples
-from tunelake.llm.mixing import cyclic_weights, plan_mix, repeat_documents, word_count
+from tunelake.llm.mixing import cyclic_weights, mix_documents, plan_mix, word_count
 
 SIZED, WEIGHTS = "doc_id long, source string, size long", "source string, weight double"
 
@@ -33,10 +33,10 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(cluster):
     rows = [(name, 1) for name, size in sizes.items() for _ in range(size)] + [("blank", None)]
     docs = frame(cluster, SIZED, [(i, *row) for i, row in enumerate(rows)])
     weights = [("tiny", 5), ("small", 2), ("large", 1), (None, 0.5), (None, 0.5), ("blank", 1)]
-    planned = plan_mix(docs, frame(cluster, WEIGHTS, weights), F.col("size"))
+    recipe = docs, frame(cluster, WEIGHTS, weights), F.col("size")
     expected = {"tiny": 30, "small": 300, "large": 335, None: 335}
-    assert targets(planned) == pytest.approx(expected | {"blank": 0})
-    mixed = records(repeat_documents(planned))
+    assert targets(plan_mix(*recipe)) == pytest.approx(expected | {"blank": 0})
+    mixed = records(mix_documents(*recipe))
     assert Counter(row["source"] for row in mixed) == expected
     assert len({(row["doc_id"], row["epoch"]) for row in mixed}) == len(mixed)
 
@@ -67,5 +67,5 @@ def test_a_hot_source_is_split_whatever_other_columns_its_rows_have(cluster):
         "id AS doc_id", "if(id % 3 = 0, 'hot', 'other') AS source", "map(1, 2) AS `odd.name`"
     )
     weights = frame(cluster, WEIGHTS, [("hot", 1), ("other", 1)])
-    mixed = repeat_documents(plan_mix(docs, weights, F.lit(1)))
+    mixed = mix_documents(docs, weights, F.lit(1))
     assert bag(mixed.select("source")) == {("hot",): 4_500, ("other",): 4_500}

@@ -4,9 +4,10 @@ from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import by_id, prose, records
+from tests.llm.support import by_id, documents, prose, records
 from tunelake.llm.corpus import read_table
 from tunelake.workspace import materialize
 
@@ -51,3 +52,16 @@ def test_stages_remove_their_own_cases(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], range(0), "item")).count() == 0
+
+
+def test_odd_rows_and_clashing_columns_reach_the_mix(spark, tmp_path):
+    folder = write_corpus(tmp_path, ["calm"], range(0), "item")
+    rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "twice"), (None, "a " * 200_000)]
+    own = dict.fromkeys(("toxic", "kept", "contaminated", "target", "repeats", "key"), "own")
+    extra = {name: F.lit(value) for name, value in own.items()}
+    docs = documents(spark, rows).withColumns(extra | {"source": F.lit(None).cast("string")})
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder))
+    mixed = by_id(docs)
+    assert set(mixed) == {1, 3, None}
+    assert all(row.items() >= (own | {"epoch": 1}).items() for row in mixed.values())

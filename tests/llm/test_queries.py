@@ -1,13 +1,14 @@
 """The text queries against their SQL, and every document operator on awkward tables."""
 
 from collections import Counter
+from hashlib import sha256
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents
-from tests.support import assert_same_table, bag, frame
+from tests.support import assert_same_table, bag, frame, tuples
 from tunelake.llm import queries
 from tunelake.llm.credentials import find_secrets
 from tunelake.llm.decontamination import drop_contaminated, find_contamination
@@ -55,6 +56,38 @@ def test_query_matches_its_definition(spark, data_root, name):
     assert_same_table(getattr(queries, name)(spark, str(folder)).toArrow(), expected)
 
 
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
+# The address and the credential are made up for the test.
+PERSONAL, SECRET = "é a@1.2.3.4, SSN 123-45-6789", f"user=bob token={'0f' * 16}"
+BY_HAND = {
+    "repeated_passages": (f"é{'x' * 401}.", (404, 401, 1, digest("é.")), (0, 0, 0, digest(""))),
+    "source_mix": ("two words", (2, 2, 2.0, 2), (0, 0, 0.0, 0)),
+    "personal_data": (
+        PERSONAL,
+        (1, 1, 0, 0, digest("email:2:11,ip:4:11"), "email:2:11,ip:4:11,ssn:17:28"),
+        (0, 0, 0, 0, digest(""), ""),
+    ),
+    "leaked_secrets": (
+        SECRET,
+        (1, 0, 1, digest("assign:9:47,hex:15:47"), "account:0:8,assign:9:47,hex:15:47"),
+        (0, 0, 0, digest(""), ""),
+    ),
+}
+
+
+@pytest.mark.parametrize("name", BY_HAND)
+def test_query_gives_the_figures_worked_out_by_hand(spark, tmp_path, name):
+    text, figures, of_null = BY_HAND[name]
+    docs = frame(
+        spark, "doc_id long, text string, source string", [(1, text, "a"), (2, None, None)]
+    )
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(tuples(getattr(queries, name)(spark, tmp_path))) == [(1, *figures), (2, *of_null)]
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows_and_clashing_columns_pass_through(spark, name):
     long = " ".join(map(str, range(100_000)))

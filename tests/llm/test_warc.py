@@ -68,3 +68,9 @@ def test_a_cut_archive_is_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(FOREIGN[:-7])
     with pytest.raises(Exception, match="cut.warc: it ends inside a record"):
         records(warc.read_chunks(warc.find_archives(spark, str(tmp_path))))
+
+
+def test_no_pages_give_no_archive_and_no_records(spark, tmp_path):
+    archives = warc.write_pages(frame(spark, PAGES, []), str(tmp_path))
+    assert warc.index_records(warc.read_chunks(archives)).count() == 0
+    assert not list(tmp_path.glob("*.warc.gz"))

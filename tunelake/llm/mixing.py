@@ -82,11 +82,21 @@ def plan_mix(
     return planned.withColumns(added).drop(on, slot)
 
 
-def repeat_documents(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of `plan_mix` as often as it is taken, with its `epoch` from 1."""
-    epochs = F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int")))
-    repeated = planned.where("repeats > 0").withColumn("epoch", epochs)
-    return repeated.drop("source_size", "target", "repeats")
+def mix_documents(
+    docs: DataFrame,
+    weights: DataFrame,
+    size: Column,
+    id_column: str = "doc_id",
+    source_column: str = "source",
+    **options,
+) -> DataFrame:
+    """The mix itself: each row as often as `plan_mix` takes it, with its `epoch` from 1."""
+    packed = docs.select(F.struct("*"), id_column, source_column, size)
+    packed = packed.toDF("row", "doc_id", "source", "size")
+    taken = plan_mix(packed, weights, F.col("size"), **options).where("repeats > 0")
+    epoch = spare_name(docs, "epoch")
+    epochs = F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int"))).alias(epoch)
+    return taken.select("row.*", epochs).withColumn("epoch", F.col(epoch)).drop(epoch)
 
 
 def _fill(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
