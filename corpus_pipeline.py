@@ -1,6 +1,10 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and reweigh.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
+Rows that stay keep all their columns. Texts are judged whole, and a null one is empty, so of all
+null and empty texts one stays, as does one of a repeated row. A null source is a source, a null id
+loses to any other, and no documents give no mix.
+
 To store the mix of a corpus: `spark-submit corpus_pipeline.py <corpus folder> <new folder>`.
 """
 
@@ -11,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelake.llm.corpus import read_table
 from tunelake.llm.decontamination import drop_contaminated
 from tunelake.llm.exact_dedup import drop_exact_duplicates
-from tunelake.llm.mixing import cyclic_weights, plan_mix, repeat_documents, word_count
+from tunelake.llm.mixing import cyclic_weights, mix_documents, word_count
 from tunelake.llm.near_dedup import drop_near_duplicates
 from tunelake.llm.toxicity import drop_toxic, fit_toxicity
 from tunelake.workspace import materialize, tidy
@@ -40,8 +44,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per use of a document, with its `epoch`; the sources weigh 5, 2 and 1 in turn."""
-    weights = cyclic_weights(docs, (5, 2, 1))
-    return repeat_documents(plan_mix(docs, weights, word_count(), max_epochs=3))
+    return mix_documents(docs, cyclic_weights(docs, (5, 2, 1)), word_count(), max_epochs=3)
 
 
 STAGES = [
