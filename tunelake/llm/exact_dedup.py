@@ -7,10 +7,12 @@ on in another; those are united afterwards, again by their full bytes.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import chain, pairwise
 from typing import Literal
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,19 +111,17 @@ def _mark_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Only the first and the last row of the range keep their `content`.
     """
-    batches = (batch for batch in batches if batch.num_rows)
-    previous = run = None
-    waiting = list(islice(batches, 1))
-    while waiting:
-        batch, waiting = waiting[0], list(islice(batches, 1))
-        runs, edges = [], [None] * batch.num_rows
-        if previous is None:
-            edges[0] = batch["content"][0].as_py()
-        for value, place in zip(batch["content"], batch["place"].to_pylist()):
-            if (content := value.as_py()) != previous:
-                previous, run = content, place
-            runs.append(run)
-        if not waiting:
-            edges[-1] = previous
+    previous, run = None, 0
+    for batch, following in pairwise(chain(filter(len, batches), [None])):
+        content = batch["content"]
+        before = pa.concat_arrays([pa.array([previous], content.type), content[:-1]])
+        differs = pc.not_equal(content, before).fill_null(True)
+        runs = np.maximum.accumulate(pc.if_else(differs, batch["place"], run).to_numpy())
+        at_edge = np.zeros(len(batch), bool)
+        at_edge[0] = previous is None
+        at_edge[-1] |= following is None
+        previous, run = content[-1].as_py(), runs[-1]
         columns = dict(zip(batch.schema.names, batch.columns))
-        yield pa.record_batch(columns | {"content": pa.array(edges, pa.binary()), "run": runs})
+        yield pa.record_batch(
+            columns | {"content": pc.if_else(at_edge, content, None), "run": runs}
+        )
