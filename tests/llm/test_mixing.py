@@ -56,7 +56,7 @@ def test_sources_miss_their_targets_by_half_a_document_at_most(spark):
     for source, target in targets(planned).items():
         own = [row for row in plan if row["source"] == source]
         taken = sum(row["size"] * row["repeats"] for row in own)
-        assert abs(taken - target) <= max(row["size"] for row in own) / 2
+        assert abs(taken - target) <= min(max(row["size"] for row in own) / 2, 0.02 * target)
         assert len({row["repeats"] for row in own}) <= 2
     assert bag(plan_mix(docs.repartition(7), weights, F.col("size"))) == bag(planned)
     assert bag(plan_mix(docs, weights, F.col("size"), seed=1)) != bag(planned)

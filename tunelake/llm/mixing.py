@@ -9,7 +9,7 @@ from tunelake.llm.rows import spare_name, text_of
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import rank_all
 from tunelake.operators.sequences import running
-from tunelake.workspace import materialize, scratch
+from tunelake.workspace import Scratch, materialize, scratch
 
 # A source's documents are summed in 2 ** 12 slices of their draws, so no task gets a whole source.
 _SLICE_SHIFT = 64 - 12
@@ -47,8 +47,8 @@ def plan_mix(
     sources by their weights, and the mix falls short only when all are full.
 
     Each document is repeated once per whole epoch of its source. For the rest of the target,
-    documents are taken once more in the order of a seeded draw, for as long as that brings the
-    source nearer to it. So a source misses its target by at most half a document.
+    documents are taken once more in the order of a seeded draw, for as long as they fit, and then
+    the one that best closes the gap. So a source misses its target by at most half a document.
 
     The null source is a source. One without a positive weight gets nothing, and repeated weights
     add up. A null size is 0. Rows of a source that share an id share their draw, and go together.
@@ -67,12 +67,13 @@ def plan_mix(
         sources = work.keep(totals.join(weighed, "source", "left").fillna({"weight": 0.0}))
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         targets = _fill(sources, share, max_epochs).withColumn("epochs", epochs)
-        plan = materialize(targets.join(_last_draws(sizes, targets), "source", "left"))
+        fractions = _fractional_epochs(sizes, targets, work)
+        plan = materialize(targets.join(fractions, "source", "left"))
 
     on, slot = spare_name(docs, "source"), spare_name(docs, "plan")
     packed = plan.select(F.col("source").alias(on), F.struct("*").alias(slot))
     own = F.col(slot)
-    once_more = F.when(draw <= own["last_draw"], 1).otherwise(0)
+    once_more = F.when((draw <= own["last_draw"]) | (draw == own["closing_draw"]), 1).otherwise(0)
     added = {
         "source_size": own["source_size"],
         "target": own["target"],
@@ -112,12 +113,24 @@ def _fill(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
         level = raised
 
 
-def _last_draws(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """For each source, the highest draw that its fractional epoch takes."""
+def _fractional_epochs(sizes: DataFrame, targets: DataFrame, work: Scratch) -> DataFrame:
+    """Per source, the `last_draw` that fits the rest of its target, and the best `closing_draw`."""
     draws = sizes.groupBy("source", "draw").agg(F.sum("size").alias("size"))
     slices = F.shiftright("draw", _SLICE_SHIFT)
     summed = running(draws, ["source"], ["draw"], slices, F.sum, "size", "so_far")
-    rest = (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest")
-    placed = lookup_join(summed, targets.select("source", rest), ["source"], keys_from=sizes)
-    taken = placed.where(F.col("so_far") - F.col("size") / 2 < F.col("rest"))
-    return taken.groupBy("source").agg(F.max("draw").alias("last_draw"))
+    rests = targets.selectExpr("source", "target - epochs * source_size AS rest").where("rest > 0")
+    placed = work.keep(lookup_join(summed, rests, ["source"], keys_from=sizes))
+
+    fits, miss = F.col("so_far") <= F.col("rest"), F.abs(F.col("size") - F.col("gap"))
+    fitting = placed.groupBy("source").agg(
+        F.max(F.when(fits, F.col("draw"))).alias("last_draw"),
+        F.min(F.col("rest") - F.when(fits, F.col("so_far")).otherwise(0)).alias("gap"),
+    )
+    fitting = work.keep(fitting)
+    closing = (
+        lookup_join(placed.where(~fits), fitting, ["source"], keys_from=sizes)
+        .where(miss < F.col("gap"))
+        .groupBy("source")
+        .agg(F.min_by("draw", F.struct(miss, "draw")).alias("closing_draw"))
+    )
+    return fitting.join(closing, "source", "left")
