@@ -411,3 +411,11 @@ def test_the_star_schema_gives_back_every_timed_listen(cluster, snapshots):
     for ref, natural in refs.items():
         distinct = [len(bag(joined.select(names))) for names in ([ref], natural, [ref, *natural])]
         assert min(distinct) == max(distinct)
+
+
+def test_rows_without_a_day_are_reloaded_and_compacted_over_any_range(spark, lake):
+    views, silver = frame(spark, "page_view_events", [{"received_ts": 0}]), lake.silver("page_view")
+    for _ in range(2):
+        backfill(lake, "page_view", views, date(1900, 1, 1), date(2100, 1, 1))
+    silver.append(frame(spark, silver.schema, [{}]))
+    assert compact(silver) == {None} and silver.read().count() == 2

@@ -22,6 +22,8 @@ from tests.support import (
 )
 from tunelake.cli import main
 from tunelake.plans.erasure import erase_cancelled
+from tunelake.sources.catalog import DatabaseCatalog
+from tunelake.sources.database import Database
 from tunelake.sources.snapshot import TABLES
 from tunelake.sources.table import Table
 from tunelake.streaming import accounts, counts, ingest, visits
@@ -255,3 +257,24 @@ def test_a_backlog_lands_whole_in_batches_within_the_limit(spark, snapshots, sna
     assert sorted(row[:4] for row in report) == sorted(expected)
     limit = -(-sum(size for *_, size in expected) // 4)
     assert all(batches >= 1 and 0 < largest <= limit for *_, batches, largest in report)
+
+
+def test_a_long_running_stream_folds_its_versions(lake, monkeypatch):
+    monkeypatch.setattr("tunelake.streaming.batches._BATCHES_PER_UPKEEP", 9)
+    for number in range(9):
+        view = {"userId": 1, "ts": MIDNIGHT + number * MINUTE}
+        land(lake, "page_view", "2023-10-17", view, name=f"part-{number}")
+    views = ingest.landing_events(lake, "page_view", batch_bytes=1)
+    visits.track_visits(lake, views).awaitTermination()
+    assert tuples(visits.live_visits(lake).versions().select("views")) == [(9,)]
+
+
+def test_batches_share_a_recent_copy_of_a_database_catalog(spark, lake, catalog, monkeypatch):
+    in_database, fetches = DatabaseCatalog(Database.embedded(spark), "songs"), []
+    in_database.append(catalog.read())
+    fetch = in_database.read
+    monkeypatch.setattr(in_database, "read", lambda: fetches.append(1) or fetch())
+    for name in ("part-0", "part-1"):
+        land(lake, "listen", "2023-10-17", {"ts": 1, "artist": "A", "song": "One"}, name=name)
+    ingest.follow_listens(lake, in_database, batch_bytes=1).awaitTermination()
+    assert (len(data_files(lake.gold().path)), len(fetches)) == (2, 1)

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunelake.functions.values import column
+from tunelake.functions.values import any_of, column
 
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
@@ -73,8 +74,10 @@ def is_valid_time(ts: Column | str = "ts") -> Column:
 
 
 def is_among(day: Column | str, days: Iterable[date]) -> Column:
-    """Whether a day is one of some Python dates."""
-    return column(day).isin([each.isoformat() for each in days])
+    """Whether a day is one of some Python dates. A run of days, however long, is one test."""
+    runs = groupby(enumerate(sorted(set(days))), key=lambda pair: pair[1].toordinal() - pair[0])
+    runs = ([each for _, each in run] for _, run in runs)
+    return any_of([column(day).between(run[0].isoformat(), run[-1].isoformat()) for run in runs])
 
 
 def day_range(first: date, last: date) -> list[date]:

@@ -24,7 +24,7 @@ class SilverTable(Table):
         self.recover()
         self._note_earlier_rows()
         wanted, noted = set(map(str, arrival_days)), set()
-        for month in {day[:7] for day in wanted}:
+        for month in {day[:7] for day in wanted} & set(self._files.names(f"{self.path}/_arrivals")):
             folder = f"{self.path}/_arrivals/{month}"
             for name in self._files.names(folder):
                 if name.endswith(".json"):
