@@ -9,11 +9,9 @@ from tunelake.llm.rows import spare_name, text_of
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import rank_all
 from tunelake.operators.sequences import running
+from tunelake.sources.sizes import shuffle_partitions
 from tunelake.workspace import Scratch, materialize, scratch
 
-# A source's documents are summed in 2 ** 12 slices of their draws, so no task gets a whole source.
-_SLICE_SHIFT = 64 - 12
-
 
 def word_count(text_column: str = "text") -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
@@ -116,7 +114,8 @@ def _fill(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
 def _fractional_epochs(sizes: DataFrame, targets: DataFrame, work: Scratch) -> DataFrame:
     """Per source, the `last_draw` that fits the rest of its target, and the best `closing_draw`."""
     draws = sizes.groupBy("source", "draw").agg(F.sum("size").alias("size"))
-    slices = F.shiftright("draw", _SLICE_SHIFT)
+    # A slice of the draws for each task spreads even the largest source over all of them.
+    slices = F.shiftright("draw", 64 - shuffle_partitions(sizes.sparkSession).bit_length())
     summed = running(draws, ["source"], ["draw"], slices, F.sum, "size", "so_far")
     rests = targets.selectExpr("source", "target - epochs * source_size AS rest").where("rest > 0")
     placed = work.keep(lookup_join(summed, rests, ["source"], keys_from=sizes))
