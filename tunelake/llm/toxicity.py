@@ -50,7 +50,10 @@ def fit_toxicity(
         F.xxhash64("doc_id").alias("lot"), "grade", _prepared("text").alias("text")
     )
     schema = "lot long, grade double, features array<int>, values array<float>"
-    return fit_ordinal(examples.mapInArrow(_describe, schema).toArrow().sort_by("lot"), penalty)
+    model = fit_ordinal(examples.mapInArrow(_describe, schema).toArrow().sort_by("lot"), penalty)
+    # Arrow would otherwise hold on to the sample's memory for the rest of the job.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(
