@@ -94,3 +94,20 @@ def test_a_conversation_whose_turns_all_tie_is_still_in_order(cluster):
     assert [
         t for window in windows for t in window["turns"][window["n_repeated"] :]
     ] == sorted(turns)
+
+
+def test_ordinary_conversations_are_shuffled_once(cluster):
+    rows = [(conv_id, turn, "user", "a") for conv_id in range(50) for turn in range(4)]
+    windows = chat.format_windows(frame(cluster, TURNS, rows))
+    assert plan_of(windows.groupBy("conv_id").agg(F.max("text"))).count("hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_slicing_a_long_conversation_changes_no_window(cluster, monkeypatch, conv_id):
+    rng, roles = Random(12), ["system", *["user", "assistant"] * 2000]
+    rows = [(conv_id, i, role, "x" * rng.choice([1, 9, 70, 130])) for i, role in enumerate(roles)]
+    rows += [(2, 0, "system", "s"), (2, 1, "user", "u")]
+    assert "Union" in plan_of(chat.format_windows(frame(cluster, TURNS, rows)))
+    sliced = read_back(frame(cluster, TURNS, rows), budget=300, history=60)
+    monkeypatch.setattr(chat.HotKeys, "_measure", staticmethod(lambda keys: {}))
+    assert read_back(frame(cluster, TURNS, rows), budget=300, history=60) == sliced

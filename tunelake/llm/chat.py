@@ -2,14 +2,19 @@
 
 A turn is written as `<|im_start|>role<|im_sep|>text<|im_end|>`. Prefix sums of the turns' tokens
 lay a conversation on a line, which is cut into strides. A window takes the turns that end in one
-stride, after the system turn and as much recent history as fits. No task needs more of a
-conversation than a slice of its turns or one window.
+stride, after the system turn and as much recent history as fits.
+
+The turns of ordinary conversations are shuffled once, and every later step keeps that partitioning.
+A conversation beyond one task's share is summed in slices and its windows are spread over all
+tasks. Either way, no row holds more than one window.
 """
 
 import re
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunelake.llm.patterns import prefix_scan
@@ -28,18 +33,22 @@ CONTROL_STRINGS = (OPEN, SEPARATE, CLOSE, "<|endoftext|>", "<s>", "</s>", "[INST
 _CONTROL_START = "|".join(
     rf"{re.escape(each[0])}(?=\\*+{re.escape(each[1:])})" for each in CONTROL_STRINGS
 )
+_CONTROL_SIGNS = sorted({each[0] for each in CONTROL_STRINGS})
 _MARKER_TOKENS = 3
+_TURN_ORDER = ("turn", "role", "text")
 _TURNS_PER_SLICE = 1024
 
 
 def escape(text: Column) -> Column:
     """Break each control string with a backslash, or one more if it is already broken so."""
-    return F.regexp_replace(text, f"({_CONTROL_START})", r"$1\\")
+    suspect = reduce(or_, map(text.contains, _CONTROL_SIGNS))
+    return F.when(suspect, F.regexp_replace(text, f"({_CONTROL_START})", r"$1\\")).otherwise(text)
 
 
 def unescape(text: Column) -> Column:
     """The exact inverse of `escape`."""
-    return F.regexp_replace(text, rf"({_CONTROL_START})\\", "$1")
+    mended = F.regexp_replace(text, rf"({_CONTROL_START})\\", "$1")
+    return F.when(text.contains("\\"), mended).otherwise(text)
 
 
 def estimate_tokens(text: Column) -> Column:
@@ -67,23 +76,13 @@ def format_windows(
     """
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and below the budget")
-    placed = materialize(_place_turns(turns, count_tokens))
-    is_system = (F.col("start") == 0) & (F.col("role") == "system")
-    lengths = placed.groupBy("conv").agg(
-        F.max("end").alias("total"),
-        F.max(F.when(is_system, F.col("end")).otherwise(0)).alias("reserved"),
-    )
-    dealt = _deal_turns(lookup_join(placed, lengths, ["conv"]), budget, history)
-    turn = F.struct("start", "end", "role", "text", "fresh")
-    gathered = dealt.groupBy("conv", "window", "reserved").agg(
-        F.sort_array(F.collect_list(turn)).alias("turns"),
-        F.min(F.when(F.col("fresh"), F.col("start"))).alias("first"),
-        F.max("end").alias("last"),
-    )
-    systems = placed.where(is_system).withColumn("fresh", F.lit(False))
-    systems = systems.select("conv", turn.alias("system"))
-    filled = gathered.where(F.col("first").isNotNull())
-    return _render(lookup_join(filled, systems, ["conv"], "left", placed), budget, history)
+    counted = _count_turns(turns, count_tokens)
+    hot = HotKeys(counted, ["conv_id"])
+    windows = _windows_in_place(counted.where(~hot.is_hot()), budget, history)
+    if hot:
+        sliced = _windows_from_slices(counted.where(hot.is_hot()), budget, history)
+        windows = windows.unionByName(sliced)
+    return _render(windows, budget, history)
 
 
 def parse_turns(text: Column) -> Column:
@@ -106,35 +105,94 @@ def loss_texts(text: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, under)
 
 
-def _place_turns(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Escaped turns with the `start` and `end` of their tokens within the conversation."""
+def _count_turns(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """Escaped turns with their `tokens`, markers included."""
     escaped = turns.select(
-        F.struct("conv_id").alias("conv"),
+        "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         escape(text_of("role")).alias("role"),
         escape(text_of("text")).alias("text"),
     )
     tokens = count_tokens(F.col("role")) + count_tokens(F.col("text")) + _MARKER_TOKENS
-    stretch = F.floor(F.col("turn") / _TURNS_PER_SLICE)
-    counted = escaped.withColumns({"tokens": tokens.cast("long"), "stretch": stretch})
+    return escaped.withColumn("tokens", tokens.cast("long"))
+
+
+def _windows_in_place(counted: DataFrame, budget: int, history: int) -> DataFrame:
+    """Windows with their `system` turn, each made by the task that sorts its conversation."""
+
+    def over(*order: str, until: int = 0) -> WindowSpec:
+        in_order = Window.partitionBy("conv_id").orderBy(*order)
+        return in_order.rowsBetween(Window.unboundedPreceding, until)
+
+    system_tokens = F.when(F.col("role") == "system", F.col("tokens")).otherwise(0)
+    placed = counted.withColumns(
+        {
+            "end": F.sum("tokens").over(over(*_TURN_ORDER)),
+            "total": F.sum("tokens").over(over(*_TURN_ORDER, until=Window.unboundedFollowing)),
+            "reserved": F.first(system_tokens).over(over(*_TURN_ORDER)),
+        }
+    )
+    system = F.first(F.when(F.col("window") < 0, F.col("turns")[0])).over(over("window"))
+    return _gather(placed, budget, history).withColumn("system", system)
+
+
+def _windows_from_slices(counted: DataFrame, budget: int, history: int) -> DataFrame:
+    """The same windows for conversations that no single task should see whole."""
+    counted = counted.withColumns(
+        {"conv": F.struct("conv_id"), "stretch": F.floor(F.col("turn") / _TURNS_PER_SLICE)}
+    )
     # Where very many rows share their turn numbers, the rest of the order divides them further.
     crowded = HotKeys(counted, ["conv", "stretch"]).is_hot()
     slices = F.struct(
         "stretch", F.when(crowded, F.struct("turn", "role", F.left("text", F.lit(2))))
     )
-    summed = running(counted, ["conv"], ["turn", "role", "text"], slices, F.sum, "tokens", "end")
-    start = F.col("end") - F.col("tokens")
-    return summed.select("conv", start.alias("start"), "end", "role", "text")
+    placed = materialize(running(counted, ["conv"], _TURN_ORDER, slices, F.sum, "tokens", "end"))
+
+    is_system = (F.col("end") == F.col("tokens")) & (F.col("role") == "system")
+    lengths = placed.groupBy("conv").agg(
+        F.max("end").alias("total"),
+        F.max(F.when(is_system, F.col("end")).otherwise(0)).alias("reserved"),
+    )
+    windows = _gather(lookup_join(placed, lengths, ["conv"]), budget, history)
+    windows = windows.withColumn("conv", F.struct("conv_id"))
+    systems = placed.where(is_system).select("conv", _turn(F.lit(True)).alias("system"))
+    return lookup_join(windows, systems, ["conv"], "left", placed).drop("conv")
+
+
+def _turn(fresh: Column) -> Column:
+    start = (F.col("end") - F.col("tokens")).alias("start")
+    return F.struct(start, "end", "role", "text", fresh.alias("fresh"))
+
+
+def _gather(placed: DataFrame, budget: int, history: int) -> DataFrame:
+    """Each window's candidate `turns`, and the tokens at which its fresh ones start and end.
+
+    The turns come with the `end` of their `tokens` on the line, the conversation's `total`, and
+    what is `reserved` for its system turn.
+    """
+    turn = _turn(F.col("fresh"))
+    return (
+        _deal_turns(placed, budget, history)
+        .groupBy("conv_id", "window", "reserved", "total")
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.min(F.when(turn["fresh"], turn["start"])).alias("first"),
+            F.max("end").alias("last"),
+        )
+        .where(F.col("first").isNotNull())
+    )
 
 
 def _deal_turns(placed: DataFrame, budget: int, history: int) -> DataFrame:
     """Each turn as `fresh` in its own window, and again for the windows that may repeat it.
 
     Stride n has window 2n. A turn that reaches further back than the room left for history would
-    overfill that, so it gets the odd window after the stride in which it starts.
+    overfill that, so it gets the odd window after the stride in which it starts. The system turn
+    has window -1.
     """
     reserved, total = F.col("reserved"), F.col("total")
-    start, end = F.col("start") - reserved, F.col("end") - reserved
+    end = F.col("end") - reserved
+    start = end - F.col("tokens")
     # A system turn beyond the budget gets strides of its own length, or repeating it would swamp
     # the output.
     room = F.when(reserved < budget, budget - reserved).otherwise(reserved)
@@ -146,12 +204,11 @@ def _deal_turns(placed: DataFrame, budget: int, history: int) -> DataFrame:
         .when(start < ends_in * stride - overlap, 2 * F.floor(start / stride) + 1)
         .otherwise(2 * ends_in)
     )
-    may_repeat = (end - start <= overlap) & (total - reserved > (ends_in + 1) * stride)
+    goes_on = total - reserved > (ends_in + 1) * stride
+    may_repeat = (start >= 0) & (F.col("tokens") <= overlap) & goes_on
     windows = F.sequence("own", F.col("own") + F.when(F.col("may_repeat"), 2).otherwise(0))
-    # The system turn joins every window later, and needs one of its own only if it is all there is.
     return (
-        placed.where((start >= 0) | (total == reserved))
-        .withColumns({"own": own, "may_repeat": may_repeat})
+        placed.withColumns({"own": own, "may_repeat": may_repeat})
         .withColumn("window", F.explode(windows))
         .withColumn("fresh", F.col("window") == F.col("own"))
     )
@@ -177,11 +234,13 @@ def _render(windows: DataFrame, budget: int, history: int) -> DataFrame:
     since = F.greatest(F.aggregate(F.reverse(turns), first, reach_back), reserved)
     ends = prefix_scan(F.transform(turns, lambda turn: F.length(written(turn))), lambda a, b: a + b)
     tokens = reserved + F.col("last") - F.col("since")
+    # The system turn is in every window, and keeps one of its own only if it is all there is.
     return (
-        windows.withColumn("since", since)
+        windows.where((F.col("window") >= 0) | (F.col("total") == reserved))
+        .withColumn("since", since)
         .withColumn("turns", shown)
         .select(
-            "conv.conv_id",
+            "conv_id",
             F.greatest("window", F.lit(0)).alias("window"),
             F.array_join(F.transform(turns, written), "").alias("text"),
             tokens.alias("n_tokens"),
