@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, records
 from tests.support import bag, frame
@@ -64,6 +65,33 @@ def test_archives_of_other_writers_are_read(spark, tmp_path):
     assert payloads == {"<a>": b"info", "<b>": b"hello"}
 
 
+def test_chosen_records_are_written_again_byte_for_byte(spark, tmp_path):
+    (tmp_path / "crawl.warc").write_bytes(FOREIGN * 2)
+    chunks = warc.read_chunks(warc.find_archives(spark, str(tmp_path)), chunk_bytes=2)
+    responses = chunks.where("record_type = 'response'")
+    warc.write_chunks(responses.union(responses).orderBy("data"), f"{tmp_path}/kept")
+    stored = (gzip.decompress(file.read_bytes()) for file in tmp_path.glob("kept/*.warc.gz"))
+    assert b"".join(stored) == FOREIGN[FOREIGN.rindex(b"WARC/1.0") :] * 2
+    assert warc.write_chunks(chunks.limit(0), f"{tmp_path}/none").count() == 0
+
+
+# Damage made up for the test.
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda chunks: chunks.where("chunk_no != 1"),
+        lambda chunks: chunks.where("NOT is_last"),
+        lambda chunks: chunks.withColumn("data", F.lit(b"??")),
+    ],
+    ids=["gap", "cut", "changed"],
+)
+def test_a_damaged_record_is_not_written(spark, tmp_path, damage):
+    (tmp_path / "crawl.warc").write_bytes(FOREIGN)
+    chunks = warc.read_chunks(warc.find_archives(spark, str(tmp_path)), chunk_bytes=2)
+    with pytest.raises(Exception, match="record 1 of .*crawl.warc has a missing or changed chunk"):
+        warc.write_chunks(damage(chunks.where("record_no = 1")), f"{tmp_path}/kept")
+
+
 def test_a_cut_archive_is_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(FOREIGN[:-7])
     with pytest.raises(Exception, match="cut.warc: it ends inside a record"):

@@ -2,7 +2,8 @@
 
 A record's payload is a run of rows with its `record_id` and a `chunk_no` from 0. The writer
 streams such rows into archives and the reader streams archives into such rows, each carrying the
-digest of the payload so far. Neither ever holds a whole record, however large it is.
+digest of the payload so far. Neither ever holds a whole record, however large it is, so a crawl can
+be read, filtered and written again in bounded memory.
 
 Tasks open the archives themselves, so the folder must be on storage that Arrow can reach.
 """
@@ -10,10 +11,11 @@ Tasks open the archives themselves, so the folder must be on storage that Arrow
 import hashlib
 import io
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, count
+from itertools import chain, count, groupby
+from operator import itemgetter
 from string import punctuation
 from urllib.parse import quote
 from uuid import uuid4
@@ -34,6 +36,7 @@ CHUNK_BYTES = 1 << 16
 CHUNKS = pa.schema(
     {
         "path": pa.string(),
+        "record_no": pa.int64(),
         "record_id": pa.string(),
         "record_type": pa.string(),
         "page_id": pa.string(),
@@ -44,6 +47,7 @@ CHUNKS = pa.schema(
         "is_last": pa.bool_(),
         "bytes_so_far": pa.int64(),
         "digest_so_far": pa.string(),
+        "head": pa.binary(),
         "data": pa.binary(),
     }
 )
@@ -63,6 +67,8 @@ _HTTP_HEAD = (
 )
 _GZIP = 16 + zlib.MAX_WBITS
 _BUFFER_BYTES = 1 << 20
+# A longer WARC header is malformed, and the rest of a longer HTTP header counts as payload.
+_HEADER_BYTES = 1 << 24
 
 
 def write_pages(
@@ -82,9 +88,7 @@ def write_pages(
     The paths are also kept in `<folder>/_manifest`. Each attempt of a task writes a file of its
     own, and only those in the manifest count, so lost executors cannot double or cut a record.
     """
-    folder = Files(pages.sparkSession).qualified(folder)
     written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_archive, folder=folder, date=written, level=compression_level)
     with scratch(pages.sparkSession) as work:
         payloads = pages.select("page_id", "url", bytes_of("html").alias("payload")).withColumns(
             {"size": F.length("payload"), "digest": F.sha2("payload", 256)}
@@ -96,12 +100,24 @@ def write_pages(
             .where("copies > 1")
         )
         chunks = _page_chunks(lookup_join(payloads, originals, ["digest"], "left"), chunk_bytes)
-        chunks.mapInArrow(write, "path string").write.parquet(f"{folder}/_manifest/paths")
-    return written_archives(pages.sparkSession, folder)
+        return _archive(chunks, partial(_with_heads, date=written), folder, compression_level)
+
+
+def write_chunks(chunks: DataFrame, folder: str, compression_level: int = 1) -> DataFrame:
+    """Archive records from `read_chunks` in a new `folder`, with a manifest as in `write_pages`.
+
+    Headers and payloads are stored byte for byte. The rows may come in any order, a repeated row
+    counts once, and other columns are ignored. The running digests are computed again on the way,
+    so a missing or changed chunk is an error that names its record.
+    """
+    record = ("path", "record_no")
+    needed = chunks.select(*record, "chunk_no", "is_last", "digest_so_far", "head", "data")
+    in_order = spread(needed, *record).sortWithinPartitions(*record, "chunk_no")
+    return _archive(in_order, _verified, folder, compression_level)
 
 
 def written_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` of each archive that `write_pages` completed in a folder."""
+    """The `path` of each archive that a writer of this module completed in a folder."""
     return spark.read.schema("path string").parquet(f"{folder}/_manifest/paths")
 
 
@@ -115,7 +131,9 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     """The chunk table (`CHUNKS`) of the plain or gzipped archives named in the column `path`.
 
     The payload of an HTTP record is what follows its headers, and of any other its whole block.
-    An empty payload is one empty chunk. A cut or malformed archive is an error that names it.
+    Chunk 0 also has the record's `head`: its WARC and HTTP headers as they were stored. Since ids
+    may repeat, `record_no` counts the records of a `path` from 0. An empty payload is one empty
+    chunk. A cut or malformed archive is an error that names it.
     """
     read = partial(_read_archives, chunk_bytes=chunk_bytes)
     return spread(archives.select("path"), "path").mapInArrow(read, from_arrow_schema(CHUNKS))
@@ -129,7 +147,7 @@ def index_records(chunks: DataFrame) -> DataFrame:
     one that the record states, and is null where it states no hexadecimal SHA-256.
     """
     measures = {"bytes_so_far": "payload_bytes", "digest_so_far": "payload_digest"}
-    ends = chunks.where("is_last").drop("chunk_no", "is_last", "data")
+    ends = chunks.where("is_last").drop("chunk_no", "is_last", "head", "data")
     records = materialize(ends.withColumnsRenamed(measures))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     stored = records.where(~is_revisit)
@@ -169,12 +187,22 @@ def _page_chunks(pages: DataFrame, chunk_bytes: int) -> DataFrame:
     return records.select(*_FIELDS, "size", F.posexplode("pieces").alias("chunk_no", "data"))
 
 
+def _archive(chunks: DataFrame, prepare: Callable, folder: str, level: int) -> DataFrame:
+    folder = Files(chunks.sparkSession).qualified(folder)
+    write = partial(_write_archive, prepare=prepare, folder=folder, level=level)
+    chunks.mapInArrow(write, "path string").write.parquet(f"{folder}/_manifest/paths")
+    return written_archives(chunks.sparkSession, folder)
+
+
 def _write_archive(
-    batches: Iterable[pa.RecordBatch], folder: str, date: str, level: int
+    batches: Iterable[pa.RecordBatch], prepare: Callable, folder: str, level: int
 ) -> Iterator[pa.RecordBatch]:
-    """Write a task's chunks to one file, with a gzip member per record."""
+    """Write a task's chunks to one file, with a gzip member per record.
+
+    `prepare` turns the task's rows into chunks with `chunk_no`, `is_last`, `head` and `data`.
+    """
     slices = (batch.slice(at, 64) for batch in batches for at in range(0, batch.num_rows, 64))
-    chunks = chain.from_iterable(each.to_pylist() for each in slices)
+    chunks = prepare(chain.from_iterable(each.to_pylist() for each in slices))
     if (first := next(chunks, None)) is None:
         return
     name = f"pages-{uuid4().hex}.warc.gz"
@@ -183,16 +211,39 @@ def _write_archive(
     with system.open_output_stream(f"{place}/{name}", None, _BUFFER_BYTES) as archive:
         for chunk in chain([first], chunks):
             if chunk["chunk_no"] == 0:
-                left = chunk["size"] if chunk["record_type"] == "response" else 0
                 member = zlib.compressobj(level, wbits=_GZIP)
-                archive.write(member.compress(_record_head(chunk, left, date)))
+                archive.write(member.compress(chunk["head"]))
             archive.write(member.compress(chunk["data"]))
-            left -= len(chunk["data"])
-            if not left:
+            if chunk["is_last"]:
                 archive.write(member.compress(b"\r\n\r\n") + member.flush())
     yield pa.record_batch({"path": [f"{folder}/{name}"]})
 
 
+def _verified(chunks: Iterable[dict]) -> Iterator[dict]:
+    """Each of some sorted chunks once, as long as they add up to their running digests."""
+    for (path, record_no), record in groupby(chunks, itemgetter("path", "record_no")):
+        damage = f"record {record_no} of {path} has a missing or changed chunk"
+        digest = hashlib.sha256()
+        for expected, (chunk_no, copies) in enumerate(groupby(record, itemgetter("chunk_no"))):
+            chunk = next(copies)
+            digest.update(chunk["data"])
+            if chunk_no != expected or digest.hexdigest() != chunk["digest_so_far"]:
+                raise ValueError(damage)
+            yield chunk
+        if not chunk["is_last"]:
+            raise ValueError(damage)
+
+
+def _with_heads(chunks: Iterable[dict], date: str) -> Iterator[dict]:
+    """The chunks of pages, with a `head` for the first of each and `is_last`."""
+    for chunk in chunks:
+        if chunk["chunk_no"] == 0:
+            left = chunk["size"] if chunk["record_type"] == "response" else 0
+            chunk["head"] = _record_head(chunk, left, date)
+        left -= len(chunk["data"])
+        yield chunk | {"is_last": not left}
+
+
 def _record_head(chunk: dict, stored_bytes: int, date: str) -> bytes:
     http_head = _HTTP_HEAD % chunk["size"]
     fields = {field: chunk[column] for column, field in _FIELDS.items()} | {
@@ -214,7 +265,7 @@ def _read_archives(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Itera
             try:
                 for row in _read_records(archive, chunk_bytes):
                     rows.append(row | {"path": path})
-                    held += len(row["data"])
+                    held += len(row["data"]) + len(row["head"] or b"")
                     if held >= 4 * _BUFFER_BYTES or len(rows) >= 4096:
                         yield pa.RecordBatch.from_pylist(rows, CHUNKS)
                         rows, held = [], 0
@@ -225,22 +276,23 @@ def _read_archives(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Itera
 
 
 def _read_records(archive: io.BufferedReader, chunk_bytes: int) -> Iterator[dict]:
-    while opening := archive.readline(_BUFFER_BYTES):
-        if opening.isspace():
-            continue
+    openings = filter(bytes.strip, iter(partial(archive.readline, _HEADER_BYTES), b""))
+    for record_no, opening in enumerate(openings):
         if not opening.startswith(b"WARC/"):
             raise ValueError(f"a record starts with {opening[:20]!r}")
-        fields = _read_fields(archive)
+        header = _read_header(archive, _HEADER_BYTES)
+        if not header or header[-1].strip():
+            raise ValueError("a record's header has no end")
+        fields = _parse_fields(header[:-1])
         if not fields.get("content-length", "").isdigit():
             raise ValueError("a record has no length")
         left = int(fields["content-length"])
         if fields.get("content-type", "").startswith("application/http"):
-            while left:
-                line = archive.readline(min(left, _BUFFER_BYTES))
-                left -= len(line)
-                if not line.strip():
-                    break
+            http_header = _read_header(archive, min(left, _HEADER_BYTES))
+            left -= sum(map(len, http_header))
+            header += http_header
 
+        head = b"".join([opening, *header])
         record = {column: fields.get(field.lower()) for column, field in _FIELDS.items()}
         digest, size = hashlib.sha256(), left
         for chunk_no in count():
@@ -250,20 +302,33 @@ def _read_records(archive: io.BufferedReader, chunk_bytes: int) -> Iterator[dict
             left -= len(data)
             digest.update(data)
             yield record | {
+                "record_no": record_no,
                 "chunk_no": chunk_no,
                 "is_last": not left,
                 "bytes_so_far": size - left,
                 "digest_so_far": digest.hexdigest(),
+                "head": None if chunk_no else head,
                 "data": data,
             }
             if not left:
                 break
 
 
-def _read_fields(archive: io.BufferedReader) -> dict[str, str]:
+def _read_header(archive: io.BufferedReader, limit: int) -> list[bytes]:
+    """The lines up to and including a blank one, or as far as `limit` bytes reach."""
+    lines = []
+    while line := archive.readline(limit):
+        lines.append(line)
+        limit -= len(line)
+        if line.isspace():
+            break
+    return lines
+
+
+def _parse_fields(header: Iterable[bytes]) -> dict[str, str]:
     """A record's header by lower-case field name. An indented line continues the one before."""
     fields, name = {}, ""
-    while line := archive.readline(_BUFFER_BYTES).decode(errors="replace").rstrip():
+    for line in (each.rstrip().decode(errors="replace") for each in header):
         if line[0] in " \t" and name:
             fields[name] = f"{fields[name]} {line.strip()}".lstrip()
         else:
