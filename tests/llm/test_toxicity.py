@@ -54,6 +54,13 @@ def test_the_sample_is_bounded_and_the_same_in_every_run(spark):
     assert one.grades.tolist() == other.grades.tolist()
 
 
+def test_long_texts_cannot_overfill_the_sample(spark):
+    lengths = [3, 3, 3, 50_000, 3, 50_000]
+    docs = documents(spark, enumerate(" ".join(prose(Random(n), n)) for n in lengths))
+    labels = frame(spark, LABELS, [(i, i) for i in range(6)])
+    assert fit_toxicity(docs, labels, most_values=1000).grades.tolist() == [0, 1, 2, 4]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
 def test_without_two_grades_nothing_is_rejected(spark, labels):
     docs = documents(spark, [(1, "a"), (2, None)])

@@ -4,6 +4,7 @@ A row's score is the weighted sum of its features. The chance that its grade is
 the logistic function of the k-th threshold minus the score, so all thresholds share the weights.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,8 @@ import pyarrow.compute as pc
 
 from tunelake.llm.arrays import offsets_of
 
+log = logging.getLogger(__name__)
+
 _RIDGE = 0.01
 _NEW_FEATURES = 200
 _MOST_STEPS, _MOST_SWEEPS = 30, 25
@@ -46,7 +49,8 @@ def fit_ordinal(examples: pa.Table, penalty: float) -> OrdinalModel:
 
     This is maximum likelihood with an L1 `penalty`, which keeps most weights at zero. Coordinate
     descent therefore works on a small set of features, and adds those with the steepest slope
-    until no other would leave zero. Without rows, the only grade is 0.
+    until no other would leave zero. A fit that runs out of steps first says so in the log. Without
+    rows, the only grade is 0.
     """
     grades, ranks = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
@@ -75,6 +79,8 @@ def fit_ordinal(examples: pa.Table, penalty: float) -> OrdinalModel:
             _refit_thresholds(thresholds, ranks, scores)
             if np.abs(weights[working] - before).max() < _TOLERANCE:
                 break
+    else:
+        log.warning("the ordinal fit ended unconverged; a higher penalty needs fewer steps")
 
     used = np.flatnonzero(weights)
     used = used[np.argsort(matrix.names[used])]

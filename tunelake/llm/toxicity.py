@@ -16,6 +16,7 @@ from tunelake.llm.ordinal import OrdinalModel, fit_ordinal
 from tunelake.llm.rows import spare_name, text_of
 from tunelake.llm.words import LETTERS_AND_DIGITS, Words
 from tunelake.operators.ranking import first_per_group
+from tunelake.workspace import cached
 
 # Words also count by their first bytes, so that inflections and compounds share what is learned.
 _STEM_BYTES = (4, 6, 8)
@@ -31,11 +32,15 @@ def fit_toxicity(
     penalty: float = 0.3,
     id_column: str = "doc_id",
     text_column: str = "text",
+    most_values: int = 10_000_000,
 ) -> OrdinalModel:
     """Learn from documents whose ids have a numeric grade in `labels`; higher is more severe.
 
-    Any number of grades works, and yes-or-no labels are two. At most `most_rows` documents are
-    used, chosen by a hash of their ids, so reruns agree. Labels with a null id or grade are
+    At most `most_rows` documents are used, chosen by a hash of their ids, so reruns agree. Texts
+    are never cut; if together they have more than `most_values` feature values, of 8 bytes each,
+    those with the most are left out of the sample.
+
+    Any number of grades works, and yes-or-no labels are two. Labels with a null id or grade are
     ignored, and a repeated id counts once, with its highest grade and least text. With fewer than
     two different grades, the model gives every text that grade, or 0, and rejects nothing.
     """
@@ -50,7 +55,8 @@ def fit_toxicity(
         F.xxhash64("doc_id").alias("lot"), "grade", _prepared("text").alias("text")
     )
     schema = "lot long, grade double, features array<int>, values array<float>"
-    model = fit_ordinal(examples.mapInArrow(_describe, schema).toArrow().sort_by("lot"), penalty)
+    with cached(examples.mapInArrow(_describe, schema)) as described:
+        model = fit_ordinal(_within(described, most_values).toArrow().sort_by("lot"), penalty)
     # Arrow would otherwise hold on to the sample's memory for the rest of the job.
     pa.default_memory_pool().release_unused()
     return model
@@ -95,6 +101,14 @@ def drop_toxic(
     return score_toxicity(packed, model, reject_from).where(~F.col("toxic")).select("row.*")
 
 
+def _within(described: DataFrame, most_values: int) -> DataFrame:
+    """The examples with the fewest features, as many as have `most_values` between them."""
+    size = F.size("features")
+    sizes = np.sort(described.select(size).toArrow()[0].to_numpy())
+    beyond = sizes[np.cumsum(sizes) > most_values]
+    return described.where(size < int(beyond[0])) if len(beyond) else described
+
+
 def _prepared(text_column: str) -> Column:
     """Lower-case UTF-8 in which the punctuation of all scripts separates words."""
     separators = r"[^\p{ASCII}\p{L}\p{M}\p{N}]"
