@@ -32,7 +32,8 @@ class Dimension:
         """Give each new combination the next free key. Stored rows never change."""
         self.table.recover()
         stored = self.table.read()
-        new = listens.select(self._natural).subtract(stored.select(self._natural))
+        # `subtract` alone drops repeats only after its join, so one task would get a hot value.
+        new = listens.select(self._natural).distinct().subtract(stored.select(self._natural))
         last_key = stored.agg(F.max(self.ref)).first()[0] or 0
         key = (F.col("position") + last_key).alias(self.ref)
         numbered = rank_all(new, [], ["combination"]).select("combination.*", key)
