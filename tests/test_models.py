@@ -1,5 +1,10 @@
 """The models beat simple baselines on held-out data, and learn nothing that they shouldn't."""
 
+from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import pairwise
+from random import Random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -286,3 +291,57 @@ def test_a_song_with_many_equal_neighbors_still_leads_to_them(spark):
     offers = recommendations(frame(spark, "listen_events", sum(sessions, [])))
     own = tuples(offers.where("userId = -1").select("song", "score"))
     assert [(song.split()[0], score) for song, score in own] == [("Neighbor", 1 / 500)] * 10
+
+
+def assert_recommends_like_brute_force(spark, sessions: list[tuple], **options) -> None:
+    heard, steps = defaultdict(set), defaultdict(Counter)
+    for user, songs in sessions:
+        heard[user].update(songs)
+        for one, other in pairwise(songs):
+            if one != other:
+                steps[one][other] += 1
+                steps[other][one] += 1
+    audience = Counter(song for songs in heard.values() for song in songs)
+    expected = {}
+    for user, songs in heard.items():
+        scores = Counter()
+        for song in songs:
+            total = steps[song].total() * len(songs)
+            scores.update({target: Fraction(n, total) for target, n in steps[song].items()})
+        ranked = sorted(audience.keys() - songs, key=lambda s: (-scores[s], -audience[s], s))
+        expected |= {(user, i, song): float(scores[song]) for i, song in enumerate(ranked[:10], 1)}
+
+    rows = [
+        {"sessionId": number, "userId": user, "ts": ts, "artist": "A", "song": song}
+        for number, (user, songs) in enumerate(sessions)
+        for ts, song in enumerate(songs)
+    ]
+    offers = recommendations(frame(spark, "listen_events", rows), **options)
+    found = tuples(offers.select("userId", "position", "song", "score"))
+    assert len(found) == len(expected)
+    assert not {row[:3] for row in found} ^ expected.keys()
+    assert {row[:3]: row[3] for row in found} == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_hub_with_weak_unequal_rules_leads_to_its_strongest(spark):
+    weights = [*range(9, 1, -1), *[2] * 150, *[1] * 842]
+    sessions = [(0, ["Hub", f"Song {999 - n}"]) for n, w in enumerate(weights) for _ in range(w)]
+    sessions += [(user, ["Hub"]) for user in range(1, 21)]
+    assert_recommends_like_brute_force(spark, sessions)
+
+
+def test_a_song_wins_by_rules_that_are_each_the_weakest(spark):
+    hubs = ["Hub 1", "Hub 2", "Hub 3"]
+    sessions = [(0, [hub, f"After {hub} {n}"]) for hub in hubs for n in range(450)] * 2
+    sessions += [(0, [hub, "Shared"]) for hub in hubs] + [(1, [hub]) for hub in hubs]
+    assert_recommends_like_brute_force(spark, sessions)
+
+
+def test_recommendations_do_not_depend_on_the_breadth(cluster):
+    rng = Random(4)
+    songs, weights = [f"Song {n}" for n in range(150)], [1 / (n + 1) for n in range(150)]
+    sessions = [
+        (rng.randrange(1 + n // 3), rng.choices(songs, weights, k=rng.randint(1, 6)))
+        for n in range(600)
+    ]
+    assert_recommends_like_brute_force(cluster, sessions, breadth=1)

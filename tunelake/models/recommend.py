@@ -1,6 +1,8 @@
 """Song recommendations, learned from what follows what in sessions."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.discovery.flows import ListeningGraph
@@ -12,6 +14,7 @@ from tunelake.operators.skew import spread
 from tunelake.workspace import materialize, tidy
 
 _RANKS_PER_CHUNK = 10_000
+_WIDENING = 4
 
 
 @tidy
@@ -22,9 +25,11 @@ def recommendations(listens: DataFrame, count: int = 10, breadth: int = 100) ->
     `score` is the exact chance that the rules lead to it from a random song of the user's, and ties
     go to the song with more listeners.
 
-    No user is scored against every song. Each heard song proposes up to about twice `breadth`
-    neighbors, the chart fills up, and the likeliest proposals are then scored by all the rules.
+    The songs are those with the highest scores of all. The search for them starts with the
+    `breadth` strongest rules of each heard song, which decides only the work, never the result.
     """
+    if breadth < 1:
+        raise ValueError(f"breadth must be at least 1, not {breadth}")
     listens = listens.where(present("userId", "ts", *SONG))
     heard = materialize(listens.select("userId", *SONG).distinct())
     users = materialize(heard.groupBy("userId").agg(F.count("*").alias("songs")))
@@ -32,49 +37,100 @@ def recommendations(listens: DataFrame, count: int = 10, breadth: int = 100) ->
     chart = rank_all(audiences, [], [F.desc("count"), *SONG])
     chart = materialize(chart.select(*SONG, F.col("position").alias("node")))
     known = materialize(lookup_join(heard, chart, SONG).select("userId", "node"))
-    rules = materialize(_rules(ListeningGraph.over(listens, chart), breadth))
-
-    def leading(chances: DataFrame, top: int) -> DataFrame:
-        totals = chances.groupBy("userId", "target").agg(
-            F.round(F.sum("chance"), 9).alias("chance")
-        )
-        order = [F.desc("chance"), "target"]
-        return materialize(top_per_group(totals.where("chance >= 0"), ["userId"], order, top))
-
-    ruled_out = known.select("userId", "node", F.lit(float("-inf")))
-    offers = _proposals(known, rules).union(_chart_offers(users, chart, count)).union(ruled_out)
-    shortlist = leading(offers, 3 * count).select("userId", "target")
-    routes = lookup_join(known, shortlist, ["userId"])
-    chances = lookup_join(routes, rules, ["node", "target"]).select("userId", "target", "chance")
-    best = leading(chances.union(shortlist.withColumn("chance", F.lit(0.0))), count)
+    rules = materialize(_rules(ListeningGraph.over(listens, chart)))
+
+    offers = _likeliest(known, rules, count, breadth).union(_chart_offers(users, chart, count))
+    best = _leading(offers.union(_ruled_out(known)), count)
 
     named = lookup_join(best, chart.withColumnRenamed("node", "target"), ["target"])
-    score = F.col("chance") / F.col("songs")
+    score = _rounded(F.col("chance")) / F.col("songs")
     return named.join(users, "userId").select("userId", "position", *SONG, score.alias("score"))
 
 
-def _rules(graph: ListeningGraph, breadth: int) -> DataFrame:
-    """The `chance` of each step from a `node` to a `target`.
+def _rules(graph: ListeningGraph) -> DataFrame:
+    """The `chance` of each step from a `node` to a `target`, and its `position` in the node."""
+    edges = materialize(graph.undirected().withColumnRenamed("source", "node"))
+    totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
+    chance = (F.col("weight") / F.col("total")).alias("chance")
+    rules = lookup_join(edges, totals, ["node"]).select("node", "target", chance)
+    return rank_all(rules, ["node"], [F.desc("chance"), "target"])
+
+
+def _likeliest(known: DataFrame, rules: DataFrame, count: int, breadth: int) -> DataFrame:
+    """Each user's `count` best unheard songs that any rule leads to, with their summed `chance`.
 
-    A song's strong rules are in hand -1. Its others are dealt into `hands` of about `breadth`.
+    Rules are read in falling order of chance, and deeper in every pass. A user leaves the search
+    when no unscored song can displace their last one, at the latest when no rule is left unread.
     """
-    edges = materialize(graph.undirected().withColumnRenamed("source", "node"))
-    totals = edges.groupBy("node").agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / breadth).alias("hands")
+    settled, depth = [], max(breadth, count)
+    while True:
+        best, rivals = _search(known, rules, count, depth)
+        standing = _standing(F.col("chance"), F.col("target")).alias("last")
+        last = best.where(F.col("position") == count).select("userId", standing)
+        contested = F.isnull("last") | (F.col("rival") > F.col("last"))
+        unsure = materialize(rivals.join(last, "userId", "left").where(contested).select("userId"))
+        settled.append(best.join(unsure, "userId", "anti").select("userId", "target", "chance"))
+        if unsure.isEmpty():
+            return reduce(DataFrame.union, settled)
+        known = materialize(lookup_join(known, unsure, ["userId"], "semi"))
+        depth *= _WIDENING
+
+
+def _search(
+    known: DataFrame, rules: DataFrame, count: int, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The best songs found by `depth` rules per heard song, and a bound on all unscored songs.
+
+    A song's `floor` is the chance of its strongest unread rule. What rules hold above their floor
+    is known for every target, and the rest is at most the sum of the user's floors. So the `depth`
+    targets that lead above the floors get their exact score, and no other can stand higher than
+    `rival`. Users without unread rules have no rival.
+    """
+    chance, floor, position = F.col("chance"), F.col("floor"), F.col("position")
+    floors = rules.where(position == depth + 1).select(
+        "node", chance.alias("floor"), F.col("target").alias("next")
+    )
+    floors = materialize(floors)
+    read = lookup_join(rules.where(position <= depth), floors, ["node"], "left")
+    above = read.select("node", "target", (chance - F.nvl(floor, F.lit(0.0))).alias("chance"))
+    leads = lookup_join(known, above, ["node"]).select("userId", "target", "chance")
+    leaders = _leading(leads.union(_ruled_out(known)), depth)
+
+    unfinished = materialize(lookup_join(known, floors, ["node"]))
+    routes = lookup_join(unfinished, leaders.select("userId", "target"), ["userId"])
+    below = lookup_join(routes, rules, ["node", "target"]).select(
+        "userId", "target", F.least(chance, floor)
+    )
+    best = _leading(leaders.select("userId", "target", "chance").union(below), count)
+
+    # Equal rules come by target, so an unseen song that reaches every floor precedes no `next`.
+    unread = unfinished.groupBy("userId").agg(
+        F.sum(floor).alias("floor"), F.max("next").alias("next")
     )
-    chance = F.col("weight") / F.col("total")
-    dealt = F.pmod(F.xxhash64("node", "target"), "hands")
-    hand = F.when(chance >= 1 / breadth, -1).otherwise(dealt)
-    totaled = lookup_join(edges, totals, ["node"])
-    return totaled.select("node", "target", chance.alias("chance"), "hands", hand.alias("hand"))
-
-
-def _proposals(known: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each heard song's strong rules and one hand of its others, which differs by user."""
-    dealt = lookup_join(known, rules.select("node", "hands").distinct(), ["node"])
-    hands = F.array(F.lit(-1), F.pmod(F.xxhash64("userId", "node"), "hands"))
-    drawn = dealt.select("userId", "node", F.explode(hands).alias("hand"))
-    return lookup_join(drawn, rules, ["node", "hand"]).select("userId", "target", "chance")
+    rival = F.greatest(_standing(floor, F.col("next")), _standing(floor + chance, F.col("target")))
+    bounds = unread.join(leaders.where(position == depth), "userId", "left")
+    return best, bounds.select("userId", rival.alias("rival"))
+
+
+def _leading(chances: DataFrame, top: int) -> DataFrame:
+    """Each user's `top` targets by summed `chance`, without those that are ruled out."""
+    totals = chances.groupBy("userId", "target").agg(F.sum("chance").alias("chance"))
+    order = [_rounded(F.col("chance")).desc(), "target"]
+    return materialize(top_per_group(totals.where("chance >= 0"), ["userId"], order, top))
+
+
+def _ruled_out(known: DataFrame) -> DataFrame:
+    return known.select("userId", "node", F.lit(float("-inf")))
+
+
+def _rounded(chance: Column) -> Column:
+    """A sum of chances, such that equal ones tie in whatever order they were added."""
+    return F.round(chance, 9)
+
+
+def _standing(chance: Column, target: Column) -> Column:
+    """A value that is greater for the song that is recommended first."""
+    return F.struct(_rounded(chance).alias("chance"), (-target).alias("popularity"))
 
 
 def _chart_offers(users: DataFrame, chart: DataFrame, count: int) -> DataFrame:
