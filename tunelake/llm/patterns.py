@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Finding a position in UTF-8 takes a scan, so long texts are edited in blocks of this length.
+# Finding a position in UTF-8 takes a scan, so long texts are handled in blocks of this length.
 _BLOCK = 1024
 
 
@@ -39,8 +39,8 @@ def find_matches(
 ) -> Column:
     """The leftmost non-overlapping matches that are `valid`, of a pattern that is never empty.
 
-    Each is a struct of `start`, `end`, `value` and `around`: up to `context` characters from
-    either side, ending at the neighboring matches.
+    Each is a struct of `start`, `end`, `value` and `around`: `context` characters from either
+    side, as far as the text goes, whether or not they hold other matches.
     """
 
     def holds(value: Column) -> Column:
@@ -48,17 +48,26 @@ def find_matches(
 
     def place(values: Column, gaps: Column) -> Column:
         def match(end: Column, i: Column) -> Column:
-            sides = F.right(gaps[i], F.lit(context)), F.left(gaps[i + 1], F.lit(context))
             return F.struct(
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
                 values[i].alias("value"),
-                F.concat_ws(" ", *sides).alias("around"),
+                F.lit("").alias("around"),
             )
 
         strides = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
         matches = F.transform(prefix_scan(strides, lambda a, b: a + b), match)
-        return F.filter(matches, lambda each: holds(each["value"]))
+        kept = F.filter(matches, lambda each: holds(each["value"]))
+        return let(_blocks(text), lambda blocks: surround(kept, blocks)) if context else kept
+
+    def surround(matches: Column, blocks: Column) -> Column:
+        def with_sides(match: Column) -> Column:
+            start, end = match["start"], match["end"]
+            before = _between(blocks, F.greatest(start - context, F.lit(0)), start)
+            after = _between(blocks, end, end + context)
+            return match.withField("around", F.concat_ws(" ", before, after))
+
+        return F.transform(matches, with_sides)
 
     def locate(values: Column) -> Column:
         # Most texts have no valid match, and are spared the second search that finds the gaps.
@@ -76,20 +85,26 @@ def redact(text: Column, spans: Column) -> Column:
     """
 
     def rewrite(blocks: Column, reached: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            first, last = ((position / _BLOCK).cast("int") for position in (start, end))
-            nearby = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
-            return F.substring(nearby, start - first * _BLOCK + 1, end - start)
-
         def up_to(span: Column, i: Column) -> Column:
             done = F.nvl(F.get(reached, i - 1), F.lit(0))
             label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), label))
+            before = _between(blocks, done, span["start"])
+            return F.when(span["start"] >= done, F.concat(before, label))
 
-        rest = between(F.element_at(reached, -1), F.length(text))
+        rest = _between(blocks, F.element_at(reached, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}+"), 0)
     reached = prefix_scan(spans["end"], F.greatest)
-    rewritten = let(blocks, lambda b: let(reached, lambda r: rewrite(b, r)))
+    rewritten = let(_blocks(text), lambda b: let(reached, lambda r: rewrite(b, r)))
     return F.when(F.size(spans) > 0, rewritten).otherwise(text)
+
+
+def _blocks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}+"), 0)
+
+
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The text from `start` to `end`, which may lie beyond the last block."""
+    first, last = ((position / _BLOCK).cast("int") for position in (start, end))
+    nearby = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substring(nearby, start - first * _BLOCK + 1, end - start)
