@@ -1,9 +1,9 @@
 """Secret scanning that links the parts of a credential, in Spark SQL alone.
 
 Some strings are secrets by their shape. Others, such as forty random characters, a user name or a
-host, matter only together. Such a weak candidate is reported when an interval join finds a
-complementary part close to it in the same scope: a secret for an identifier or endpoint, and an
-identifier or endpoint for a secret.
+host, matter only together. Such a weak candidate is reported when its scope holds a complementary
+part: a secret for an identifier or endpoint, and an identifier or endpoint for a secret. An
+interval join links the parts that are close or overlap, and a sweep through the scope the others.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,7 +23,7 @@ SCOPE_BREAK = r"\n(?:[ \t\r]*+\n|---++[ \t\r]*+\n|(?=\[[\w .-]{1,80}\][ \t\r]*+\
 
 @dataclass(frozen=True)
 class Part:
-    """One kind of credential part. A `weak` one is reported only beside a complementary part."""
+    """One kind of credential part. A `weak` one is reported only with a complement in its scope."""
 
     kind: str
     role: Literal["identifier", "secret", "endpoint"]
@@ -81,14 +81,16 @@ def find_secrets(
     """Add the `spans` of credentials and the `redacted` text to every row.
 
     A span has `start`, `end`, `kind`, `role` and `linked_to`: the start of the nearest
-    complementary part with at most `reach` characters between, the earlier one on a tie, or null.
+    complementary part in its scope, however far, the earlier one on a tie, or null. `reach` is the
+    distance that the interval join covers; it decides only the work, never the result.
     Spans come by start, then in the order of `parts`, and those of different kinds may overlap.
     Parts never link across rows, even with the same id. A null or empty text has no spans.
     """
     text, key = text_of(text_column), row_key(id_column, text_column)
     with scratch(docs.sparkSession) as work:
         found = work.keep(_scoped_parts(docs.select(key.alias("key"), text.alias("text")), parts))
-        linked = found.join(_nearest_complements(found, reach), ["key", "start", "order"], "left")
+        joined = found.join(_nearest_complements(found, reach), ["key", "start", "order"], "left")
+        linked = joined.withColumn("linked_to", F.coalesce("linked_to", _distant_complement()))
         reported = linked.where(~F.col("weak") | F.col("linked_to").isNotNull())
         span = F.struct("start", "order", "end", "kind", "role", "linked_to")
         spans = F.transform(F.sort_array(F.collect_list(span)), lambda s: s.dropFields("order"))
@@ -141,3 +143,20 @@ def _nearest_complements(found: DataFrame, reach: int) -> DataFrame:
     nearest = F.min_by("other_start", F.struct(gap, "other_start")).alias("linked_to")
     close = seeking.join(offered, ["key", "scope", "cell", "secret"]).where(gap <= reach)
     return close.groupBy("key", "start", "order").agg(nearest)
+
+
+def _distant_complement() -> Column:
+    """The start of the nearest complement in the whole scope, for a part that overlaps none."""
+    start, end, is_secret = F.col("start"), F.col("end"), F.col("role") == "secret"
+    so_far = Window.partitionBy("key", "scope").rowsBetween(Window.unboundedPreceding, 0)
+
+    def sweep(order: Column, edge: Column) -> Column:
+        # Each direction has its own sort, since a frame that runs to the end costs its square.
+        mark, passed = F.struct(edge.alias("edge"), start), so_far.orderBy(order)
+        secret, other = (F.min(F.when(side, mark)).over(passed) for side in (is_secret, ~is_secret))
+        return F.when(is_secret, other).otherwise(secret)
+
+    # Parts can nest, so the nearest earlier one is the last to end, not the last to start.
+    before, after = sweep(start.asc(), -end), sweep(start.desc(), start)
+    after_is_nearer = before.isNull() | (after["edge"] - end < start + before["edge"])
+    return F.when(after_is_nearer, after["start"]).otherwise(before["start"])
