@@ -7,6 +7,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from io import StringIO
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -93,6 +94,30 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def shuffles(spark):
+    """Count the `rows` that a block shuffles, from Spark's event log. Known when the block ends."""
+    context, jvm, total = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "shuffles", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield total
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for file in Path(folder).rglob("events_*"):
+            for event in map(json.loads, file.read_bytes().splitlines()):
+                if metrics := event.get("Task Metrics"):
+                    total["rows"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def data_files(path: str) -> set[str]:
     """The data files of a table, relative to its folder."""
     return {str(file.relative_to(path)) for file in Path(path).glob("*=*/part-*")}

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import area_under_curve, root_mean_square, standardize
-from tests.support import at, frame, run_sql, tuples
+from tests.support import at, frame, run_sql, shuffles, tuples
 from tunelake.functions.time import HOUR_MS, MINUTE_MS, epoch_ms
 from tunelake.models import queries
 from tunelake.models.automation import automation_scores, chart_without_automation
@@ -345,3 +345,24 @@ def test_recommendations_do_not_depend_on_the_breadth(cluster):
         for n in range(600)
     ]
     assert_recommends_like_brute_force(cluster, sessions, breadth=1)
+
+
+def test_a_hubs_rules_are_not_shuffled_once_per_listener(spark):
+    weights, users = [*range(20, 10, -1), *[1] * 140], 3_000
+    sessions = [(0, ["Hub", f"Song {n}"]) for n, w in enumerate(weights) for _ in range(w)]
+    sessions += [(user, ["Hub"]) for user in range(1, users)]
+    with shuffles(spark) as moved:
+        assert_recommends_like_brute_force(spark, sessions)
+    assert 0 < moved["rows"] < 100 * users
+
+
+def test_recommendations_do_not_depend_on_how_users_are_divided(spark, monkeypatch):
+    monkeypatch.setattr("tunelake.models.recommend._BLOCK_READS", 4_000)
+    monkeypatch.setattr("tunelake.models.recommend._USER_READS", 300)
+    rng = Random(5)
+    songs, weights = [f"Song {n}" for n in range(70)], [1 / (n + 1) for n in range(70)]
+    sessions = [
+        (rng.randrange(1 + n // 3), rng.choices(songs, weights, k=rng.randint(1, 6)))
+        for n in range(400)
+    ]
+    assert_recommends_like_brute_force(spark, [*sessions, (-1, ["Alone"])], breadth=20)

@@ -1,7 +1,10 @@
 """Song recommendations, learned from what follows what in sessions."""
 
 from functools import reduce
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,10 @@ from tunelake.workspace import materialize, tidy
 
 _RANKS_PER_CHUNK = 10_000
 _WIDENING = 4
+# About how many rules a block of users may read, and how many of them a single user.
+_BLOCK_READS = 10_000_000
+_USER_READS = 1_000_000
+_DIGITS = 9
 
 
 @tidy
@@ -73,6 +80,8 @@ def _likeliest(known: DataFrame, rules: DataFrame, count: int, breadth: int) ->
         if unsure.isEmpty():
             return reduce(DataFrame.union, settled)
         known = materialize(lookup_join(known, unsure, ["userId"], "semi"))
+        needed = materialize(known.select("node").distinct())
+        rules = materialize(lookup_join(rules, needed, ["node"], "semi"))
         depth *= _WIDENING
 
 
@@ -83,8 +92,8 @@ def _search(
 
     A song's `floor` is the chance of its strongest unread rule. What rules hold above their floor
     is known for every target, and the rest is at most the sum of the user's floors. So the `depth`
-    targets that lead above the floors get their exact score, and no other can stand higher than
-    `rival`. Users without unread rules have no rival.
+    targets that lead above the floors get their exact score, unless they trail by more than that
+    sum, and no other can stand higher than `rival`. Users without unread rules have no rival.
     """
     chance, floor, position = F.col("chance"), F.col("floor"), F.col("position")
     floors = rules.where(position == depth + 1).select(
@@ -92,9 +101,8 @@ def _search(
     )
     floors = materialize(floors)
     read = lookup_join(rules.where(position <= depth), floors, ["node"], "left")
-    above = read.select("node", "target", (chance - F.nvl(floor, F.lit(0.0))).alias("chance"))
-    leads = lookup_join(known, above, ["node"]).select("userId", "target", "chance")
-    leaders = _leading(leads.union(_ruled_out(known)), depth)
+    above = read.fillna({"floor": 0.0}).withColumn("chance", chance - floor)
+    leaders = _leaders(known, above.select("node", "floor", "target", "chance"), count, depth)
 
     unfinished = materialize(lookup_join(known, floors, ["node"]))
     routes = lookup_join(unfinished, leaders.select("userId", "target"), ["userId"])
@@ -112,6 +120,76 @@ def _search(
     return best, bounds.select("userId", rival.alias("rival"))
 
 
+def _leaders(known: DataFrame, above: DataFrame, count: int, depth: int) -> DataFrame:
+    """Each user's first `depth` unheard targets, or those of them that may end among `count`.
+
+    Users are served in blocks. Those who heard too much for one are summed by many tasks.
+    """
+    sizes = known.groupBy("userId").count()
+    heavy = materialize(sizes.where(F.col("count") * depth > _USER_READS).select("userId"))
+    if heavy.isEmpty():
+        return _leaders_by_block(known, above, count, depth)
+    light, rest = (lookup_join(known, heavy, ["userId"], how) for how in ("anti", "semi"))
+    leads = lookup_join(rest, above, ["node"]).select("userId", "target", "chance")
+    summed = _leading(leads.union(_ruled_out(rest)), depth)
+    return _leaders_by_block(light, above, count, depth).unionByName(summed)
+
+
+def _leaders_by_block(known: DataFrame, above: DataFrame, count: int, depth: int) -> DataFrame:
+    """Send a song's rules once to each block with its listeners, instead of once to each user."""
+    blocks = max(ceil(known.count() * depth / _BLOCK_READS), 1)
+    block = F.pmod(F.xxhash64("userId"), F.lit(blocks)).cast("int").alias("block")
+    listeners = known.groupBy(block, "node").agg(F.collect_list("userId").alias("users"))
+    packed = F.sort_array(F.collect_list(F.struct("chance", "target"))).alias("rules")
+    lists = spread(above, "node").groupBy("node", "floor").agg(packed)
+    # A rule from each song to itself rules it out for those who heard it.
+    songs = listeners.join(lists.hint("merge"), "node", "left").select(
+        "block",
+        "users",
+        F.nvl(F.col("floor"), F.lit(0.0)).alias("floor"),
+        F.array_prepend(F.coalesce("rules.target", F.array()), F.col("node")).alias("targets"),
+        F.array_prepend(F.coalesce("rules.chance", F.array()), float("-inf")).alias("chances"),
+    )
+
+    def lead(songs: pa.Table) -> pa.Table:
+        return _block_leaders(songs, count, depth)
+
+    user_type = known.schema["userId"].dataType.simpleString()
+    schema = f"userId {user_type}, target long, chance double, position int"
+    grouped = songs.repartitionById(blocks, "block").groupBy("block")
+    return materialize(grouped.applyInArrow(lead, schema))
+
+
+def _block_leaders(songs: pa.Table, count: int, depth: int) -> pa.Table:
+    """The leaders of the `users` of some songs, from each song's `targets` and `chances`."""
+    users, targets, chances = (
+        songs[name].combine_chunks() for name in ("users", "targets", "chances")
+    )
+    lengths = targets.value_lengths().to_numpy()
+    cuts = np.cumsum(lengths)[:-1]
+    targets, chances = (np.split(lists.flatten().to_numpy(), cuts) for lists in (targets, chances))
+    floors, ids = songs["floor"].to_numpy(), users.flatten().dictionary_encode()
+    numbers = ids.indices.to_numpy()
+    by_user = users.value_parent_indices().to_numpy()[np.argsort(numbers, kind="stable")]
+
+    found = []
+    for number, heard in enumerate(np.split(by_user, np.cumsum(np.bincount(numbers))[:-1])):
+        target, slot = np.unique(np.concatenate([targets[n] for n in heard]), return_inverse=True)
+        chance = np.bincount(slot, np.concatenate([chances[n] for n in heard]))
+        first = np.argsort(-np.floor(chance * 10**_DIGITS + 0.5), kind="stable")[:depth]
+        first = first[chance[first] >= 0]
+        if len(first) > count:
+            # A target is sure of the floors under its read rules, and can at best get them all.
+            least = (chance + np.bincount(slot, np.repeat(floors[heard], lengths[heard])))[first]
+            most = chance[first] + floors[heard].sum() + 2 * 10**-_DIGITS
+            first = first[most >= np.sort(least)[-count]]
+        position = np.arange(1, len(first) + 1, dtype=np.int32)
+        found.append((np.full(len(first), number), target[first], chance[first], position))
+    number, *columns = map(np.concatenate, zip(*found))
+    names = ["userId", "target", "chance", "position"]
+    return pa.table([ids.dictionary.take(number), *columns], names)
+
+
 def _leading(chances: DataFrame, top: int) -> DataFrame:
     """Each user's `top` targets by summed `chance`, without those that are ruled out."""
     totals = chances.groupBy("userId", "target").agg(F.sum("chance").alias("chance"))
@@ -125,7 +203,7 @@ def _ruled_out(known: DataFrame) -> DataFrame:
 
 def _rounded(chance: Column) -> Column:
     """A sum of chances, such that equal ones tie in whatever order they were added."""
-    return F.round(chance, 9)
+    return F.round(chance, _DIGITS)
 
 
 def _standing(chance: Column, target: Column) -> Column:
