@@ -5,13 +5,17 @@ one node and the moves start over. Unlike plain label propagation, this doesn't
 the whole graph into its own community.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.joins import lookup_join
-from tunelake.workspace import Scratch, materialize, scratch
+from tunelake.operators.skew import HotKeys
+from tunelake.sources.sizes import fits_broadcast, shuffle_partitions
+from tunelake.workspace import Scratch, cached, materialize, scratch
 
 
 def modularity_communities(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -60,6 +64,9 @@ class _Graph:
         self._links, seen = work.measure(links, total=total)
         self._total = seen["total"] or 1.0
         self._work = work
+        self._is_small = fits_broadcast(self._links)
+        # Edges are listed from both ends, so the hubs are the same at either.
+        self._hubs = None if self._is_small else HotKeys(self._links, ["node"])
 
     def singletons(self) -> DataFrame:
         return self._links.where("node = other").selectExpr("node", "degree", "node AS community")
@@ -70,29 +77,63 @@ class _Graph:
         It stops when no node wants to move, or when a sweep's moves have gained too little.
         """
         best, scores, moves = labels, [], 0
-        for sweep in count():
-            moved, seen = self._work.measure(
-                self._moved(labels, sweep),
-                score=F.sum("share"),
-                restless=F.count_if("restless"),
-                moves=F.count_if(F.col("restless") & _has_turn(sweep)),
-            )
-            scores.append(seen["score"] or 0.0)
-            if scores[-1] == max(scores):
-                best = labels
-            if not seen["restless"] or (moves and scores[-1] - scores[-2] < tolerance):
-                return best, max(scores) - scores[0]
-            labels, moves = moved.select("node", "degree", "community"), seen["moves"]
-
-    def _moved(self, labels: DataFrame, sweep: int) -> DataFrame:
-        """The next labels, with each node's `share` of the present ones' modularity."""
+        with self._placed_links() as links:
+            for sweep in count():
+                moved, seen = self._work.measure(
+                    self._moved(self._options(links, labels), sweep),
+                    score=F.sum("share"),
+                    restless=F.count_if("restless"),
+                    moves=F.count_if(F.col("restless") & _has_turn(sweep)),
+                )
+                scores.append(seen["score"] or 0.0)
+                if scores[-1] == max(scores):
+                    best = labels
+                if not seen["restless"] or (moves and scores[-1] - scores[-2] < tolerance):
+                    return best, max(scores) - scores[0]
+                labels, moves = moved.select("node", "degree", "community"), seen["moves"]
+
+    def _parts(self) -> Column:
+        """Among how many tasks the links of a `node` are divided."""
+        return self._hubs.parts() if self._hubs else F.lit(1)
+
+    @contextmanager
+    def _placed_links(self) -> Iterator[DataFrame]:
+        """The links from each `node` to a `neighbor`, shuffled once for all sweeps."""
+        links = self._links.selectExpr("other AS node", "node AS neighbor", "degree", "weight")
+        links = links.withColumn("part", F.pmod(F.hash("neighbor"), self._parts()))
+        if self._is_small:
+            yield links
+            return
+        tasks = shuffle_partitions(links.sparkSession)
+        placed = links.repartition(tasks, "node", "part").sortWithinPartitions("node", "part")
+        with cached(placed):
+            # Spark relies on how cached rows are divided only once they are all there.
+            placed.count()
+            yield placed
+
+    def _options(self, links: DataFrame, labels: DataFrame) -> DataFrame:
+        """The `pull` on each node of every community next to it, and whether that is its `own`."""
         volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-        others = labels.select(F.col("node").alias("other"), "community")
-        options = (
-            lookup_join(self._links, lookup_join(others, volumes, ["community"]), ["other"])
-            .groupBy("node", "degree", "community", "volume")
-            .agg(F.sum("weight").alias("pull"), F.count_if(F.expr("node = other")).alias("own"))
+        sized = lookup_join(labels.select("node", "community"), volumes, ["community"])
+        copied = sized.withColumn("part", F.explode(F.sequence(F.lit(0), self._parts() - 1)))
+        offers = links.join(F.broadcast(copied) if self._is_small else copied, ["node", "part"])
+        offers = offers.selectExpr(
+            "neighbor AS node", "degree", "community", "volume", "weight", "node = neighbor AS own"
         )
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("node", "degree", "community", "volume").agg(
+                F.sum("weight").alias("pull"), F.count_if("own").alias("own")
+            )
+
+        # One shuffle brings all offers to an ordinary node. A hub's are added up on the way.
+        if not self._hubs:
+            return summed(offers.repartition("node"))
+        ordinary = offers.where(~self._hubs.is_hot()).repartition("node")
+        return summed(ordinary).union(summed(offers.where(self._hubs.is_hot())))
+
+    def _moved(self, options: DataFrame, sweep: int) -> DataFrame:
+        """The next labels, with each node's `share` of the present ones' modularity."""
         degree, volume, own = F.col("degree"), F.col("volume"), F.col("own") == 1
         gain = F.col("pull") - degree * (volume - F.col("own") * degree) / self._total
         merit = F.struct(gain, "own", "community")
