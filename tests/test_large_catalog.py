@@ -1,13 +1,18 @@
 """Gold with a catalog that is too large to broadcast. The listens and songs are made up."""
 
 from contextlib import ExitStack
+from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, shuffles
+from tunelake.kinds import LISTEN
 from tunelake.operators.layers import to_gold, without_song
+from tunelake.operators.rollup import hourly_rollup
 from tunelake.plans.gold import build_gold, hold_unmatched_listens
+from tunelake.plans.restatement import restate
+from tunelake.plans.rollups import build_rollup
 from tunelake.sources.catalog import FolderCatalog
 from tunelake.sources.lake import Lake
 from tunelake.sources.writers import unsorted_writes
@@ -67,3 +72,35 @@ def test_overlapping_writes_keep_their_setting_until_the_last_has_ended(spark):
         first.close()
         assert spark.conf.get(setting) != "0"
     assert spark.conf.get(setting) == "0"
+
+
+def revisions(spark):
+    """Thirty songs get a hotness, and the last ten of them the title of an unlisted song."""
+    titles = (md5(str(n).encode()).hexdigest() for n in (*range(1, 21), *range(380, 390)))
+    rows = [("songs.csv", f"S{n},A,{title},,,,,,,0.5,", n) for n, title in enumerate(titles, 1)]
+    return frame(spark, "file_name string, line string, sequence long", rows)
+
+
+def assert_equals_a_rebuild(lake, catalog) -> None:
+    gold, rollup = lake.gold().read(), lake.rollup(LISTEN).read()
+    assert bag(gold) == bag(to_gold(lake.silver(LISTEN).read(), catalog.read()))
+    assert bag(rollup) == bag(hourly_rollup(gold, LISTEN.dimensions).select(*rollup.columns))
+
+
+def test_a_rollup_shuffles_plays_once_and_a_restatement_only_the_revised(lake, days, catalog):
+    build_gold(lake, days, catalog)
+    with shuffles(lake.spark) as counted:
+        build_rollup(lake, LISTEN, days)
+    with shuffles(lake.spark) as restated:
+        restate(lake, revisions(lake.spark), catalog, "october").collect()
+    assert_equals_a_rebuild(lake, catalog)
+    assert 0 < restated["rows"] < LISTENS
+    assert 0 < counted["rows"] <= lake.gold().read().count() * 1.1
+
+
+def test_a_restatement_recounts_days_whose_rollup_is_missing_or_doubled(lake, days, catalog):
+    filled = sorted(build_gold(lake, days, catalog))
+    build_rollup(lake, LISTEN, filled[2:])
+    build_rollup(lake, LISTEN, filled[-1:])
+    restate(lake, revisions(lake.spark), catalog, "october")
+    assert_equals_a_rebuild(lake, catalog)

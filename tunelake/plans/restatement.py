@@ -1,19 +1,23 @@
 """Carrying catalog revisions into published gold and its rollup."""
 
+from collections.abc import Collection
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.kinds import LISTEN, SONG, SONG_ATTRIBUTES
-from tunelake.operators.joins import lookup_join
+from tunelake.operators.joins import lookup_join, matching, sift
 from tunelake.operators.layers import SONG_NAME, one_row_per_song, to_gold
+from tunelake.operators.rollup import hourly_rollup
 from tunelake.plans.catalog import latest_deliveries, upsert_catalog
-from tunelake.plans.rollups import build_rollup
+from tunelake.plans.rollups import build_rollup, stale_days
 from tunelake.schemas import TEXT
 from tunelake.sources.catalog import FolderCatalog
 from tunelake.sources.deliveries import parse_deliveries
 from tunelake.sources.lake import Lake
+from tunelake.sources.sizes import fits_broadcast
+from tunelake.sources.table import Partition, Table, as_they_are
 
 REPORTED = ("date_id", "song_id", "artist_name", "title", "song_hotttnesss")
 
@@ -23,9 +27,10 @@ def restate(
 ) -> DataFrame:
     """Merge a delivery into the catalog, and make gold and the listen rollup agree with it.
 
-    Only the plays of artists and titles whose catalog rows change are joined anew, and only days
-    with such listens are rewritten. Returns `plays_before` and `plays_after` wherever they differ
-    by the `REPORTED` columns. Gold must have been built for all days that silver has.
+    Only the plays of artists and titles whose catalog rows change are joined and counted anew, and
+    only days with such listens are rewritten. One whose rollup disagreed with gold is recounted
+    whole. Returns `plays_before` and `plays_after` wherever they differ by the `REPORTED` columns.
+    Gold must have been built for all days that silver has.
 
     The changed names and the old counts are stored first, as the merge destroys what they come
     from. Every step is applied once per `delivery`, so a rerun finishes what a stop left.
@@ -35,24 +40,25 @@ def restate(
     delivered = latest_deliveries(parse_deliveries(lines))
     names = _kept_once(lake, "names", delivery, _changed_names(catalog.read(), delivered))
 
-    def named(rows: DataFrame, how: str = "semi") -> DataFrame:
-        return lookup_join(rows, names, SONG_NAME, how)
+    def named(rows: DataFrame) -> DataFrame:
+        return matching(rows, names, SONG_NAME)
 
-    def heard(listens: DataFrame) -> DataFrame:
-        return lookup_join(listens, names.toDF(*SONG), SONG, "semi")
-
-    silver, gold = lake.silver(LISTEN), lake.gold()
+    silver, gold, rollup = lake.silver(LISTEN), lake.gold(), lake.rollup(LISTEN)
     gold.recover()
-    days = silver.partitions_of(heard(silver.read())) - {None}
+    rollup.recover()
+    days = silver.partitions_of(matching(silver.read(), names.toDF(*SONG), SONG)) - {None}
+    stale = stale_days(gold, rollup, days)
     before = _kept_once(lake, "plays", delivery, named(gold.read(days)).groupBy(*REPORTED).count())
 
     upsert_catalog(lake, lines, catalog, delivery)
     songs = one_row_per_song(catalog.read()) if one_match else catalog.read()
-    plays = to_gold(heard(silver.read(days)), songs)
-    gold.rewrite(days, lambda stored: named(stored, "anti").unionByName(plays), batch)
-    build_rollup(lake, LISTEN, days, replace=True)
+    candidates, _ = sift(silver.read(days), names.toDF(*SONG), SONG)
+    _exchange(gold, days, names, _by_day(to_gold(candidates, named(songs))), batch)
+    build_rollup(lake, LISTEN, stale, replace=True)
+    recounted = hourly_rollup(named(gold.read(days - stale)), LISTEN.dimensions, SONG_NAME)
+    _exchange(rollup, days - stale, names, recounted, batch)
 
-    after = named(lake.rollup(LISTEN).read(days))
+    after = named(rollup.read(days))
     counts = before.select(*REPORTED, F.col("count").alias("old"), F.lit(0).alias("new")).union(
         after.select(*REPORTED, F.lit(0), "count")
     )
@@ -60,6 +66,25 @@ def restate(
     return counts.groupBy(*REPORTED).agg(*totals).where("plays_before != plays_after")
 
 
+def _exchange(
+    table: Table, days: Collection[Partition], names: DataFrame, rows: DataFrame, batch: str
+) -> None:
+    """Put `rows` in place of those with these names. The rest go from file to file unshuffled."""
+
+    def exchanged(stored: DataFrame) -> DataFrame:
+        if fits_broadcast(names):
+            return lookup_join(stored, names, SONG_NAME, "anti").unionByName(rows)
+        candidates, others = sift(stored, names, SONG_NAME)
+        spared = _by_day(lookup_join(candidates, names, SONG_NAME, "anti"))
+        return others.unionByName(spared).unionByName(rows)
+
+    table.rewrite(days, exchanged, batch, layout=as_they_are)
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "date_id")
+
+
 def _changed_names(songs: DataFrame, delivered: DataFrame) -> DataFrame:
     """The artists and titles that gain or lose a catalog row, as far as gold can tell."""
     replaced = lookup_join(songs, delivered.select("song_id"), ["song_id"], "semi")
