@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance, exact_page_rank
-from tests.support import bag, frame, plan_of, tuples
+from tests.support import bag, frame, plan_of, shuffles, tuples
 from tunelake.functions.time import MINUTE_MS, floor_to
 from tunelake.operators import cooccurrence, neighbors, walks
 from tunelake.operators.communities import modularity_communities
@@ -249,3 +249,21 @@ def test_overlapping_giant_groups_cost_in_proportion_to_their_size(spark, random
         ]
         top_partners(frame(spark, "group int, item int", rows), top=3, large_group=20)
     assert stored[1200] < 2.3 * stored[600]
+
+
+def test_one_large_group_does_not_shuffle_the_pairs_of_small_ones_again(spark, random):
+    small = [(n, item) for n in range(300) for item in random.sample(range(3000), 20)]
+    moved = []
+    for rows in (small, small + [(-1, item) for item in range(30)]):
+        with shuffles(spark) as total:
+            top_partners(frame(spark, "group int, item int", rows), top=3, large_group=20).collect()
+        moved.append(total["rows"])
+    assert 0 < moved[1] < 1.2 * moved[0]
+
+
+@pytest.mark.parametrize("large_group", [2, 10])
+def test_null_groups_and_items_make_no_partners(cluster, large_group):
+    groups = {None: [1, 4], 1: [1, 2, 3, None], 2: [1, 2], 3: [1, 4], 4: [3, None], 5: [5]}
+    rows = [(group, item) for group, items in groups.items() for item in items]
+    partners = top_partners(frame(cluster, "group int, item int", rows), 3, large_group)
+    assert sorted(tuples(partners)) == [(1, 2, 2, 1), (2, 1, 2, 1)]

songs_played_together: drop one-off song pairs early

Symptom: Cost rose faster than the listens as soon as a single session held over 200 songs.
Evidence: At 10 times sf0.1, one session of 322 songs made all 7,656,484 directed pairs of the other sessions be stored twice and shuffled again, though most met once and could gain nothing. The join that feeds them also ran twice.
Fix: Store the session members once and set only the long sessions apart. Keep each pair in one direction, drop it unless it met twice or both songs are in a long session, and cut to the top lists before the long sessions' partners are merged in.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 786 -> 516 s, shuffle 2.53 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 0.81 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 671 -> 537 MB; at 6 GB of input CPU 3828 -> 2051 s, shuffle 19.25 -> 11.58 GB, spill 7.81 -> 3.07 GB, read 15.56 -> 6.78 GB, longest task 52 -> 51 s, peak JVM execution memory of a task 1376 -> 1309 MB; with hot keys, at 1 GB of input CPU 795 -> 821 s, shuffle 2.25 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 1.35 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 839 -> 336 MB.

@@ -12,7 +12,7 @@ the larger groups alone. So each tier hands down just a short list, and answers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.values import set_fingerprint
+from tunelake.functions.values import present, set_fingerprint
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import top_per_group
 from tunelake.operators.skew import spread
@@ -27,27 +27,40 @@ def top_partners(members: DataFrame, top: int, large_group: int = LARGE_GROUP) -
 
     A partner, `other`, shares at least two groups; ties go to the lesser one.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(lookup_join(members, sizes, ["group"]))
-    pairs = _pair_counts(members.where(F.col("size") <= large_group))
+    members = materialize(members.where(present("group")))
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    large_groups = materialize(sizes.where(F.col("size") > large_group))
+    if large_groups.isEmpty():
+        both_ways = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
+        return _best(_pair_counts(members).select(both_ways, "shared"), top)
+
+    large_members = materialize(lookup_join(members, large_groups, ["group"]))
     # The lists are one longer than wanted, since an item may meet itself.
-    if large := _Tier.above(large_group, members, top + 1):
-        pairs = _highest(large.added_to(materialize(pairs)).unionByName(large.best_partners()))
-    pairs = pairs.where("shared >= 2 AND item != other")
-    return top_per_group(pairs, ["item"], [F.desc("shared"), "other"], top)
+    large = _Tier.above(large_group, large_members, top + 1)
+    pairs = _pair_counts(lookup_join(members, large_groups, ["group"], "anti"))
+    totals = large.added_to(pairs, members.selectExpr("item", "item AS other"))
+    # Each direction gets its own scan, so that a task sorts no more rows than it reads.
+    mirrored = totals.unionByName(totals.toDF("other", "item", "shared"))
+    # These counts are complete, so a pair that others beat here cannot win by its large groups.
+    leading = _best(mirrored, top).drop("position")
+    return _best(_highest(leading.unionByName(large.best_partners())), top)
 
 
 def _pair_counts(members: DataFrame) -> DataFrame:
+    """Each pair once, as `item` and the greater `other`, with its `shared` groups."""
     groups = members.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items"))
     later = F.slice("items", F.col("index") + 2, F.size("items"))
-    one_way = (
-        groups.select("items", F.posexplode("items").alias("index", "a"))
-        .select("a", F.explode(later).alias("b"))
-        .groupBy("a", "b")
+    return (
+        groups.select("items", F.posexplode("items").alias("index", "item"))
+        .select("item", F.explode(later).alias("other"))
+        .groupBy("item", "other")
         .agg(F.count("*").alias("shared"))
     )
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "other")
-    return one_way.select(both_ways, "shared")
+
+
+def _best(pairs: DataFrame, top: int) -> DataFrame:
+    partners = pairs.where("shared >= 2 AND item != other")
+    return top_per_group(partners, ["item"], [F.desc("shared"), "other"], top)
 
 
 def _highest(pairs: DataFrame) -> DataFrame:
@@ -79,11 +92,18 @@ class _Tier:
         )
         self._pairs = materialize(paired.groupBy("item", "other").agg(F.count("*").alias("shared")))
 
-    def added_to(self, pairs: DataFrame) -> DataFrame:
-        """Add to stored pairs' `shared` the groups of this tier and the larger ones."""
-        classed = lookup_join(pairs, self._classes, ["item"], "left")
+    def added_to(self, pairs: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+        """Add to pairs' `shared` the groups of this tier and the larger ones.
+
+        A pair that has met only once is dropped if one of its items is in none of these groups.
+        Unless the pairs are stored, `keys_from` names rows in which to look for their hot keys.
+        """
+        keys_from, repeated = keys_from or pairs, F.col("shared") >= 2
+        classed = lookup_join(pairs, self._classes, ["item"], "left", keys_from)
+        classed = classed.where(repeated | present("class"))
         others = self._classes.toDF("other", "other_class")
-        classed = materialize(lookup_join(classed, others, ["other"], "left", pairs))
+        classed = lookup_join(classed, others, ["other"], "left", keys_from)
+        classed = materialize(classed.where(repeated | present("other_class")))
         counts = self._pairs.toDF("class", "other_class", "more")
         counted = lookup_join(classed, counts, ["class", "other_class"], "left")
         added = counted.selectExpr("item", "other", "shared + coalesce(more, 0) AS shared")
