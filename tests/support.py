@@ -96,7 +96,7 @@ def plan_of(result: DataFrame) -> str:
 
 @contextmanager
 def shuffles(spark):
-    """Count the `rows` that a block shuffles, from Spark's event log. Known when the block ends."""
+    """Count the `rows` that a block shuffles and those `read` from files. Known when it ends."""
     context, jvm, total = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     with TemporaryDirectory() as folder:
@@ -116,6 +116,7 @@ def shuffles(spark):
             for event in map(json.loads, file.read_bytes().splitlines()):
                 if metrics := event.get("Task Metrics"):
                     total["rows"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                    total["read"] += metrics["Input Metrics"]["Records Read"]
 
 
 def data_files(path: str) -> set[str]:

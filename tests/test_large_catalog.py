@@ -6,10 +6,11 @@ from hashlib import md5
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, shuffles
+from tests.support import bag, frame, shuffles, stopped_at
 from tunelake.kinds import LISTEN
 from tunelake.operators.layers import to_gold, without_song
 from tunelake.operators.rollup import hourly_rollup
+from tunelake.plans import restatement
 from tunelake.plans.gold import build_gold, hold_unmatched_listens
 from tunelake.plans.restatement import restate
 from tunelake.plans.rollups import build_rollup
@@ -104,3 +105,46 @@ def test_a_restatement_recounts_days_whose_rollup_is_missing_or_doubled(lake, da
     build_rollup(lake, LISTEN, filled[-1:])
     restate(lake, revisions(lake.spark), catalog, "october")
     assert_equals_a_rebuild(lake, catalog)
+
+
+def test_a_restatement_scans_each_of_its_three_tables_only_a_few_times(lake, days, catalog):
+    build_rollup(lake, LISTEN, build_gold(lake, days, catalog))
+    with shuffles(lake.spark) as restated:
+        restate(lake, revisions(lake.spark), catalog, "october").collect()
+    assert 0 < restated["read"] < 11 * LISTENS
+
+
+@pytest.mark.parametrize("broadcast_limit", ["1k", "5k"])
+def test_a_restatement_spares_names_that_pass_its_filter_by_chance(
+    lake, days, catalog, broadcast_limit
+):
+    """Every name passes so small a filter. The unchanged ones fit only the higher limit."""
+    lake.spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.maxNumBits", "64")
+    lake.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    gold, filled = lake.gold(), build_gold(lake, days, catalog)
+    untitled = {"artist_name": "A", "ts": 1697414400000, "date_id": min(filled)}
+    nameless = frame(lake.spark, gold.schema, [untitled, untitled])
+    gold.append(nameless)
+    build_rollup(lake, LISTEN, filled)
+    titles = [md5(str(n).encode()).hexdigest() for n in range(300)]
+    rows = [("songs.csv", f"S{n % 300},A,{titles[n % 300]},,,,,,,0.5,", n) for n in range(310)]
+    lines = frame(lake.spark, "file_name string, line string, sequence long", rows)
+
+    changes = restate(lake, lines, catalog, "october")
+    assert {title for (title,) in bag(changes.select("title"))} == set(titles)
+    listens, rollup = lake.silver(LISTEN).read(), lake.rollup(LISTEN).read()
+    assert bag(gold.read()) == bag(to_gold(listens, catalog.read())) + bag(nameless)
+    assert bag(rollup) == bag(hourly_rollup(gold.read(), LISTEN.dimensions).select(*rollup.columns))
+
+
+def test_a_rerun_counts_the_plays_in_gold_and_not_those_of_a_later_catalog(lake, days, catalog):
+    filled = sorted(build_gold(lake, days, catalog))
+    build_rollup(lake, LISTEN, filled)
+    with stopped_at(restatement, "build_rollup"):
+        restate(lake, revisions(lake.spark), catalog, "october")
+    build_rollup(lake, LISTEN, filled[:5], replace=True)
+    catalog.append(catalog.read().where("song_id = 'S1'"))
+
+    restate(lake, revisions(lake.spark), catalog, "october")
+    gold, rollup = lake.gold().read(), lake.rollup(LISTEN).read()
+    assert bag(rollup) == bag(hourly_rollup(gold, LISTEN.dimensions).select(*rollup.columns))

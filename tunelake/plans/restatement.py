@@ -1,14 +1,17 @@
 """Carrying catalog revisions into published gold and its rollup."""
 
 from collections.abc import Collection
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.functions.time import is_among
+from tunelake.functions.values import present
 from tunelake.kinds import LISTEN, SONG, SONG_ATTRIBUTES
-from tunelake.operators.joins import lookup_join, matching, sift
-from tunelake.operators.layers import SONG_NAME, one_row_per_song, to_gold
+from tunelake.operators.joins import Sieve, lookup_join, matching, sift
+from tunelake.operators.layers import SONG_NAME, named_like_catalog, one_row_per_song, to_gold
 from tunelake.operators.rollup import hourly_rollup
 from tunelake.plans.catalog import latest_deliveries, upsert_catalog
 from tunelake.plans.rollups import build_rollup, stale_days
@@ -17,11 +20,13 @@ from tunelake.sources.catalog import FolderCatalog
 from tunelake.sources.deliveries import parse_deliveries
 from tunelake.sources.lake import Lake
 from tunelake.sources.sizes import fits_broadcast
-from tunelake.sources.table import Partition, Table, as_they_are
+from tunelake.sources.table import Change, Partition, Table, as_they_are
+from tunelake.workspace import materialize, tidy
 
 REPORTED = ("date_id", "song_id", "artist_name", "title", "song_hotttnesss")
 
 
+@tidy
 def restate(
     lake: Lake, lines: DataFrame, catalog: FolderCatalog, delivery: str, one_match: bool = False
 ) -> DataFrame:
@@ -37,28 +42,38 @@ def restate(
     """
     batch = f"restatement {delivery}"
     catalog.table.recover()
-    delivered = latest_deliveries(parse_deliveries(lines))
+    delivered = materialize(latest_deliveries(parse_deliveries(lines)).select(*SONG_ATTRIBUTES))
     names = _kept_once(lake, "names", delivery, _changed_names(catalog.read(), delivered))
-
-    def named(rows: DataFrame) -> DataFrame:
-        return matching(rows, names, SONG_NAME)
+    sieve = None if fits_broadcast(names) else Sieve.of(names, SONG_NAME).stored()
 
     silver, gold, rollup = lake.silver(LISTEN), lake.gold(), lake.rollup(LISTEN)
     gold.recover()
     rollup.recover()
-    days = silver.partitions_of(matching(silver.read(), names.toDF(*SONG), SONG)) - {None}
+    heard, join = named_like_catalog(silver.read().select("date_id", *SONG)), lookup_join
+    if sieve:
+        # Both joins of the listens find their hot songs here, without another scan of silver.
+        heard = materialize(sift(heard, names, SONG_NAME, sieve)[0])
+        join = partial(lookup_join, keys_from=heard)
+    days = silver.partitions_of(lookup_join(heard, names, SONG_NAME, "semi")) - {None}
     stale = stale_days(gold, rollup, days)
-    before = _kept_once(lake, "plays", delivery, named(gold.read(days)).groupBy(*REPORTED).count())
+    revised = _RevisedPlays(gold.read(days), names, sieve)
+    before = _kept_once(lake, "plays", delivery, revised.counts)
 
     upsert_catalog(lake, lines, catalog, delivery)
-    songs = one_row_per_song(catalog.read()) if one_match else catalog.read()
-    candidates, _ = sift(silver.read(days), names.toDF(*SONG), SONG)
-    _exchange(gold, days, names, _by_day(to_gold(candidates, named(songs))), batch)
+    if gold.has_applied(batch):
+        # Silver or the catalog may have changed since, and the rollup must count what gold holds.
+        plays = revised.among(gold.read(days))
+    else:
+        songs = one_row_per_song(catalog.read()) if one_match else catalog.read()
+        candidates, _ = sift(silver.read(days), names.toDF(*SONG), SONG, sieve)
+        plays = materialize(to_gold(candidates, matching(songs, names, SONG_NAME, sieve), join))
+        _exchange(gold, days, revised.others, _by_day(plays), batch)
     build_rollup(lake, LISTEN, stale, replace=True)
-    recounted = hourly_rollup(named(gold.read(days - stale)), LISTEN.dimensions, SONG_NAME)
-    _exchange(rollup, days - stale, names, recounted, batch)
+    uncounted = plays.where(~is_among("date_id", stale))
+    recounted = hourly_rollup(uncounted, LISTEN.dimensions, SONG_NAME)
+    _exchange(rollup, days - stale, revised.others, recounted, batch)
 
-    after = named(rollup.read(days))
+    after = revised.among(rollup.read(days))
     counts = before.select(*REPORTED, F.col("count").alias("old"), F.lit(0).alias("new")).union(
         after.select(*REPORTED, F.lit(0), "count")
     )
@@ -66,19 +81,51 @@ def restate(
     return counts.groupBy(*REPORTED).agg(*totals).where("plays_before != plays_after")
 
 
-def _exchange(
-    table: Table, days: Collection[Partition], names: DataFrame, rows: DataFrame, batch: str
-) -> None:
-    """Put `rows` in place of those with these names. The rest go from file to file unshuffled."""
+class _RevisedPlays:
+    """The plays of changed names in some days of gold, or in a rollup that agrees with those.
+
+    Names that are too many to broadcast come with a `sieve`. The scan for their `counts` then also
+    finds the names that pass it by chance. If those can be broadcast, a table's rows are told apart
+    in one scan and without a shuffle.
+    """
+
+    def __init__(self, gold: DataFrame, names: DataFrame, sieve: Sieve | None):
+        self._names, self._sieve, self._false_hits = names, sieve, None
+        if not sieve:
+            self.counts = self.among(gold).groupBy(*REPORTED).count()
+            return
+        candidates = self._sifted(gold)[0].where(present(*SONG_NAME))
+        counts = materialize(candidates.groupBy(*REPORTED).count())
+        passed = counts.select(*SONG_NAME).distinct()
+        false_hits = materialize(passed.join(names, list(SONG_NAME), "anti"))
+        self.counts = lookup_join(counts, false_hits, SONG_NAME, "anti")
+        if fits_broadcast(false_hits):
+            self._false_hits = false_hits
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows with a changed name."""
+        if self._false_hits:
+            return self._sifted(rows)[0]
+        return matching(rows, self._names, SONG_NAME, self._sieve)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows with any other name, or with none."""
+        if not self._sieve:
+            return lookup_join(rows, self._names, SONG_NAME, "anti")
+        candidates, others = self._sifted(rows)
+        if self._false_hits:
+            return others
+        return others.unionByName(_by_day(lookup_join(candidates, self._names, SONG_NAME, "anti")))
+
+    def _sifted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return sift(rows, self._names, SONG_NAME, self._sieve, self._false_hits)
 
-    def exchanged(stored: DataFrame) -> DataFrame:
-        if fits_broadcast(names):
-            return lookup_join(stored, names, SONG_NAME, "anti").unionByName(rows)
-        candidates, others = sift(stored, names, SONG_NAME)
-        spared = _by_day(lookup_join(candidates, names, SONG_NAME, "anti"))
-        return others.unionByName(spared).unionByName(rows)
 
-    table.rewrite(days, exchanged, batch, layout=as_they_are)
+def _exchange(
+    table: Table, days: Collection[Partition], spared: Change, rows: DataFrame, batch: str
+) -> None:
+    """Put `rows` in place of all but the `spared` ones, which go from file to file unshuffled."""
+    table.rewrite(days, lambda stored: spared(stored).unionByName(rows), batch, layout=as_they_are)
 
 
 def _by_day(rows: DataFrame) -> DataFrame:
