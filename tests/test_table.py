@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, stopped_at, tuples
+from tests.support import bag, data_files, frame, shuffles, stopped_at, tuples
 from tunelake.schemas import schema_of
 from tunelake.sources.files import Files
 from tunelake.sources.folded import FoldedTable
-from tunelake.sources.table import Table
+from tunelake.sources.table import REWRITTEN_FILES, Table
 
 SCHEMA = schema_of("date_id", "count")
 MONDAY, TUESDAY, WEDNESDAY = (date(2023, 10, day) for day in (16, 17, 18))
@@ -106,6 +106,36 @@ def test_a_partition_lost_in_the_middle_of_a_swap_comes_back(table, rows):
     assert counts(table) == [2, 3, 11]
 
 
+def purge_into_several_files(table: Table) -> None:
+    """Drop Tuesday's only row, and deal the rows of the other days to four tasks."""
+    table.rewrite(
+        [MONDAY, TUESDAY, None],
+        lambda stored: stored.where("count IS DISTINCT FROM 2"),
+        layout=lambda kept: kept.repartition(4),
+        purge=True,
+    )
+
+
+def test_a_purge_reads_back_only_one_file_of_each_partition(spark, table, rows):
+    table.append(rows(*((day, n) for day in (MONDAY, None) for n in range(10, 510))))
+    with shuffles(spark) as total:
+        purge_into_several_files(table)
+    assert table.read().count() == 1002
+    assert 1000 < total["read"] < 1300
+
+
+@pytest.mark.parametrize("step", ["_overwrite", "_overwrite_with_nothing", "_move_in", "_close"])
+def test_a_stopped_purge_keeps_nulls_and_repeats_and_no_old_file(table, rows, step):
+    table.append(rows(*[(MONDAY, 7), (MONDAY, None), (None, 7), (None, None)] * 9))
+    kept = bag(table.read([MONDAY, None]))
+    with stopped_at(Table, step):
+        purge_into_several_files(table)
+    table.recover()
+    assert bag(table.read()) == kept
+    assert all(f"/{REWRITTEN_FILES}" in file for file in data_files(table.path))
+    assert not Path(table.path, "_retired").exists()
+
+
 @pytest.mark.parametrize("step", [(Files, "write_note"), (Table, "_move_in"), (Table, "_close")])
 def test_a_stopped_append_lands_once_when_run_again(table, rows, step):
     with stopped_at(*step):

erase_cancelled_accounts: copy only one file of each rewritten day

Symptom: Every row that survives an erasure was written to the journal, read back and written a second time.
Evidence: At 10 times sf0.1, that second write handled 2,779,757 rows and took about a quarter of the CPU time.
Fix: Spark's overwrite now gets only the smallest journaled file of each day, and the day's other files are moved in. A note in the journal keeps a rerun from overwriting again. The live tables' purging rewrites share this path.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1075 -> 1063 s, shuffle 4.47 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.98 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 4748 -> 3832 s, shuffle 26.63 -> 26.63 GB, spill 0.00 -> 0.00 GB, read 20.27 -> 14.08 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 999 -> 1005 s, shuffle 4.53 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.01 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -39,6 +39,13 @@ class Files:
         entries = system.listStatus(location)
         return sorted(entries[i].getPath().getName() for i in range(len(entries)))
 
+    def smallest(self, folder: str) -> str:
+        """The name of the smallest file in a folder of files."""
+        system, location = self._locate(folder)
+        entries = system.listStatus(location)
+        files = (entries[i] for i in range(len(entries)))
+        return min(files, key=lambda file: file.getLen()).getPath().getName()
+
     def move(self, source: str, target: str) -> None:
         system, location = self._locate(target)
         system.mkdirs(location.getParent())

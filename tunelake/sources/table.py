@@ -7,7 +7,7 @@ repeated, so the next writer finishes whatever a stopped one left. A table has o
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from contextlib import nullcontext
 from datetime import date
 from hashlib import sha256
@@ -146,7 +146,7 @@ class Table:
 
         `check` sees the new rows before the old ones are given up, and may raise to keep them. The
         rows are written once and the old files move to `_retired`. With `purge` nothing of them
-        stays, for the price of a second write: Spark overwrites them with the journal's copy.
+        stays: Spark overwrites them, for the price of writing one new file per partition again.
         """
         partitions = set(partitions)
         if self.has_applied(batch) or not partitions:
@@ -190,7 +190,8 @@ class Table:
 
     def _publish(self, entry: str, plan: _Plan) -> None:
         if plan.replaces and plan.purge:
-            self._overwrite(plan.replaces, self._load(f"{entry}/rows"))
+            copied = self._overwrite_once(entry, plan.replaces)
+            self._move_in(f"{entry}/rows", copied)
         else:
             self._retire(plan.replaces, f"{self.path}/_retired/{entry.rpartition('/')[2]}")
             self._move_in(f"{entry}/rows")
@@ -205,13 +206,27 @@ class Table:
         waiting = set(folders) - self._folders(retired)
         self._files.move_all({f"{self.path}/{name}": f"{retired}/{name}" for name in waiting})
 
-    def _move_in(self, staged: str) -> None:
+    def _move_in(self, staged: str, copied: Collection[str] = ()) -> None:
         new, existing = self._folders(staged), self._folders()
         moves = list(new - existing)
         for folder in new & existing:
-            moves += (f"{folder}/{name}" for name in self._files.names(f"{staged}/{folder}"))
+            files = (f"{folder}/{name}" for name in self._files.names(f"{staged}/{folder}"))
+            moves += (file for file in files if file not in copied)
         self._files.move_all({f"{staged}/{path}": f"{self.path}/{path}" for path in moves})
 
+    def _overwrite_once(self, entry: str, folders: Iterable[str]) -> set[str]:
+        """Overwrite each partition with its smallest journaled file, and return those files.
+
+        They are noted, because a second overwrite would drop the files moved in after the first.
+        """
+        staged, note = f"{entry}/rows", f"{entry}/copied.json"
+        if not self._files.exists(note):
+            filled = sorted(self._folders(staged))
+            files = [f"{name}/{self._files.smallest(f'{staged}/{name}')}" for name in filled]
+            self._overwrite(folders, self._open(staged, [f"{staged}/{file}" for file in files]))
+            self._files.write_note(note, json.dumps(files))
+        return set(json.loads(self._files.read_note(note)))
+
     def _overwrite(self, folders: Iterable[str], rows: DataFrame) -> set[Partition]:
         stored = set(folders) & self._folders()
         written = self._write(rows, self.path, REWRITTEN_FILES, "overwrite")
@@ -259,7 +274,10 @@ class Table:
         return rows.repartitionById(self.spark.sparkContext.defaultParallelism, turn)
 
     def _load(self, root: str, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        if not (paths := self._paths(root, partitions)):
+        return self._open(root, self._paths(root, partitions))
+
+    def _open(self, root: str, paths: list[str]) -> DataFrame:
+        if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.options(basePath=root, lineSep="\n")
         return reader.load(paths, self._format, self.schema).select(*self.schema.names)
