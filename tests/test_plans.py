@@ -16,11 +16,12 @@ from tests.support import (
     land,
     leave_unfinished_write,
     run_sql,
+    shuffles,
     stopped_at,
     tuples,
 )
 from tunelake.cli import main
-from tunelake.kinds import GOLD_COLUMNS
+from tunelake.kinds import GOLD_COLUMNS, PAGE_VIEW
 from tunelake.plans import refresh as refresh_module
 from tunelake.plans import restatement
 from tunelake.plans.adoption import adopt_bronze
@@ -232,6 +233,24 @@ def test_an_erasure_is_finished_by_a_rerun_and_catches_later_lines(lake):
     assert not data_files(lake.bronze("page_view").path)
 
 
+def test_typed_events_that_survive_an_erasure_are_counted_from_file_footers(spark, lake):
+    schema = schema_of("userId", "sessionId", "page", "arrival_day")
+    erased = [(1, 10, "Cancel Account", MONDAY), (None, 10, None, TUESDAY)]
+    kept = [(2, 10, "Home", TUESDAY), (None, None, None, TUESDAY), (2, None, None, WEDNESDAY)] * 50
+    views = lake.table("views", schema, "arrival_day")
+    for rows in (erased + kept, kept):
+        views.append(frame(spark, schema, rows))
+    report = erase_cancelled(lake, {PAGE_VIEW: views})
+    with shuffles(spark) as total:
+        assert sorted(tuples(report)) == [
+            ("page_view", MONDAY, 1, 1, 0),
+            ("page_view", TUESDAY, 201, 1, 200),
+            ("page_view", WEDNESDAY, 100, 0, 100),
+        ]
+    assert 0 < total["read"] < 20
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
 def test_commands_take_logs_and_deliveries_to_a_dashboard_answer(spark, lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

erase_cancelled_accounts: count the survivors from file footers

Symptom: The report went through every stored row once more, only to count each day.
Evidence: At 10 times sf0.1, that last pass read 2,780,112 rows to return 124.
Fix: Let Spark push the count down to the Parquet footers, in a copy of the session so that other reads are unaffected. Every day is still counted from the stored tables, and text tables are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1075 -> 1063 s, shuffle 4.47 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.98 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 4748 -> 3832 s, shuffle 26.63 -> 26.63 GB, spill 0.00 -> 0.00 GB, read 20.27 -> 14.08 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 999 -> 1005 s, shuffle 4.53 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.01 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -85,7 +85,7 @@ def erase_cancelled(lake: Lake, tables: Mapping[EventKind, Table] | None = None)
 
         concurrently(lake.spark, erase_from, list(tables))
 
-    after = _of_all_kinds(tables, _rows_per_day)
+    after = _of_all_kinds({kind: tables[kind].for_counting() for kind in tables}, _rows_per_day)
     rows_after = F.coalesce("count", F.lit(0))
     return before.join(after, ["kind", "arrival_day"], "left").select(
         "kind",

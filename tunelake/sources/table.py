@@ -76,6 +76,17 @@ class Table:
         """All rows, or those of some partitions; the others' files are not even listed."""
         return self._load(self.path, partitions)
 
+    def for_counting(self) -> "Table":
+        """The table, to be read so that Parquet's footers answer a count by partition.
+
+        Only Spark's newer reader can do that. It is chosen in a copy of the session, so that other
+        reads stay as they are.
+        """
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        session.conf.set("spark.sql.sources.useV1SourceList", "text")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return Table(session, self.path, self.schema, self.partition, self._format)
+
     def files(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The partition, `name` and `bytes` of each data file, from listings alone."""
         kind = self.schema[self.partition].dataType
